@@ -1,0 +1,74 @@
+"""The few file system calls that Spark's readers and writers do not offer.
+
+They go through Hadoop, so every path that Spark can read works here too.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a file system that the whole cluster shares."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._system.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The names of the entries directly inside; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder in one step. The target must not exist."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+
+class FreshFolder(Folder):
+    """A folder with a random name that this process chose: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def __enter__(self) -> FreshFolder:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._system.delete(self._path, True)
+
+    def keep_until_exit(self) -> None:
+        """Make the folder, and remove it when the application ends."""
+        self.create()
+        self._system.deleteOnExit(self._path)
+
+
+def staging_folder(parent: Folder) -> FreshFolder:
+    """A place to write before renaming into ``parent``. Spark's readers skip it."""
+    return FreshFolder(parent.spark, parent.path, "_staging")

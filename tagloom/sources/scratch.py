@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagloom.sources.files import FreshFolder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    folder = FreshFolder(spark, tempfile.gettempdir(), "tagloom")
+    folder.keep_until_exit()
+    context.setCheckpointDir(folder.path)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the enclosing scope, or else the application."""
+    scope = _scope.get()
+    if scope is not None:
+        return f"{scope}/{uuid4().hex}"
+    folder = FreshFolder(spark, shared_root(spark), "tagloom")
+    folder.keep_until_exit()
+    return folder.path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, as endless jobs must."""
+    with FreshFolder(spark, shared_root(spark), "tagloom") as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table and return that table.
+
+    Unlike a cache, the table survives the loss of executors, cuts the lineage and has a known
+    size, from which Spark decides whether it is small enough to broadcast.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)

@@ -1,0 +1,80 @@
+"""Publishing the results of batch jobs.
+
+A result is written out of sight and then renamed into place, so a stopped run leaves nothing half
+written. What it replaces is kept under ``_replaced``, where readers do not look, so that a bad
+run can be rolled back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagloom.sources.files import Folder, staging_folder
+
+DAY_COLUMN = "ds"
+REPLACED = "_replaced"
+
+
+def _archive(parent: Folder, name: str) -> None:
+    current = parent / name
+    if current.exists():
+        current.move_to(parent / f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, output: str, name: str) -> Iterator[str]:
+    """Yield a path to write to, which becomes ``output/name`` if the block succeeds."""
+    parent = Folder(spark, output)
+    with staging_folder(parent) as staged:
+        yield staged.path
+        _archive(parent, name)
+        staged.move_to(parent / name)
+
+
+def published_table(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """The Parquet table that an earlier run published, if there is one."""
+    table = Folder(spark, output) / name
+    return spark.read.parquet(table.path) if table.exists() else None
+
+
+def replace_table(
+    rows: DataFrame, output: str, name: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Publish the rows as ``output/name`` and return them as stored.
+
+    The rows may be computed from the table that they replace.
+    """
+    spark = rows.sparkSession
+    with replacing(spark, output, name) as path:
+        rows.write.save(path, file_format, **options)
+    return spark.read.load(f"{output}/{name}", file_format, rows.schema, **options)
+
+
+def replace_days(
+    rows: DataFrame, output: str, name: str, covers: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """Publish the rows into ``output/name``, one folder per ``ds``, and return the whole table.
+
+    The days that the rows hold are replaced. A stored day without new rows stays, unless
+    ``covers`` says that this run is responsible for it.
+    """
+    spark = rows.sparkSession
+    table = Folder(spark, output) / name
+    prefix = f"{DAY_COLUMN}="
+    with staging_folder(table) as staged:
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        rows.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(staged.path)
+        written = [day for day in staged.names() if day.startswith(prefix)]
+        stored = {day for day in table.names() if day.startswith(prefix)}
+        for day in written:
+            if day in stored:
+                _archive(table, day)
+            (staged / day).move_to(table / day)
+    for day in stored.difference(written):
+        if covers is not None and covers(day.removeprefix(prefix)):
+            _archive(table, day)
+    return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
