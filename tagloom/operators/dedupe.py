@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.running import Frame, running_max, with_running
+from tagloom.sources.scratch import materialize
 
 
 def _pick(
@@ -41,5 +42,5 @@ def keep_newer(rows: DataFrame, keys: Sequence[str], order: Sequence[str], time:
 
     The times 5, 3, 5, 9 keep the first 5 and the 9.
     """
-    scanned = with_running(rows, keys, order, _newest=running_max(time, Frame.BEFORE))
+    scanned = with_running(materialize(rows), keys, order, _newest=running_max(time, Frame.BEFORE))
     return scanned.where(f"_newest IS NULL OR {time} > _newest").drop("_newest")

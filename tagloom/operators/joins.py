@@ -3,8 +3,8 @@
 Spark splits a skewed join partition only if both sides come straight from a shuffle and nothing
 downstream relies on the join's partitioning. A side that was just grouped by the join key, as
 every "current rows" table is, silently rules that out. These joins match on a struct of the keys,
-which no neighbouring operator is partitioned by. None of them forces a broadcast: Spark chooses
-one when it has measured a side as small.
+which no neighbouring operator is partitioned by. They leave it to Spark to broadcast a side that
+it has measured as small.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.session import rows_per_task
+from tagloom.sources.scratch import materialize
+
+MAX_BROADCAST_KEYS = 20_000
+
 
 def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null is a value like any other."""
@@ -28,6 +33,44 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return join_groups(rows, table.where(f"{key} IS NOT NULL"), [key], how)
 
 
+def hot_key_table(found: DataFrame) -> DataFrame | None:
+    """Compute a table of hot keys once; None if it is empty.
+
+    Marking rows by it must not shuffle them by the very keys that are hot. So it is broadcast
+    if it has at most ``MAX_BROADCAST_KEYS`` rows, and only beyond that stored and joined as usual.
+    """
+    first = found.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if first.num_rows == 0:
+        return None
+    if first.num_rows > MAX_BROADCAST_KEYS:
+        return materialize(found)
+    return F.broadcast(found.sparkSession.createDataFrame(first, found.schema))
+
+
+def large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, and the ``_tasks`` each needs; None if none."""
+    tasks = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_tasks")
+    return hot_key_table(rows.groupBy(*keys).agg(tasks).where("_tasks > 1"))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, large: DataFrame | None, spread_by: str
+) -> DataFrame:
+    """A left ``lookup`` that spreads the rows of the ``large_keys`` by a hash of ``spread_by``.
+
+    Adaptive execution splits a partition only from a few hundred megabytes on. This is for joins
+    that are followed by much work per row, where far less already holds up the whole stage.
+    """
+    if large is None:
+        return lookup(rows, table, key)
+    tasks = F.coalesce("_tasks", F.lit(1))
+    salted = lookup(rows, large, key).withColumn("_salt", F.pmod(F.xxhash64(spread_by), tasks))
+    every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
+    copies = lookup(table.dropna(subset=[key]), large, key).withColumn("_salt", every_salt)
+    joined = join_groups(salted.drop("_tasks"), copies.drop("_tasks"), [key, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``."""
     return join_groups(rows, other.select(*keys).distinct(), keys, "left_semi")

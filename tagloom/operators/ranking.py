@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.running import Frame, running_sum, with_running
+from tagloom.sources.scratch import materialize
 
 
 def top_k(
@@ -32,7 +33,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """The ``median`` of each key's non-null values: the mean of the middle one or two."""
     counted = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     placed = with_running(
-        counted,
+        materialize(counted),
         keys,
         [value],
         _below=running_sum("_n", Frame.BEFORE),
@@ -45,8 +46,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def pair_up(summaries: DataFrame, name: str) -> DataFrame:
     """A comparison table: the structs ``a`` and ``b`` for any two summaries, in ``name`` order.
 
-    The result is quadratic by definition, so this is for one row per category and never for
-    facts. Each summary lists the places after its own and is equi-joined to them.
+    The result is quadratic by definition, so this is for one stored row per category and
+    never for facts. Each summary lists the places after its own and is equi-joined to them.
     """
     placed = with_running(
         summaries.withColumn("_one", F.lit(1)),

@@ -1,8 +1,8 @@
 """Running totals that never put a large key into one task.
 
-A window function sorts and scans all rows of a key in a single task. ``with_running`` measures
-the largest key first. If that is too large, it cuts the rows into consecutive chunks of about
-equal size, scans the chunks in parallel and adds to each the total of the chunks before it.
+A window function sorts and scans all rows of a key in a single task. ``with_running`` counts the
+rows of each key first. It cuts the keys that are too large into consecutive chunks of about equal
+size, scans the chunks in parallel and adds to each the total of the chunks before it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagloom.session import rows_per_task, shuffle_partitions
+from tagloom.operators.joins import join_groups, large_keys
+from tagloom.session import shuffle_partitions
 from tagloom.sources.scratch import materialize
 
 
@@ -63,20 +64,22 @@ def with_running(
 ) -> DataFrame:
     """Add a column for each total, taken per key in ascending ``order``.
 
-    Without keys the totals run over the whole table.
+    Without keys the totals run over the whole table. The rows are read several times, so they
+    should be a stored table.
     """
     if not keys:
         keyed = rows.withColumn("_whole", F.lit(True))
         return with_running(keyed, ["_whole"], order, **totals).drop("_whole")
-    rows = materialize(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    if sizes.where(F.col("_rows") > rows_per_task(rows.sparkSession)).isEmpty():
+    large = large_keys(rows, keys)
+    if large is None:
         return _scan(rows, keys, order, totals)
-    return _scan_in_chunks(rows, keys, order, totals)
+    in_one_task = _scan(join_groups(rows, large, keys, "left_anti"), keys, order, totals)
+    in_chunks = _scan_in_chunks(join_groups(rows, large, keys, "left_semi"), keys, order, totals)
+    return in_one_task.unionByName(in_chunks)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 1, in ascending ``order``."""
+    """Number the stored rows of each key from 1, in ascending ``order``."""
     ones = rows.withColumn("_one", F.lit(1))
     return with_running(ones, keys, order, **{name: running_sum("_one")}).drop("_one")
 

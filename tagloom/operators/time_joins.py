@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.values import non_empty
-from tagloom.operators.joins import join_groups, stack
+from tagloom.operators.joins import having_keys, hot_key_table, join_groups, stack
 from tagloom.operators.running import Frame, running_max, running_min, with_running
 from tagloom.session import rows_per_task, shuffle_partitions
 from tagloom.sources.scratch import materialize
@@ -45,14 +44,14 @@ class Match:
         """Both sides with a time ``_bucket`` that every matching pair shares exactly once.
 
         Buckets are as long as the range. A left row lies in one and a right row is copied to the
-        one or two that it can reach. Rows with a null or empty key are left out.
+        one or two that it can reach. Rows without a key are left out.
         """
         width = self.upper - self.lower + 1
         own = f"floor({self.left_time} / {width})"
         first = f"floor(({self.right_time} - ({self.upper})) / {width})"
         last = f"floor(({self.right_time} - ({self.lower})) / {width})"
         reachable = f"explode(sequence({first}, {last}))"
-        keyed = non_empty(self.key)
+        keyed = F.isnotnull(self.key)
         return (
             left.where(keyed).selectExpr("*", f"{own} AS _bucket"),
             right.where(keyed).selectExpr("*", f"{reachable} AS _bucket"),
@@ -80,10 +79,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
     spark = left.sparkSession
     cell = [match.key, "_bucket"]
     sides = match.bucketed(left, right)
-    crowded = _crowded_cells(*sides, cell)
-    if crowded.isEmpty():
+    crowded = hot_key_table(_crowded_cells(*sides, cell))
+    if crowded is None:
         return interval_join(left, right, match)
-    crowded = materialize(crowded)
 
     def salted(rows: DataFrame, is_left: bool) -> DataFrame:
         ways = F.coalesce("_ways", F.lit(1))
@@ -114,6 +112,13 @@ def _crowded_cells(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> Da
     )
 
 
+def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
+    """The right rows, less most of those that match no left row. No pairs are formed."""
+    mirrored = Match(match.key, match.right_time, match.left_time, -match.upper, -match.lower)
+    own, reached = mirrored.bucketed(right, left)
+    return having_keys(own, reached, [match.key, "_bucket"]).drop("_bucket")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -140,6 +145,6 @@ def asof_join(
             key, time, *wanted, F.lit(-1 if ties_are_earlier else 1).alias("_side")
         ),
     )
-    scanned = with_running(timeline, [key], [time, "_side"], **totals)
+    scanned = with_running(materialize(timeline), [key], [time, "_side"], **totals)
     found = (f"IF({time} IS NULL, NULL, _{name}) AS {name}" for name in wanted)
     return scanned.where("_side = 0").selectExpr(*left.columns, *found)

@@ -87,7 +87,7 @@ def overlap(memberships: DataFrame) -> DataFrame:
         .groupBy(F.col("category").alias("category_a"), "category_b")
         .agg(F.sum("users").alias("users_both"))
     )
-    pairs = pair_up(sizes, "category").selectExpr(
+    pairs = pair_up(materialize(sizes), "category").selectExpr(
         "a.category AS category_a",
         "b.category AS category_b",
         "a.users AS users_a",

@@ -64,10 +64,15 @@ def load_top_categories(tables: Tables) -> DataFrame:
     return materialize(_top_categories(tables))
 
 
-def load_catalogue(tables: Tables) -> DataFrame:
+def sku_catalogue(tables: Tables) -> DataFrame:
     """By ``sku_id``: the brand, the category ids and the top category's name, ``b1_name``."""
     entries = sku_entries(tables).select("sku_id", "tm_id", "tm_name", "category3_id")
-    return materialize(entries.join(_top_categories(tables), "category3_id", "left"))
+    return entries.join(_top_categories(tables), "category3_id", "left")
+
+
+def load_catalogue(tables: Tables) -> DataFrame:
+    """The ``sku_catalogue``, stored."""
+    return materialize(sku_catalogue(tables))
 
 
 def term_categories(tables: Tables) -> DataFrame:

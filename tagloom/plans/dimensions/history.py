@@ -11,7 +11,7 @@ from tagloom.operators.dedupe import first_by, last_by
 from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
 from tagloom.operators.time_joins import asof_join
 from tagloom.sources.changes import VERSION_ORDER, images, only_images, versions
-from tagloom.sources.scratch import scratch_folder
+from tagloom.sources.scratch import materialize, scratch_folder
 from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.streaming.incremental import newer_arrivals
@@ -51,12 +51,14 @@ def validity_periods(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     content = F.when(F.col("op") != "d", F.struct(*fields)).alias("content")
     entries = rows.select("id", "op", *VERSION_ORDER, F.struct(*VERSION_ORDER, content).alias("at"))
-    compared = with_running(entries, ["id"], VERSION_ORDER, last=running_max("at", Frame.BEFORE))
+    compared = with_running(
+        materialize(entries), ["id"], VERSION_ORDER, last=running_max("at", Frame.BEFORE)
+    )
     turns = compared.where("NOT (at.content <=> last.content)").selectExpr(
         "id", "op", *VERSION_ORDER, "at.content.*", "IF(op = 'd', 0, 1) AS opens"
     )
     periods = with_running(
-        turns,
+        materialize(turns),
         ["id"],
         VERSION_ORDER,
         version=running_sum("opens"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.clock import MINUTE
 from tagloom.functions.values import non_empty
-from tagloom.operators.time_joins import asof_join
+from tagloom.operators.time_joins import Match, asof_join, within_reach
 from tagloom.sources.log import GUEST_UID, events
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
@@ -26,7 +26,7 @@ def stitch_guests(logged: DataFrame, reach: int = 30 * MINUTE) -> DataFrame:
     )
     found = asof_join(
         guests,
-        signed_in,
+        within_reach(signed_in, guests, Match.within("mid", "ts", "ts", reach)),
         "mid",
         "ts",
         latest=["previous"],

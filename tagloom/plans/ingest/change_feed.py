@@ -9,7 +9,7 @@ from tagloom.functions.values import money
 from tagloom.sources.changes import FIELD_READERS, check_envelopes, shop_database, with_row
 from tagloom.sources.tables import CHANGES, SCHEMAS, Tables
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.store import Appended, append_to_topics, read_topics
+from tagloom.streaming.store import Appended, read_topics
 
 CHANGE_TOPIC = Appended(CHANGES, SCHEMAS[CHANGES], "json")
 
@@ -33,10 +33,9 @@ def start_change_ingest(
     job.append(envelopes.where(wanted), CHANGE_TOPIC)
 
 
-def change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forwarded topic, one row per message."""
-    topic = CHANGE_TOPIC.read(spark, run_once(start_change_ingest, spark, data_dir))
-    return topic.selectExpr(
+def read_change_topic(spark: SparkSession, output: str) -> DataFrame:
+    """The forwarded topic, one flat row per message."""
+    return CHANGE_TOPIC.read(spark, output).selectExpr(
         "seq",
         "op",
         "source.table AS table_name",
@@ -49,6 +48,11 @@ def change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All row changes of the shop's database, as forwarded."""
+    return read_change_topic(spark, run_once(start_change_ingest, spark, data_dir))
+
+
 def _with_decimal_strings(row: str) -> Column:
     """A row map as JSON in which every amount is a string with two decimals."""
 
@@ -95,7 +99,7 @@ def start_table_feed(tables: Tables, job: Job, table: str, snapshot: bool = True
     Amounts are written as strings. Schema notices go to a topic of their own.
     """
     if snapshot and not job.has_run(tables.spark):
-        append_to_topics(job.output, _SNAPSHOT_BATCH, _snapshot_messages(tables, table))
+        Batch(tables.spark, job, _SNAPSHOT_BATCH).route(_snapshot_messages(tables, table))
     job.for_each_batch(_change_messages(tables.stream(CHANGES), table), Batch.route)
 
 

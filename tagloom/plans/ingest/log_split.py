@@ -7,8 +7,6 @@ a record of its own next to the event's ``common`` and ``page``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,31 +71,6 @@ def start_log_split(tables: Tables, job: Job) -> None:
     job.for_each_batch(checked.select(*parts), _split)
 
 
-@dataclass(frozen=True)
-class PageTopic:
-    """The ``page`` topic of a log split's output, as the log source of a job further down."""
-
-    output: str
-
-    def read(self, spark: SparkSession, _name: str) -> DataFrame:
-        """All page records that are there now."""
-        return self._as_log(spark.read.text(f"{self.output}/topic=page", recursiveFileLookup=True))
-
-    def stream(self, spark: SparkSession, _name: str) -> DataFrame:
-        """The page records as they are written."""
-        path = f"{self.output}/topic=page"
-        return self._as_log(spark.readStream.text(path, recursiveFileLookup=True))
-
-    @staticmethod
-    def _as_log(lines: DataFrame) -> DataFrame:
-        return lines.selectExpr(
-            "CAST(get_json_object(value, '$.seq') AS bigint) AS seq",
-            "_metadata.file_modification_time AS arrived_at",
-            "CAST(NULL AS string) AS msg_key",
-            "value",
-        )
-
-
 def read_log_split(spark: SparkSession, output: str) -> DataFrame:
     """One row per record of any topic, with the fields that identify it."""
     return read_topics(spark, output, _OVERVIEW_FIELDS).selectExpr(

@@ -6,12 +6,15 @@ otherwise the day before. A claim on any other day is wrong.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import shop_date
 from tagloom.operators.dedupe import first_by
-from tagloom.operators.joins import lookup
+from tagloom.operators.joins import large_keys, salted_lookup
+from tagloom.session import together
 from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
@@ -34,6 +37,10 @@ def repaired_flag(first_day: Column) -> Column:
 def repair_new_flag(batch: Batch, events: DataFrame) -> DataFrame:
     """Repair ``is_new`` in a batch's stored events, remembering each device's first day."""
     claims = events.select("mid", "seq", implied_first_day().alias("first_day"))
-    first_days = revise(batch, _FIRST_DAYS, claims, ["mid"]).after.drop("seq")
-    dated = lookup(events, first_days, "mid")
+    first_days, busy = together(
+        batch.spark,
+        partial(revise, batch, _FIRST_DAYS, claims, ["mid"]),
+        partial(large_keys, events, ["mid"]),
+    )
+    dated = salted_lookup(events, first_days.after.drop("seq"), "mid", busy, spread_by="seq")
     return dated.withColumn("is_new", repaired_flag(F.col("first_day"))).drop("first_day")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE, floor_to
-from tagloom.operators.joins import lookup
+from tagloom.operators.joins import lookup, salted_lookup
 from tagloom.sources.log import GUEST_UID, search_term
 from tagloom.streaming.store import State
 
@@ -51,11 +51,16 @@ def first_uses(uses: DataFrame) -> DataFrame:
 
 
 def with_sets_so_far(
-    rows: DataFrame, uses: DataFrame, position: str, fields: Sequence[str] = SET_FIELDS
+    rows: DataFrame,
+    uses: DataFrame,
+    position: str,
+    fields: Sequence[str] = SET_FIELDS,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per field, the sorted values that the row's account first used by its ``position``.
 
     An account's values are gathered in one row, which is no larger than its last output row.
+    ``busy`` lists the ``large_keys`` among the rows, if an account can have very many.
     """
     histories = uses.groupBy("uid").agg(
         *(
@@ -68,7 +73,8 @@ def with_sets_so_far(
     so_far = (
         f"filter({field}, use -> use.since <= {position}).value AS {field}" for field in fields
     )
-    return lookup(rows, histories, "uid").selectExpr(*rows.columns, *so_far)
+    joined = salted_lookup(rows, histories, "uid", busy, spread_by=position)
+    return joined.selectExpr(*rows.columns, *so_far)
 
 
 def sets_as_text(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.functions.scores import per_band, to_points, to_scores
 from tagloom.operators.joins import stack
-from tagloom.plans.catalog.lookups import load_scorecard
 from tagloom.plans.labels.behaviour import (
     BEHAVIOUR_LABELS,
     BEHAVIOUR_SIGNALS,
@@ -39,7 +38,7 @@ def start_all_labels(
 ) -> None:
     """Write behaviour, purchase and demographic labels, parsing each topic once."""
     start_behaviour_labels(tables, job.stage("log"), launches, guests, scored)
-    purchases = purchase_output(tables, load_scorecard(tables), model)
+    purchases = purchase_output(tables, model)
     start_matching(tables, job.stage("changes"), purchases, demographic_output(as_of))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import floor_to
 from tagloom.operators.dedupe import last_by
+from tagloom.operators.joins import large_keys
 from tagloom.operators.running import with_rank
 from tagloom.plans.labels import activity
 from tagloom.session import together
@@ -36,14 +37,15 @@ def _start(tables: Tables, job: Job, guests: bool, store: Store, choose: Transfo
         new = first_arrivals(batch, activity.SEEN_RECORDS, records, activity.RECORD, time="ts")
         arrivals = new.select("seq", "uid", "ts", "arrived_at")
         views = new.selectExpr("uid", "1 AS views")
-        ranked, counts, uses = together(
+        ranked, busy, counts, uses = together(
             batch.spark,
             partial(with_rank, arrivals, ["uid"], ["seq"], "pv"),
+            partial(large_keys, arrivals, ["uid"]),
             partial(revise, batch, activity.VIEW_COUNTS, views, ["uid"]),
             partial(revise, batch, activity.FIRST_USES, activity.value_uses(new, "seq"), ["uid"]),
         )
         counted = activity.add_earlier_views(choose(ranked), counts.before)
-        with_sets = activity.with_sets_so_far(counted, uses.after, "seq")
+        with_sets = activity.with_sets_so_far(counted, uses.after, "seq", busy=busy)
         batch.write(store, activity.sets_as_text(with_sets))
 
     stream = page_views(tables.stream(LOG), "arrived_at", *activity.VIEW_FIELDS)

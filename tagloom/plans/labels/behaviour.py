@@ -23,7 +23,7 @@ from tagloom.operators.ranking import top_k
 from tagloom.operators.scorecard import Scorecard
 from tagloom.plans.catalog.lookups import load_interests, load_scorecard
 from tagloom.plans.labels import activity
-from tagloom.session import together
+from tagloom.session import in_background, together
 from tagloom.sources.log import accepted, checked_events, page_views
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
@@ -85,11 +85,10 @@ def _deciding_uses(records: DataFrame, interests: DataFrame) -> DataFrame:
     return systems.unionByName(early_terms)
 
 
-def behaviour_scores(tables: Tables, scorecard: Scorecard, latest_only: bool = False) -> DataFrame:
+def behaviour_scores(tables: Tables, latest_only: bool = False) -> DataFrame:
     """``uid``, ``ts_ms``, ``pv`` and the scores of all snapshots, or of each account's last."""
-    records, interests = together(
-        tables.spark, partial(distinct_records, tables), partial(load_interests, tables)
-    )
+    loads = (load_interests, load_scorecard, distinct_records)
+    interests, scorecard, records = together(tables.spark, *(partial(f, tables) for f in loads))
     if latest_only:
         counted = records.groupBy("uid").agg(F.max("ts").alias("ts_ms"), F.count("*").alias("pv"))
     else:
@@ -118,11 +117,10 @@ def _changed_snapshots(batch: Batch, records: DataFrame) -> DataFrame:
 
 
 def load_snapshot_scoring(tables: Tables) -> Transform:
-    """``score_snapshots`` with the interests and weights as they are now."""
-    interests, scorecard = together(
-        tables.spark, partial(load_interests, tables), partial(load_scorecard, tables)
-    )
-    return partial(score_snapshots, interests=interests, scorecard=scorecard)
+    """``score_snapshots`` with the interests and weights, which start loading now."""
+    interests = in_background(tables.spark, load_interests, tables)
+    scorecard = in_background(tables.spark, load_scorecard, tables)
+    return lambda snapshots: score_snapshots(snapshots, interests.result(), scorecard.result())
 
 
 def start_behaviour_labels(

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import DAY, HOUR, SECOND
-from tagloom.operators.dedupe import keep_newer
 from tagloom.operators.joins import stack
+from tagloom.operators.running import Frame, running_max, with_running
 from tagloom.plans.ingest.new_visitors import implied_first_day, repaired_flag
 from tagloom.plans.labels.line_matching import DETAIL_HOP, Chain, with_line_version
 from tagloom.session import together
 from tagloom.sources.changes import mixed_images, of_table
 from tagloom.sources.log import events
+from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.streaming.expiry import ExpiringMemory
 from tagloom.streaming.incremental import remember
@@ -55,7 +56,7 @@ def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> No
         {
             "is_new": repaired_flag(F.date_from_unix_date(F.col("settled").cast("int"))),
             "ts_ms": F.col("ts"),
-            "remembered": F.isnotnull("held"),
+            "remembered": F.expr("held IS NOT NULL OR seq > first_seq"),
         }
     )
     batch.write(FLAGGED_EVENTS, repaired)
@@ -63,8 +64,13 @@ def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> No
 
 def _pass_newer(batch: Batch, store: Store, rows: DataFrame, order: list[str], ttl_ms: int) -> None:
     recalled = ExpiringMemory(store.name, ttl_ms, keeps_greatest=True).recall(batch, rows)
-    candidates = recalled.where("held IS NULL OR offer > held")
-    newer = keep_newer(candidates, ["key", "tick"], order, "offer")
+    candidates = materialize(recalled.where("held IS NULL OR offer > held"))
+    just_written = running_max("offer", Frame.BEFORE)
+    newer = (
+        with_running(candidates, ["key", "tick"], order, just_written=just_written)
+        .withColumn("held", F.greatest("held", "just_written"))
+        .where("held IS NULL OR offer > held")
+    )
     batch.write(store, newer.withColumn("remembered", F.isnotnull("held")))
 
 

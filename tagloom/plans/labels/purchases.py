@@ -29,9 +29,9 @@ from tagloom.plans.labels.line_matching import (
     distinct_lines,
     drop_repeated_lines,
 )
-from tagloom.session import together
+from tagloom.session import in_background
 from tagloom.sources.tables import CHANGES, Tables
-from tagloom.streaming.incremental import Increment
+from tagloom.streaming.incremental import Increment, Transform
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.matching import MatchedOutput, start_matching
 from tagloom.streaming.store import Store
@@ -132,9 +132,16 @@ def score_lines(lines: DataFrame, scorecard: Scorecard, amount: str) -> DataFram
     return scored
 
 
-def score_by_catalogue(lines: DataFrame, catalogue: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Score lines with brand and category from the catalogue. Unknown skus keep their line."""
-    return score_lines(lookup(lines, catalogue, "sku_id"), scorecard, "total_amount")
+def load_line_scoring(tables: Tables) -> Transform:
+    """Scoring by the catalogue, which starts loading now. Unknown skus keep their line."""
+    catalogue = in_background(tables.spark, load_catalogue, tables)
+    scorecard = in_background(tables.spark, load_scorecard, tables)
+
+    def score(lines: DataFrame) -> DataFrame:
+        described = lookup(lines, catalogue.result(), "sku_id")
+        return score_lines(described, scorecard.result(), "total_amount")
+
+    return score
 
 
 def score_chained_lines(lines: DataFrame, scorecard: Scorecard) -> DataFrame:
@@ -145,57 +152,57 @@ def score_chained_lines(lines: DataFrame, scorecard: Scorecard) -> DataFrame:
     return scorecard.score(scored, "alt_category", F.lit(CHAINED_INTEREST), "category")
 
 
-def purchase_labels(tables: Tables, scorecard: Scorecard) -> DataFrame:
+def purchase_labels(tables: Tables) -> DataFrame:
     """The lookup model's labels of a whole change stream, in batch."""
-    lines, catalogue = together(
-        tables.spark, partial(distinct_lines, tables.read(CHANGES)), partial(load_catalogue, tables)
-    )
-    return score_by_catalogue(lines, catalogue, scorecard)
+    score = load_line_scoring(tables)
+    return score(distinct_lines(tables.read(CHANGES)))
 
 
-def _lookup_output(tables: Tables, scorecard: Scorecard) -> MatchedOutput:
-    catalogue = load_catalogue(tables)
+def _lookup_output(tables: Tables) -> MatchedOutput:
+    score = load_line_scoring(tables)
 
     def new_labels(batch: Batch, images: Increment) -> DataFrame:
-        lines = drop_repeated_lines(batch, ORDERS_WITH_DETAILS.new_lines(batch, images))
-        return score_by_catalogue(lines, catalogue, scorecard)
+        return score(drop_repeated_lines(batch, ORDERS_WITH_DETAILS.new_lines(batch, images)))
 
     return MatchedOutput(PURCHASE_LABELS, ORDERS_WITH_DETAILS.wanted, new_labels)
 
 
-def _streamed_output(tables: Tables, scorecard: Scorecard) -> MatchedOutput:
-    top_categories = load_top_categories(tables)
+def _streamed_output(tables: Tables) -> MatchedOutput:
+    top_categories = in_background(tables.spark, load_top_categories, tables)
+    scorecard = in_background(tables.spark, load_scorecard, tables)
 
     def new_labels(batch: Batch, images: Increment) -> DataFrame:
-        lines = lookup(STREAMED_CHAIN.new_lines(batch, images), top_categories, "category3_id")
-        return score_lines(lines, scorecard, "original_total_amount")
+        lines = STREAMED_CHAIN.new_lines(batch, images)
+        described = lookup(lines, top_categories.result(), "category3_id")
+        return score_lines(described, scorecard.result(), "original_total_amount")
 
     return MatchedOutput(STREAMED_PURCHASE_LABELS, STREAMED_CHAIN.wanted, new_labels)
 
 
-def _chained_output(scorecard: Scorecard) -> MatchedOutput:
+def _chained_output(tables: Tables) -> MatchedOutput:
+    scorecard = in_background(tables.spark, load_scorecard, tables)
+
     def new_labels(batch: Batch, images: Increment) -> DataFrame:
-        return score_chained_lines(FULL_CHAIN.new_lines(batch, images), scorecard)
+        return score_chained_lines(FULL_CHAIN.new_lines(batch, images), scorecard.result())
 
     return MatchedOutput(CHAINED_PURCHASE_LABELS, FULL_CHAIN.wanted, new_labels)
 
 
-def purchase_output(tables: Tables, scorecard: Scorecard, model: PurchaseModel) -> MatchedOutput:
-    """A model's labels as an output of a matching job. Its lookups are loaded here, once."""
-    match PurchaseModel(model):
-        case PurchaseModel.LOOKUP:
-            return _lookup_output(tables, scorecard)
-        case PurchaseModel.STREAMED:
-            return _streamed_output(tables, scorecard)
-        case PurchaseModel.CHAINED:
-            return _chained_output(scorecard)
+def purchase_output(tables: Tables, model: PurchaseModel) -> MatchedOutput:
+    """A model's labels as an output of a matching job. Its lookups are loaded once, from now."""
+    outputs = {
+        PurchaseModel.LOOKUP: _lookup_output,
+        PurchaseModel.STREAMED: _streamed_output,
+        PurchaseModel.CHAINED: _chained_output,
+    }
+    return outputs[PurchaseModel(model)](tables)
 
 
 def start_purchase_labels(
     tables: Tables, job: Job, model: PurchaseModel = PurchaseModel.LOOKUP
 ) -> None:
     """Write scored order lines from the change stream."""
-    start_matching(tables, job, purchase_output(tables, load_scorecard(tables), model))
+    start_matching(tables, job, purchase_output(tables, model))
 
 
 def order_label_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def write_lookalikes(tables: Tables, output: str, category: str = BEAUTY) -> Dat
         likeness = with_probabilities(fit_classifier(users, classes=2), others)
         scored = likeness.withColumn("score", F.col("probabilities")[1])
     falling = scored.selectExpr("uid", "hidden", "score", "-score AS falling")
-    ranked = with_rank(falling, [], ["falling", "uid"], "user_rank").drop("falling")
+    ranked = with_rank(materialize(falling), [], ["falling", "uid"], "user_rank").drop("falling")
     return replace_table(ranked, output, "lookalikes")
 
 

@@ -46,12 +46,18 @@ def assign_segments(buyers: DataFrame, segments: int, seed: int) -> DataFrame:
     """
     points = materialize(buyers.groupBy("mix").agg(F.count("*").alias("buyers")))
     count = points.count()
-    if count == 0:
+    if count < 2:
         return buyers.withColumn("segment", F.lit(0))
     tasks = count // rows_per_task(buyers.sparkSession) + 1
     laid_out = points.repartition(tasks, "mix").sortWithinPartitions("mix")
     means = KMeans(
-        k=segments, seed=seed, featuresCol="point", weightCol="buyers", predictionCol="segment"
+        k=min(segments, count),
+        # Spark fails if its start finds fewer than k centres, which two steps risk on few points.
+        initSteps=2 if count > 20 * segments else segments,
+        seed=seed,
+        featuresCol="point",
+        weightCol="buyers",
+        predictionCol="segment",
     )
     point = array_to_vector(F.col("mix"))
     model = means.fit(laid_out.withColumn("point", point))

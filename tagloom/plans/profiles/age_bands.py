@@ -19,7 +19,6 @@ from tagloom.functions.scores import (
     to_scores,
 )
 from tagloom.operators.joins import lookup
-from tagloom.plans.catalog.lookups import load_scorecard
 from tagloom.plans.labels.behaviour import BEHAVIOUR_SIGNALS, behaviour_scores
 from tagloom.plans.labels.purchases import PURCHASE_SIGNALS, purchase_labels
 from tagloom.plans.profiles.accounts import accounts
@@ -44,11 +43,10 @@ def inferred_bands(tables: Tables, *account_fields: str) -> DataFrame:
     the snapshot instead: ``<factor>_points`` and their sum, ``points``, are ``line_count`` times
     too large.
     """
-    scorecard = load_scorecard(tables)
     snapshots, lines = together(
         tables.spark,
-        partial(behaviour_scores, tables, scorecard, latest_only=True),
-        partial(purchase_labels, tables, scorecard),
+        partial(behaviour_scores, tables, latest_only=True),
+        partial(purchase_labels, tables),
     )
     per_line = {
         f"{factor}_points": to_points(signal) for factor, signal in PURCHASE_SIGNALS.items()

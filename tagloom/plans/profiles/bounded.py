@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import HOUR, SECOND
 from tagloom.functions.demographics import DEFAULT_AS_OF
-from tagloom.plans.catalog.lookups import load_catalogue, load_scorecard
 from tagloom.plans.labels import activity, behaviour, demographics, line_matching, purchases
 from tagloom.plans.profiles.merge import DEFAULT_REACH, read_profiles, start_profile_merge
 from tagloom.session import together
@@ -48,11 +47,12 @@ def _gate(
 ) -> DataFrame:
     """Start a stage that sets late and invalid rows aside, and return the rest as a stream."""
     judged = Store(f"judged_{name}", checked.schema.toNullable().toDDL())
-    verdict = f"IF(verdict = 'ok' AND clock_ms - {time} > {allowance}, 'late', verdict)"
+    verdict = f"IF(clock_ms - valid_ms > {allowance}, 'late', verdict)"
     content = F.to_json(F.struct(*accepted(checked).columns))
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        marked = with_stream_clock(batch, rows, time).withColumn("verdict", F.expr(verdict))
+        timed = rows.withColumn("valid_ms", F.expr(f"IF(verdict = 'ok', {time}, NULL)"))
+        marked = with_stream_clock(batch, timed, "valid_ms").withColumn("verdict", F.expr(verdict))
         stored = batch.write(judged, marked)
         set_aside(batch, rejects, stored.withColumn("raw", F.coalesce("raw", content)))
 
@@ -94,13 +94,12 @@ def _start_snapshots(tables: Tables, job: Job, events: DataFrame, allowance: int
 
 
 def _start_lines(tables: Tables, job: Job, images: DataFrame, allowance: int) -> None:
-    catalogue, scorecard = load_catalogue(tables), load_scorecard(tables)
+    score = purchases.load_line_scoring(tables)
     newest = State("newest_lines", merge=forget_older("ts_ms", HOUR))
 
     def step(batch: Batch, pairs: DataFrame) -> None:
         lines = line_matching.drop_repeated_lines(batch, pairs, newest)
-        labels = purchases.score_by_catalogue(lines, catalogue, scorecard)
-        batch.write(purchases.PURCHASE_LABELS, labels)
+        batch.write(purchases.PURCHASE_LABELS, score(lines))
 
     hop = line_matching.DETAIL_HOP
     orders = line_matching.ORDERS_WITH_DETAILS.orders(images)

@@ -23,7 +23,6 @@ from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.functions.scores import best_band, per_band, to_points
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys, stack
 from tagloom.operators.time_joins import Match, fan_out_join
-from tagloom.plans.catalog.lookups import load_scorecard
 from tagloom.plans.labels.activity import SNAPSHOT_WINDOW
 from tagloom.plans.labels.application import start_all_labels
 from tagloom.plans.labels.behaviour import (
@@ -105,11 +104,10 @@ def merge_profiles(
 
 def profile_sides(tables: Tables, as_of: date = DEFAULT_AS_OF) -> list[DataFrame]:
     """The snapshots, lines and labels of the whole history, computed in batch and stored."""
-    scorecard = load_scorecard(tables)
     return together(
         tables.spark,
-        lambda: materialize(snapshot_side(behaviour_scores(tables, scorecard))),
-        lambda: materialize(line_side(purchase_labels(tables, scorecard))),
+        lambda: materialize(snapshot_side(behaviour_scores(tables))),
+        lambda: materialize(line_side(purchase_labels(tables))),
         lambda: materialize(demographic_labels(tables.read(CHANGES), as_of)),
     )
 

@@ -9,6 +9,7 @@ from tagloom.functions.clock import shop_date
 from tagloom.operators.running import Frame, running_max, with_running
 from tagloom.sources.changes import changes
 from tagloom.sources.log import events
+from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.streaming.watermarks import SOURCE_ALLOWANCE
 
@@ -20,7 +21,7 @@ _ACCURACY = 2000
 
 def late_changes(envelopes: DataFrame, allowance: int = SOURCE_ALLOWANCE) -> DataFrame:
     """The changes that trail an earlier arrival by more than the allowance, and by how much."""
-    arrivals = changes(envelopes).select("seq", "table_name", "op", "ts_ms")
+    arrivals = materialize(changes(envelopes).select("seq", "table_name", "op", "ts_ms"))
     scanned = with_running(arrivals, [], ["seq"], newest=running_max("ts_ms", Frame.BEFORE))
     behind = scanned.selectExpr(*arrivals.columns, f"newest - ts_ms - {allowance} AS behind_ms")
     return behind.where("behind_ms > 0")

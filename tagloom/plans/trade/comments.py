@@ -71,13 +71,14 @@ def start_comment_orders(
 ) -> None:
     """Write each comment with every version of its order that was captured around it.
 
-    The two keys name the fields that must be equal. The order's columns get the prefix ``info_``.
+    The two keys name the fields that must be equal and not empty. The order's columns get the
+    prefix ``info_``.
     """
     match = Match("_on", "ts_ms", "info_ts_ms", -before_ms, after_ms)
 
     def comment_side(rows: DataFrame) -> DataFrame:
         own = ("seq", "id", *_COMMENT_FIELDS, "ts_ms")
-        return of_table(rows, "comment_info").selectExpr(*own, f"{comment_key} AS _on")
+        return of_table(rows, "comment_info").selectExpr(*own, f"nullif({comment_key}, '') AS _on")
 
     def order_side(rows: DataFrame) -> DataFrame:
         prefixed = (f"{name} AS info_{name}" for name in ("seq", "id", *_ORDER_FIELDS, "ts_ms"))

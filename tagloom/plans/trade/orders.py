@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.joins import lookup
-from tagloom.plans.catalog.lookups import load_catalogue
+from tagloom.plans.catalog.lookups import sku_catalogue
 from tagloom.session import together
 from tagloom.sources.changes import checked_versions, current, last_versions, only_images
 from tagloom.sources.log import accepted
@@ -54,7 +54,7 @@ def catalogued_lines(
 ) -> DataFrame:
     """The order lines with their sku's brand and categories, null for unknown skus."""
     lines = order_lines(tables, order_fields, detail_fields)
-    return lookup(lines, load_catalogue(tables), "sku_id")
+    return lookup(lines, sku_catalogue(tables), "sku_id")
 
 
 def _merge_orders(batch: Batch, changes: DataFrame) -> None:

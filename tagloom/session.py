@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextvars import copy_context
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 ROWS_PER_TASK = "spark.tagloom.rowsPerTask"
 
 SETTINGS = {
@@ -37,9 +39,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_background(spark: SparkSession, action: Callable[..., T], *arguments: Any) -> Future[T]:
+    """Start a Spark action now, for a result that is needed later."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+    pool.shutdown(wait=False)
+    return future
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+    """Run independent Spark actions at the same time and return their results in order.
+
+    If one fails, the others still end before the failure is raised.
+    """
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
+    return [future.result() for future in futures]

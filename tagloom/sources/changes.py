@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import values
+from tagloom.functions.strict_json import with_json_texts
 from tagloom.operators.dedupe import last_by
 from tagloom.sources.log import accepted
 
@@ -74,11 +75,8 @@ def with_row(
 
     By default the row is ``after``, or ``before`` on a delete.
     """
-    schema = None
-    if fields is not None:
-        schema = ", ".join(f"{field} string" for field in dict.fromkeys(["id", "uid", *fields]))
-    exact_text = values.quote_fragile_numbers(F.expr(text))
-    return values.with_json_object(envelopes, name, exact_text, schema)
+    parsed = None if fields is None else list(dict.fromkeys(["id", "uid", *fields]))
+    return with_json_texts(envelopes, name, F.expr(text), parsed)
 
 
 def typed_field(field: str, row: str = "row") -> Column:

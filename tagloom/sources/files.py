@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer.
 
-They go through Hadoop, so every path that Spark can read works here too.
+They go through Hadoop, so every path that Spark can read works here too. Nothing here can
+remove a folder that the running process did not make.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_disposable: set[str] = set()
+
 
 class Folder:
     """A path on a file system that the whole cluster shares."""
@@ -50,9 +53,15 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def remove_if_own(self) -> None:
+        """Remove the folder if this very process made it and marked it as disposable."""
+        if self.path in _disposable:
+            self._system.delete(self._path, True)
+            _disposable.remove(self.path)
+
 
 class FreshFolder(Folder):
-    """A folder with a random name that this process chose: the only kind that is ever removed."""
+    """A folder with a random name that this process chose. As a context, it is removed on exit."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
@@ -63,6 +72,12 @@ class FreshFolder(Folder):
     def __exit__(self, *_failure: object) -> None:
         self._system.delete(self._path, True)
 
+    def move_to(self, target: Folder, disposable: bool = False) -> None:
+        """Rename the folder. If ``disposable``, this process may remove it under its new name."""
+        super().move_to(target)
+        if disposable:
+            _disposable.add(target.path)
+
     def keep_until_exit(self) -> None:
         """Make the folder, and remove it when the application ends."""
         self.create()

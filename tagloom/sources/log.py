@@ -11,7 +11,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.values import epoch_ms, non_empty, whole_number, with_json_object
+from tagloom.functions.strict_json import with_json_object
+from tagloom.functions.values import epoch_ms, non_empty, whole_number
 
 # Leaves are parsed as text, because apps quote numbers at will, and typed afterwards.
 COMMON_FIELDS = ("mid", "uid", "sid", "is_new", "os", "ba", "md", "ch", "ar", "vc")

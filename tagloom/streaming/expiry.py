@@ -23,7 +23,10 @@ from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
 from tagloom.streaming.watermarks import forget_older
 
-_WALKED = "key string, tick bigint, resumed boolean, offer bigint, held bigint, writes boolean"
+_WALKED = (
+    "key string, tick bigint, offer bigint, first_seq bigint, resumed boolean, "
+    "held bigint, writes boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -41,12 +44,14 @@ class ExpiringMemory:
         """Add to each row what its key remembers, and update the memory.
 
         The rows have ``key``, ``offer``, ``seq`` and a ``clock_ms`` that does not run backwards.
-        They get their second, ``tick``, the number ``held`` when it began (null if none), and
-        ``settled``, the number held when it ended.
+        They get their second, ``tick``, and for their key in that second: the ``first_seq``, the
+        number ``held`` when it began (null if none) and the number ``settled`` on when it ended.
         """
         rows = materialize(rows.withColumn("tick", floor_to(F.col("clock_ms"), SECOND)))
         best = F.max("offer") if self.keeps_greatest else F.min_by("offer", "seq")
-        ticks = rows.groupBy("key", "tick").agg(F.lit(False).alias("resumed"), best.alias("offer"))
+        ticks = rows.groupBy("key", "tick").agg(
+            best.alias("offer"), F.min("seq").alias("first_seq"), F.lit(False).alias("resumed")
+        )
         state = State(self.name, merge=self._unexpired)
         earlier = batch.earlier(state)
         if earlier is not None:
@@ -54,9 +59,9 @@ class ExpiringMemory:
             ticks = stack(ticks, alive.withColumn("resumed", F.lit(True)))
         in_order = ticks.repartition("key").sortWithinPartitions("key", "tick", F.desc("resumed"))
         walked = materialize(in_order.mapInPandas(self._walker(), _WALKED))
-        batch.write(state, self._unexpired(walked.where("writes").select("key", "tick", "offer")))
+        batch.write(state, self._unexpired(walked.where("writes").drop("held", "writes")))
         memory = walked.where("NOT resumed").selectExpr(
-            "key", "tick", "held", "IF(writes, offer, held) AS settled"
+            "key", "tick", "first_seq", "held", "IF(writes, offer, held) AS settled"
         )
         return join_groups(rows, memory, ["key", "tick"], "inner")
 

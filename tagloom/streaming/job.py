@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -37,6 +38,20 @@ class Job:
         """Whether a query was started from this restart location before."""
         return Folder(spark, f"{self.checkpoint}/query").exists()
 
+    def claim(self, spark: SparkSession, name: str) -> None:
+        """Make sure that the output folders of this name, or pattern, belong to this job.
+
+        A job with a new restart location counts its batches from zero again. Given an old output,
+        it would take the old batches for its own and silently write nothing.
+        """
+        mark = Folder(spark, f"{self.checkpoint}/claimed/{name.rstrip('=*')}")
+        if mark.exists():
+            return
+        output = Folder(spark, self.output)
+        if any((output / found).names() for found in fnmatch.filter(output.names(), name)):
+            raise FileExistsError(f"{self.output}/{name} belongs to another restart location")
+        mark.create()
+
     def start(self, writer: DataStreamWriter) -> None:
         """Start a query with this job's trigger and restart location."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -45,6 +60,7 @@ class Job:
 
     def append(self, stream: DataFrame, output: Appended) -> None:
         """Write a stream through Spark's file sink, which commits each batch exactly once."""
+        self.claim(stream.sparkSession, output.name)
         writer = stream.to(StructType.fromDDL(output.schema)).writeStream
         self.start(writer.format(output.file_format).option("path", f"{self.output}/{output.name}"))
 
@@ -90,6 +106,8 @@ class Batch:
 
     def write(self, store: Store, rows: DataFrame) -> DataFrame:
         """Add this batch's rows to a store and return them as stored."""
+        if self.id == 0 and not isinstance(store, State):
+            self.job.claim(self.spark, store.name)
         return store.append(self._root(store), self.id, rows)
 
     def earlier(self, store: Store) -> DataFrame | None:
@@ -98,6 +116,8 @@ class Batch:
 
     def route(self, messages: DataFrame) -> None:
         """Send each ``value`` to the output folder of its ``topic``."""
+        if self.id <= 0:
+            self.job.claim(self.spark, "topic=*")
         append_to_topics(self.job.output, self.id, messages)
 
 

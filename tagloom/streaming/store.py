@@ -86,11 +86,10 @@ class Store:
         """Rows of several batches, folded together."""
         return rows if self.merge is None else self.merge(rows)
 
-    def superseded(self, spark: SparkSession, root: str) -> list[str]:
-        """The folders that neither a read nor a retry opens any more, for a retention policy."""
+    def superseded(self, spark: SparkSession, root: str, batch_id: int) -> list[str]:
+        """The folders that are no longer opened once the job has reached this batch."""
         spans = _spans(Folder(spark, f"{root}/{self.name}"))
-        newest = max((span.last for span in spans), default=0)
-        settled = [span for span in spans if span.last < newest]
+        settled = [span for span in spans if span.last < batch_id]
         return sorted(span.path for span in set(settled).difference(_cover(settled)))
 
     def _scan(
@@ -106,7 +105,7 @@ class Store:
                 writer = rows.withColumn("part", F.col(self.split_by)).write.partitionBy("part")
             with staging_folder(folder) as staged:
                 writer.save(staged.path, self.file_format)
-                staged.move_to(target)
+                staged.move_to(target, disposable=isinstance(self, State))
         return target.path
 
     def _compact(self, folder: Folder, batch_id: int, schema: StructType) -> None:
@@ -125,6 +124,13 @@ class Store:
 class State(Store):
     """A store that only its own job reads. It lies below the restart location."""
 
+    def append(self, root: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, and free the folders of this run that have been compacted."""
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            for path in self.superseded(rows.sparkSession, root, batch_id):
+                Folder(rows.sparkSession, path).remove_if_own()
+        return super().append(root, batch_id, rows)
+
 
 @dataclass(frozen=True)
 class Appended:
