@@ -15,9 +15,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tagloom.plans.statements import statement
 from tagloom.sources.tables import CHANGES, LOG, SCHEMAS
+from tagloom.streaming.job import Job
 
 TOPICS = (LOG, CHANGES)
 
@@ -45,6 +48,12 @@ def expected(folder: str | Path, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
+def columns_of(folder: str | Path, name: str, *columns: str) -> list[tuple]:
+    """Some columns of what the SQL statement of this name gives."""
+    table = run_sql(folder, f"SELECT {', '.join(columns)} FROM ({statement(name)})")
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -79,8 +88,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table | Iterable[t
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of literal rows."""
-    return spark.createDataFrame(list(rows), schema)
+    """A DataFrame of literal rows. Arrow hands them to the JVM without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 @contextmanager
@@ -99,6 +110,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def forget_last_commits(job: Job) -> None:
+    """Leave a job as a crash would after writing its last batch but before recording that."""
+    for commits in Path(job.checkpoint).rglob("commits"):
+        if done := [int(file.name) for file in commits.iterdir() if file.name.isdigit()]:
+            for file in (f"{max(done)}", f".{max(done)}.crc"):
+                (commits / file).unlink(missing_ok=True)
+
+
 class Shop:
     """A folder of tables with the given catalogue, whose topics a test fills file by file."""
 
