@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tagloom.commands import BATCH_JOBS, REPORTS, STREAMING_JOBS
+from tagloom.commands import BATCH_JOBS, EXPORTS, REPORTS, STREAMING_JOBS
 from tagloom.session import session_builder
 from tagloom.sources.jdbc import JdbcSource
 from tagloom.sources.kafka import KafkaSource
@@ -24,6 +24,11 @@ from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import SCHEMAS, FileSource, Source, Tables
 from tagloom.streaming.job import Job
 
+_QUERY_COMMANDS = {
+    "report": (REPORTS, "--tables", "Publish a batch report on a folder of tables."),
+    "export": (EXPORTS, "--from", "Publish a job's output as a plain table, corrections applied."),
+}
+
 
 def parse_source(
     location: str, options: Mapping[str, str], files_per_batch: int | None = None
@@ -124,8 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
             summary = about.splitlines()[0]
             command = commands.add_parser(name, parents=parents, help=summary, description=about)
             _add_job_options(command, job)
-    report = commands.add_parser("report", parents=[locations], help="Publish a batch report.")
-    report.add_argument("name", choices=sorted(REPORTS))
+    for name, (queries, option, about) in _QUERY_COMMANDS.items():
+        command = commands.add_parser(name, help=about, description=about)
+        command.add_argument("name", choices=sorted(queries))
+        command.add_argument(option, dest="folder", required=True, help="the folder to read")
+        command.add_argument("--output", required=True, metavar="FOLDER", help="where it goes")
     return parser
 
 
@@ -145,10 +153,7 @@ def _call(job: Callable, tables: Tables, target: Job | str, arguments: argparse.
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "report" and (arguments.source or not arguments.tables):
-        parser.error("reports read a folder of tables: give --tables and no --source")
+    arguments = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession()
     spark = spark or session_builder(f"tagloom {arguments.command}").getOrCreate()
     if arguments.command in STREAMING_JOBS:
@@ -158,5 +163,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command in BATCH_JOBS:
         _call(BATCH_JOBS[arguments.command], _tables(spark, arguments), arguments.output, arguments)
     else:
-        rows = REPORTS[arguments.name](spark, arguments.tables)
+        queries, _, _ = _QUERY_COMMANDS[arguments.command]
+        rows = queries[arguments.name](spark, arguments.folder)
         replace_table(rows, arguments.output, arguments.name)

@@ -22,7 +22,17 @@ from tagloom.plans.labels import (
     purchases,
 )
 from tagloom.plans.models import learned_tags, lookalike, segments
-from tagloom.plans.profiles import accounts, age_bands, backfill, bounded, merge, preferences, tags
+from tagloom.plans.profiles import (
+    accounts,
+    age_bands,
+    backfill,
+    bounded,
+    loyalty,
+    merge,
+    preferences,
+    tags,
+    tallies,
+)
 from tagloom.plans.quality import inputs, lateness, reconciliation
 from tagloom.plans.trade import attribution, comments, events, orders, sales
 from tagloom.plans.traffic import app_health, search_terms, sessions, visitors, visits, windowed
@@ -88,6 +98,24 @@ BATCH_JOBS = {
     "quarantine": inputs.write_quarantine,
 }
 
+# The outputs that hold corrections, by job. Called with (spark, output) to get the plain table.
+EXPORTS = {
+    "dimension-sync": sync.read_cells,
+    "behaviour-labels": behaviour.read_behaviour_labels,
+    "arrival-snapshots": arrival_order.ARRIVAL_SNAPSHOTS.read,
+    "profiles": merge.read_profiles,
+    "user-tags": tags.read_user_tags,
+    "traffic-report": windowed.TRAFFIC.read,
+    "page-visitors": windowed.PAGE_VISITORS.read,
+    "logins": windowed.LOGINS.read,
+    "cart-users": windowed.CART_USERS.read,
+    "sessions": sessions.SESSIONS.read,
+    "term-tracking": search_terms.read_frequent_terms,
+    "order-table": orders.read_order_table,
+    "sku-sales": sales.read_sku_sales,
+    "province-sales": sales.read_province_sales,
+}
+
 # Called with (spark, data_dir); the result is published under the report's name.
 REPORTS = {
     report.__name__: report
@@ -96,7 +124,10 @@ REPORTS = {
         sync.dim_scan_first_rows,
         history.line_sku_as_of,
         accounts.body_measures_by_group,
-        age_bands.age_band_votes,
+        tallies.age_band_votes,
+        tallies.profile_coverage,
+        loyalty.buyer_value_tiers,
+        loyalty.signup_retention,
         age_bands.age_band_accuracy,
         age_bands.score_factor_ablation,
         age_bands.score_weight_refit,
@@ -121,6 +152,7 @@ REPORTS = {
         households.age_band_spread,
         inputs.time_text_normalize,
         lateness.late_change_audit,
+        lateness.late_allowance_losses,
         lateness.arrival_delay_quantiles,
         reconciliation.unmatched_order_details,
         reconciliation.order_amount_check,

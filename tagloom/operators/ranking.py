@@ -29,17 +29,22 @@ def most_frequent(value: str, count: str, among: str = "true") -> Column:
     return F.expr(f"min({candidate}).value")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each key's non-null values: the mean of the middle one or two."""
-    counted = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's distinct non-null values, with the rows ``below``, ``equal`` and ``above``."""
+    counted = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("equal"))
     placed = with_running(
         materialize(counted),
         keys,
         [value],
-        _below=running_sum("_n", Frame.BEFORE),
-        _above=running_sum("_n", Frame.AFTER),
+        below=running_sum("equal", Frame.BEFORE),
+        above=running_sum("equal", Frame.AFTER),
     )
-    middle = placed.where("abs(coalesce(_below, 0) - coalesce(_above, 0)) <= _n")
+    return placed.fillna(0, ["below", "above"])
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each key's non-null values: the mean of the middle one or two."""
+    middle = histogram(rows, keys, value).where("abs(below - above) <= equal")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 

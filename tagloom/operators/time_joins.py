@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.joins import having_keys, hot_key_table, join_groups, stack
-from tagloom.operators.running import Frame, running_max, running_min, with_running
+from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
 from tagloom.session import rows_per_task, shuffle_partitions
 from tagloom.sources.scratch import materialize
 
@@ -119,6 +119,28 @@ def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
     return having_keys(own, reached, [match.key, "_bucket"]).drop("_bucket")
 
 
+def range_sums(
+    left: DataFrame, right: DataFrame, match: Match, sums: Sequence[str], also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Give each left row the sums of some right columns over its matches, forming no pairs.
+
+    A right row is added to a running total at the first left time that it matches and taken off
+    after the last. ``also_on`` names further shared columns that must be equal.
+    """
+    keys = [match.key, *also_on]
+    enters = f"{match.right_time} - ({match.upper})"
+    leaves = f"{match.right_time} - ({match.lower}) + 1"
+    steps = (
+        right.dropna(subset=[match.key, match.right_time])
+        .selectExpr("*", f"stack(2, {enters}, 1, {leaves}, -1) AS (_at, _sign)")
+        .selectExpr(*keys, "_at", "false AS _asks", *(f"_sign * {name} AS _{name}" for name in sums))
+    )
+    timeline = stack(left.selectExpr("*", f"{match.left_time} AS _at", "true AS _asks"), steps)
+    totals = {name: running_sum(f"_{name}") for name in sums}
+    scanned = with_running(materialize(timeline), keys, ["_at", "_asks"], **totals)
+    return scanned.where("_asks").select(*left.columns, *sums).fillna(0, list(sums))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

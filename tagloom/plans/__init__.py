@@ -4,3 +4,23 @@ A module offers up to three layers: plain ``DataFrame -> DataFrame`` functions,
 ``write_*`` function that runs them against real locations, and a query of ``(spark, data_dir)``
 that runs the whole thing over one folder of tables and returns the result.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of ``(spark, data_dir)`` in these packages, by name."""
+    found = {}
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in functions:
+            if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                found[name] = function
+    return found

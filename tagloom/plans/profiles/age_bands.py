@@ -22,7 +22,6 @@ from tagloom.operators.joins import lookup
 from tagloom.plans.labels.behaviour import BEHAVIOUR_SIGNALS, behaviour_scores
 from tagloom.plans.labels.purchases import PURCHASE_SIGNALS, purchase_labels
 from tagloom.plans.profiles.accounts import accounts
-from tagloom.plans.profiles.merge import merge_profiles, profile_sides
 from tagloom.plans.trade.orders import catalogued_lines
 from tagloom.session import together
 from tagloom.sources.scratch import materialize, scratch_folder
@@ -86,21 +85,6 @@ def user_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_age_bands(Tables(spark, data_dir), scratch_folder(spark))
 
 
-def age_band_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's profiles as votes: the band with most of them, and its share."""
-    snapshots, lines, labels = profile_sides(Tables(spark, data_dir))
-    profiles = merge_profiles(snapshots, lines, labels.select("uid", "ts_ms"))
-    tally = profiles.groupBy("uid").agg(
-        per_band("count_if(age_level = '{band}')").alias("votes"), F.count("*").alias("all_votes")
-    )
-    return tally.select(
-        "uid",
-        *(F.col("votes")[i].alias(name) for i, name in enumerate(band_columns("votes"))),
-        best_band("votes").alias("age_level"),
-        F.expr("array_max(votes) / all_votes AS agreement"),
-    )
-
-
 def age_band_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full confusion table of declared against inferred bands."""
     judged = inferred_bands(Tables(spark, data_dir)).dropna(subset=["band", "age_level"])

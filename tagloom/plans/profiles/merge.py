@@ -74,11 +74,13 @@ def line_side(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_match(reach: int) -> Match:
+def line_match(reach: int = DEFAULT_REACH) -> Match:
+    """How snapshots and lines match."""
     return Match.within("uid", "snapshot_ts_ms", "line_ts_ms", reach)
 
 
-def _label_match(reach: int) -> Match:
+def label_match(reach: int = DEFAULT_REACH) -> Match:
+    """How snapshots and demographic labels match."""
     return Match.within("uid", "snapshot_ts_ms", "ts_ms", reach)
 
 
@@ -97,8 +99,8 @@ def merge_profiles(
     Labels are matched first. A snapshot has few of them and many lines, so the large result of
     the second join never has to be shuffled.
     """
-    labelled = materialize(fan_out_join(snapshots, labels, _label_match(reach)))
-    profiles = with_age_level(fan_out_join(labelled, lines, _line_match(reach)))
+    labelled = materialize(fan_out_join(snapshots, labels, label_match(reach)))
+    profiles = with_age_level(fan_out_join(labelled, lines, line_match(reach)))
     return profiles.to(StructType.fromDDL(PROFILE_COLUMNS))
 
 
@@ -159,7 +161,7 @@ def start_profile_merge(
     by that much at most, and labels are forgotten once nothing on time can reach them.
     """
     spark = tables.spark
-    to_line, to_label, memory = _line_match(reach_ms), _label_match(reach_ms), State("labels")
+    to_line, to_label, memory = line_match(reach_ms), label_match(reach_ms), State("labels")
     if allowance_ms is not None:
         to_line = replace(to_line, upper=min(allowance_ms, reach_ms))
         memory = State("labels", merge=forget_older("label_ms", 2 * reach_ms + HOUR, ["side"]))
@@ -211,7 +213,7 @@ def read_profiles(spark: SparkSession, output: str) -> DataFrame:
     notices = WITHDRAWN_PROFILES.read(spark, output)
     withdrawn = notices.groupBy(*snapshot).agg(F.max("below_revision").alias("below_revision"))
     marked = join_groups(PROFILES.read(spark, output), withdrawn, snapshot, "left")
-    standing = marked.where("below_revision IS NULL OR revision >= below_revision")
+    standing = marked.where("revision >= coalesce(below_revision, 0)")
     return standing.drop("revision", "below_revision")
 
 

@@ -64,7 +64,9 @@ _ORDERS = State("orders", merge=last_versions)
 
 
 def _declared(arrivals: DataFrame, table: str, name: str) -> DataFrame:
-    version = F.struct(*VERSION_ORDER, "op", *_WANTED[table])
+    """A table's versions as one struct per row. A delete keeps none of the row's values."""
+    values = (F.expr(f"IF(op = 'd', NULL, {field}) AS {field}") for field in _WANTED[table])
+    version = F.struct(*VERSION_ORDER, "op", *values)
     return of_table(arrivals, table).select(F.expr("id AS uid"), version.alias(name))
 
 
@@ -113,7 +115,7 @@ def read_user_tags(spark: SparkSession, output: str, as_of: date = DEFAULT_AS_OF
         gender_tag(F.col("account.gender")).alias("gender"),
         "account.user_level",
         age(F.col("account.birthday"), as_of).alias("age"),
-        *(F.expr(f"IF(body.op = 'd', NULL, body.{field}) AS {field}") for field in BODY_FIELDS),
+        *(f"body.{field}" for field in BODY_FIELDS),
         "last_seen_ts",
         "device_count",
         "order_count",

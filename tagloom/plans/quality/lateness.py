@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.clock import shop_date
-from tagloom.operators.running import Frame, running_max, with_running
+from tagloom.functions.clock import DAY, HOUR, MINUTE, shop_date
+from tagloom.operators.running import running_max, with_running
 from tagloom.sources.changes import changes
 from tagloom.sources.log import events
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.streaming.watermarks import SOURCE_ALLOWANCE
 
+CANDIDATE_ALLOWANCES = (0, SOURCE_ALLOWANCE, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # A quantile's place among the sorted delays is off by at most one in this many.
 _ACCURACY = 2000
 
 
+def with_lag(arrivals: DataFrame, streams: Sequence[str] = ()) -> DataFrame:
+    """Add ``lag_ms``: how far each ``ts_ms`` trails the greatest of its stream up to that row."""
+    scanned = with_running(materialize(arrivals), streams, ["seq"], newest=running_max("ts_ms"))
+    return scanned.selectExpr(*arrivals.columns, "newest - ts_ms AS lag_ms")
+
+
 def late_changes(envelopes: DataFrame, allowance: int = SOURCE_ALLOWANCE) -> DataFrame:
     """The changes that trail an earlier arrival by more than the allowance, and by how much."""
-    arrivals = materialize(changes(envelopes).select("seq", "table_name", "op", "ts_ms"))
-    scanned = with_running(arrivals, [], ["seq"], newest=running_max("ts_ms", Frame.BEFORE))
-    behind = scanned.selectExpr(*arrivals.columns, f"newest - ts_ms - {allowance} AS behind_ms")
+    arrivals = changes(envelopes).select("seq", "table_name", "op", "ts_ms")
+    behind = with_lag(arrivals).selectExpr(*arrivals.columns, f"lag_ms - {allowance} AS behind_ms")
     return behind.where("behind_ms > 0")
 
 
@@ -32,8 +40,26 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_changes(Tables(spark, data_dir).read(CHANGES))
 
 
+def late_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each topic a watermark would drop, for each of a range of allowances."""
+    tables = Tables(spark, data_dir)
+    from_log = events(tables.read(LOG)).selectExpr(f"'{LOG}' AS topic", "seq", "ts AS ts_ms")
+    from_database = changes(tables.read(CHANGES)).selectExpr(f"'{CHANGES}' AS topic", "seq", "ts_ms")
+    losses = (
+        F.expr(f"struct({allowance}L AS allowance_ms, count_if(lag_ms > {allowance}) AS late_count)")
+        for allowance in CANDIDATE_ALLOWANCES
+    )
+    return (
+        with_lag(from_log.unionByName(from_database), ["topic"])
+        .groupBy("topic")
+        .agg(F.count("*").alias("row_count"), F.array(*losses).alias("losses"))
+        .select("topic", "row_count", F.inline("losses"))
+        .withColumn("late_share", F.expr("late_count / row_count"))
+    )
+
+
 def arrival_delays(tables: Tables) -> DataFrame:
-    """The ``delay`` from device to broker of each event, and from commit to capture of each change."""
+    """The ``delay`` of each event from device to broker, and of each change to its capture."""
     from_log = events(tables.read(LOG), "arrived_at").selectExpr(
         "'log' AS origin", "ts", "unix_millis(arrived_at) - ts AS delay"
     )

@@ -25,6 +25,7 @@ from tagloom.sources.changes import (
 )
 from tagloom.sources.log import accepted
 from tagloom.sources.scratch import materialize
+from tagloom.sources.sinks import published_table, replace_table
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.streaming.incremental import Increment, Revision, remember
 from tagloom.streaming.job import Batch, Job, run_once
@@ -54,6 +55,7 @@ SKU_SALES = Totals(
     {**WINDOW_KEYS, "sku_id": "string"},
     {"line_count": "bigint", **dict.fromkeys(_SKU_AMOUNTS, MONEY_TOTAL)},
 )
+_SKU_DESCRIPTIONS = "sku_descriptions"
 
 _PROVINCE_FIELDS = {
     "order_info": ("create_time", "province_id"),
@@ -135,6 +137,18 @@ def _order_window(length: int) -> list[Column]:
     return window_columns(floor_to(F.col("create_time"), length), length)
 
 
+def _sku_descriptions(tables: Tables) -> DataFrame:
+    """Each sku with its product, brand and categories, as far as the catalogue knows them."""
+    described = (
+        lookups.skus(tables)
+        .join(lookups.products(tables), "spu_id", "left")
+        .join(lookups.brands(tables), "tm_id", "left")
+    )
+    for level in (3, 2, 1):
+        described = described.join(lookups.categories(tables, level), f"category{level}_id", "left")
+    return described
+
+
 def start_sku_sales(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
     """Keep list value, discounts and charged amount per sku and window of order time."""
 
@@ -145,18 +159,13 @@ def start_sku_sales(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
         )
 
     _start_line_report(tables, job, _SKU_FIELDS, SKU_SALES, contribution)
+    replace_table(_sku_descriptions(tables), job.output, _SKU_DESCRIPTIONS)
 
 
-def read_sku_sales(tables: Tables, output: str) -> DataFrame:
-    """The stored sku report, described as far as the catalogue knows each sku."""
-    described = (
-        lookups.skus(tables)
-        .join(lookups.products(tables), "spu_id", "left")
-        .join(lookups.brands(tables), "tm_id", "left")
-    )
-    for level in (3, 2, 1):
-        described = described.join(lookups.categories(tables, level), f"category{level}_id", "left")
-    return lookup(SKU_SALES.read(tables.spark, output), described, "sku_id").selectExpr(
+def read_sku_sales(spark: SparkSession, output: str) -> DataFrame:
+    """The stored sku report, described by the catalogue of the job's latest start."""
+    described = published_table(spark, output, _SKU_DESCRIPTIONS)
+    return lookup(SKU_SALES.read(spark, output), described, "sku_id").selectExpr(
         *WINDOW_KEYS,
         "sku_id",
         "sku_name",
@@ -195,7 +204,7 @@ def read_province_sales(spark: SparkSession, output: str) -> DataFrame:
 
 def sku_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly sku report after all changes."""
-    return read_sku_sales(Tables(spark, data_dir), run_once(start_sku_sales, spark, data_dir))
+    return read_sku_sales(spark, run_once(start_sku_sales, spark, data_dir))
 
 
 def province_orders(spark: SparkSession, data_dir: str) -> DataFrame:

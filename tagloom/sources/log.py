@@ -17,11 +17,14 @@ from tagloom.functions.values import epoch_ms, non_empty, whole_number
 # Leaves are parsed as text, because apps quote numbers at will, and typed afterwards.
 COMMON_FIELDS = ("mid", "uid", "sid", "is_new", "os", "ba", "md", "ch", "ar", "vc")
 PAGE_FIELDS = ("page_id", "last_page_id", "item", "item_type", "during_time")
+LIST_ELEMENTS = {
+    "displays": "struct<item string, item_type string, pos_id string>",
+    "actions": "struct<action_id string, item string, item_type string, ts string>",
+}
 SECTIONS = {
     "start": "struct<entry string, loading_time string>",
     "err": "struct<error_code string, msg string>",
-    "displays": "array<struct<item string, item_type string, pos_id string>>",
-    "actions": "array<struct<action_id string, item string, item_type string, ts string>>",
+    **{name: f"array<{element}>" for name, element in LIST_ELEMENTS.items()},
 }
 ALL_FIELDS = (*COMMON_FIELDS, *PAGE_FIELDS, *SECTIONS)
 
@@ -48,15 +51,23 @@ def _message_schema(fields: Collection[str]) -> str:
     return ", ".join([*parts, "ts string"])
 
 
+def _salvaged_list(name: str) -> Column:
+    """A list, read element by element if one that is no object made the parser give it up."""
+    texts = F.from_json("value", f"{name} array<string>")[name]
+    elements = F.transform(texts, lambda text: F.from_json(text, LIST_ELEMENTS[name]))
+    return F.coalesce(name, F.when(F.col("value").contains(f'"{name}"'), elements))
+
+
 def check_messages(messages: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     """Every message with its ``ts``, the sections that hold ``fields``, and a ``verdict``.
 
     The verdict is ``ok`` for an event, otherwise the first check that the message fails.
     """
     parsed = with_json_object(messages, "message", F.col("value"), _message_schema(fields))
+    lists = {name: _salvaged_list(name) for name in LIST_ELEMENTS if name in fields}
     return (
         parsed.select("*", "message.*")
-        .withColumn("ts", epoch_ms(F.col("ts")))
+        .withColumns({"ts": epoch_ms(F.col("ts")), **lists})
         .withColumn("verdict", F.expr(_VERDICT))
         .drop("message")
     )

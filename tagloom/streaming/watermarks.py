@@ -83,9 +83,12 @@ def watermarked_join(left: DataFrame, right: DataFrame, match: Match, allowance:
 
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    # Every partition is a state store of its own, so there is one per core unless told otherwise.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**_STATE_STORE_DEFAULTS, **partitions}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -80,7 +80,7 @@ class AwkwardTraffic:
             "page": (0.9, self._page(item_type)),
             "start": (0.1, self._any({}, {"loading_time": 7}, {"loading_time": "10"}, "text")),
             "err": (0.15, self._any({}, {"error_code": 7}, {"error_code": "10"}, 5)),
-            "displays": (0.3, self._elements()),
+            "displays": (0.3, self._any([], [], [], [None], ["text", 5]) + self._elements()),
             "actions": (0.3, self._elements(action_id=self._any("cart_add", "favor_add"))),
         }
         event |= {name: part for name, (share, part) in sections.items() if self._chance(share)}
@@ -136,6 +136,7 @@ class AwkwardTraffic:
                 "gender": pick("M", "F", "", None),
                 "phone_num": pick("000-1", "000-1", "", None),
                 "birthday": pick(-25567, 11016, 11089, 11090, "9000", 13645, 20720, None),
+                "create_time": pick(self._time(), self._time(), None),
             },
             "user_info_sup_msg": {
                 "uid": pick(*USERS),

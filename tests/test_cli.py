@@ -12,6 +12,7 @@ import pytest
 import tagloom.plans
 from tagloom import cli
 from tagloom.commands import BATCH_JOBS, STREAMING_JOBS
+from tagloom.functions.clock import HOUR
 from tagloom.plans.labels.demographics import DEMOGRAPHIC_LABELS
 from tagloom.sources import jdbc, kafka
 from tagloom.sources.changes import images
@@ -42,6 +43,18 @@ def test_a_streaming_job_takes_its_options(spark, shop, job):
     assert DEMOGRAPHIC_LABELS.read(spark, job.output).first().age == 60
 
 
+def test_an_export_applies_the_corrections_of_all_batches(spark, shop, job, tmp_path):
+    for ts in (MIDNIGHT + HOUR, MIDNIGHT):
+        shop.event(ts, uid="1")
+        shop.deliver()
+    places = ["--tables", shop.folder, "--output", job.output, "--checkpoint", job.checkpoint]
+    cli.main(["logins", *places, "--files-per-batch", "1"])
+    cli.main(["export", "logins", "--from", job.output, "--output", str(tmp_path / "plain")])
+    assert spark.read.parquet(f"{job.output}/logins").count() == 3
+    exported = spark.read.parquet(f"{tmp_path}/plain/logins")
+    assert_same_rows(exported, expected(shop.folder, "user_login_stats"))
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [(["category-hierarchy"], "category_hierarchy"), (["report", "channel_uv"], "channel_uv")],

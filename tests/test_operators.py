@@ -102,6 +102,23 @@ def test_time_range_joins(cramped, join, bounds):
     assert_same_rows(join(*sides, Match("key", "t", "u", *bounds)), wanted)
 
 
+@pytest.mark.parametrize("bounds", [(-3, 3), (0, 0), (4, 9)])
+def test_range_sums(cramped, bounds):
+    left, right = keyed_times(2, 60), keyed_times(3, 60)
+
+    def matches(key, t):
+        near = (j for other, j, u in right if other == key and bounds[0] <= u - t <= bounds[1])
+        return 0 if key is None else sum(near)
+
+    result = time_joins.range_sums(
+        frame(cramped, left, "key string, i int, t bigint"),
+        frame(cramped, right, "key string, j int, u bigint"),
+        Match("key", "t", "u", *bounds),
+        ["j"],
+    )
+    assert_same_rows(result, [(key, i, t, matches(key, t)) for key, i, t in left])
+
+
 def test_the_pairs_of_one_key_and_moment_are_made_by_many_tasks(cramped):
     left = frame(cramped, [("hot", i, 0) for i in range(30)], "key string, i int, t bigint")
     right = frame(cramped, [("hot", j, 0) for j in range(900)], "key string, j int, u bigint")

@@ -31,10 +31,6 @@ def _read_sku_feed(spark, output):
     return change_feed.read_table_feed(spark, output, "sku_info", *fields)
 
 
-def _read_sku_sales(spark, output):
-    return sales.read_sku_sales(Tables(spark, data_dir("sf0.01")), output)
-
-
 # How each job is started, and how its outputs are read, by the SQL statement that they must equal.
 JOBS = {
     "profiles": (
@@ -98,7 +94,7 @@ JOBS = {
     "sessions": (sessions.start_sessions, {"device_sessions": sessions.SESSIONS.read}),
     "order table": (orders.start_order_table, {"order_table_merge": orders.read_order_table}),
     "trade events": (events.start_trade_events, {"trade_event_topics": events.read_trade_events}),
-    "sku sales": (sales.start_sku_sales, {"sku_order_amounts": _read_sku_sales}),
+    "sku sales": (sales.start_sku_sales, {"sku_order_amounts": sales.read_sku_sales}),
     "province sales": (sales.start_province_sales, {"province_orders": sales.read_province_sales}),
     "comment ratings": (
         comments.start_comment_ratings,

@@ -2,28 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-import tagloom.plans
+from tagloom.plans import all_queries
 from tagloom.plans.statements import has_statement
 from tests.support import assert_same_rows, data_dir, expected
 
-
-def _stated_queries() -> dict:
-    found = {}
-    for module in pkgutil.walk_packages(tagloom.plans.__path__, "tagloom.plans."):
-        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in functions:
-            if list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                found[name] = function
-    return {name: query for name, query in found.items() if has_statement(name)}
-
-
-QUERIES = _stated_queries()
+QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 
 def _both_results(session, folder):
