@@ -20,8 +20,8 @@ from tagloom.session import session_builder
 from tagloom.sources.jdbc import JdbcSource
 from tagloom.sources.kafka import KafkaSource
 from tagloom.sources.page_topic import PageTopic
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import SCHEMAS, FileSource, Source, Tables
+from tagloom.storage.sinks import replace_table
 from tagloom.streaming.job import Job
 
 _QUERY_COMMANDS = {

@@ -60,7 +60,7 @@ def with_json_texts(
             | text.contains(F.concat(lead, F.lit('"')))
             | text.endswith(F.concat(lead, value, F.lit("}")))
         )
-        return value.contains(".") & ~as_written
+        return F.when(value.contains("."), ~as_written)
 
     def exact(row: Column) -> Column:
         quoted = _parsed(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'), data_type)[0]

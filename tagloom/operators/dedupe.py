@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.running import Frame, running_max, with_running
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 
 
 def _pick(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.joins import lookup, stack
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, upper)")
-    return ends.groupBy("id").agg(F.expr("any(upper) AND count(*) > 1 AS open")).where("open").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("any(upper) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def spread_labels(links: DataFrame, sources: DataFrame) -> DataFrame:

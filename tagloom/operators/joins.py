@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.session import rows_per_task
-from tagloom.sources.scratch import materialize
+from tagloom.session import rows_per_task, shuffle_partitions
+from tagloom.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 20_000
 
@@ -47,9 +47,14 @@ def hot_key_table(found: DataFrame) -> DataFrame | None:
     return F.broadcast(found.sparkSession.createDataFrame(first, found.schema))
 
 
+def tasks_for(spark: SparkSession, rows: Column) -> Column:
+    """Over how many salts to spread a key's rows. A few per partition are enough to fill all."""
+    return F.least(F.ceil(rows / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark)))
+
+
 def large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and the ``_tasks`` each needs; None if none."""
-    tasks = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_tasks")
+    tasks = tasks_for(rows.sparkSession, F.count("*")).alias("_tasks")
     return hot_key_table(rows.groupBy(*keys).agg(tasks).where("_tasks > 1"))
 
 

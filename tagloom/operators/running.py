@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.joins import join_groups, large_keys
 from tagloom.session import shuffle_partitions
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 
 
 class Frame(Enum):
@@ -69,7 +69,7 @@ def with_running(
     """
     if not keys:
         keyed = rows.withColumn("_whole", F.lit(True))
-        return with_running(keyed, ["_whole"], order, **totals).drop("_whole")
+        return _scan_in_chunks(keyed, ["_whole"], order, totals).drop("_whole")
     large = large_keys(rows, keys)
     if large is None:
         return _scan(rows, keys, order, totals)

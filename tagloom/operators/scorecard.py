@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.scores import per_band, to_scores
 from tagloom.operators.dedupe import first_by
 from tagloom.operators.joins import lookup
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 
 ANY_OTHER_LABEL = "*"
 

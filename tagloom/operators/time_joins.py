@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.joins import having_keys, hot_key_table, join_groups, stack
+from tagloom.operators.joins import having_keys, hot_key_table, join_groups, stack, tasks_for
 from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
-from tagloom.session import rows_per_task, shuffle_partitions
-from tagloom.sources.scratch import materialize
+from tagloom.session import shuffle_partitions
+from tagloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
         return interval_join(left, right, match)
 
     def salted(rows: DataFrame, is_left: bool) -> DataFrame:
-        ways = F.coalesce("_ways", F.lit(1))
-        one = F.array(F.pmod(F.xxhash64(*rows.columns), ways))
-        every = F.sequence(F.lit(0), ways - 1)
+        tasks = F.coalesce("_tasks", F.lit(1))
+        one = F.array(F.pmod(F.xxhash64(*rows.columns), tasks))
+        every = F.sequence(F.lit(0), tasks - 1)
         salts = F.when(F.col("_left_is_larger") == is_left, one).otherwise(every)
         marked = join_groups(rows, crowded, cell, "left")
         spread = marked.select(*rows.columns, F.explode(salts).alias("_salt"))
@@ -98,18 +98,14 @@ def fan_out_join(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
 
 
 def _crowded_cells(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> DataFrame:
-    spark = left.sparkSession
     sizes = (
         stack(left.selectExpr(*cell, "1 AS _left"), right.selectExpr(*cell, "1 AS _right"))
         .groupBy(*cell)
         .agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
     )
-    tasks = f"ceil(greatest(_left, 1) / {rows_per_task(spark)} * greatest(_right, 1))"
-    return sizes.where(f"{tasks} > 1").selectExpr(
-        *cell,
-        f"least({tasks}, {4 * shuffle_partitions(spark)}) AS _ways",
-        "_left >= _right AS _left_is_larger",
-    )
+    tasks = tasks_for(left.sparkSession, F.expr("greatest(_left, 1D) * greatest(_right, 1D)"))
+    sized = sizes.select(*cell, tasks.alias("_tasks"), F.expr("_left >= _right AS _left_is_larger"))
+    return sized.where("_tasks > 1")
 
 
 def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
@@ -120,7 +116,11 @@ def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
 
 
 def range_sums(
-    left: DataFrame, right: DataFrame, match: Match, sums: Sequence[str], also_on: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    match: Match,
+    sums: Sequence[str],
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Give each left row the sums of some right columns over its matches, forming no pairs.
 
@@ -130,10 +130,11 @@ def range_sums(
     keys = [match.key, *also_on]
     enters = f"{match.right_time} - ({match.upper})"
     leaves = f"{match.right_time} - ({match.lower}) + 1"
+    signed = [f"_sign * {name} AS _{name}" for name in sums]
     steps = (
         right.dropna(subset=[match.key, match.right_time])
         .selectExpr("*", f"stack(2, {enters}, 1, {leaves}, -1) AS (_at, _sign)")
-        .selectExpr(*keys, "_at", "false AS _asks", *(f"_sign * {name} AS _{name}" for name in sums))
+        .selectExpr(*keys, "_at", "false AS _asks", *signed)
     )
     timeline = stack(left.selectExpr("*", f"{match.left_time} AS _at", "true AS _asks"), steps)
     totals = {name: running_sum(f"_{name}") for name in sums}

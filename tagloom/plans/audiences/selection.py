@@ -15,9 +15,9 @@ from tagloom.plans.profiles.accounts import tagged_accounts
 from tagloom.plans.profiles.age_bands import inferred_bands
 from tagloom.plans.trade.orders import order_lines
 from tagloom.sources.log import cart_adds
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 YOUNG_BANDS = BANDS[:3]
 
@@ -72,7 +72,8 @@ def with_control_group(
     if not 0 <= share <= 1:
         raise ValueError("the share must lie between 0 and 1")
     part, whole = Fraction(share).limit_denominator().as_integer_ratio()
-    lots = materialize(users).withColumns({"_lot": F.xxhash64(F.lit(seed), "uid"), "_one": F.lit(1)})
+    lot = F.xxhash64(F.lit(seed), "uid")
+    lots = materialize(users).withColumns({"_lot": lot, "_one": F.lit(1)})
     placed = with_running(
         lots,
         strata,

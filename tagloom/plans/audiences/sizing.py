@@ -16,9 +16,9 @@ from tagloom.plans.profiles.accounts import TAGS, tagged_accounts
 from tagloom.plans.trade.orders import catalogued_lines, order_lines, orders
 from tagloom.session import together
 from tagloom.sources.log import page_views
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.plans.catalog.lookups import category_tree, sku_entries
-from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import scratch_folder
+from tagloom.storage.sinks import replace_table
 
 
 def camel_case_columns(rows: DataFrame) -> DataFrame:

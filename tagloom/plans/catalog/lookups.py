@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from tagloom.functions.values import non_empty
 from tagloom.operators.dedupe import first_by, last_by
 from tagloom.operators.scorecard import Scorecard
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize
 
 
 def skus(tables: Tables) -> DataFrame:

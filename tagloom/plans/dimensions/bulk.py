@@ -14,10 +14,10 @@ from tagloom.sources.changes import (
     row_changes,
     versions,
 )
-from tagloom.sources.log import accepted
-from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.sinks import published_table, replace_table
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import scratch_folder
+from tagloom.storage.sinks import published_table, replace_table
 
 NULL_TEXT = "null"
 

@@ -11,9 +11,9 @@ from tagloom.operators.dedupe import first_by, last_by
 from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
 from tagloom.operators.time_joins import asof_join
 from tagloom.sources.changes import VERSION_ORDER, images, only_images, versions
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 from tagloom.streaming.incremental import newer_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store

@@ -14,9 +14,9 @@ from tagloom.operators.dedupe import last_by
 from tagloom.operators.ranking import top_k
 from tagloom.plans.ingest.routing import rules_in_force
 from tagloom.sources.changes import VERSION_ORDER, changes, check_envelopes
-from tagloom.sources.log import accepted
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
 

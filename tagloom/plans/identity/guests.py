@@ -8,8 +8,8 @@ from tagloom.functions.clock import MINUTE
 from tagloom.functions.values import non_empty
 from tagloom.operators.time_joins import Match, asof_join, within_reach
 from tagloom.sources.log import GUEST_UID, events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 
 
 def stitch_guests(logged: DataFrame, reach: int = 30 * MINUTE) -> DataFrame:

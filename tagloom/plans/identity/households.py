@@ -9,8 +9,8 @@ from tagloom.operators.graph import component_roots, spread_labels
 from tagloom.operators.joins import lookup
 from tagloom.plans.profiles.accounts import accounts
 from tagloom.sources.log import signed_in_events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 
 
 def device_links(tables: Tables) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import clock_text, day_key, shop_date, to_clock
 from tagloom.functions.values import digest, epoch_ms
 from tagloom.sources.log import events
-from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.sinks import DAY_COLUMN, replace_days
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.storage.scratch import scratch_folder
+from tagloom.storage.sinks import DAY_COLUMN, replace_days
 from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store

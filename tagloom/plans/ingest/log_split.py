@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tagloom.plans.ingest.new_visitors import repair_new_flag
 from tagloom.sources import log
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.sources.verdicts import accepted, raw_if_rejected, rejected
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import read_topics
 
@@ -54,11 +55,9 @@ def route_events(events: DataFrame) -> DataFrame:
 
 def _split(batch: Batch, messages: DataFrame) -> None:
     checked = materialize(messages)
-    flagged = repair_new_flag(
-        batch, log.accepted(checked).select("*", "common.mid", "common.is_new")
-    )
+    flagged = repair_new_flag(batch, accepted(checked).select("*", "common.mid", "common.is_new"))
     repaired = flagged.withColumn("common", F.col("common").withField("is_new", F.col("is_new")))
-    dirty = checked.where("verdict != 'ok'").selectExpr(
+    dirty = rejected(checked).selectExpr(
         "'dirty' AS topic", "to_json(struct(seq, verdict, raw)) AS value"
     )
     batch.route(route_events(repaired).unionByName(dirty))
@@ -67,8 +66,8 @@ def _split(batch: Batch, messages: DataFrame) -> None:
 def start_log_split(tables: Tables, job: Job) -> None:
     """Validate the log, repair the new-visitor flag and write the six topics."""
     checked = log.check_messages(tables.stream(LOG).dropna(subset=["value"]), log.ALL_FIELDS)
-    parts = ("seq", "common", "page", *log.SECTIONS, "ts", "verdict", log.rejected_text())
-    job.for_each_batch(checked.select(*parts), _split)
+    parts = ("seq", "common", "page", *log.SECTIONS, "ts", "verdict")
+    job.for_each_batch(checked.select(*parts, raw_if_rejected(F.col("value"))), _split)
 
 
 def read_log_split(spark: SparkSession, output: str) -> DataFrame:

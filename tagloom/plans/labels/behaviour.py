@@ -24,9 +24,10 @@ from tagloom.operators.scorecard import Scorecard
 from tagloom.plans.catalog.lookups import load_interests, load_scorecard
 from tagloom.plans.labels import activity
 from tagloom.session import in_background, together
-from tagloom.sources.log import accepted, checked_events, page_views
-from tagloom.sources.scratch import materialize
+from tagloom.sources.log import checked_events, page_views
 from tagloom.sources.tables import LOG, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Transform, first_arrivals, revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import REJECTED_MESSAGES, set_aside

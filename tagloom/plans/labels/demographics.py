@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE
-from tagloom.functions.demographics import (
-    DEFAULT_AS_OF,
-    age,
-    birth_decade,
-    gender_tag,
-    zodiac_sign,
-)
+from tagloom.functions.demographics import DEFAULT_AS_OF, age, birth_decade, gender_tag, zodiac_sign
 from tagloom.operators.time_joins import Match, interval_join
 from tagloom.sources.changes import mixed_images, of_table
 from tagloom.sources.tables import Tables

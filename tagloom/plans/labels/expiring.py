@@ -21,8 +21,8 @@ from tagloom.plans.labels.line_matching import DETAIL_HOP, Chain, with_line_vers
 from tagloom.session import together
 from tagloom.sources.changes import mixed_images, of_table
 from tagloom.sources.log import events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.expiry import ExpiringMemory
 from tagloom.streaming.incremental import remember
 from tagloom.streaming.job import Batch, Job, run_once

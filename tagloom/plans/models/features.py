@@ -15,8 +15,8 @@ from tagloom.plans.catalog.lookups import category_tree, load_catalogue, term_ca
 from tagloom.plans.trade.orders import order_lines
 from tagloom.session import together
 from tagloom.sources.log import signed_in_events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 
 # Traits are hashed to this many tokens, which bounds the bag of even the busiest account.
 TOKENS = 1 << 16

@@ -23,9 +23,9 @@ from tagloom.plans.models.classifier import (
 )
 from tagloom.plans.models.features import evidence, with_tokens
 from tagloom.plans.profiles.accounts import accounts
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table, replacing
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table, replacing
 
 GENDERS = ("M", "F")
 

@@ -11,9 +11,9 @@ from tagloom.plans.models.classifier import fit_classifier, held_out, with_proba
 from tagloom.plans.models.features import evidence, traits, with_tokens
 from tagloom.plans.profiles.accounts import TAGS, tagged_accounts
 from tagloom.session import together
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 BEAUTY = "个护化妆"
 

@@ -13,9 +13,9 @@ from tagloom.functions.values import non_empty
 from tagloom.plans.catalog.lookups import categories
 from tagloom.plans.trade.orders import catalogued_lines
 from tagloom.session import rows_per_task
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 # A mix is a dense vector with one place per top category.
 MAX_TOP_CATEGORIES = 1000

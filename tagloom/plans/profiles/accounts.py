@@ -13,8 +13,8 @@ from tagloom.operators.joins import stack
 from tagloom.operators.ranking import exact_medians
 from tagloom.plans.labels.demographics import BODY_FIELDS
 from tagloom.sources.changes import current
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.scratch import materialize
 
 TAGS = ("gender", "band", "user_level")
 

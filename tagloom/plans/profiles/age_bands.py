@@ -24,9 +24,9 @@ from tagloom.plans.labels.purchases import PURCHASE_SIGNALS, purchase_labels
 from tagloom.plans.profiles.accounts import accounts
 from tagloom.plans.trade.orders import catalogued_lines
 from tagloom.session import together
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 FACTORS = (*BEHAVIOUR_SIGNALS, *PURCHASE_SIGNALS)
 

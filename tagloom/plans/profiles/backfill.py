@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import day_key, shop_date
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.plans.profiles.merge import DEFAULT_REACH, merge_profiles, profile_sides
-from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.sinks import DAY_COLUMN, replace_days
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import scratch_folder
+from tagloom.storage.sinks import DAY_COLUMN, replace_days
 
 
 def write_profile_history(

@@ -24,8 +24,9 @@ from tagloom.plans.labels import activity, behaviour, demographics, line_matchin
 from tagloom.plans.profiles.merge import DEFAULT_REACH, read_profiles, start_profile_merge
 from tagloom.session import together
 from tagloom.sources.changes import checked_versions, only_images
-from tagloom.sources.log import accepted, checked_events
+from tagloom.sources.log import checked_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import REJECTED_CHANGES, REJECTED_MESSAGES, set_aside

@@ -15,8 +15,8 @@ from tagloom.operators.ranking import histogram
 from tagloom.plans.profiles.accounts import accounts
 from tagloom.plans.trade.orders import orders
 from tagloom.sources.log import signed_in_events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 
 # Orders in these statuses were cancelled, or are being or have been refunded.
 VOID_STATUSES = ("1003", "1005", "1006")
@@ -31,8 +31,9 @@ def buyer_totals(placed: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: days since the last order, orders and spend, leaving void and undated ones out."""
     void = F.coalesce(F.col("order_status").isin(*VOID_STATUSES), F.lit(False))
     valid = placed.where(non_empty("user_id") & F.isnotnull("create_time") & ~void)
+    last_day = clock_date(F.max("create_time"))
     return valid.groupBy("user_id").agg(
-        F.datediff(F.lit(as_of.isoformat()), clock_date(F.max("create_time"))).alias("recency_days"),
+        F.datediff(F.lit(as_of.isoformat()), last_day).alias("recency_days"),
         F.count("*").alias("order_count"),
         money_sum("total_amount").alias("spend"),
     )

@@ -36,10 +36,15 @@ from tagloom.plans.labels.demographics import (
     DEMOGRAPHIC_LABELS,
     demographic_labels,
 )
-from tagloom.plans.labels.purchases import PURCHASE_LABELS, PURCHASE_SIGNALS, purchase_labels
+from tagloom.plans.labels.purchases import (
+    PURCHASE_LABELS,
+    PURCHASE_SIGNALS,
+    PurchaseModel,
+    purchase_labels,
+)
 from tagloom.session import together
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Increment, around, new_matches, remember
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
@@ -192,12 +197,15 @@ def start_profiles(
     tables: Tables,
     job: Job,
     reach_ms: int = DEFAULT_REACH,
+    model: PurchaseModel = PurchaseModel.LOOKUP,
     launches: bool = False,
     guests: bool = True,
     as_of: date = DEFAULT_AS_OF,
 ) -> None:
     """Run everything from the raw topics to profiles: the three label sets, then their merge."""
-    start_all_labels(tables, job, launches=launches, guests=guests, as_of=as_of)
+    if model == PurchaseModel.CHAINED:
+        raise ValueError("the chained model has weights of its own and does not feed profiles")
+    start_all_labels(tables, job, model, launches, guests, as_of=as_of)
     job.catch_up()
     start_profile_merge(tables, job.stage("merge"), job.output, reach_ms)
 

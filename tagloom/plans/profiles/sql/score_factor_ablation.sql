@@ -6,9 +6,10 @@ WITH rejudged AS (
           FROM account_evidence)
     GROUP BY ALL
 )
-SELECT factor, count(*) AS user_count, count(*) FILTER (new_band <> age_level) AS changed_count,
+SELECT factor, count(uid) AS user_count, count(*) FILTER (new_band <> age_level) AS changed_count,
        count(*) FILTER (declared_band = age_level) AS hits_with,
        count(*) FILTER (declared_band = new_band) AS hits_without
-FROM rejudged JOIN user_age_band USING (uid)
-WHERE age_level IS NOT NULL
+FROM unnest(['device', 'search', 'time', 'price', 'brand', 'category']) factors(factor)
+LEFT JOIN (SELECT * FROM rejudged JOIN user_age_band USING (uid) WHERE age_level IS NOT NULL)
+    USING (factor)
 GROUP BY factor

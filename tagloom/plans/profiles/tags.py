@@ -24,9 +24,10 @@ from tagloom.sources.changes import (
     of_table,
     only_images,
 )
-from tagloom.sources.log import accepted, signed_in_events
-from tagloom.sources.scratch import materialize
+from tagloom.sources.log import signed_in_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import first_arrivals, revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store

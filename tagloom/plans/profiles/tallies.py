@@ -14,8 +14,8 @@ from tagloom.operators.joins import lookup, stack
 from tagloom.operators.time_joins import Match, range_sums
 from tagloom.plans.profiles.accounts import accounts
 from tagloom.plans.profiles.merge import DEFAULT_REACH, label_match, profile_sides, with_age_level
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import Tables
+from tagloom.storage.scratch import materialize
 
 _COVERAGE = """
     CASE WHEN snapshot_count = 0 THEN 'no_snapshot'

@@ -12,19 +12,19 @@ from tagloom.operators.joins import stack
 from tagloom.session import together
 from tagloom.sources.changes import check_envelopes, images
 from tagloom.sources.log import check_messages
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.sinks import replace_table
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.sources.verdicts import raw_if_rejected, rejected
+from tagloom.storage.scratch import materialize, scratch_folder
+from tagloom.storage.sinks import replace_table
 
 _CHECKS = {LOG: check_messages, CHANGES: check_envelopes}
 
 
 def _quarantine_topic(tables: Tables, output: str, topic: str) -> DataFrame:
     messages = tables.read(topic)
-    failed = F.when(F.col("verdict") != "ok", F.struct(*messages.columns))
-    verdicts = materialize(_CHECKS[topic](messages).select("seq", "verdict", failed.alias("row")))
-    failures = verdicts.where("verdict != 'ok'").select("row.*", "verdict")
-    replace_table(failures, output, f"quarantined_{topic}")
+    raw = raw_if_rejected(F.struct(*messages.columns))
+    verdicts = materialize(_CHECKS[topic](messages).select("seq", "verdict", raw))
+    replace_table(rejected(verdicts).select("raw.*", "verdict"), output, f"quarantined_{topic}")
     return verdicts.select(F.lit(topic).alias("topic"), "verdict", "seq")
 
 

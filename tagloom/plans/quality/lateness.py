@@ -11,8 +11,8 @@ from tagloom.functions.clock import DAY, HOUR, MINUTE, shop_date
 from tagloom.operators.running import running_max, with_running
 from tagloom.sources.changes import changes
 from tagloom.sources.log import events
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.watermarks import SOURCE_ALLOWANCE
 
 CANDIDATE_ALLOWANCES = (0, SOURCE_ALLOWANCE, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
@@ -43,14 +43,14 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each topic a watermark would drop, for each of a range of allowances."""
     tables = Tables(spark, data_dir)
-    from_log = events(tables.read(LOG)).selectExpr(f"'{LOG}' AS topic", "seq", "ts AS ts_ms")
-    from_database = changes(tables.read(CHANGES)).selectExpr(f"'{CHANGES}' AS topic", "seq", "ts_ms")
+    logged = events(tables.read(LOG)).selectExpr(f"'{LOG}' AS topic", "seq", "ts AS ts_ms")
+    changed = changes(tables.read(CHANGES)).selectExpr(f"'{CHANGES}' AS topic", "seq", "ts_ms")
     losses = (
-        F.expr(f"struct({allowance}L AS allowance_ms, count_if(lag_ms > {allowance}) AS late_count)")
-        for allowance in CANDIDATE_ALLOWANCES
+        F.expr(f"struct({ms}L AS allowance_ms, count_if(lag_ms > {ms}) AS late_count)")
+        for ms in CANDIDATE_ALLOWANCES
     )
     return (
-        with_lag(from_log.unionByName(from_database), ["topic"])
+        with_lag(logged.unionByName(changed), ["topic"])
         .groupBy("topic")
         .agg(F.count("*").alias("row_count"), F.array(*losses).alias("losses"))
         .select("topic", "row_count", F.inline("losses"))

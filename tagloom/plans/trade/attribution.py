@@ -16,8 +16,8 @@ from tagloom.plans.labels.line_matching import distinct_lines
 from tagloom.plans.trade.orders import orders
 from tagloom.session import together
 from tagloom.sources.log import page_views, search_term
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, LOG, Tables
+from tagloom.storage.scratch import materialize
 
 ACTIVITY_REACH = 2 * DAY
 TOUCH_REACH = DAY

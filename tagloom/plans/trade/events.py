@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.sources.changes import checked_versions, with_row
-from tagloom.sources.log import accepted
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, read_topics

@@ -11,9 +11,9 @@ from tagloom.operators.joins import lookup
 from tagloom.plans.catalog.lookups import sku_catalogue
 from tagloom.session import together
 from tagloom.sources.changes import checked_versions, current, last_versions, only_images
-from tagloom.sources.log import accepted
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import REJECTED_CHANGES, set_aside
 from tagloom.streaming.store import Store

@@ -23,10 +23,10 @@ from tagloom.sources.changes import (
     of_table,
     only_images,
 )
-from tagloom.sources.log import accepted
-from tagloom.sources.scratch import materialize
-from tagloom.sources.sinks import published_table, replace_table
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
+from tagloom.storage.scratch import materialize
+from tagloom.storage.sinks import published_table, replace_table
 from tagloom.streaming.incremental import Increment, Revision, remember
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import shop_date
@@ -35,7 +35,7 @@ def app_health_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("loading_ms").alias("mean_loading_ms"),
     )
 
-    def of_whole_day(*names: str) -> list:
+    def of_whole_day(*names: str) -> list[Column]:
         return [F.expr(f"max({name}) FILTER (WHERE whole) AS {name}") for name in names]
 
     return counted.groupBy(*day).agg(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import day_key, shop_date
 from tagloom.operators.sketches import distinct_sketch
 from tagloom.sources.log import page_views
-from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.sinks import DAY_COLUMN, replace_days
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import scratch_folder
+from tagloom.storage.sinks import DAY_COLUMN, replace_days
 
 
 def channel_uv(spark: SparkSession, data_dir: str) -> DataFrame:

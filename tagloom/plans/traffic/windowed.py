@@ -11,8 +11,8 @@ from tagloom.functions.clock import DAY, HOUR, floor_to, to_clock, window_column
 from tagloom.functions.values import non_empty
 from tagloom.plans.ingest.new_visitors import repair_new_flag
 from tagloom.sources.log import cart_adds, events, page_views
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Revision, revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State

@@ -1 +1 @@
-"""Where rows come from and go to: tables, topics, message formats and folders."""
+"""Where rows come from: tables, topics and the formats of their messages."""

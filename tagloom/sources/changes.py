@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import values
 from tagloom.functions.strict_json import with_json_texts
 from tagloom.operators.dedupe import last_by
-from tagloom.sources.log import accepted
+from tagloom.sources.verdicts import accepted, raw_if_rejected
 
 DATABASE_SETTING = "spark.tagloom.database"
 DEFAULT_DATABASE = "shop"
@@ -110,7 +110,6 @@ def checked_versions(envelopes: DataFrame, wanted: Wanted, keep: Sequence[str] =
     """
     named = dict.fromkeys(field for names in wanted.values() for field in names)
     fields = [field for field in named if field not in ("id", "seq")]
-    raw = F.when(F.expr("verdict != 'ok'"), F.to_json(F.struct(*envelopes.columns)))
     return check_envelopes(row_changes(envelopes, wanted), fields).select(
         "seq",
         F.expr("source.table AS table_name"),
@@ -120,7 +119,7 @@ def checked_versions(envelopes: DataFrame, wanted: Wanted, keep: Sequence[str] =
         *map(typed_field, fields),
         *keep,
         "verdict",
-        raw.alias("raw"),
+        raw_if_rejected(F.to_json(F.struct(*envelopes.columns))),
     )
 
 

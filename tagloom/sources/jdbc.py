@@ -15,7 +15,8 @@ from tagloom.sources.tables import SCHEMAS
 def as_declared(rows: DataFrame, name: str) -> DataFrame:
     """A database table cut down and cast to its declared schema; numeric ids become text."""
     declared = StructType.fromDDL(SCHEMAS[name])
-    return rows.select(*(F.col(each.name).cast(each.dataType).alias(each.name) for each in declared))
+    cast = rows.select(*(F.col(each.name).cast(each.dataType) for each in declared))
+    return cast.toDF(*declared.names)
 
 
 @dataclass(frozen=True)

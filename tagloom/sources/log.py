@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.strict_json import with_json_object
 from tagloom.functions.values import epoch_ms, non_empty, whole_number
+from tagloom.sources.verdicts import accepted, raw_if_rejected
 
 # Leaves are parsed as text, because apps quote numbers at will, and typed afterwards.
 COMMON_FIELDS = ("mid", "uid", "sid", "is_new", "os", "ba", "md", "ch", "ar", "vc")
@@ -81,26 +82,16 @@ def _field(name: str) -> Column | str:
     return f"common.{name}" if name in COMMON_FIELDS else name
 
 
-def rejected_text() -> Column:
-    """``raw``: the unchanged text of a checked message that is no event, otherwise null."""
-    return F.expr("IF(verdict = 'ok', NULL, value) AS raw")
-
-
 def checked_events(messages: DataFrame, *fields: str) -> DataFrame:
     """Every message as ``seq``, ``mid``, ``ts``, the fields, its ``verdict`` and ``raw``.
 
     A field is a leaf of ``common`` or ``page``, another section, or a column of the topic.
     """
     return check_messages(messages, fields).select(
-        "seq", "common.mid", "ts", *map(_field, fields), "verdict", rejected_text()
+        "seq", "common.mid", "ts", *map(_field, fields), "verdict", raw_if_rejected(F.col("value"))
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The checked rows that passed."""
-    return checked.where("verdict = 'ok'").drop("verdict", "raw")
-
-
 def events(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages that name a device, its system and a time."""
     return accepted(checked_events(messages, *fields))

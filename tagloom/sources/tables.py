@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.sources.files import Folder
+from tagloom.storage.files import Folder
 
 LOG = "topic_log"
 CHANGES = "topic_db"

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.sources.files import FreshFolder
+from tagloom.storage.files import FreshFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.sources.files import Folder, staging_folder
+from tagloom.storage.files import Folder, staging_folder
 
 DAY_COLUMN = "ds"
 REPLACED = "_replaced"

@@ -7,7 +7,7 @@ reduced to one per key and second, and a short Python loop then walks through th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import SECOND, floor_to
 from tagloom.operators.dedupe import last_by
 from tagloom.operators.joins import join_groups, stack
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import around
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
@@ -68,7 +68,7 @@ class ExpiringMemory:
     def _unexpired(self, writes: DataFrame) -> DataFrame:
         return last_by(forget_older("tick", self.ttl_ms)(writes), ["key"], ["tick"])
 
-    def _walker(self):
+    def _walker(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The loop, as a closure over plain values so that executors need not import this."""
         ttl_ms, keeps_greatest = self.ttl_ms, self.keeps_greatest
 
@@ -76,7 +76,7 @@ class ExpiringMemory:
             owner = number = expires = None
             for chunk in chunks:
                 held, writes = [], []
-                for key, tick, offer in zip(chunk["key"], chunk["tick"], chunk["offer"]):
+                for key, tick, offer in chunk[["key", "tick", "offer"]].itertuples(False, None):
                     if key != owner or tick >= expires:
                         owner, number = key, None
                     held.append(number)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tagloom.operators.dedupe import first_by, keep_newer
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys
 from tagloom.operators.time_joins import Match, interval_join
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch
-from tagloom.streaming.store import State, Store
+from tagloom.streaming.store import Store
 
 Transform = Callable[[DataFrame], DataFrame]
 

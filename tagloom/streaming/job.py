@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagloom.sources.files import Folder
-from tagloom.sources.scratch import scratch_folder, scratch_scope
 from tagloom.sources.tables import Tables
+from tagloom.storage.files import Folder
+from tagloom.storage.scratch import scratch_folder, scratch_scope
 from tagloom.streaming.store import Appended, State, Store, append_to_topics
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tagloom.session import together
 from tagloom.sources.changes import Wanted, checked_versions, only_images
-from tagloom.sources.log import accepted
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import Increment, remember
 from tagloom.streaming.job import Batch, Job
 from tagloom.streaming.rejects import REJECTED_CHANGES, set_aside

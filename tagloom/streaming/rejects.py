@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tagloom.sources.verdicts import rejected
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import Store
 
@@ -14,5 +15,5 @@ REJECTED_CHANGES = Store("rejected_changes", _SCHEMA, "json")
 
 
 def set_aside(batch: Batch, store: Store, checked: DataFrame) -> None:
-    """Write the checked rows that failed, unchanged and with their verdict."""
-    batch.write(store, checked.where("verdict NOT IN ('ok', 'tombstone')"))
+    """Write the rejected rows, unchanged and with their verdict. Tombstones hold nothing."""
+    batch.write(store, rejected(checked).where("verdict != 'tombstone'"))

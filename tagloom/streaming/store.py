@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.sources.files import Folder, staging_folder
+from tagloom.storage.files import Folder, staging_folder
 
 COMPACT_EVERY = 16
 
@@ -70,7 +70,7 @@ class Store:
         return self.merged(rows) if len(paths) > 1 else rows
 
     def read_before(self, spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-        """What earlier batches stored, or None if nothing. Filter it, then pass it to ``merged``."""
+        """What earlier batches stored, if anything. Filter it, then pass it to ``merged``."""
         spans = _spans(Folder(spark, f"{root}/{self.name}"))
         paths = [span.path for span in _cover([span for span in spans if span.last < batch_id])]
         return self._scan(spark, paths, self.schema) if paths else None

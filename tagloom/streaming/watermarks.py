@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import SECOND
 from tagloom.operators.running import running_max, with_running
 from tagloom.operators.time_joins import Match
-from tagloom.sources.scratch import materialize
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Transform, remember
 from tagloom.streaming.job import Batch, Job
 from tagloom.streaming.store import State

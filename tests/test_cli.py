@@ -60,8 +60,9 @@ def test_an_export_applies_the_corrections_of_all_batches(spark, shop, job, tmp_
     [(["category-hierarchy"], "category_hierarchy"), (["report", "channel_uv"], "channel_uv")],
 )
 def test_batch_jobs_and_reports_are_published(spark, tmp_path, command, table):
-    cli.main([*command, "--tables", data_dir("sf0.001"), "--output", str(tmp_path)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), expected(data_dir("sf0.001"), table))
+    folder = data_dir("sf0.001")
+    cli.main([*command, "--tables", folder, "--output", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), expected(folder, table))
 
 
 def test_locations_name_their_kind_of_source():

@@ -158,8 +158,9 @@ def test_numbers_arrive_as_written(spark, fields):
     note = r"x\":1.50,"
     texts = [f'{{"note":"{note}","a":{number}, "b" : {number}}}' for number in numbers]
     rows = frame(spark, [(text,) for text in texts], "text string")
-    parsed = with_json_texts(rows, "row", F.col("text"), fields).select("row.a", "row.b", "row.note")
-    assert parsed.collect() == [(number, number, 'x":1.50,') for number in numbers]
+    parsed = with_json_texts(rows, "row", F.col("text"), fields)
+    wanted = [(number, number, 'x":1.50,') for number in numbers]
+    assert parsed.select("row.a", "row.b", "row.note").collect() == wanted
 
 
 @pytest.fixture(params=[1000, 3], ids=["inlined", "joined"])
@@ -176,7 +177,8 @@ def test_listed_unlisted_and_blank_labels(spark, scorecard):
     nothing, zeros = (None,) * 6, (0.0,) * 6
     assert score("device", "iOS", "Web") == [(0.07, 0.06, 0.05, 0.04, 0.03, 0.02), nothing]
     assert score("price", purchases.HIGH_PRICE) == [(0.015, 0.03, 0.045, 0.06, 0.075, 0.09)]
-    assert score("brand", "other", "", None) == [(0.02, 0.04, 0.06, 0.08, 0.1, 0.12), *[nothing] * 2]
+    assert score("brand", "other") == [(0.02, 0.04, 0.06, 0.08, 0.1, 0.12)]
+    assert score("brand", "", None) == [nothing] * 2
     assert score("search", "other", "", None) == [zeros] * 3
 
 
@@ -185,7 +187,8 @@ def test_every_combination_of_weights_picks_the_youngest_best_band(spark):
     vectors = {factor: set() for factor in factors}
     for row in pq.read_table(f"{data_dir('sf0.001')}/score_weight.parquet").to_pylist():
         if row["factor"] in vectors:
-            vectors[row["factor"]].add(tuple(row[w] * row["rate"] for w in scores.band_columns("w")))
+            weights = (row[name] for name in scores.band_columns("w"))
+            vectors[row["factor"]].add(tuple(weight * row["rate"] for weight in weights))
     rows, ties = [], 0
     for combination in itertools.product(*vectors.values()):
         totals = [sum(points) for points in zip(*combination, strict=True)]

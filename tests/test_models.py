@@ -28,7 +28,8 @@ def report(folder):
 def test_age_model_beats_the_commonest_band(spark, tmp_path):
     folder = data_dir("sf0.1")
     rows = learned_tags.write_learned_age_bands(Tables(spark, folder), str(tmp_path)).collect()
-    assert Counter(row[:2] for row in rows) == Counter(columns_of(folder, "accounts", "uid", "band"))
+    users = columns_of(folder, "accounts", "uid", "band")
+    assert Counter(row[:2] for row in rows) == Counter(users)
     assert all(row.held_out == row.uid.endswith(("0", "5")) for row in rows)
     assert all(row.predicted_band in BANDS and 1 / 6 <= row.confidence <= 1 for row in rows)
     declared = [row for row in rows if row.declared_band]

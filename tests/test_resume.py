@@ -21,6 +21,7 @@ from tagloom.plans.profiles import merge, tags
 from tagloom.plans.trade import comments, events, orders, sales
 from tagloom.plans.traffic import sessions, windowed
 from tagloom.sources.tables import Tables
+from tagloom.streaming import store
 from tagloom.streaming.job import Job
 from tests.awkward import AwkwardTraffic
 from tests.support import Shop, assert_same_rows, data_dir, expected, forget_last_commits
@@ -44,7 +45,10 @@ JOBS = {
     ),
     "day profiles": (
         merge.start_day_profiles,
-        {"all_labels_job": application.read_all_labels, "user_profile_day_job": merge.read_profiles},
+        {
+            "all_labels_job": application.read_all_labels,
+            "user_profile_day_job": merge.read_profiles,
+        },
     ),
     "streamed purchases": (
         partial(purchases.start_purchase_labels, model="streamed"),
@@ -88,7 +92,7 @@ JOBS = {
         {"user_newer_versions": history.NEWER_ACCOUNTS.read},
     ),
     "traffic": (windowed.start_traffic_report, {"traffic_by_dims": windowed.TRAFFIC.read}),
-    "page visitors": (windowed.start_page_visitors, {"home_detail_uv": windowed.PAGE_VISITORS.read}),
+    "visitors": (windowed.start_page_visitors, {"home_detail_uv": windowed.PAGE_VISITORS.read}),
     "logins": (windowed.start_logins, {"user_login_stats": windowed.LOGINS.read}),
     "cart users": (windowed.start_cart_users, {"cart_add_users": windowed.CART_USERS.read}),
     "sessions": (sessions.start_sessions, {"device_sessions": sessions.SESSIONS.read}),
@@ -129,10 +133,13 @@ def run_in_pieces(spark, folder: Path, name: str, seed: int = 2, pieces: int = 3
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory, side_by_side):
     folder = tmp_path_factory.mktemp("resumed")
-    return side_by_side(
-        test_cuts_stops_and_replays_change_nothing,
-        lambda name: run_in_pieces(spark, folder / name, name),
-    )
+    with pytest.MonkeyPatch.context() as patch:
+        # The batch that is replayed is then also the one that compacts every store.
+        patch.setattr(store, "COMPACT_EVERY", 2)
+        yield side_by_side(
+            test_cuts_stops_and_replays_change_nothing,
+            lambda name: run_in_pieces(spark, folder / name, name),
+        )
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagloom.plans.ingest.event_dedup import FIRST_EVENTS, start_exact_dedup
-from tagloom.sources import scratch, sinks
 from tagloom.sources.tables import Tables
+from tagloom.storage import scratch, sinks
 from tagloom.streaming import store
 from tagloom.streaming.job import Job
 from tests.support import MIDNIGHT, assert_same_rows, frame
