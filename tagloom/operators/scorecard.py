@@ -45,29 +45,31 @@ class Scorecard:
             inlined.setdefault(row.factor, {}).setdefault(row.label, row.points)
         return cls(inlined, None)
 
-    def score(self, rows: DataFrame, factor: str, label: Column, signal: str) -> DataFrame:
-        """Add the six ``signal`` columns with the scores of ``label`` under a factor."""
-        blank = ANY_OTHER_LABEL if factor in FACTORS_SCORING_BLANKS else None
-        labelled = rows.withColumn("_label", F.when(label != "", label).otherwise(blank))
-        find = self._from_constants if self.table is None else self._from_table
-        found = find(labelled, factor).withColumn(
-            "_points", F.expr("IF(_label IS NULL, NULL, coalesce(_own, _default))")
-        )
-        scored = found.withColumns(to_scores("_points", signal))
-        return scored.drop("_label", "_own", "_default", "_points")
+    def score(self, rows: DataFrame, **signals: tuple[str, Column]) -> DataFrame:
+        """Add six score columns for each signal, which is given as a factor and a label."""
+        points, scores = {}, {}
+        scored = rows
+        for signal, (factor, label) in signals.items():
+            blank = ANY_OTHER_LABEL if factor in FACTORS_SCORING_BLANKS else None
+            label = F.when(label != "", label).otherwise(blank)
+            if self.table is None:
+                found = self._from_constants(factor, label)
+            else:
+                scored, found = self._from_table(scored, factor, label, f"_{signal}")
+            points[f"_{signal}"] = F.when(F.isnotnull(label), found)
+            scores |= to_scores(f"_{signal}", signal)
+        return scored.withColumns(points).withColumns(scores).drop(*points)
 
-    def _from_constants(self, rows: DataFrame, factor: str) -> DataFrame:
+    def _from_constants(self, factor: str, label: Column) -> Column:
         written = json.dumps(self.inlined.get(factor, {}))
         by_label = F.from_json(F.lit(written), "map<string, array<bigint>>")
-        return rows.withColumns(
-            {
-                "_own": F.try_element_at(by_label, "_label"),
-                "_default": F.try_element_at(by_label, F.lit(ANY_OTHER_LABEL)),
-            }
-        )
+        return F.coalesce(by_label[label], by_label[ANY_OTHER_LABEL])
 
-    def _from_table(self, rows: DataFrame, factor: str) -> DataFrame:
+    def _from_table(
+        self, rows: DataFrame, factor: str, label: Column, name: str
+    ) -> tuple[DataFrame, Column]:
         weights = self.table.where(F.col("factor") == factor)
         default = weights.where(F.col("label") == ANY_OTHER_LABEL).select("points").scalar()
-        own = weights.selectExpr("label AS _label", "points AS _own")
-        return lookup(rows, own, "_label").withColumn("_default", default)
+        own = weights.selectExpr("label AS _label", f"points AS {name}")
+        joined = lookup(rows.withColumn("_label", label), own, "_label").drop("_label")
+        return joined, F.coalesce(name, default)

@@ -83,10 +83,10 @@ def sets_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field: F.concat_ws(",", field) for field in present})
 
 
-def window_views(records: DataFrame) -> DataFrame:
+def window_views(records: DataFrame, *keep: str) -> DataFrame:
     """Each record as one view in its snapshot window."""
     start = floor_to(F.col("ts"), SNAPSHOT_WINDOW).alias("window_start")
-    return records.select("uid", start, F.expr("1L AS views"), F.expr("ts AS ts_ms"))
+    return records.select("uid", start, F.expr("1L AS views"), F.expr("ts AS ts_ms"), *keep)
 
 
 def window_totals(windows: DataFrame) -> DataFrame:

@@ -63,39 +63,47 @@ def score_snapshots(snapshots: DataFrame, interests: DataFrame, scorecard: Score
     """Score snapshots by their ``os`` and ``search_item`` sets, and turn the sets into text."""
     judged = activity.sets_as_text(snapshots.withColumn("judge_os", F.expr(_JUDGE_OS)))
     found = lookup(judged, interests.withColumnRenamed("term", "search_item"), "search_item")
-    scored = scorecard.score(found, "device", F.col("judge_os"), "device")
-    return scorecard.score(scored, "search", F.col("search_category"), "search")
+    return scorecard.score(
+        found, device=("device", F.col("judge_os")), search=("search", F.col("search_category"))
+    )
 
 
-def distinct_records(tables: Tables) -> DataFrame:
-    """The distinct activity records of the whole log, as a stored table."""
-    views = page_views(tables.read(LOG), *activity.VIEW_FIELDS)
-    return materialize(activity.activity_records(views).distinct())
+def log_records(tables: Tables) -> DataFrame:
+    """The activity records of all page views in the log, repeats included."""
+    return activity.activity_records(page_views(tables.read(LOG), *activity.VIEW_FIELDS))
 
 
-def _deciding_uses(records: DataFrame, interests: DataFrame) -> DataFrame:
+def _deciding_uses(sightings: DataFrame, interests: DataFrame) -> DataFrame:
     """The first uses that can affect a score.
 
     Once an account has more terms than any category name has parts between commas, its joined
     terms can never equal a name again. Further terms change nothing and are not gathered.
     """
     most_parts = interests.agg(F.max(F.size(F.split("term", ",")))).first()[0] or 0
-    systems = activity.first_uses(activity.value_uses(records, "ts", ["os"]))
-    terms = activity.first_uses(activity.value_uses(records, "ts", ["search_item"]))
+    systems = activity.first_uses(activity.value_uses(sightings, "since", ["os"]))
+    terms = activity.first_uses(activity.value_uses(sightings, "since", ["search_item"]))
     early_terms = top_k(terms, ["uid"], ["since", "value"], most_parts + 1, "_rank").drop("_rank")
     return systems.unionByName(early_terms)
 
 
-def behaviour_scores(tables: Tables, latest_only: bool = False) -> DataFrame:
-    """``uid``, ``ts_ms``, ``pv`` and the scores of all snapshots, or of each account's last."""
-    loads = (load_interests, load_scorecard, distinct_records)
-    interests, scorecard, records = together(tables.spark, *(partial(f, tables) for f in loads))
-    if latest_only:
-        counted = records.groupBy("uid").agg(F.max("ts").alias("ts_ms"), F.count("*").alias("pv"))
-    else:
-        counted = activity.views_so_far(activity.window_totals(activity.window_views(records)))
+def behaviour_scores(tables: Tables, records: DataFrame, latest_only: bool = False) -> DataFrame:
+    """``uid``, ``ts_ms`` and the scores of all snapshots, or of each account's last, in batch.
+
+    ``views`` counts the records since the previous row. Repeats change nothing else, so a caller
+    that does not need the count can spare the shuffle that removes them.
+    """
     fields = ["os", "search_item"]
-    uses = _deciding_uses(records, interests)
+    snapshot = ["uid"] if latest_only else list(SNAPSHOT_KEY)
+    totals = F.sum("views").alias("views"), F.max("ts_ms").alias("ts_ms")
+    per_value = activity.window_views(records, *fields).groupBy(*snapshot, *fields)
+    interests, scorecard, sightings = together(
+        tables.spark,
+        partial(load_interests, tables),
+        partial(load_scorecard, tables),
+        partial(materialize, per_value.agg(F.min("ts_ms").alias("since"), *totals)),
+    )
+    counted = sightings.groupBy(*snapshot).agg(*totals)
+    uses = _deciding_uses(sightings, interests)
     snapshots = activity.with_sets_so_far(counted, uses, "ts_ms", fields)
     return score_snapshots(snapshots, interests, scorecard).drop(*fields)
 

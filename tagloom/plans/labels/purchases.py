@@ -119,17 +119,20 @@ FULL_CHAIN = Chain(
 def score_lines(lines: DataFrame, scorecard: Scorecard, amount: str) -> DataFrame:
     """Label and score lines that have a brand and a top category; ``amount`` sets the price."""
     placed = F.col("create_time")
-    scored = lines.withColumnRenamed("order_id", "id").withColumns(
+    labelled = lines.withColumnRenamed("order_id", "id").withColumns(
         {
             "create_date": clock_text(placed),
             "time_period": time_slot(placed),
             "price_range": price_band(F.col(amount)),
         }
     )
-    labels = ("time_period", "price_range", "tm_name", "b1_name")
-    for (factor, signal), label in zip(PURCHASE_SIGNALS.items(), labels, strict=True):
-        scored = scorecard.score(scored, factor, F.col(label), signal)
-    return scored
+    return scorecard.score(
+        labelled,
+        pay_time=("time", F.col("time_period")),
+        amount=("price", F.col("price_range")),
+        tname=("brand", F.col("tm_name")),
+        b1name=("category", F.col("b1_name")),
+    )
 
 
 def load_line_scoring(tables: Tables) -> Transform:
@@ -146,10 +149,12 @@ def load_line_scoring(tables: Tables) -> Transform:
 
 def score_chained_lines(lines: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Score lines with the alternative weights, which go by the line's own amount."""
-    scored = lines.withColumnRenamed("order_id", "id")
-    scored = scorecard.score(scored, "price", line_price_band(F.col("split_total_amount")), "price")
-    scored = scorecard.score(scored, "alt_brand", F.col("tm_name"), "brand")
-    return scorecard.score(scored, "alt_category", F.lit(CHAINED_INTEREST), "category")
+    return scorecard.score(
+        lines.withColumnRenamed("order_id", "id"),
+        price=("price", line_price_band(F.col("split_total_amount"))),
+        brand=("alt_brand", F.col("tm_name")),
+        category=("alt_category", F.lit(CHAINED_INTEREST)),
+    )
 
 
 def purchase_labels(tables: Tables) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the models know about an account: a bag of *traits* such as ``bought_brand=Acme``."""
+"""What the models know about an account: a bag of *traits*, such as a brand that it bought."""
 
 from __future__ import annotations
 
@@ -23,8 +23,12 @@ TOKENS = 1 << 16
 
 
 def traits(**values: Column | str) -> Column:
-    """An array of ``name=value`` texts, leaving out null values."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{k}="), v) for k, v in values.items())))
+    """An array with the token of each named value, null where the value is."""
+    tokens = (
+        F.when(F.isnotnull(value), F.pmod(F.hash(F.lit(name), value), F.lit(TOKENS)))
+        for name, value in values.items()
+    )
+    return F.array(*tokens)
 
 
 def _load_browsed_categories(tables: Tables) -> DataFrame:
@@ -80,11 +84,8 @@ def with_tokens(users: DataFrame, rows: DataFrame) -> DataFrame:
     A trait shown n times appears about log2(n) times, so that habits count without drowning the
     rest. An account without evidence has an empty bag.
     """
-    counted = (
-        rows.select("uid", F.explode("traits").alias("trait"))
-        .groupBy("uid", F.pmod(F.hash("trait"), F.lit(TOKENS)).alias("token"))
-        .count()
-    )
+    shown = rows.select("uid", F.explode("traits").alias("token")).dropna()
+    counted = shown.groupBy("uid", "token").count()
     repeated = F.expr("array_repeat(token, CAST(log2(count) AS int) + 1)")
     bags = counted.groupBy("uid").agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
     return users.join(bags, "uid", "left").withColumn("tokens", F.coalesce("tokens", F.array()))

@@ -19,7 +19,7 @@ from tagloom.functions.scores import (
     to_scores,
 )
 from tagloom.operators.joins import lookup
-from tagloom.plans.labels.behaviour import BEHAVIOUR_SIGNALS, behaviour_scores
+from tagloom.plans.labels.behaviour import BEHAVIOUR_SIGNALS, behaviour_scores, log_records
 from tagloom.plans.labels.purchases import PURCHASE_SIGNALS, purchase_labels
 from tagloom.plans.profiles.accounts import accounts
 from tagloom.plans.trade.orders import catalogued_lines
@@ -35,28 +35,33 @@ def _total(factors: Iterable[str]) -> Column:
     return per_band(" + ".join(f"coalesce({factor}_points[{{i}}], 0)" for factor in factors))
 
 
-def inferred_bands(tables: Tables, *account_fields: str) -> DataFrame:
+def _behaviour_evidence(tables: Tables, records: DataFrame) -> DataFrame:
+    points = (to_points(signal).alias(f"{signal}_points") for signal in BEHAVIOUR_SIGNALS)
+    return behaviour_scores(tables, records, latest_only=True).select("uid", "views", *points)
+
+
+def _purchase_evidence(tables: Tables) -> DataFrame:
+    points = {f"{factor}_points": to_points(signal) for factor, signal in PURCHASE_SIGNALS.items()}
+    return (
+        purchase_labels(tables)
+        .withColumns(points)
+        .groupBy(F.expr("user_id AS uid"))
+        .agg(F.count("*").alias("line_count"), *(sum_points(name).alias(name) for name in points))
+    )
+
+
+def inferred_bands(tables: Tables, *account_fields: str, distinct_views: bool = False) -> DataFrame:
     """Each account with its evidence and the ``age_level`` that follows, null without evidence.
 
     The evidence is the latest snapshot plus the mean order line. Means are kept exact by scaling
     the snapshot instead: ``<factor>_points`` and their sum, ``points``, are ``line_count`` times
-    too large.
+    too large. ``views`` includes repeats unless ``distinct_views``; no band depends on that.
     """
-    snapshots, lines = together(
+    records = log_records(tables)
+    behaviour, purchases = together(
         tables.spark,
-        partial(behaviour_scores, tables, latest_only=True),
-        partial(purchase_labels, tables),
-    )
-    per_line = {
-        f"{factor}_points": to_points(signal) for factor, signal in PURCHASE_SIGNALS.items()
-    }
-    purchases = (
-        lines.withColumns(per_line)
-        .groupBy(F.expr("user_id AS uid"))
-        .agg(F.count("*").alias("line_count"), *(sum_points(name).alias(name) for name in per_line))
-    )
-    behaviour = snapshots.select(
-        "uid", "pv", *(to_points(signal).alias(f"{signal}_points") for signal in BEHAVIOUR_SIGNALS)
+        partial(_behaviour_evidence, tables, records.distinct() if distinct_views else records),
+        partial(_purchase_evidence, tables),
     )
     scaled = {
         f"{signal}_points": per_band(f"{signal}_points[{{i}}] * greatest(line_count, 1)")
@@ -66,16 +71,17 @@ def inferred_bands(tables: Tables, *account_fields: str) -> DataFrame:
         accounts(tables, *account_fields)
         .join(behaviour, "uid", "left")
         .join(purchases, "uid", "left")
-        .fillna(0, ["pv", "line_count"])
+        .fillna(0, ["views", "line_count"])
         .withColumns(scaled)
         .withColumn("points", _total(FACTORS))
-        .withColumn("age_level", F.when(F.expr("pv + line_count > 0"), best_band("points")))
+        .withColumn("age_level", F.when(F.expr("views + line_count > 0"), best_band("points")))
     )
 
 
 def write_age_bands(tables: Tables, output: str) -> DataFrame:
     """Publish one row per account with its total score per band and its inferred band."""
-    totals = inferred_bands(tables).withColumns(to_scores("points", "total", mean_of="line_count"))
+    judged = inferred_bands(tables, distinct_views=True).withColumnRenamed("views", "pv")
+    totals = judged.withColumns(to_scores("points", "total", mean_of="line_count"))
     rows = totals.select("uid", "pv", "line_count", *band_columns("total"), "age_level")
     return replace_table(rows, output, "age_bands")
 

@@ -30,6 +30,7 @@ from tagloom.plans.labels.behaviour import (
     BEHAVIOUR_SIGNALS,
     behaviour_scores,
     latest_revisions,
+    log_records,
 )
 from tagloom.plans.labels.demographics import (
     DEMOGRAPHIC_COLUMNS,
@@ -113,7 +114,7 @@ def profile_sides(tables: Tables, as_of: date = DEFAULT_AS_OF) -> list[DataFrame
     """The snapshots, lines and labels of the whole history, computed in batch and stored."""
     return together(
         tables.spark,
-        lambda: materialize(snapshot_side(behaviour_scores(tables))),
+        lambda: materialize(snapshot_side(behaviour_scores(tables, log_records(tables)))),
         lambda: materialize(line_side(purchase_labels(tables))),
         lambda: materialize(demographic_labels(tables.read(CHANGES), as_of)),
     )

@@ -60,7 +60,7 @@ def search_interest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("uid", "search_category")
         .agg(F.count("*").alias("terms"), F.count("search_category").alias("matched"))
     )
-    scored = scorecard.score(counted, "search", F.col("search_category"), "search")
+    scored = scorecard.score(counted, search=("search", F.col("search_category")))
     totals = (
         scored.withColumn("points", to_points("search"))
         .groupBy("uid")

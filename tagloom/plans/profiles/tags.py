@@ -19,14 +19,13 @@ from tagloom.plans.labels.demographics import BODY_FIELDS
 from tagloom.session import together
 from tagloom.sources.changes import (
     VERSION_ORDER,
-    checked_versions,
     last_versions,
+    mixed_versions,
     of_table,
     only_images,
 )
 from tagloom.sources.log import signed_in_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import first_arrivals, revise
 from tagloom.streaming.job import Batch, Job, run_once
@@ -104,7 +103,7 @@ def _upsert_tags(batch: Batch, rows: DataFrame) -> None:
 def start_user_tags(tables: Tables, job: Job) -> None:
     """Keep the tag table in step with the log and the change stream."""
     visits = signed_in_events(tables.stream(LOG)).withColumn("table_name", F.lit(LOG))
-    versions = accepted(checked_versions(tables.stream(CHANGES), _WANTED))
+    versions = mixed_versions(tables.stream(CHANGES), _WANTED)
     job.for_each_batch(stack(visits, versions), _upsert_tags)
 
 

@@ -11,7 +11,7 @@ from tagloom.functions.clock import DAY, to_instant
 from tagloom.functions.values import non_empty
 from tagloom.operators.time_joins import Match, asof_join, fan_out_join
 from tagloom.plans.labels.activity import SET_FIELDS, activity_snapshots, sets_as_text
-from tagloom.plans.labels.behaviour import distinct_records
+from tagloom.plans.labels.behaviour import log_records
 from tagloom.plans.labels.line_matching import distinct_lines
 from tagloom.plans.trade.orders import orders
 from tagloom.session import together
@@ -31,7 +31,7 @@ def _stored_lines(tables: Tables) -> DataFrame:
 
 
 def _stored_snapshots(tables: Tables) -> DataFrame:
-    snapshots = sets_as_text(activity_snapshots(distinct_records(tables)))
+    snapshots = sets_as_text(activity_snapshots(materialize(log_records(tables).distinct())))
     return materialize(snapshots.selectExpr("uid AS user_id", "ts_ms AS ts", "pv", *SET_FIELDS))
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.sources.changes import checked_versions, with_row
+from tagloom.sources.changes import mixed_versions, with_row
 from tagloom.sources.tables import CHANGES, Tables
-from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, read_topics
@@ -32,7 +31,7 @@ def trade_events(envelopes: DataFrame) -> DataFrame:
         "(source.table = 'user_info' AND op = 'c') OR (source.table = 'order_info' AND op = 'u')"
     )
     wanted = {"user_info": (), "order_info": ("user_id", "total_amount", "order_status")}
-    images = accepted(checked_versions(candidates, wanted, keep=["before"]))
+    images = mixed_versions(candidates, wanted, keep=["before"])
     compared = with_row(images, ["order_status"], name="previous", text="before")
     registers = F.col("table_name") == "user_info"
     kind = F.when(registers, REGISTRATION).when(

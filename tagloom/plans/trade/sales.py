@@ -17,14 +17,13 @@ from tagloom.session import together
 from tagloom.sources.changes import (
     VERSION_ORDER,
     Wanted,
-    checked_versions,
     current,
     last_versions,
+    mixed_versions,
     of_table,
     only_images,
 )
 from tagloom.sources.tables import CHANGES, Tables
-from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
 from tagloom.storage.sinks import published_table, replace_table
 from tagloom.streaming.incremental import Increment, Revision, remember
@@ -130,7 +129,7 @@ def _start_line_report(
         lines = _revised_lines(logs["order_info"], logs["order_detail"])
         report.correct(batch, *map(contribution, lines))
 
-    job.for_each_batch(accepted(checked_versions(tables.stream(CHANGES), wanted)), step)
+    job.for_each_batch(mixed_versions(tables.stream(CHANGES), wanted), step)
 
 
 def _order_window(length: int) -> list[Column]:

@@ -133,19 +133,27 @@ def of_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.where(F.col("table_name") == table)
 
 
+def mixed_versions(envelopes: DataFrame, wanted: Wanted, keep: Sequence[str] = ()) -> DataFrame:
+    """The versions of several tables, told apart by ``table_name``."""
+    # Spark does not prune a struct's fields across the parse, so the unused ones go first.
+    lean = envelopes.withColumn("source", F.struct("source.db", "source.table"))
+    return accepted(checked_versions(lean, wanted, keep))
+
+
 def mixed_images(envelopes: DataFrame, wanted: Wanted) -> DataFrame:
-    """The images of several tables, told apart by ``table_name``."""
-    return only_images(accepted(checked_versions(envelopes, wanted)))
+    """The images of several tables. Without deletes, ``before`` need not even be read."""
+    unread = F.lit(None).cast("string")
+    return mixed_versions(only_images(envelopes).withColumn("before", unread), wanted)
 
 
 def versions(envelopes: DataFrame, table: str, *fields: str) -> DataFrame:
     """A table's images and deletes: ``seq``, ``op``, ``ts_ms``, ``id`` and the fields."""
-    return accepted(checked_versions(envelopes, {table: fields})).drop("table_name")
+    return mixed_versions(envelopes, {table: fields}).drop("table_name")
 
 
 def images(envelopes: DataFrame, table: str, *fields: str) -> DataFrame:
     """A table's images, with updates and resent ones as rows of their own."""
-    return only_images(versions(envelopes, table, *fields))
+    return mixed_images(envelopes, {table: fields}).drop("table_name")
 
 
 def last_versions(rows: DataFrame) -> DataFrame:

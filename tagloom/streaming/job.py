@@ -5,6 +5,7 @@ from __future__ import annotations
 import fnmatch
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from threading import Event
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ class Job:
     checkpoint: str
     every: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, compare=False, repr=False)
+    stopping: Event = field(default_factory=Event, compare=False, repr=False)
 
     def stage(self, name: str) -> Job:
         """A part of this job, with the same output and a restart location of its own."""
@@ -68,8 +70,14 @@ class Job:
         """Run ``step`` on every micro-batch. Each use of its rows reads the source again."""
 
         def run(rows: DataFrame, batch_id: int) -> None:
-            with scratch_scope(rows.sparkSession):
-                step(Batch(rows.sparkSession, self, batch_id), rows)
+            try:
+                with scratch_scope(rows.sparkSession):
+                    step(Batch(rows.sparkSession, self, batch_id), rows)
+            except Exception:
+                if self.stopping.is_set():
+                    # Spark overflows its stack when it inspects a long error during a stop.
+                    raise InterruptedError("the job was stopped") from None
+                raise
 
         self.start(stream.writeStream.foreachBatch(run))
 
@@ -89,8 +97,10 @@ class Job:
 
     def stop(self) -> None:
         """Stop all queries. A batch that is under way is repeated on the next start."""
+        self.stopping.set()
         while self.queries:
             self.queries.pop().stop()
+        self.stopping.clear()
 
 
 @dataclass(frozen=True)

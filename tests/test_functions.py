@@ -171,7 +171,7 @@ def scorecard(request, spark):
 def test_listed_unlisted_and_blank_labels(spark, scorecard):
     def score(factor, *labels):
         rows = frame(spark, enumerate(labels), "place int, label string")
-        scored = scorecard.score(rows, factor, F.col("label"), "x").collect()
+        scored = scorecard.score(rows, x=(factor, F.col("label"))).collect()
         return [tuple(row[2:]) for row in sorted(scored)]
 
     nothing, zeros = (None,) * 6, (0.0,) * 6

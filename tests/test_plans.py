@@ -9,7 +9,7 @@ import pytest
 from tagloom.plans.labels.demographics import demographic_labels
 from tagloom.plans.quality.lateness import late_change_audit
 from tagloom.plans.traffic.visitors import channel_uv
-from tagloom.sources.changes import changes, current
+from tagloom.sources.changes import changes, current, images
 from tagloom.sources.tables import CHANGES, Tables
 from tests.support import data_dir
 
@@ -46,6 +46,12 @@ def test_row_texts_are_not_read_where_no_field_is_needed(envelopes, explain):
     assert "struct<op:string,source:struct<db:string,table:string>,ts_ms:bigint>" in plan
 
 
+def test_images_are_read_without_the_old_row_and_the_log_position(envelopes, explain):
+    plan = explain(images(envelopes, "order_info"))
+    assert "op:string,after:string,source:struct<db:string,table:string>,ts_ms" in plan
+    assert re.search(r"PushedFilters: .*EqualTo\(source.table,order_info\)", plan)
+
+
 def test_interval_joins_shuffle_by_key_and_time(envelopes, explain):
     plan = explain(demographic_labels(envelopes))
     assert len(re.findall(r"hashpartitioning\(uid#\d+, _bucket#", plan)) == 2

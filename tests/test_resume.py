@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tagloom.plans.dimensions import history, sync
 from tagloom.plans.ingest import (
@@ -123,6 +125,42 @@ def run_in_pieces(spark, folder: Path, name: str, seed: int = 2, pieces: int = 3
         traffic.queue(messages=120, changes=250)
         start(Tables(spark, shop.deliver()), job)
         job.wait()
+    return _results(spark, shop, job, readers)
+
+
+def run_with_failing_writes(spark, folder: Path, name: str) -> list[tuple]:
+    """Start a job again and again until it gets through its input."""
+    start, readers = JOBS[name]
+    shop = Shop(folder / "tables", data_dir("sf0.01"))
+    traffic = AwkwardTraffic(shop, seed=3)
+    job = Job(str(folder / "output"), str(folder / "checkpoint"))
+    for _piece in range(2):
+        traffic.queue(messages=120, changes=250)
+        shop.deliver()
+    while True:
+        try:
+            start(Tables(spark, shop.folder, files_per_batch=1), job)
+            job.wait()
+            return _results(spark, shop, job, readers)
+        except StreamingQueryException as failure:
+            assert "disk is gone" in str(failure)
+
+
+def fail_each_write_once(patch: pytest.MonkeyPatch, batch_id: int) -> set:
+    """Make the first attempt at every write of a batch fail, and return those writes."""
+    append, failed = store.Store.append, set()
+
+    def flaky(self, root, current, rows):
+        if current == batch_id and (root, self.name) not in failed:
+            failed.add((root, self.name))
+            raise OSError("disk is gone")
+        return append(self, root, current, rows)
+
+    patch.setattr(store.Store, "append", flaky)
+    return failed
+
+
+def _results(spark, shop, job, readers) -> list[tuple]:
     results = []
     for statement, read in readers.items():
         wanted = expected(shop.folder, statement)
@@ -147,3 +185,22 @@ def test_cuts_stops_and_replays_change_nothing(resumed, name):
     for actual, wanted in resumed[name].result():
         assert wanted.num_rows > 0
         assert_same_rows(actual, wanted)
+
+
+@pytest.mark.parametrize("name", ["sessions", "user tags"])
+def test_a_crash_between_any_two_writes_changes_nothing(spark, tmp_path, monkeypatch, name):
+    failed = fail_each_write_once(monkeypatch, batch_id=1)
+    for actual, wanted in run_with_failing_writes(spark, tmp_path, name):
+        assert_same_rows(actual, wanted)
+    assert len(failed) == 3
+
+
+def test_a_job_can_be_stopped_in_the_middle_of_a_batch(spark, awkward_dir, job):
+    sessions.start_sessions(Tables(spark, awkward_dir), job)
+    while job.queries[0].isActive and not Path(job.checkpoint, "state").exists():
+        time.sleep(0.01)
+    job.stop()
+    sessions.start_sessions(Tables(spark, awkward_dir), job)
+    job.wait()
+    result = sessions.SESSIONS.read(spark, job.output)
+    assert_same_rows(result, expected(awkward_dir, "device_sessions"))
