@@ -98,11 +98,13 @@ def _scan(
 def _scan_in_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    chunks = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(chunks, *keys, *order)
     # The range bounds come from a sample, so chunk numbers are stored before they are read twice.
     chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
     piece = [*keys, "_chunk"]
-    scanned = _scan(chunked, piece, order, totals).withColumn("_piece", F.struct(*piece))
+    one_task_each = chunked.repartitionById(chunks, "_chunk")
+    scanned = _scan(one_task_each, piece, order, totals).withColumn("_piece", F.struct(*piece))
     # Only a key that crosses a chunk border carries anything: at most two rows per chunk.
     carried = F.broadcast(_carried_totals(chunked, keys, totals))
     combined = {

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.joins import having_keys, hot_key_table, join_groups, stack, tasks_for
-from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
+from tagloom.operators.running import (
+    Frame,
+    Total,
+    running_max,
+    running_min,
+    running_sum,
+    with_running,
+)
 from tagloom.session import shuffle_partitions
 from tagloom.storage.scratch import materialize
 
@@ -115,6 +122,14 @@ def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
     return having_keys(own, reached, [match.key, "_bucket"]).drop("_bucket")
 
 
+def _walk(
+    timeline: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
+) -> DataFrame:
+    """Running totals over both sides. Ties are numbered, so that even copies can be split up."""
+    numbered = materialize(timeline.withColumn("_tie", F.monotonically_increasing_id()))
+    return with_running(numbered, keys, [*order, "_tie"], **totals)
+
+
 def range_sums(
     left: DataFrame,
     right: DataFrame,
@@ -138,7 +153,7 @@ def range_sums(
     )
     timeline = stack(left.selectExpr("*", f"{match.left_time} AS _at", "true AS _asks"), steps)
     totals = {name: running_sum(f"_{name}") for name in sums}
-    scanned = with_running(materialize(timeline), keys, ["_at", "_asks"], **totals)
+    scanned = _walk(timeline, keys, ["_at", "_asks"], totals)
     return scanned.where("_asks").select(*left.columns, *sums).fillna(0, list(sums))
 
 
@@ -168,6 +183,6 @@ def asof_join(
             key, time, *wanted, F.lit(-1 if ties_are_earlier else 1).alias("_side")
         ),
     )
-    scanned = with_running(materialize(timeline), [key], [time, "_side"], **totals)
+    scanned = _walk(timeline, [key], [time, "_side"], totals)
     found = (f"IF({time} IS NULL, NULL, _{name}) AS {name}" for name in wanted)
     return scanned.where("_side = 0").selectExpr(*left.columns, *found)

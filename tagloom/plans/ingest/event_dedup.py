@@ -44,8 +44,6 @@ def start_bounded_dedup(
         earlier = batch.earlier(memory)
         if earlier is not None:
             firsts = bloom.unseen(firsts, memory.merged(earlier))
-        elif batch.id > 0:
-            raise ValueError("the job was started with another expected size or loss rate")
         batch.write(memory, bloom.build(batch.write(FIRST_EVENTS, firsts)))
 
     job.for_each_batch(signed_in_events(tables.stream(LOG), "page_id"), step)

@@ -30,7 +30,7 @@ from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Transform, first_arrivals, revise
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.rejects import REJECTED_MESSAGES, set_aside
+from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import Store
 
 BEHAVIOUR_SIGNALS = ("device", "search")
@@ -152,7 +152,7 @@ def start_behaviour_labels(
         checked = materialize(messages)
         together(
             batch.spark,
-            partial(set_aside, batch, REJECTED_MESSAGES, checked),
+            partial(set_aside, batch, BEHAVIOUR_LABELS, checked),
             partial(publish, batch, accepted(checked)),
         )
 

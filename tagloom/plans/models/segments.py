@@ -79,7 +79,7 @@ def write_shopper_segments(
     )
     centres = replace_table(summary, output, "segment_summaries")
     distance = "aggregate(zip_with(mix, mean_mix, (a, b) -> pow(a - b, 2)), 0D, (s, x) -> s + x)"
-    placed = assigned.join(centres, "segment").selectExpr(
+    placed = assigned.join(F.broadcast(centres), "segment").selectExpr(
         "user_id", "line_count", "segment", f"{distance} AS distance"
     )
     return replace_table(placed, output, "shopper_segments")

@@ -29,7 +29,7 @@ from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.rejects import REJECTED_CHANGES, REJECTED_MESSAGES, set_aside
+from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import State, Store
 from tagloom.streaming.watermarks import (
     SOURCE_ALLOWANCE,
@@ -43,11 +43,9 @@ from tagloom.streaming.watermarks import (
 MERGE_ALLOWANCE = 5 * SECOND
 
 
-def _gate(
-    job: Job, name: str, checked: DataFrame, time: str, rejects: Store, allowance: int
-) -> DataFrame:
+def _gate(job: Job, name: str, checked: DataFrame, time: str, allowance: int) -> DataFrame:
     """Start a stage that sets late and invalid rows aside, and return the rest as a stream."""
-    judged = Store(f"judged_{name}", checked.schema.toNullable().toDDL())
+    judged = Store(name, checked.schema.toNullable().toDDL())
     verdict = f"IF(clock_ms - valid_ms > {allowance}, 'late', verdict)"
     content = F.to_json(F.struct(*accepted(checked).columns))
 
@@ -55,9 +53,9 @@ def _gate(
         timed = rows.withColumn("valid_ms", F.expr(f"IF(verdict = 'ok', {time}, NULL)"))
         marked = with_stream_clock(batch, timed, "valid_ms").withColumn("verdict", F.expr(verdict))
         stored = batch.write(judged, marked)
-        set_aside(batch, rejects, stored.withColumn("raw", F.coalesce("raw", content)))
+        set_aside(batch, judged, stored.withColumn("raw", F.coalesce("raw", content)))
 
-    job.stage(judged.name).for_each_batch(checked, step)
+    job.stage(name).for_each_batch(checked, step)
     return accepted(judged.stream(checked.sparkSession, job.output))
 
 
@@ -129,8 +127,8 @@ def start_bounded_profiles(
     wanted = {**line_matching.ORDERS_WITH_DETAILS.wanted, **demographics.DEMOGRAPHIC_FIELDS}
     logged = checked_events(tables.stream(LOG), "start", *activity.VIEW_FIELDS)
     changed = checked_versions(tables.stream(CHANGES), wanted)
-    events = _gate(job, "messages", logged, "ts", REJECTED_MESSAGES, allowance_ms)
-    images = only_images(_gate(job, "changes", changed, "ts_ms", REJECTED_CHANGES, allowance_ms))
+    events = _gate(job, "messages", logged, "ts", allowance_ms)
+    images = only_images(_gate(job, "changes", changed, "ts_ms", allowance_ms))
     job.catch_up()
     _start_demographics(job, images, allowance_ms, as_of)
     _start_snapshots(tables, job, events, allowance_ms)

@@ -15,7 +15,7 @@ from tagloom.sources.tables import CHANGES, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.rejects import REJECTED_CHANGES, set_aside
+from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import Store
 
 _MIRRORED_FIELDS = (
@@ -61,7 +61,7 @@ def _merge_orders(batch: Batch, changes: DataFrame) -> None:
     checked = materialize(changes)
     together(
         batch.spark,
-        partial(set_aside, batch, REJECTED_CHANGES, checked),
+        partial(set_aside, batch, ORDER_TABLE, checked),
         partial(batch.write, ORDER_TABLE, last_versions(accepted(checked))),
     )
 

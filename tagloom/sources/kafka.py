@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagloom.sources.tables import CHANGES, LOG, SCHEMAS
 
 # ``seq`` is offset * MAX_PARTITIONS + partition: unique in a topic and rising in each partition,
-# which is the only order that Kafka promises. Producers should key by device or by row.
+# which is the only order that Kafka promises. Producers should key by device or by row. Jobs that
+# judge lateness by the order of a whole topic need one with a single partition.
 MAX_PARTITIONS = 1 << 16
 
 

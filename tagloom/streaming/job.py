@@ -121,8 +121,16 @@ class Batch:
         return store.append(self._root(store), self.id, rows)
 
     def earlier(self, store: Store) -> DataFrame | None:
-        """The unmerged rows that earlier batches wrote; the same on every retry."""
-        return store.read_before(self.spark, self._root(store), self.id)
+        """The unmerged rows that earlier batches wrote; None in the job's first batch.
+
+        A retry sees the same rows, whatever its failed attempt had already written.
+        """
+        rows = store.read_before(self.spark, self._root(store), self.id)
+        if rows is None and self.id > 0:
+            raise FileNotFoundError(
+                f"{self._root(store)}/{store.name} is gone, or the job's options have changed"
+            )
+        return rows
 
     def route(self, messages: DataFrame) -> None:
         """Send each ``value`` to the output folder of its ``topic``."""

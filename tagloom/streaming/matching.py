@@ -14,7 +14,7 @@ from tagloom.sources.tables import CHANGES, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.streaming.incremental import Increment, remember
 from tagloom.streaming.job import Batch, Job
-from tagloom.streaming.rejects import REJECTED_CHANGES, set_aside
+from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import State, Store
 
 _CHANGES_READ = State("changes")
@@ -30,7 +30,10 @@ class MatchedOutput:
 
 
 def start_matching(tables: Tables, job: Job, *outputs: MatchedOutput) -> None:
-    """Parse the change stream once, keep its images for later matches and feed all outputs."""
+    """Parse the change stream once, keep its images for later matches and feed all outputs.
+
+    Unusable changes are set aside next to the first output.
+    """
     wanted: dict[str, list[str]] = {}
     for output in outputs:
         for table, fields in output.wanted.items():
@@ -45,7 +48,7 @@ def start_matching(tables: Tables, job: Job, *outputs: MatchedOutput) -> None:
 
         together(
             batch.spark,
-            partial(set_aside, batch, REJECTED_CHANGES, held.new),
+            partial(set_aside, batch, outputs[0].store, held.new),
             *(partial(extend, output) for output in outputs),
         )
 

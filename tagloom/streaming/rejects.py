@@ -8,12 +8,12 @@ from tagloom.sources.verdicts import rejected
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import Store
 
-_SCHEMA = "seq bigint, verdict string, raw string"
 
-REJECTED_MESSAGES = Store("rejected_messages", _SCHEMA, "json")
-REJECTED_CHANGES = Store("rejected_changes", _SCHEMA, "json")
+def rejects_of(output: Store) -> Store:
+    """The store, next to an output, for the input that was of no use to it."""
+    return Store(f"{output.name}_rejected", "seq bigint, verdict string, raw string", "json")
 
 
-def set_aside(batch: Batch, store: Store, checked: DataFrame) -> None:
+def set_aside(batch: Batch, output: Store, checked: DataFrame) -> None:
     """Write the rejected rows, unchanged and with their verdict. Tombstones hold nothing."""
-    batch.write(store, rejected(checked).where("verdict != 'tombstone'"))
+    batch.write(rejects_of(output), rejected(checked).where("verdict != 'tombstone'"))

@@ -16,7 +16,6 @@ from tagloom.plans.labels import expiring
 from tagloom.plans.profiles.bounded import profile_with_late_drops, start_bounded_profiles
 from tagloom.plans.profiles.merge import read_profiles
 from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.streaming.rejects import REJECTED_CHANGES
 from tagloom.streaming.watermarks import for_each_stateful_batch, forget_older, watermarked_join
 from tests.support import (
     MIDNIGHT,
@@ -155,7 +154,7 @@ def test_bounded_profiles_resume_and_account_for_what_they_drop(spark, shop, job
     wanted = profiles_without_late_rows(data_dir("sf0.01"), tmp_path / "punctual")
     assert len(wanted) > 1000
     assert_same_rows(read_profiles(spark, job.output), wanted)
-    dropped = REJECTED_CHANGES.read(spark, job.output).where("verdict = 'late'").collect()
+    dropped = spark.read.json(f"{job.output}/changes_rejected").where("verdict = 'late'").collect()
     audited = columns_of(data_dir("sf0.01"), "late_change_audit", "seq")
     assert dropped and {(row.seq,) for row in dropped} <= set(audited)
 

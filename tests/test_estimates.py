@@ -157,7 +157,7 @@ def test_bounded_dedup_passes_no_repeat_and_loses_little(spark, shop, job):
     assert len(set(passed)) == len(passed) >= 0.99 * len(exact)
     assert exact.issuperset(passed)
     start_bounded_dedup(Tables(spark, shop.deliver()), job, expected_events=10)
-    with pytest.raises(StreamingQueryException, match="another expected size"):
+    with pytest.raises(StreamingQueryException, match="options have changed"):
         job.wait()
 
 

@@ -16,7 +16,7 @@ from tagloom.functions.clock import DAY, HOUR, MINUTE
 from tagloom.plans.audiences import selection
 from tagloom.plans.dimensions import bulk, enrich, sync
 from tagloom.plans.ingest import analytic_load, archives, change_feed, log_split, relay
-from tagloom.plans.labels import application, behaviour, purchases
+from tagloom.plans.labels import application, behaviour, demographics, purchases
 from tagloom.plans.profiles import backfill, merge
 from tagloom.plans.quality import inputs
 from tagloom.plans.trade import comments, orders
@@ -24,7 +24,6 @@ from tagloom.plans.traffic import sessions
 from tagloom.sources.page_topic import PageTopic
 from tagloom.sources.tables import CHANGES, LOG, FileSource, Tables
 from tagloom.streaming.job import Job
-from tagloom.streaming.rejects import REJECTED_CHANGES, REJECTED_MESSAGES
 from tagloom.streaming.store import Store
 from tests.support import MIDNIGHT, assert_same_rows, data_dir, expected, forget_last_commits
 
@@ -133,11 +132,22 @@ def test_the_label_application_has_options_and_sets_bad_input_aside(spark, shop,
     (snapshot,) = records(job, "base2")
     assert snapshot["uid"] == "1" and "device_18_24" not in snapshot
     assert Path(job.output, "base4_chained").exists()
-    assert REJECTED_MESSAGES.read(spark, job.output).collect() == [
-        (bad_message, "not_object", "not json")
-    ]
-    rejected = REJECTED_CHANGES.read(spark, job.output).select("seq", "verdict")
-    assert_same_rows(rejected, [(no_time, "no_time"), (no_id, "no_id")])
+    (rejected,) = records(job, "base2_rejected")
+    assert rejected == {"seq": bad_message, "verdict": "not_object", "raw": "not json"}
+    verdicts = {each["seq"]: each["verdict"] for each in records(job, "base4_chained_rejected")}
+    assert verdicts == {no_time: "no_time", no_id: "no_id"}
+
+
+def test_separate_label_jobs_feed_one_merge(spark, awkward_dir, job):
+    tables = Tables(spark, awkward_dir)
+    behaviour.start_behaviour_labels(tables, job.stage("behaviour"))
+    purchases.start_purchase_labels(tables, job.stage("purchases"))
+    demographics.start_demographic_labels(tables, job.stage("demographics"))
+    job.wait()
+    merge.start_profile_merge(tables, job.stage("merge"), labels=job.output)
+    job.wait()
+    profiles = merge.read_profiles(spark, job.output)
+    assert_same_rows(profiles, expected(awkward_dir, "user_profile_job"))
 
 
 def test_a_late_view_withdraws_only_the_profiles_that_it_changes(spark, shop, job):
@@ -180,7 +190,7 @@ def test_a_late_image_does_not_bring_back_a_deleted_order(spark, shop, job):
     broken = shop.envelope("order_info", op="c", ts_ms=MIDNIGHT, after="[]")
     run(spark, shop, job, orders.start_order_table)
     assert orders.read_order_table(spark, job.output).count() == 0
-    (rejected,) = records(job, "rejected_changes")
+    (rejected,) = records(job, "orders_rejected")
     assert (rejected["seq"], json.loads(rejected["raw"])["after"]) == (broken, "[]")
 
 

@@ -58,10 +58,9 @@ def test_running_totals(any_session, keys):
 
 def test_a_single_key_is_scanned_by_many_tasks(cramped):
     rows = cramped.range(5000).withColumn("key", F.lit("hot"))
-    with settings(cramped, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = running.with_rank(rows, ["key"], ["id"], "rank").where("rank = id + 1")
-        assert ranked.count() == 5000
-        assert largest_share(ranked) < 0.5
+    ranked = running.with_rank(rows, ["key"], ["id"], "rank").where("rank = id + 1")
+    assert ranked.count() == 5000
+    assert largest_share(ranked) < 0.5
 
 
 def test_more_hot_keys_than_can_be_broadcast(cramped, monkeypatch):
@@ -153,6 +152,14 @@ def test_asof_join(any_session, ties_are_earlier):
     assert_same_rows(result, wanted)
 
 
+def test_copies_of_one_row_are_joined_as_of_by_many_tasks(cramped):
+    copies = frame(cramped, [("hot", 5)] * 2000, "key string, t bigint")
+    right = frame(cramped, [("hot", 4, 1)], "key string, t bigint, found int")
+    joined = time_joins.asof_join(copies, right, "key", "t", latest=["found"]).where("found = 1")
+    assert joined.count() == 2000
+    assert largest_share(joined) < 0.5
+
+
 def test_null_matches_nothing_in_lookups_but_itself_in_groups(cramped):
     rows = frame(cramped, [(key, i) for i in range(6) for key in ("k", None)], "key string, i int")
     table = frame(cramped, [("k", "found"), (None, "null")], "key string, value string")
