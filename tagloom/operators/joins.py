@@ -2,9 +2,9 @@
 
 Spark splits a skewed join partition only if both sides come straight from a shuffle and nothing
 downstream relies on the join's partitioning. A side that was just grouped by the join key, as
-every "current rows" table is, silently rules that out. These joins match on a struct of the keys,
-which no neighbouring operator is partitioned by. They leave it to Spark to broadcast a side that
-it has measured as small.
+every "current rows" table is, silently rules that out. These joins match on a hash of the keys as
+well as on the keys, and no neighbouring operator is partitioned by that. They leave it to Spark to
+broadcast a side that it has measured as small.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ MAX_BROADCAST_KEYS = 20_000
 
 def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null is a value like any other."""
-    packed = F.struct(*keys)
-    keyed = other.withColumn("_key", packed).drop(*keys)
-    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+    our_types, their_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(our_types[key] != their_types[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    on = " AND ".join([same_hash, *(f"{key} <=> {their}" for key, their in theirs.items())])
+    return rows.join(other.withColumnsRenamed(theirs), F.expr(on), how).drop(*theirs.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

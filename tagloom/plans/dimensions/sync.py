@@ -20,7 +20,7 @@ from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
 
-_ROW = ("sink_table", "row_key")
+_ROW = ("row_key", "sink_table")
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:

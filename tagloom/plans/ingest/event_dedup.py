@@ -12,7 +12,8 @@ from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
 
-EVENT_KEY = ("uid", "ts")
+# The time comes first, so that each file of the output is sorted by it.
+EVENT_KEY = ("ts", "uid")
 FIRST_EVENTS = Store(
     "first_events", "uid string, ts bigint, seq bigint, mid string, page_id string"
 )

@@ -171,6 +171,11 @@ def test_null_matches_nothing_in_lookups_but_itself_in_groups(cramped):
     assert joins.lacking_keys(rows, table, ["key"]).count() == 0
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.lookup(spark.range(1), frame(spark, [(0,)], "id int"), "id")
+
+
 def test_spark_can_split_a_hot_key_in_a_lookup_of_grouped_rows(cramped):
     facts = cramped.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     table = cramped.range(1000).groupBy(F.expr("id % 500 AS key")).agg(F.max("id").alias("value"))
