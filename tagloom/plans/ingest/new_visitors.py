@@ -19,7 +19,7 @@ from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
 
-_FIRST_DAYS = State("first_days", merge=lambda claims: first_by(claims, ["mid"], ["seq"]))
+_FIRST_DAYS = State("first_days", merge=lambda implied: first_by(implied, ["mid"], ["seq"]))
 
 
 def implied_first_day() -> Column:
@@ -35,12 +35,18 @@ def repaired_flag(first_day: Column) -> Column:
 
 
 def repair_new_flag(batch: Batch, events: DataFrame) -> DataFrame:
-    """Repair ``is_new`` in a batch's stored events, remembering each device's first day."""
-    claims = events.select("mid", "seq", implied_first_day().alias("first_day"))
+    """Repair ``is_new`` in a batch's stored events, remembering each device's first day.
+
+    Only the events that claim to be new are joined, so most of the log is never shuffled.
+    """
+    claims_new = F.col("is_new").eqNullSafe("1")
+    claims = events.where(claims_new)
+    implied = events.select("mid", "seq", implied_first_day().alias("first_day"))
     first_days, busy = together(
         batch.spark,
-        partial(revise, batch, _FIRST_DAYS, claims, ["mid"]),
-        partial(large_keys, events, ["mid"]),
+        partial(revise, batch, _FIRST_DAYS, implied, ["mid"]),
+        partial(large_keys, claims, ["mid"]),
     )
-    dated = salted_lookup(events, first_days.after.drop("seq"), "mid", busy, spread_by="seq")
-    return dated.withColumn("is_new", repaired_flag(F.col("first_day"))).drop("first_day")
+    dated = salted_lookup(claims, first_days.after.drop("seq"), "mid", busy, spread_by="seq")
+    repaired = dated.withColumn("is_new", repaired_flag(F.col("first_day"))).drop("first_day")
+    return repaired.unionByName(events.where(~claims_new))
