@@ -72,16 +72,16 @@ class FileSource:
         reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if not Folder(spark, self.path).is_file():
-            return reader.load(self.path, self.file_format, SCHEMAS[name])
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
-        return self._on_all_cores(reader.load(pattern, self.file_format, SCHEMAS[name]))
+        path = self.path
+        if Folder(spark, path).file_size() is not None:
+            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return self._on_all_cores(reader.load(path, self.file_format, SCHEMAS[name]))
 
     def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """Spread a topic that is too small to be split by Spark. Larger ones are left alone."""
+        """Spread a lone file that is too small for Spark to split. Folders are left alone."""
         spark = messages.sparkSession
-        size = Folder(spark, self.path).size()
+        size = Folder(spark, self.path).file_size() or 0
         tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT_BYTES + 1
         return messages.repartition(tasks, "seq") if tasks >= 2 * splits else messages

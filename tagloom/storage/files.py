@@ -29,13 +29,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        """Whether the path names a single file."""
-        return self._system.isFile(self._path)
-
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._system.getContentSummary(self._path).getLength()
+    def file_size(self) -> int | None:
+        """The size in bytes if the path names a single file, otherwise None."""
+        is_file = self._system.isFile(self._path)
+        return self._system.getFileStatus(self._path).getLen() if is_file else None
 
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder does not exist."""
