@@ -146,9 +146,8 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     return Tables(spark, arguments.tables, sources, arguments.files_per_batch)
 
 
-def _call(job: Callable, tables: Tables, target: Job | str, arguments: argparse.Namespace) -> None:
-    options = {each.name: getattr(arguments, each.name) for each in _job_parameters(job)}
-    job(tables, target, **options)
+def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
+    return {each.name: getattr(arguments, each.name) for each in _job_parameters(job)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -158,10 +157,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = spark or session_builder(f"tagloom {arguments.command}").getOrCreate()
     if arguments.command in STREAMING_JOBS:
         job = Job(arguments.output, arguments.checkpoint, arguments.every)
-        _call(STREAMING_JOBS[arguments.command], _tables(spark, arguments), job, arguments)
-        job.wait()
+        start = STREAMING_JOBS[arguments.command]
+        job.run(start, _tables(spark, arguments), **_options(start, arguments))
     elif arguments.command in BATCH_JOBS:
-        _call(BATCH_JOBS[arguments.command], _tables(spark, arguments), arguments.output, arguments)
+        write = BATCH_JOBS[arguments.command]
+        write(_tables(spark, arguments), arguments.output, **_options(write, arguments))
     else:
         queries, _, _ = _QUERY_COMMANDS[arguments.command]
         rows = queries[arguments.name](spark, arguments.folder)

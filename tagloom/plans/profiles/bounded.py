@@ -8,6 +8,7 @@
    snapshot's time, so a line that follows the snapshot by more than five seconds is too late.
 
 What remains in memory is a few minutes of input, a few days of labels and each account's totals.
+The stages hand rows on through output folders, which need a retention policy like any topic.
 """
 
 from __future__ import annotations

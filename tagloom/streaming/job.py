@@ -69,7 +69,7 @@ class Job:
     def for_each_batch(self, stream: DataFrame, step: Callable[[Batch, DataFrame], Any]) -> None:
         """Run ``step`` on every micro-batch. Each use of its rows reads the source again."""
 
-        def run(rows: DataFrame, batch_id: int) -> None:
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
             try:
                 with scratch_scope(rows.sparkSession):
                     step(Batch(rows.sparkSession, self, batch_id), rows)
@@ -79,7 +79,15 @@ class Job:
                     raise InterruptedError("the job was stopped") from None
                 raise
 
-        self.start(stream.writeStream.foreachBatch(run))
+        self.start(stream.writeStream.foreachBatch(on_batch))
+
+    def run(self, start: Callable[..., None], tables: Tables, **options: Any) -> None:
+        """Call a ``start_*`` function and wait. However that ends, no query is left running."""
+        try:
+            start(tables, self, **options)
+            self.wait()
+        finally:
+            self.stop()
 
     def catch_up(self) -> None:
         """Let the started stages finish before one that reads their output, unless endless."""
@@ -143,6 +151,5 @@ def run_once(start: Callable[..., None], spark: SparkSession, data_dir: str, **o
     """Run a job over a folder of tables into scratch space and return its output location."""
     folder = scratch_folder(spark)
     job = Job(f"{folder}/output", f"{folder}/checkpoint")
-    start(Tables(spark, data_dir), job, **options)
-    job.wait()
+    job.run(start, Tables(spark, data_dir), **options)
     return job.output

@@ -138,6 +138,13 @@ def test_the_label_application_has_options_and_sets_bad_input_aside(spark, shop,
     assert verdicts == {no_time: "no_time", no_id: "no_id"}
 
 
+def test_a_job_that_starts_only_in_part_leaves_nothing_running(spark, shop, job):
+    only_the_log = Tables(spark, sources={LOG: FileSource(f"{shop.deliver()}/{LOG}.parquet")})
+    with pytest.raises(ValueError, match=f"no source for {CHANGES}"):
+        job.run(application.start_all_labels, only_the_log)
+    assert spark.streams.active == []
+
+
 def test_separate_label_jobs_feed_one_merge(spark, awkward_dir, job):
     tables = Tables(spark, awkward_dir)
     behaviour.start_behaviour_labels(tables, job.stage("behaviour"))
