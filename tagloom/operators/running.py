@@ -69,12 +69,12 @@ def with_running(
     """
     if not keys:
         keyed = rows.withColumn("_whole", F.lit(True))
-        return _scan_in_chunks(keyed, ["_whole"], order, totals).drop("_whole")
+        return scan_in_chunks(keyed, ["_whole"], order, totals).drop("_whole")
     large = large_keys(rows, keys)
     if large is None:
         return _scan(rows, keys, order, totals)
     in_one_task = _scan(join_groups(rows, large, keys, "left_anti"), keys, order, totals)
-    in_chunks = _scan_in_chunks(join_groups(rows, large, keys, "left_semi"), keys, order, totals)
+    in_chunks = scan_in_chunks(join_groups(rows, large, keys, "left_semi"), keys, order, totals)
     return in_one_task.unionByName(in_chunks)
 
 
@@ -95,9 +95,10 @@ def _scan(
     )
 
 
-def _scan_in_chunks(
+def scan_in_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:
+    """``with_running`` for stored rows whose keys are all known to be large."""
     chunks = shuffle_partitions(rows.sparkSession)
     ranges = rows.repartitionByRange(chunks, *keys, *order)
     # The range bounds come from a sample, so chunk numbers are stored before they are read twice.
