@@ -11,7 +11,6 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from tagloom.llm.arrays import bounds_of, from_binary, from_lists, to_binary, to_lists
 from tagloom.llm.frames import portion_udf, shared
 from tagloom.llm.merges import MergeTable
-from tagloom.llm.words import NOT_SPACE
+from tagloom.llm.words import not_space
 
 # The two split patterns of public byte-level vocabularies: without and with white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,7 +36,7 @@ _KEEP_WORDS = {
     "invert": True,
 }
 # Latin text has been composed, classed and lower-cased alike by every recent Unicode version.
-_BEYOND_LATIN = r"[^\t-\r\x20-\x{024F}\x{2010}-\x{2027}]"
+_LATIN = "\t-\r\x20-\u024f\u2010-\u2027"
 
 _PORTION_BYTES = 4 << 20
 _REMEMBERED_CHUNKS = 1 << 19
@@ -55,6 +54,16 @@ def _steps(stage: dict | None, name: str) -> list[dict]:
     return [] if stage is None else stage.get(name, [stage])
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """A split pattern for many Latin chunks in one string, each ended by a NUL that it also finds."""
+    latin = "".join(re.findall(f"[{_LATIN}]", "".join(map(chr, range(0x2100)))))
+    pattern = pattern.replace(r"\S", r"[^\s]").replace("[^", "[^\0")
+    pattern = re.sub(r"\[.*?]|\\s|\\p{.}", lambda found: f"[{found[0].strip('[]')}]", pattern)
+    for name in (r"\s", r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(name, "".join(regex.findall(name, latin + latin.lower())))
+    return re.compile(f"\0|{pattern}")
+
+
 class Vocabulary:
     """A tokenizer file, as plain tables of bounded size that can be broadcast."""
 
@@ -117,11 +126,11 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._rules = tokenizers.Tokenizer.from_str(vocabulary.rules)
-        self._find_words = regex.compile(vocabulary.pattern).findall
+        self._find_words = _for_latin(vocabulary.pattern).findall
         self._byte_of = {ord(char): byte for byte, char in enumerate(_byte_characters())}
         specials = [re.escape(token) for token in sorted(vocabulary.specials, key=len)[::-1]]
         self._specials = re.compile(f"({'|'.join(specials) or '(?!)'})")
-        self._unusual = "|".join([_BEYOND_LATIN, *specials])
+        self._unusual = "|".join([f"[^{_LATIN}]", *specials])
         self._chunks = self._tokens = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,44 +148,49 @@ class Encoder:
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        vocabulary, find_words = self._vocabulary, self._find_words
-        unusual = pc.match_substring_regex(chunks.view(pa.string()), self._unusual).to_pylist()
-        fold = str.lower if vocabulary.lower_case else str
-        texts = (chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False))
-        specials: list[int] = []
-        split = [
-            self._split_exactly(text, specials) if odd else find_words(fold(text))
-            for text, odd in zip(texts, unusual, strict=True)
-        ]
-        content, bounds = from_binary(pa.array(list(chain.from_iterable(split)), pa.binary()))
-        ordinary = np.diff(bounds) > 0
-        ends = bounds[1:][ordinary]
-        symbols = vocabulary.inner_symbols[content]
-        symbols[ends - 1] = vocabulary.last_symbols[content[ends - 1]]
-        ids, id_bounds = vocabulary.merges.encode(symbols, np.append(0, ends))
-        lengths = np.ones(len(ordinary), np.int64)
-        lengths[ordinary] = np.diff(id_bounds)
-        ids = np.insert(ids, id_bounds[np.cumsum(ordinary)[~ordinary]], specials)
-        return to_binary(ids, bounds_of(lengths)[bounds_of(list(map(len, split)))])
-
-    def _split_exactly(self, text: str, specials: list[int]) -> list[bytes]:
-        """Split by the library's own Unicode tables. An empty word stands for a special token."""
-        words = []
-        for number, part in enumerate(self._specials.split(text)):
-            if number % 2:
-                specials.append(self._vocabulary.specials[part])
-                words.append(b"")
-                continue
-            if self._rules.normalizer is not None:
-                part = self._rules.normalizer.normalize_str(part)
-            spelled = self._rules.pre_tokenizer.pre_tokenize_str(part)
-            words.extend(word.translate(self._byte_of).encode("latin-1") for word, _ in spelled)
-        return words
+        texts = chunks.view(pa.string())
+        unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(zero_copy_only=False)
+        parts = self._encode_latin(chunks.filter(~unusual)), self._encode_any(chunks.filter(unusual))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(unusual, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, bounds = from_binary(words)
+        symbols, last = self._vocabulary.inner_symbols[content], bounds[1:] - 1
+        symbols[last] = self._vocabulary.last_symbols[content[last]]
+        return self._vocabulary.merges.encode(symbols, bounds)
+
+    def _encode_latin(self, chunks: pa.Array) -> pa.Array:
+        content, bounds = from_binary(chunks)
+        text = np.insert(content, bounds[1:], 0).tobytes().decode(errors="replace")
+        text = text.lower() if self._vocabulary.lower_case else text
+        found = pa.array(self._find_words(text), pa.string())
+        is_end = pc.equal(found, "\0").to_numpy(zero_copy_only=False)
+        ids, id_bounds = self._encode_words(found.filter(~is_end))
+        return to_binary(ids, id_bounds[np.append(0, np.cumsum(~is_end)[is_end])])
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        """Split at special tokens, and then by the library's own Unicode tables."""
+        words, places, specials, ends = [], [], [], [(0, 0)]
+        for chunk in chunks.to_pylist():
+            for number, part in enumerate(self._specials.split(chunk.decode(errors="replace"))):
+                if number % 2:
+                    places.append(len(words))
+                    specials.append(self._vocabulary.specials[part])
+                    continue
+                if self._rules.normalizer is not None:
+                    part = self._rules.normalizer.normalize_str(part)
+                spelled = self._rules.pre_tokenizer.pre_tokenize_str(part)
+                words += [word.translate(self._byte_of).encode("latin-1") for word, _ in spelled]
+            ends.append((len(words), len(specials)))
+        ids, id_bounds = self._encode_words(pa.array(words, pa.binary()))
+        word_ends, special_ends = np.array(ends).T
+        ids = np.insert(ids, id_bounds[places], specials)
+        return to_binary(ids, id_bounds[word_ends] + special_ends)
 
 
 def _chunk_bounds(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, and wherever a run of white space starts with an ASCII character."""
-    solid = NOT_SPACE.take(content)
+    solid = not_space(content)
     cut = np.zeros(len(content) + 1, bool)
     np.greater(solid[:-1], solid[1:], out=cut[1:-1])
     # These bytes come second to last in all other white space, where the run has already begun.

@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 from tagloom.llm.arrays import bounds_of, distinct, owners
 from tagloom.llm.frames import bounded_sample, portion_udf, shared, stored
 from tagloom.llm.ftrl import Ftrl
-from tagloom.llm.words import find_words, gram_hashes, text_portions
+from tagloom.llm.words import find_words, gram_hashes, is_letter, text_portions
 from tagloom.operators.joins import stack
 from tagloom.storage.scratch import scratch_scope
 
-# Letters, digits and everything outside ASCII, so that punctuation does not disguise a word.
-_WORD_BYTES = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 # Words in a gram and the distance between them: bigrams, and bigrams that skip a word.
 _GRAMS = ((2, 1), (2, 2))
 # A word also counts by its first bytes, which its inflections and compounds share.
@@ -38,9 +36,14 @@ _SHARD_BYTES = 8 << 20
 _INTERCEPT = -1
 
 
+def _in_word(content: np.ndarray) -> np.ndarray:
+    """Letters, digits and everything outside ASCII, so that punctuation cannot disguise a word."""
+    return is_letter(content) | ((content >= ord("0")) & (content <= ord("9"))) | (content > 127)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, starting with plain words: the text and 32-bit hash of each."""
-    words = find_words(pc.utf8_lower(texts), _WORD_BYTES)
+    words = find_words(pc.utf8_lower(texts), _in_word)
     owner, hashes = owners(words.bounds), words.hashes()
     yield owner, hashes.astype(np.uint32)
     for length in _STEMS:

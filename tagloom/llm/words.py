@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,6 @@ from tagloom.llm.arrays import bounds_of, from_binary, portions, ranges, scrambl
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 # Arrays over this much text stay in a core's cache.
 _PORTION_BYTES = 1 << 19
@@ -50,10 +49,20 @@ class Words(NamedTuple):
         return to_binary(self.content[ranges(self.starts[first], lengths)], bounds_of(lengths))
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """The longest runs of ``word_bytes`` in each text. A null text has none."""
+def not_space(content: np.ndarray) -> np.ndarray:
+    """Which bytes are not ASCII white space."""
+    return (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+
+
+def is_letter(content: np.ndarray) -> np.ndarray:
+    """Which bytes are lower-case ASCII letters."""
+    return (content >= ord("a")) & (content <= ord("z"))
+
+
+def find_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
+    """The longest runs of bytes ``in_word`` in each text. A null text has none."""
     content, bounds = from_binary(texts)
-    inside = word_bytes.take(content)
+    inside = in_word(content)
     joined = np.zeros(len(content) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[bounds] = False
