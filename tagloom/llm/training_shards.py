@@ -17,6 +17,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,6 @@ from tagloom.llm.arrays import (
     owners,
     ranges,
     run_bounds,
-    to_binary,
     whole_groups,
 )
 from tagloom.llm.frames import stored, stored_result
@@ -97,7 +97,10 @@ def _pieces(docs: pa.RecordBatch, lane_starts: np.ndarray, layout: ShardLayout)
     cuts = distinct(np.concatenate([bounds, borders]))
     position = cuts[:-1] + shift[np.searchsorted(bounds, cuts[:-1], "right") - 1]
     slots = Permutation(layout.sequences, layout.key).forward(position // length)
-    return pa.record_batch({"slot": slots, "position": position, "tokens": to_binary(tokens, cuts)})
+    # Spark's own shuffle codec gains next to nothing on token ids.
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(tokens[start:stop]) for start, stop in pairwise(cuts.tolist())]
+    return pa.record_batch({"slot": slots, "position": position, "tokens": packed})
 
 
 def _write_shard(
@@ -110,9 +113,11 @@ def _write_shard(
     shard = head["slot"][0].as_py() // layout.sequences_per_shard
     files, folder = FileSystem.from_uri(uri)
     attempt = f"{folder}/_attempt-{uuid4().hex}"
+    decompress = zstandard.ZstdDecompressor().decompress
     with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as file:
         for pieces in chain([head], groups):
-            tokens, bounds = from_binary(pieces["tokens"], layout.packing)
+            unpacked = pa.array(map(decompress, pieces["tokens"].to_pylist()), pa.binary())
+            tokens, bounds = from_binary(unpacked, layout.packing)
             firsts = key_bounds(pieces, ["slot"])
             checksums = []
             for start, stop in pairwise(bounds[firsts].tolist()):
