@@ -55,7 +55,7 @@ def _steps(stage: dict | None, name: str) -> list[dict]:
 
 
 def _for_latin(pattern: str) -> re.Pattern:
-    """A split pattern for many Latin chunks in one string, each ended by a NUL that it also finds."""
+    """The pattern for many Latin chunks in one string, each ended by a NUL that it also finds."""
     latin = "".join(re.findall(f"[{_LATIN}]", "".join(map(chr, range(0x2100)))))
     pattern = pattern.replace(r"\S", r"[^\s]").replace("[^", "[^\0")
     pattern = re.sub(r"\[.*?]|\\s|\\p{.}", lambda found: f"[{found[0].strip('[]')}]", pattern)
@@ -69,8 +69,8 @@ class Vocabulary:
 
     def __init__(self, path: str):
         """Read the file. A relative path that does not exist is looked up in ``TOKENIZER_DIR``."""
-        file = Path(path) if Path(path).exists() else Path(os.environ.get("TOKENIZER_DIR", ""), path)
-        spec = json.loads(file.read_text(encoding="utf-8"))
+        folder = "" if Path(path).exists() else os.environ.get("TOKENIZER_DIR", "")
+        spec = json.loads(Path(folder, path).read_text(encoding="utf-8"))
         model = spec["model"]
         self.specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids = model["vocab"] | self.specials
@@ -81,7 +81,8 @@ class Vocabulary:
         self.last_symbols = np.array([ids[char + suffix] for char in characters], np.int32)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self.merges = MergeTable(merges, np.union1d(self.inner_symbols, self.last_symbols), self.size)
+        symbols = np.union1d(self.inner_symbols, self.last_symbols)
+        self.merges = MergeTable(merges, symbols, self.size)
         # Without a decoder, the library shows tokens as they are spelled, between spaces.
         self.separator = b"" if spec["decoder"] else b" "
         byte_of = {char: byte for byte, char in enumerate(characters)}
@@ -150,8 +151,9 @@ class Encoder:
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         texts = chunks.view(pa.string())
         unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(zero_copy_only=False)
-        parts = self._encode_latin(chunks.filter(~unusual)), self._encode_any(chunks.filter(unusual))
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(unusual, kind="stable")))
+        latin, others = chunks.filter(~unusual), chunks.filter(unusual)
+        tokens = pa.concat_arrays([self._encode_latin(latin), self._encode_any(others)])
+        return tokens.take(np.argsort(np.argsort(unusual, kind="stable")))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = from_binary(words)

@@ -24,6 +24,7 @@ from tagloom.llm.frames import stored
 from tagloom.operators.joins import lookup
 
 BLOCK_NODES = 512
+POSTINGS = "key long, node long, load double, rank long"
 
 _TILE = ("leader", "row", "column")
 _MATRIX_CELLS = 1 << 22
@@ -33,7 +34,7 @@ Comparison = Callable[[pa.Table], Callable[[slice, slice], np.ndarray]]
 
 
 def neighbourhoods(postings: DataFrame) -> DataFrame:
-    """``leader``, ``node`` and ``load``, from stored rows of ``key, node, load, rank``.
+    """``leader``, ``node`` and ``load``, from stored ``POSTINGS``.
 
     The lowest rank leads a key. A key whose ranks are all null makes no candidates.
     """
@@ -47,7 +48,7 @@ def _block(blocks: Column | str, seed: int = 0) -> Column:
 
 
 def all_tiles(members: DataFrame) -> DataFrame:
-    """Give members with a ``clique`` their ``block`` and the ``tiles`` that cover all candidates."""
+    """Give members with a ``clique`` their ``block`` and ``tiles`` that cover all candidates."""
     cliques = members.groupBy("leader", "clique").agg(F.sum("load").alias("load"))
     sizes = cliques.groupBy("leader").agg(
         F.expr("max(struct(load, clique)) AS main"), F.expr("sum(load) AS total")

@@ -40,9 +40,8 @@ class ChatTemplate:
 
 def _in_parts(turns: DataFrame, max_chars: int, max_turns: int) -> DataFrame:
     """Number the ``part`` of its conversation in which each turn starts."""
-    weighed = turns.withColumn(
-        "weight", F.least(F.greatest(F.length("text"), F.lit(-(-max_chars // max_turns))), F.lit(max_chars))
-    )
+    weight = F.greatest(F.length("text"), F.lit(-(-max_chars // max_turns)))
+    weighed = turns.withColumn("weight", F.least(weight, F.lit(max_chars)))
     totals = weighed.groupBy("conv_id").agg(F.sum("weight").alias("weight"))
     long = materialize(totals.where(F.col("weight") > max_chars).select("conv_id"))
     first = F.lit(0).cast("long")
@@ -69,8 +68,9 @@ def _loss_spans(messages: Column) -> Column:
         spans = F.when(message["own"], F.array_append(state["spans"], span))
         return F.struct((end + 1).alias("offset"), spans.otherwise(state["spans"]).alias("spans"))
 
-    none = F.expr("struct(0L AS offset, CAST(array() AS array<struct<start long, end long>>) AS spans)")
-    return F.aggregate(messages, none, advance, lambda state: state["spans"])
+    no_spans = "CAST(array() AS array<struct<start long, end long>>)"
+    at_first = F.expr(f"struct(0L AS offset, {no_spans} AS spans)")
+    return F.aggregate(messages, at_first, advance, lambda state: state["spans"])
 
 
 def rotate_perspectives(

@@ -31,6 +31,7 @@ from tagloom.llm.arrays import (
 )
 from tagloom.llm.candidates import (
     BLOCK_NODES,
+    POSTINGS,
     all_tiles,
     counted_links,
     first_tiles,
@@ -46,7 +47,6 @@ from tagloom.operators.joins import lookup
 
 _BLOCK_SHINGLES = 1 << 19
 _SETS = "digest binary, n_shingles long, shingles binary, rarities binary"
-_POSTINGS = "key long, node long, load double, rank long"
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ class ShingleSimilarity:
         the level to hold its whole prefix; sets too small for even one use single shingles.
         """
         waste = sum(range(len(self.class_limits) + 1)) + 1
-        splits = (self.ratio.numerator << level.astype(np.int64)) // (self.ratio.denominator * waste)
+        splits = _share(1 << level.astype(np.int64), self.ratio) // waste
         k = np.where(splits > 0, arity, 1)
         split = (shingles >> 1).view(np.int64) % np.maximum(splits, 1)
         return split << 12 | level << 6 | k, k
@@ -214,7 +214,7 @@ def _grouped(corpus: Corpus, similarity: ShingleSimilarity, count_links: bool) -
     sets = texts.where("length(shingles) > 0").drop("digest")
     members = stored_result(
         texts.sparkSession,
-        lambda: neighbourhoods(stored(sets.mapInArrow(similarity.postings, _POSTINGS))),
+        lambda: neighbourhoods(stored(sets.mapInArrow(similarity.postings, POSTINGS))),
     )
     sets = sets.drop("rarities")
     if count_links:

@@ -50,11 +50,10 @@ class MergeTable:
         self._rank = _PairTable(left, right, ranks, _NEVER)
         self._rank_of_pair: dict[tuple[int, int], int] = {}
         self._build_trie(symbols)
-        self._rank_of_pair = {}
 
     def _build_trie(self, symbols: np.ndarray) -> None:
         spelling = {symbol: (symbol,) for symbol in symbols.tolist()}
-        for left, right, token in np.column_stack([self._left, self._right, self._results]).tolist():
+        for left, right, token in np.transpose([self._left, self._right, self._results]).tolist():
             spelling[token] = spelling[left] + spelling[right]
         flat = np.array([symbol for parts in spelling.values() for symbol in parts], np.int32)
         bounds = bounds_of([len(parts) for parts in spelling.values()])
@@ -119,7 +118,8 @@ class MergeTable:
             left_rank, right_rank = self._made_at[left], self._made_at[right]
             latest = np.maximum(left_rank, right_rank)
             going = np.flatnonzero(~crossing & (latest >= 0))
-            pairs, latest, undo_right = pairs[going], latest[going], (right_rank >= left_rank)[going]
+            pairs, latest = pairs[going], latest[going]
+            undo_right = (right_rank >= left_rank)[going]
             left = np.where(undo_right, left[going], self._right[latest])
             right = np.where(undo_right, self._left[latest], right[going])
             deadline = latest + undo_right

@@ -42,7 +42,7 @@ def _target(sources: DataFrame, budget: float, max_epochs: float) -> Column:
 
 
 def _thresholds(draws: DataFrame, goals: DataFrame) -> DataFrame:
-    """Per ``source`` and ``budget``, the draw below which the sizes add up nearest to ``wanted``."""
+    """Per ``source`` and ``budget``, the draw below which sizes add up nearest to ``wanted``."""
     found = [goals.selectExpr("source", "budget", "0L AS threshold")]
     searching = hot_key_table(goals.where("wanted > 0").withColumn("prefix", F.lit(0).cast("long")))
     shift = _DRAW_BITS
@@ -122,7 +122,7 @@ def plan_mixes(
     shares: Sequence[float],
     **options: object,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, and per share the source's ``targets`` and the row's ``copies``.
+    """Add ``size``, ``source_size``, and per share the source's ``targets`` and own ``copies``.
 
     A share is a mix's size as a multiple of the corpus's. Sources divide it by ``weights`` (a
     mapping, or a table of ``source`` and ``weight``), but none gives more than ``max_epochs`` times

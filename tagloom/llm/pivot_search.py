@@ -55,7 +55,9 @@ def _fit_pivots(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     return pivots
 
 
-def _reach(queries: np.ndarray, pivots: np.ndarray, annuli: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _reach(
+    queries: np.ndarray, pivots: np.ndarray, annuli: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query and annulus: the highest possible score, and how far away the annulus lies."""
     pivot, near, far, longest = (annuli[c].to_numpy() for c in ("pivot", "near", "far", "longest"))
     apart, squares = _distances(queries, pivots)[:, pivot], _squares(queries)[:, None]
@@ -133,7 +135,9 @@ class _Geometry:
                 packed = {name: [values[chosen].tobytes()] for name, values in columns.items()}
                 yield pa.record_batch({"shard": [shard], **packed})
 
-    def search(self, annuli: pa.Table, block: pa.RecordBatch, k: int, skip_own: bool) -> pa.RecordBatch:
+    def search(
+        self, annuli: pa.Table, block: pa.RecordBatch, k: int, skip_own: bool
+    ) -> pa.RecordBatch:
         """The best ``k`` of one shard for a block of queries, visiting twice as many each step."""
         ids, bounds = from_binary(annuli["ids"], "<i8")
         rows, queries = self.unpack(annuli["rows"]), self.unpack(block["rows"])
@@ -169,7 +173,11 @@ class _Geometry:
 
 
 def _admit(
-    scores: np.ndarray, found: np.ndarray, queries: np.ndarray, products: np.ndarray, ids: np.ndarray
+    scores: np.ndarray,
+    found: np.ndarray,
+    queries: np.ndarray,
+    products: np.ndarray,
+    ids: np.ndarray,
 ) -> None:
     """Merge an annulus into the queries' best scores, which are kept from worst to best."""
     k = scores.shape[1]
@@ -223,7 +231,8 @@ class PivotIndex:
         geometry = _Geometry(_fit_pivots(as_matrix(sample, width), pivots), dtype)
         busy = min(shuffle_partitions(rows.sparkSession), ceil(count / annulus_rows))
         shards = min(max(ceil(8 * count * width / shard_bytes), busy, 1), MAX_SHARDS)
-        keyed = rows.mapInArrow(geometry.keyed, f"{rows.schema.toDDL()}, pivot long, distance double")
+        with_key = f"{rows.schema.toNullable().toDDL()}, pivot long, distance double"
+        keyed = rows.mapInArrow(geometry.keyed, with_key)
         # The id spreads copies of one vector over shards.
         ranged = stored(keyed).repartitionByRange(shards, "pivot", "distance", "id")
         ordered = ranged.sortWithinPartitions("pivot", "distance")
@@ -233,7 +242,9 @@ class PivotIndex:
             )
         )
         spans = annuli.groupBy("shard", "pivot").agg(
-            F.min("near").alias("near"), F.max("far").alias("far"), F.max("longest").alias("longest")
+            F.min("near").alias("near"),
+            F.max("far").alias("far"),
+            F.max("longest").alias("longest"),
         )
         return cls(annuli, spans.toArrow().sort_by("shard").combine_chunks(), geometry)
 

@@ -181,9 +181,12 @@ def _ranks(rows: pa.Table, *by: str) -> np.ndarray:
     return np.argsort(numbered.sort_by([(name, "ascending") for name in by])["row"].to_numpy())
 
 
-def _sort(ids: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sort(
+    ids: np.ndarray, places: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The rank of each row of words, and per rank the words in common with the rank before."""
-    rows = np.where(np.arange(places.shape[1]) < lengths[:, None], ids.take(places, mode="clip"), -1)
+    rows = ids.take(places, mode="clip")
+    rows[np.arange(places.shape[1]) >= lengths[:, None]] = -1
     order = np.argsort(rows.view(f"S{rows.strides[0]}").ravel())
     rows = rows[order]
     common = np.zeros(len(rows), np.int64)
@@ -207,7 +210,8 @@ def _spans_by_text(corpus: Corpus, search: PassageSearch) -> DataFrame:
         .union(crowded.select("digest", "start", "end", occurrence != F.col("oldest")))
         .union(entries.where("key IS NULL").select("digest", "start", "end", F.lit(True)))
     )
-    by_text = spans.groupBy("digest").agg(F.expr("collect_list(struct(start, end, later)) AS spans"))
+    listed = F.expr("collect_list(struct(start, end, later)) AS spans")
+    by_text = spans.groupBy("digest").agg(listed)
     place = precedence(F.col("doc_id"))
     texts = corpus.rows.groupBy("digest").agg(
         F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("has_copies")
@@ -238,12 +242,12 @@ def _cut(rows: pa.StructArray, min_words: int) -> pa.StructArray:
     kept = words.content[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     span_bounds = np.searchsorted(first, words.bounds)
     kept_bounds = byte_bounds - bounds_of(stretches[1::2])[span_bounds]
-    offsets = [first - words.bounds[text], stop - words.bounds[text]]
+    gone = pa.record_batch({"start": first - words.bounds[text], "end": stop - words.bounds[text]})
     result = {
         "n_words": counts,
         "repeated_words": np.diff(bounds_of(repeated)[words.bounds]),
         "removed_words": np.diff(bounds_of(removed)[words.bounds]),
-        "removed_spans": to_lists(pa.StructArray.from_arrays(offsets, ["start", "end"]), span_bounds),
+        "removed_spans": to_lists(gone.to_struct_array(), span_bounds),
         "clean_text": to_binary(kept, kept_bounds).view(pa.string()),
     }
     return pa.record_batch(result).to_struct_array()

@@ -71,7 +71,9 @@ FEATURES = (
 
 _CANDIDATE = re.compile(CANDIDATE, re.ASCII)
 # How the keys of well-known issuers begin.
-_ISSUER = re.compile(r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|AIza|hf_|eyJ|-----")
+_ISSUER = re.compile(
+    r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|AIza|hf_|eyJ|-----BEGIN"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LETTERS = re.compile(f"[a-z]{{{SHORTEST_WORD},}}")
 _CLASSES = {

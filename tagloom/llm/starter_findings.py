@@ -94,18 +94,20 @@ class _Author(Random):
         return self.choice([*assigned, *bare, self.in_address(self.password())])
 
     def harmless(self) -> tuple[str, str, str]:
+        name = self.choice([self.long_name(), self.choice(self.words)])
+        filler = self.choice([self.placeholder(), self.noise(string.digits, 24), "-" * 40])
         return self.choice(
             [
                 self.assigned(_CREDENTIAL_NAMES, self.placeholder()),
                 self.assigned(_CREDENTIAL_NAMES, self.placeholder()),
-                self.assigned(_CREDENTIAL_NAMES, self.choice([self.long_name(), self.prose(1, "", 1)])),
+                self.assigned(_CREDENTIAL_NAMES, name),
                 self.assigned(_DIGEST_NAMES, self.random_value()),
                 self.assigned(_DIGEST_NAMES, self.random_value()),
                 self.in_address(self.placeholder()),
                 ("", self.random_value(), ""),
                 ("", self.long_name(), ""),
                 ("", self.long_name() + self.noise(string.digits, self.randint(0, 4)), ""),
-                ("", self.choice([self.placeholder(), self.noise(string.digits, 24), "-" * 40]), ""),
+                ("", filler, ""),
                 ("base64,", self.noise(_ALPHANUMERIC + "+/", self.randint(100, 1500)), ""),
             ]
         )

@@ -163,7 +163,7 @@ def train_toxicity(
     """
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     labelled = labelled.selectExpr("id", "try_cast(label AS double) AS label")
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = docs.select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
     with scratch_scope(docs.sparkSession):
         usable = labelled.where("label IN (0, 1)").join(texts.select("id").distinct(), "id")
         usable = stored(usable.distinct())

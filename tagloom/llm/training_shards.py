@@ -125,13 +125,13 @@ def _write_shard(
                 record[: stop - start] = tokens[start:stop]
                 file.write(record)
                 checksums.append(zlib.crc32(record))
-            slots = pieces["slot"].to_numpy()[firsts[:-1]]
+            slots, positions = (pieces[c].to_numpy()[firsts[:-1]] for c in ("slot", "position"))
             yield pa.record_batch(
                 {
                     "slot": slots,
                     "shard": slots // layout.sequences_per_shard,
                     "byte_offset": slots % layout.sequences_per_shard * layout.stride,
-                    "sequence": pieces["position"].to_numpy()[firsts[:-1]] // layout.sequence_length,
+                    "sequence": positions // layout.sequence_length,
                     "n_tokens": np.diff(bounds[firsts]),
                     "crc32": checksums,
                 }

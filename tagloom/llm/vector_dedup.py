@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import scramble
-from tagloom.llm.candidates import BLOCK_NODES, counted_links, neighbourhoods
+from tagloom.llm.candidates import BLOCK_NODES, POSTINGS, counted_links, neighbourhoods
 from tagloom.llm.frames import bounded_sample, stored, stored_result
 from tagloom.llm.vectors import as_matrix, count_and_width, is_finite
 from tagloom.operators.graph import component_roots
@@ -158,7 +158,7 @@ def _linked(
         )
 
     def neighbours() -> DataFrame:
-        postings = vectors.mapInArrow(family.postings, "key long, node long, load double, rank long")
+        postings = vectors.mapInArrow(family.postings, POSTINGS)
         return lookup(neighbourhoods(stored(postings)), cliques.drop("weight"), "node")
 
     cliques = stored(_cliques(vectors, sample, family.width, threshold))
@@ -206,9 +206,8 @@ def near_duplicate_vectors(
         copies = rows.where("usable").groupBy("label", "vector")
         counted = copies.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
         nodes = stored(counted.withColumn("node", F.monotonically_increasing_id()))
-        vectors = nodes.selectExpr(
-            "node", "weight", "vector", "xxhash64(label) AS scope", "xxhash64(label, vector) AS rank"
-        )
+        hashes = "xxhash64(label) AS scope", "xxhash64(label, vector) AS rank"
+        vectors = nodes.selectExpr("node", "weight", "vector", *hashes)
         count, width = count_and_width(vectors)
         family = CrossPolytopes.tuned(count, width, threshold, recall, probes, seed)
         sample = bounded_sample(vectors, count, sample_rows, "rank").toArrow()
