@@ -39,8 +39,8 @@ _KEEP_WORDS = {
 _LATIN = "\t-\r\x20-\u024f\u2010-\u2027"
 
 _PORTION_BYTES = 4 << 20
-_REMEMBERED_CHUNKS = 1 << 19
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_CHUNKS = 1 << 18
+_REMEMBERED_BYTES = 4 << 20
 
 
 def _byte_characters() -> list[str]:
@@ -240,7 +240,8 @@ def encode(
 
         return encode_texts
 
-    function = portion_udf(prepare, "binary" if packing else "array<int>", _PORTION_BYTES)
+    kind = "binary" if packing else "array<int>"
+    function = portion_udf(docs.sparkSession, prepare, kind, _PORTION_BYTES)
     return docs.withColumn("tokens", function(text_column))
 
 
@@ -256,5 +257,5 @@ def decode(
     UTF-8 become U+FFFD.
     """
     tables = shared(rows.sparkSession, vocabulary)
-    function = portion_udf(lambda: _decoder(tables(), packing), "string")
+    function = portion_udf(rows.sparkSession, lambda: _decoder(tables(), packing), "string")
     return rows.withColumn("decoded", function(tokens_column))

@@ -23,6 +23,16 @@ from tagloom.storage.scratch import scratch_folder, scratch_scope
 T = TypeVar("T")
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 2 MB at a time, unless the session has a setting of its own.
+
+    Spark's default of 64 MB is held several times over per task, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 @contextmanager
@@ -37,6 +47,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    use_small_batches(rows.sparkSession)
     with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(f"{folder}/rows", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -70,12 +81,16 @@ def shared(spark: SparkSession, value: T) -> Callable[[], T]:
 
 
 def portion_udf(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], schema: str, size: int = 1 << 19
+    spark: SparkSession,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    schema: str,
+    size: int = 1 << 19,
 ) -> Callable[[Column | str], Column]:
     """An Arrow function that is prepared once per task and gets about ``size`` values at a time.
 
     Its argument is a string, binary or array column, or a struct that starts with one.
     """
+    use_small_batches(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
@@ -84,6 +99,10 @@ def portion_udf(
             _, bounds = from_lists(bulk) if isinstance(bulk, pa.ListArray) else from_binary(bulk)
             for portion in portions(bounds, size):
                 yield function(batch[portion])
+        # The worker lives on, perhaps idle, and would otherwise keep all that it has used.
+        del function
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Otherwise Catalyst would call the function again for every filter on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()

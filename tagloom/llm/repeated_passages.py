@@ -277,7 +277,7 @@ def remove_repeated_passages(
     marked, match = with_match(docs, by_text, digest=text_digest(text))
     found = F.col(match)
     is_copy = precedence(F.col(id_column)) > found["first"]
-    cut = portion_udf(lambda: lambda rows: _cut(rows, search.min_words), _RESULT)
+    cut = portion_udf(docs.sparkSession, lambda: lambda rows: _cut(rows, search.min_words), _RESULT)
     result = cut(F.struct(text, found["spans"], found["has_copies"], is_copy))
     cleaned = with_fields(marked.withColumn(match, result), F.col(match)).drop(match)
     return cleaned.withColumn("clean_text", F.when(text.isNotNull(), F.col("clean_text")))

@@ -90,7 +90,7 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of its words."""
         model = shared(spark, self)
-        return portion_udf(lambda: model()._scorer(), "double")(text)
+        return portion_udf(spark, lambda: model()._scorer(), "double")(text)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of ``feature`` and ``weight``, to be saved like any table."""
