@@ -1,7 +1,8 @@
 """Strict JSON parsing on top of ``from_json``, which is too forgiving in two ways.
 
 It ignores whatever follows the first value and returns half-read objects. So a text is parsed as
-the first element of ``[text, null]``, and counts only if the closing null is reached.
+the first element of ``[text, end]``, and counts only if the second is that very end: an object
+with a random field name, which no text can supply itself.
 
 It also reads a fraction into a text field by way of a double, which turns ``45.90`` into ``45.9``
 and costs large amounts their last cent. The few rows where that happens can be parsed again with
@@ -11,21 +12,34 @@ their numbers in quotes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = f"end_{uuid4().hex}"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_FRAGILE_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
 
 
-def _parsed(text: Column, data_type: str) -> Column:
-    """An array of one element: the object, or null."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.isnull(p[1]), p[0]))
+def _parsed(text: Column, fields: str | None) -> Column:
+    """An array of one element: null, or the object as a struct of ``fields`` or a map of texts."""
+    kind = "map<string, string>" if fields is None else f"struct<{fields}, {_END} string>"
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+
+    def first(pair: Column) -> Column:
+        whole = (F.size(pair) == 2) & F.isnotnull(pair[1][_END])
+        return F.when(whole, pair[0] if fields is None else pair[0].dropFields(_END))
+
+    return F.transform(F.array(F.from_json(wrapped, f"array<{kind}>", _STRICT)), first)
+
+
+def _numbers_quoted(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
 def _add_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -36,22 +50,21 @@ def _add_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the text as a struct of ``fields`` (DDL), null unless it is exactly one JSON object.
 
-    A field of the wrong type is null and leaves the others intact.
+    Its leaves must be text, and give numbers exactly as written. A field of the wrong type is null
+    and leaves the others intact.
     """
-    return _add_once(rows, name, _parsed(text, f"struct<{fields}>"))
+    exact = F.when(text.rlike(_FRAGILE_NUMBER), _numbers_quoted(text)).otherwise(text)
+    return _add_once(rows, name, _parsed(exact, fields))
 
 
 def with_json_texts(
     rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """Like ``with_json_object`` for a flat object, giving every number exactly as written.
+    """Like ``with_json_object``, for flat objects in which fractions are common.
 
     The column is a struct of the named text fields, or without names a map of all fields.
     """
-    if fields is None:
-        data_type = "map<string, string>"
-    else:
-        data_type = f"struct<{', '.join(f'{field} string' for field in fields)}>"
+    texts = None if fields is None else ", ".join(f"{field} string" for field in fields)
 
     def respelled(field: Column, value: Column) -> Column:
         lead = F.concat(F.lit('"'), field, F.lit('":'))
@@ -63,7 +76,7 @@ def with_json_texts(
         return F.when(value.contains("."), ~as_written)
 
     def exact(row: Column) -> Column:
-        quoted = _parsed(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'), data_type)[0]
+        quoted = _parsed(_numbers_quoted(text), texts)[0]
         if fields is None:
             names, values = F.map_keys(row), F.map_values(row)
             # Quotes inside a nested object or list would change it, so those stay as first read.
@@ -76,4 +89,4 @@ def with_json_texts(
         doubtful = F.array_contains(F.zip_with(names, values, respelled), True)
         return F.when(doubtful, again).otherwise(row)
 
-    return _add_once(rows, name, F.transform(_parsed(text, data_type), exact))
+    return _add_once(rows, name, F.transform(_parsed(text, texts), exact))

@@ -3,76 +3,110 @@
 An event with an error goes to ``err`` whole and carries on without it. A launch then goes to
 ``start``. Anything else goes to ``page`` without its displays and actions, each of which becomes
 a record of its own next to the event's ``common`` and ``page``.
+
+Records are put together from pieces of the message's own text. So fields that a new app version
+adds reach consumers, and nothing is respelled. Only ``common.is_new`` may change, and ``seq`` and
+``pos`` are added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions import raw_json
+from tagloom.functions.values import epoch_ms
 from tagloom.plans.ingest.new_visitors import repair_new_flag
 from tagloom.sources import log
 from tagloom.sources.tables import LOG, Tables
-from tagloom.sources.verdicts import accepted, raw_if_rejected, rejected
+from tagloom.sources.verdicts import accepted, rejected
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import read_topics
 
-# The topics that an event goes to, with the position of the list element that each record is for.
-_ROUTES = """
-    inline(concat(
-        IF(err IS NULL, array(), array(struct('err' AS topic, 0 AS pos))),
-        IF(start IS NOT NULL, array(struct('start' AS topic, 0 AS pos)), concat(
-            array(struct('page' AS topic, 0 AS pos)),
-            transform(coalesce(displays, array()), (_, i) -> struct('display' AS topic, i AS pos)),
-            transform(coalesce(actions, array()), (_, i) -> struct('action' AS topic, i AS pos))))))
-"""
-
-# What each topic's record holds. Null parts are left out of the JSON.
-_RECORD = """
-    to_json(struct(
-        seq, common, page, start,
-        IF(topic = 'err', err, NULL) AS err,
-        IF(topic IN ('err', 'start'), displays, NULL) AS displays,
-        IF(topic IN ('err', 'start'), actions, NULL) AS actions,
-        IF(topic = 'display', displays[pos], NULL) AS display,
-        IF(topic = 'action', actions[pos], NULL) AS action,
-        IF(topic IN ('display', 'action'), pos, NULL) AS pos,
-        IF(topic = 'action', NULL, ts) AS ts))
-"""
-
 _OVERVIEW_FIELDS = (
     "seq bigint, common struct<mid string, uid string, is_new string>, "
     "page struct<page_id string, item string>, display struct<item string>, "
-    "action struct<item string>, pos int, ts bigint, raw string"
+    "action struct<item string>, pos int, ts string, raw string"
 )
 
 
+def _record(topic: str, *members: Column) -> Column:
+    numbered = raw_json.object_of(raw_json.member("seq", F.col("seq")), *members)
+    return F.struct(F.lit(topic).alias("topic"), numbered.alias("value"))
+
+
+def _records(event: Column) -> Column:
+    """The ``topic`` and ``value`` of every record that an event, given as its members, yields."""
+
+    def whole(topic: str, *removed: str) -> Column:
+        return F.array(_record(topic, raw_json.without(event, "seq", "pos", *removed)))
+
+    def per_element(topic: str, source: str, *carried: str) -> Column:
+        beside = (raw_json.member(name, raw_json.value_of(event, name)) for name in carried)
+        return F.transform(
+            raw_json.elements(raw_json.value_of(event, source)),
+            lambda element, pos: _record(
+                topic, raw_json.member("pos", pos), raw_json.member(topic, element), *beside
+            ),
+        )
+
+    def has_section(name: str) -> Column:
+        return raw_json.value_of(event, name).startswith("{")
+
+    view = F.concat(
+        whole("page", "err", "displays", "actions"),
+        per_element("display", "displays", "common", "page", "ts"),
+        per_element("action", "actions", "common", "page"),
+    )
+    return F.concat(
+        F.when(has_section("err"), whole("err")).otherwise(F.array()),
+        F.when(has_section("start"), whole("start", "err")).otherwise(view),
+    )
+
+
+def _no_longer_new(event: Column) -> Column:
+    def lowered(flag: Column) -> Column:
+        return F.when(flag.startswith('"'), '"0"').otherwise("0")
+
+    def repaired(common: Column) -> Column:
+        changed = raw_json.changing(raw_json.members(common), "is_new", lowered)
+        return raw_json.object_of(raw_json.without(changed))
+
+    return raw_json.changing(event, "common", repaired)
+
+
 def route_events(events: DataFrame) -> DataFrame:
-    """The ``topic`` and JSON ``value`` of every record that the events give."""
-    return events.selectExpr("*", _ROUTES).selectExpr("topic", f"{_RECORD} AS value")
+    """The ``topic`` and ``value`` of all records, from ``seq``, ``value`` and ``wrongly_new``."""
+
+    def repair(event: Column) -> Column:
+        return F.when(F.col("wrongly_new"), _no_longer_new(event)).otherwise(event)
+
+    # As the only element of an array, each step's result is computed once however often it is used.
+    event = F.transform(F.array(raw_json.members(raw_json.on_one_line(F.col("value")))), repair)
+    return events.select(F.inline(F.flatten(F.transform(event, _records))))
 
 
 def _split(batch: Batch, messages: DataFrame) -> None:
     checked = materialize(messages)
-    flagged = repair_new_flag(batch, accepted(checked).select("*", "common.mid", "common.is_new"))
-    repaired = flagged.withColumn("common", F.col("common").withField("is_new", F.col("is_new")))
+    flagged = repair_new_flag(batch, accepted(checked).withColumn("claimed", F.col("is_new")))
+    records = route_events(flagged.withColumn("wrongly_new", F.expr("claimed != is_new")))
     dirty = rejected(checked).selectExpr(
         "'dirty' AS topic", "to_json(struct(seq, verdict, raw)) AS value"
     )
-    batch.route(route_events(repaired).unionByName(dirty))
+    batch.route(records.unionByName(dirty))
 
 
 def start_log_split(tables: Tables, job: Job) -> None:
     """Validate the log, repair the new-visitor flag and write the six topics."""
-    checked = log.check_messages(tables.stream(LOG).dropna(subset=["value"]), log.ALL_FIELDS)
-    parts = ("seq", "common", "page", *log.SECTIONS, "ts", "verdict")
-    job.for_each_batch(checked.select(*parts, raw_if_rejected(F.col("value"))), _split)
+    messages = tables.stream(LOG).dropna(subset=["value"])
+    job.for_each_batch(log.checked_events(messages, "is_new", "value"), _split)
 
 
 def read_log_split(spark: SparkSession, output: str) -> DataFrame:
     """One row per record of any topic, with the fields that identify it."""
-    return read_topics(spark, output, _OVERVIEW_FIELDS).selectExpr(
+    records = read_topics(spark, output, _OVERVIEW_FIELDS).withColumn("ts", epoch_ms(F.col("ts")))
+    return records.selectExpr(
         "topic AS route",
         "seq",
         "coalesce(pos, 0) AS pos",
@@ -83,7 +117,7 @@ def read_log_split(spark: SparkSession, output: str) -> DataFrame:
         "CASE topic WHEN 'display' THEN display.item WHEN 'action' THEN action.item "
         "ELSE page.item END AS item",
         "ts",
-        "raw",
+        "IF(topic = 'dirty', raw, NULL) AS raw",
     )
 
 

@@ -27,7 +27,6 @@ SECTIONS = {
     "err": "struct<error_code string, msg string>",
     **{name: f"array<{element}>" for name, element in LIST_ELEMENTS.items()},
 }
-ALL_FIELDS = (*COMMON_FIELDS, *PAGE_FIELDS, *SECTIONS)
 
 GUEST_UID = "-1"
 

@@ -140,6 +140,7 @@ def test_only_a_single_strict_object_is_parsed(spark):
     # Texts that are broken on purpose.
     broken = ["", "null", "7", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":2}']
     lax = ['{"a":1},{"a":2}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":1,}', '{"a":"\t"}', None]
+    lax += ['{"a":1},null]junk', '{"a":1},{}]', '{"a":1},{"end_":""}]']
     rows = frame(spark, [(text,) for text in [*broken, *lax, ' {"a":1}\n']], "text string")
     parsed = with_json_object(rows, "object", F.col("text"), "a string")
     assert [row.text for row in parsed.where("object IS NOT NULL").collect()] == [' {"a":1}\n']
@@ -163,6 +164,13 @@ def test_numbers_arrive_as_written(spark, fields):
     assert parsed.select("row.a", "row.b", "row.note").collect() == wanted
 
 
+def test_nested_numbers_arrive_as_written(spark):
+    numbers = ["2.10", "2.1", "1E2", "-0", "7"]
+    rows = frame(spark, [(f'{{"common":{{"vc": {n}}}}}',) for n in numbers], "text string")
+    parsed = with_json_object(rows, "event", F.col("text"), "common struct<vc string>")
+    assert [row.event.common.vc for row in parsed.collect()] == numbers
+
+
 @pytest.fixture(params=[1000, 3], ids=["inlined", "joined"])
 def scorecard(request, spark):
     return Scorecard.load(Tables(spark, data_dir("sf0.001")).read("score_weight"), request.param)
