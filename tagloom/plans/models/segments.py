@@ -2,85 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagloom.functions.values import non_empty
-from tagloom.plans.catalog.lookups import categories
+from tagloom.operators.joins import join_groups, lookup
+from tagloom.operators.running import with_rank
 from tagloom.plans.trade.orders import catalogued_lines
-from tagloom.session import rows_per_task
 from tagloom.sources.tables import Tables
 from tagloom.storage.scratch import materialize, scratch_folder
 from tagloom.storage.sinks import replace_table
 
-# A mix is a dense vector with one place per top category.
-MAX_TOP_CATEGORIES = 1000
-
-
-def _top_category_names(tables: Tables) -> list[str]:
-    listed = categories(tables, 1).select("category1_name").dropna().take(MAX_TOP_CATEGORIES + 1)
-    if len(listed) > MAX_TOP_CATEGORIES:
-        raise ValueError(f"segments need a top level of at most {MAX_TOP_CATEGORIES} categories")
-    return sorted({row.category1_name for row in listed})
 
+def category_mixes(lines: DataFrame) -> DataFrame:
+    """Each buyer's ``line_count`` and ``mix``: the share of those lines in each category bought.
 
-def category_mixes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each buyer's ``line_count`` and ``mix``, the share of those lines in each named category."""
-    shares = (F.count_if(F.col("b1_name") == name) / F.count("*") for name in names)
-    return (
-        lines.where(non_empty("user_id") & F.isnotnull("b1_name"))
+    A category's ``place`` is its number, from 0, among all that anybody bought.
+    """
+    bought = lines.where(non_empty("user_id") & F.isnotnull("b1_name"))
+    counts = materialize(bought.groupBy("user_id", F.col("b1_name").alias("category")).count())
+    ranks = with_rank(counts.select("category").distinct(), [], ["category"], "rank")
+    buyers = (
+        lookup(counts, ranks, "category")
         .groupBy("user_id")
-        .agg(F.count("*").alias("line_count"), F.array(*shares).cast("array<double>").alias("mix"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.expr("sort_array(collect_list(struct(rank, category, count))) AS mix"),
+        )
     )
+    part = "struct(it.rank - 1 AS place, it.category, it.count / line_count AS share)"
+    return buyers.withColumn("mix", F.expr(f"transform(mix, it -> {part})"))
+
 
+def _sparse_point(width: int) -> Column:
+    """The mix as an MLlib vector. JSON is the only way to build a sparse one without Python."""
+    vector = f"struct(0 AS type, {width} AS size, mix.place AS indices, mix.share AS values)"
+    text = F.expr(f"to_json(struct({vector} AS point))")
+    return F.from_json(text, StructType().add("point", VectorUDT()))["point"]
 
-def assign_segments(buyers: DataFrame, segments: int, seed: int) -> DataFrame:
+
+def assign_segments(buyers: DataFrame, segments: int, seed: int, tasks: int) -> DataFrame:
     """Add a k-means ``segment`` to stored buyers.
 
-    Equal mixes are fitted as one weighted point. The points are laid out by their content alone,
-    so that the seeded start, and with it the result, does not depend on the order of the input.
+    Equal mixes are fitted as one weighted point. The points are dealt to ``tasks`` by their content
+    alone, so that the seeded start, and with it the result, depends on nothing else.
     """
     points = materialize(buyers.groupBy("mix").agg(F.count("*").alias("buyers")))
-    count = points.count()
+    count, width = points.agg(F.count("*"), F.max(F.array_max("mix.place")) + 1).first()
     if count < 2:
         return buyers.withColumn("segment", F.lit(0))
-    tasks = count // rows_per_task(buyers.sparkSession) + 1
     laid_out = points.repartition(tasks, "mix").sortWithinPartitions("mix")
     means = KMeans(
         k=min(segments, count),
         # Spark fails if its start finds fewer than k centres, which two steps risk on few points.
-        initSteps=2 if count > 20 * segments else segments,
+        initSteps=segments,
         seed=seed,
         featuresCol="point",
         weightCol="buyers",
         predictionCol="segment",
     )
-    point = array_to_vector(F.col("mix"))
-    model = means.fit(laid_out.withColumn("point", point))
-    return model.transform(buyers.withColumn("point", point)).drop("point")
+    model = means.fit(laid_out.withColumn("point", _sparse_point(width)))
+    return model.transform(buyers.withColumn("point", _sparse_point(width))).drop("point")
 
 
 def write_shopper_segments(
-    tables: Tables, output: str, segments: int = 6, seed: int = 42
+    tables: Tables, output: str, segments: int = 6, seed: int = 42, tasks: int = 16
 ) -> DataFrame:
-    """Publish each segment's size and mean mix, and each buyer's segment and distance from it."""
-    names = _top_category_names(tables)
-    buyers = materialize(category_mixes(catalogued_lines(tables, ["user_id"]), names))
-    assigned = assign_segments(buyers, segments, seed)
-    mean = F.array(*(F.avg(F.col("mix")[i]) for i in range(len(names)))).cast("array<double>")
-    summary = assigned.groupBy("segment").agg(
-        F.count("*").alias("buyer_count"),
-        F.lit(names).cast("array<string>").alias("categories"),
-        mean.alias("mean_mix"),
+    """Publish each segment's size and mean mix, and each buyer's segment and distance from it.
+
+    The summary has a row for each segment and each category in which it has a share.
+    """
+    buyers = materialize(category_mixes(catalogued_lines(tables, ["user_id"])))
+    assigned = materialize(assign_segments(buyers, segments, seed, tasks))
+    shares = assigned.select("user_id", "line_count", "segment", F.inline("mix"))
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("buyer_count"))
+    totals = shares.groupBy("segment", "category").agg(F.sum("share").alias("total"))
+    summary = lookup(totals, sizes, "segment").selectExpr(
+        "segment", "buyer_count", "category", "total / buyer_count AS mean_share"
+    )
+    means = replace_table(summary, output, "segment_summaries")
+    # The distance is the mean's squared length, corrected in the categories that were bought.
+    lengths = means.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS length"))
+    corrections = (
+        join_groups(shares, means, ["segment", "category"], "inner")
+        .groupBy("user_id", "line_count", "segment")
+        .agg(F.expr("sum(share * (share - 2 * mean_share)) AS correction"))
     )
-    centres = replace_table(summary, output, "segment_summaries")
-    distance = "aggregate(zip_with(mix, mean_mix, (a, b) -> pow(a - b, 2)), 0D, (s, x) -> s + x)"
-    placed = assigned.join(F.broadcast(centres), "segment").selectExpr(
-        "user_id", "line_count", "segment", f"{distance} AS distance"
+    placed = lookup(corrections, lengths, "segment").selectExpr(
+        "user_id", "line_count", "segment", "greatest(length + correction, 0D) AS distance"
     )
     return replace_table(placed, output, "shopper_segments")
 

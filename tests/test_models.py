@@ -137,6 +137,22 @@ def test_segments_of_a_few_awkward_buyers(spark, awkward_dir):
     assert [row.distance for row in rows] == pytest.approx(segment_distances(awkward_dir, rows)[0])
 
 
+def test_segments_over_very_many_top_categories(spark, shop):
+    ids = [str(number) for number in range(1500)]
+    shop.set_table("base_category1", [(key, f"top {key}") for key in ids])
+    for table in ("base_category2", "base_category3"):
+        shop.set_table(table, [(key, key, key) for key in ids])
+    shop.set_table("base_trademark", [("1", "brand")])
+    shop.set_table("spu_info", [(key, "1", key, key) for key in ids])
+    shop.set_table("sku_info", [(key, key, "1", key, key) for key in ids])
+    for number in range(1500):
+        shop.change("order_info", MIDNIGHT, id=number, user_id=number % 60)
+        shop.change("order_detail", MIDNIGHT, id=number, order_id=number, sku_id=number)
+    rows = segments.shopper_segments(spark, shop.deliver()).collect()
+    assert len(rows) == 60
+    assert [row.distance for row in rows] == pytest.approx(segment_distances(shop.folder, rows)[0])
+
+
 def test_a_shop_with_nothing_to_learn_from(spark, shop):
     shop.change("user_info", MIDNIGHT, id=1)
     folder = shop.deliver()
