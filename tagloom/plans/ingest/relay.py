@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.joins import stack
 from tagloom.sources.kafka import kafka_writer
 from tagloom.sources.tables import Tables
 from tagloom.streaming.job import Job
 
-# The folder that a file belongs to, whether or not a batch folder lies in between.
-_TOPIC_OF_PATH = r"/(?:topic=)?([^/]+)/(?:batch=-?\d+/)?[^/]+$"
+_JSON_LINES = "*.{json,txt}"
 
 
-def published_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line written below a JSON output, as a stream of ``topic`` and ``value``.
+def published_messages(spark: SparkSession, location: str, outputs: Sequence[str]) -> DataFrame:
+    """The JSON lines of some folders of an output location, as a stream of ``topic`` and ``value``.
 
-    A message's topic is the name of its output or topic folder.
+    A message's topic is the name of its folder, without a leading ``topic=``.
     """
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
-    topic = F.regexp_extract("_metadata.file_path", _TOPIC_OF_PATH, 1)
-    return lines.select(topic.alias("topic"), "value")
+
+    def lines(name: str) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=_JSON_LINES)
+        topic = F.lit(name.removeprefix("topic=")).alias("topic")
+        return reader.text(f"{location}/{name}").select(topic, "value")
+
+    return stack(*map(lines, outputs))
 
 
 def start_relay(
-    tables: Tables, job: Job, servers: str | None = None, topic: str | None = None
+    tables: Tables,
+    job: Job,
+    folders: Sequence[str],
+    servers: str | None = None,
+    topic: str | None = None,
 ) -> None:
-    """Send the JSON lines in the output location to Kafka, or print them if no server is given.
+    """Send the named JSON outputs to Kafka, or print them if no server is given.
 
     Without ``topic`` each line goes to the topic that its folder is named after. Kafka delivery
     is at least once: a batch that was under way at a stop is sent again.
     """
-    messages = published_messages(tables.spark, job.output)
+    messages = published_messages(tables.spark, job.output, folders)
     if servers is None:
         job.start(messages.writeStream.format("console").option("truncate", False))
     else:
