@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tagloom.commands import BATCH_JOBS, EXPORTS, REPORTS, STREAMING_JOBS
+from tagloom.plans.ingest.landing import LandedTopic
 from tagloom.session import session_builder
 from tagloom.sources.jdbc import JdbcSource
 from tagloom.sources.kafka import KafkaSource
@@ -43,6 +44,8 @@ def parse_source(
             return JdbcSource(location, options)
         case "json":
             return FileSource(rest, "json", files_per_batch)
+        case "landed":
+            return LandedTopic(rest)
         case "pages":
             return PageTopic(rest)
         case _:
@@ -95,7 +98,8 @@ def _location_options() -> argparse.ArgumentParser:
         default=[],
         type=_named_location,
         metavar="TABLE=LOCATION",
-        help="read one input from PATH, json:PATH, pages:OUTPUT, kafka://SERVERS/TOPIC or jdbc:URL",
+        help="read one input from PATH, json:PATH, pages:OUTPUT, landed:OUTPUT, "
+        "kafka://SERVERS/TOPIC or jdbc:URL",
     )
     parser.add_argument(
         "--source-options",

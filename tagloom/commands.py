@@ -9,6 +9,7 @@ from tagloom.plans.ingest import (
     archives,
     change_feed,
     event_dedup,
+    landing,
     log_split,
     relay,
     routing,
@@ -39,6 +40,7 @@ from tagloom.plans.traffic import app_health, search_terms, sessions, visitors,
 
 # Called with (tables, job, **options).
 STREAMING_JOBS = {
+    "topic-landing": landing.start_topic_landing,
     "change-ingest": change_feed.start_change_ingest,
     "table-feed": change_feed.start_table_feed,
     "log-split": log_split.start_log_split,
@@ -102,7 +104,7 @@ BATCH_JOBS = {
 EXPORTS = {
     "dimension-sync": sync.read_cells,
     "behaviour-labels": behaviour.read_behaviour_labels,
-    "arrival-snapshots": arrival_order.ARRIVAL_SNAPSHOTS.read,
+    "arrival-snapshots": arrival_order.read_arrival_snapshots,
     "profiles": merge.read_profiles,
     "user-tags": tags.read_user_tags,
     "traffic-report": windowed.TRAFFIC.read,

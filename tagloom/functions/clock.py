@@ -7,6 +7,8 @@ are read from clock values, so they never depend on the time zone of the session
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def to_instant(clock: Column) -> Column:
     return clock - SHOP_OFFSET
 
 
+def day_start(day: date) -> int:
+    """The instant at which one of the shop's days begins."""
+    return (day - date(1970, 1, 1)).days * DAY - SHOP_OFFSET
+
+
 def clock_date(clock: Column) -> Column:
     """The date of a clock value."""
     return F.date_from_unix_date(F.floor(clock / DAY).cast("int"))

@@ -76,8 +76,13 @@ def salted_lookup(
     salted = lookup(rows, large, key).withColumn("_salt", F.pmod(F.xxhash64(spread_by), tasks))
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
     copies = lookup(table.dropna(subset=[key]), large, key).withColumn("_salt", every_salt)
-    joined = join_groups(salted.drop("_tasks"), copies.drop("_tasks"), [key, "_salt"], "left")
-    return joined.drop("_salt")
+    # A stated number of partitions keeps Spark from merging the small inputs again.
+    left, right = (
+        side.drop("_tasks").repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+        for side in (salted, copies)
+    )
+    added = [name for name in table.columns if name != key]
+    return left.join(right, [key, "_salt"], "left").select(*rows.columns, *added)
 
 
 def having_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.joins import lookup
+from tagloom.operators.joins import having_keys, lookup
+from tagloom.storage.pruning import around
 
 # 2^14 HyperLogLog registers: 8 kB per sketch and a standard error below 1%.
 _HLL_BITS = 14
@@ -69,9 +70,11 @@ class BloomFilter:
         """The union of several filters that were built with the same parameters."""
         return filters.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in self.words))
 
-    def unseen(self, rows: DataFrame, built: DataFrame) -> DataFrame:
-        """The rows whose key is certainly not in the filter."""
-        probed = lookup(rows.selectExpr("*", self._block()), built, "block")
+    def unseen(self, rows: DataFrame, filters: DataFrame) -> DataFrame:
+        """The stored rows whose key is certainly in no filter. Only their blocks are merged."""
+        placed = rows.selectExpr("*", self._block())
+        touched = having_keys(around(filters, "block", placed, "block"), placed, ["block"])
+        probed = lookup(placed, self.merge(touched), "block")
         unset = (f"coalesce({word}, 0) & {self._bit(word)} = 0" for word in self.words)
         return probed.where(" OR ".join(unset)).select(*rows.columns)
 

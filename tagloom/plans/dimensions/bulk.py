@@ -1,4 +1,7 @@
-"""Bulk maintenance of keyed tables: loads that overwrite, and purges of listed keys."""
+"""Bulk maintenance of keyed tables: loads that overwrite, and purges of listed keys.
+
+Each run adds a numbered version of the table, so a stopped run leaves the last one in force.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from tagloom.sources.changes import (
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import scratch_folder
-from tagloom.storage.sinks import published_table, replace_table
+from tagloom.storage.sinks import newest_version, publish_version
 
 NULL_TEXT = "null"
 
@@ -38,10 +41,10 @@ def write_overwriting_load(tables: Tables, output: str, table: str = "user_info"
     """
     name = f"{table}_cells"
     cells = written_cells(tables.read(CHANGES), table)
-    stored = published_table(tables.spark, output, name)
+    stored = newest_version(tables.spark, output, name)
     if stored is not None:
         cells = cells.unionByName(stored)
-    return replace_table(last_by(cells, ["row_key", "column_name"], VERSION_ORDER), output, name)
+    return publish_version(last_by(cells, ["row_key", "column_name"], VERSION_ORDER), output, name)
 
 
 def write_purged_table(tables: Tables, output: str, table: str = "sku_info") -> DataFrame:
@@ -49,10 +52,10 @@ def write_purged_table(tables: Tables, output: str, table: str = "sku_info") ->
 
     The first run takes the copy from the catalogue.
     """
-    stored = published_table(tables.spark, output, table)
+    stored = newest_version(tables.spark, output, table)
     rows = tables.read(table) if stored is None else stored
     deletes = versions(tables.read(CHANGES).where("op = 'd'"), table)
-    return replace_table(lacking_keys(rows, deletes, ["id"]), output, table)
+    return publish_version(lacking_keys(rows, deletes, ["id"]), output, table)
 
 
 def dim_overwrite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.joins import lookup
-from tagloom.plans.dimensions.sync import read_cells, start_dimension_sync
+from tagloom.plans.dimensions.sync import read_rows, start_dimension_sync
 from tagloom.sources.changes import images
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
 
@@ -36,10 +37,12 @@ ENRICHED_DETAILS = Store(
 )
 
 
-def enrich(rows: DataFrame, cells: DataFrame, lookups: Sequence[DimLookup]) -> DataFrame:
+def enrich(rows: DataFrame, dimensions: str, lookups: Sequence[DimLookup]) -> DataFrame:
     """Apply lookups in order; one may use a column that an earlier one added. Misses are null."""
     for table, key, columns in lookups:
-        wanted = cells.where((F.col("sink_table") == table) & F.col("column_name").isin(*columns))
+        rows = materialize(rows)
+        keys = rows.select(F.col(key).alias("row_key")).dropna()
+        wanted = read_rows(rows.sparkSession, dimensions, table, keys)
         as_columns = (
             F.max(F.when(F.col("column_name") == name, F.col("cell"))).alias(name)
             for name in columns
@@ -55,8 +58,7 @@ def start_detail_enrichment(tables: Tables, job: Job, dimensions: str) -> None:
     """
 
     def step(batch: Batch, details: DataFrame) -> None:
-        cells = read_cells(batch.spark, dimensions)
-        batch.write(ENRICHED_DETAILS, enrich(details, cells, DETAIL_LOOKUPS))
+        batch.write(ENRICHED_DETAILS, enrich(details, dimensions, DETAIL_LOOKUPS))
 
     stream = images(tables.stream(CHANGES), "order_detail", "sku_id")
     job.for_each_batch(stream.selectExpr("seq", "id AS detail_id", "sku_id"), step)

@@ -25,7 +25,9 @@ NEWER_ACCOUNTS = Store(
     "seq bigint, uid string, ts_ms bigint, op string, user_level string, phone_num string, "
     "email string",
 )
-_NEWEST_ACCOUNTS = State("newest_accounts", merge=lambda rows: last_by(rows, ["uid"], ["ts_ms"]))
+_NEWEST_ACCOUNTS = State(
+    "newest_accounts", key="uid", merge=lambda rows: last_by(rows, ["uid"], ["ts_ms"])
+)
 
 
 def _pass_newer(batch: Batch, accounts: DataFrame) -> None:

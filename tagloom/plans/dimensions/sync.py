@@ -6,16 +6,20 @@ name. It clears the older cells of its row and stays, so that a late image canno
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.values import non_empty
 from tagloom.operators.dedupe import last_by
+from tagloom.operators.joins import having_keys
 from tagloom.operators.ranking import top_k
 from tagloom.plans.ingest.routing import rules_in_force
 from tagloom.sources.changes import VERSION_ORDER, changes, check_envelopes
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.sources.verdicts import accepted
+from tagloom.storage.pruning import near_keys
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
@@ -39,6 +43,7 @@ DIMENSIONS = Store(
     "ts_ms bigint, seq bigint",
     merge=merge_cells,
     split_by="sink_table",
+    key="row_key",
 )
 
 
@@ -73,6 +78,16 @@ def read_cells(spark: SparkSession, output: str) -> DataFrame:
     return DIMENSIONS.read(spark, output).dropna(subset=["column_name"]).drop(*VERSION_ORDER)
 
 
+def read_rows(spark: SparkSession, output: str, table: str, keys: DataFrame) -> DataFrame:
+    """The cells of one table under the ``row_key`` of some stored rows. No others are merged."""
+    nearby = near_keys(keys, "row_key") & (F.col("sink_table") == table)
+    cells = DIMENSIONS.read_before(spark, output, sys.maxsize, nearby)
+    if cells is None:
+        return read_cells(spark, output)
+    merged = merge_cells(having_keys(cells, keys, ["row_key"]))
+    return merged.dropna(subset=["column_name"]).drop(*VERSION_ORDER)
+
+
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:
     """The cells of each table's first row keys in byte order, where '10' comes before '2'."""
     return top_k(cells, ["sink_table"], ["row_key"], limit, "key_rank")

@@ -19,6 +19,7 @@ AUDIT_TRAIL = Store(
     "audit_trail",
     "seq bigint, op string, db_name string, t_name string, log_before string, log_after string, "
     "ts_ms bigint, digest binary",
+    layout=("ts_ms",),
 )
 
 
@@ -38,7 +39,7 @@ def audit_records(envelopes: DataFrame) -> DataFrame:
 
 
 def _append_unseen(batch: Batch, records: DataFrame) -> None:
-    first_arrivals(batch, AUDIT_TRAIL, records, ["digest"], time="ts_ms")
+    first_arrivals(batch, AUDIT_TRAIL, records, ["ts_ms", "digest"])
 
 
 def start_audit_trail(tables: Tables, job: Job) -> None:

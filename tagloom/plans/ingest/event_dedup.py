@@ -8,14 +8,14 @@ from tagloom.operators.dedupe import first_by
 from tagloom.operators.sketches import BloomFilter
 from tagloom.sources.log import signed_in_events
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
 
-# The time comes first, so that each file of the output is sorted by it.
 EVENT_KEY = ("ts", "uid")
 FIRST_EVENTS = Store(
-    "first_events", "uid string, ts bigint, seq bigint, mid string, page_id string"
+    "first_events", "uid string, ts bigint, seq bigint, mid string, page_id string", layout=("ts",)
 )
 
 
@@ -23,7 +23,7 @@ def start_exact_dedup(tables: Tables, job: Job) -> None:
     """Write the first event of each account and millisecond, however late its repeats arrive."""
 
     def step(batch: Batch, events: DataFrame) -> None:
-        first_arrivals(batch, FIRST_EVENTS, events, EVENT_KEY, time="ts")
+        first_arrivals(batch, FIRST_EVENTS, events, EVENT_KEY)
 
     job.for_each_batch(signed_in_events(tables.stream(LOG), "page_id"), step)
 
@@ -38,13 +38,14 @@ def start_bounded_dedup(
     the two values that it was started with.
     """
     bloom = BloomFilter(EVENT_KEY, expected_events, loss_rate)
-    memory = State(f"filter_{bloom.blocks}x{len(bloom.words)}", merge=bloom.merge)
+    name = f"filter_{bloom.blocks}x{len(bloom.words)}"
+    memory = State(name, layout=("block",), merge=bloom.merge)
 
     def step(batch: Batch, events: DataFrame) -> None:
         firsts = first_by(events, EVENT_KEY, ["seq"])
         earlier = batch.earlier(memory)
         if earlier is not None:
-            firsts = bloom.unseen(firsts, memory.merged(earlier))
+            firsts = bloom.unseen(materialize(firsts), earlier)
         batch.write(memory, bloom.build(batch.write(FIRST_EVENTS, firsts)))
 
     job.for_each_batch(signed_in_events(tables.stream(LOG), "page_id"), step)

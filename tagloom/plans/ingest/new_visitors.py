@@ -19,7 +19,7 @@ from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
 
-_FIRST_DAYS = State("first_days", merge=lambda implied: first_by(implied, ["mid"], ["seq"]))
+_FIRST_DAYS = State("first_days", key="mid", merge=lambda days: first_by(days, ["mid"], ["seq"]))
 
 
 def implied_first_day() -> Column:

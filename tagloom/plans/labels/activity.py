@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE, floor_to
-from tagloom.operators.joins import lookup, salted_lookup
+from tagloom.operators.joins import hot_key_table, lookup, salted_lookup, stack, tasks_for
 from tagloom.sources.log import GUEST_UID, search_term
 from tagloom.streaming.store import State
 
@@ -24,6 +24,9 @@ VIEW_FIELDS = ("uid", "ar", "ba", "ch", "md", "vc", "os", "item", "item_type")
 RECORD = ("uid", "ts", "ar", "ba", "ch", "md", "vc", "os", "search_item")
 SET_FIELDS = ("os", "ch", "md", "ba", "search_item")
 
+# Writing out this many values of a set costs about as much as one more row.
+_VALUES_PER_ROW = 10
+
 ACTIVITY_COLUMNS = "pv bigint, " + ", ".join(f"{field} string" for field in SET_FIELDS)
 
 
@@ -50,6 +53,14 @@ def first_uses(uses: DataFrame) -> DataFrame:
     return uses.groupBy("uid", "field", "value").agg(F.min("since").alias("since"))
 
 
+def busy_accounts(rows: DataFrame, uses: DataFrame) -> DataFrame | None:
+    """The accounts whose rows times values are too much for one task, as ``large_keys`` lists."""
+    both = stack(rows.selectExpr("uid", "1 AS row"), uses.selectExpr("uid", "1 AS value"))
+    work = F.count("row") * (1 + F.count("value") / _VALUES_PER_ROW)
+    sized = both.groupBy("uid").agg(tasks_for(rows.sparkSession, work).alias("_tasks"))
+    return hot_key_table(sized.where("_tasks > 1"))
+
+
 def with_sets_so_far(
     rows: DataFrame,
     uses: DataFrame,
@@ -60,7 +71,7 @@ def with_sets_so_far(
     """Add, per field, the sorted values that the row's account first used by its ``position``.
 
     An account's values are gathered in one row, which is no larger than its last output row.
-    ``busy`` lists the ``large_keys`` among the rows, if an account can have very many.
+    The rows of the ``busy_accounts`` are spread over several tasks.
     """
     histories = uses.groupBy("uid").agg(
         *(
@@ -119,14 +130,14 @@ def add_earlier_views(rows: DataFrame, counts: DataFrame) -> DataFrame:
 def activity_snapshots(records: DataFrame) -> DataFrame:
     """Each account's ``pv`` and sets at the end of every window in which it was active.
 
-    The records must be distinct. They are read twice, so they should be a stored table.
+    The records must be distinct. They are read several times, so they should be a stored table.
     """
-    counted = views_so_far(window_totals(window_views(records)))
-    return with_sets_so_far(counted, first_uses(value_uses(records, "ts")), "ts_ms")
+    windows, uses = window_totals(window_views(records)), first_uses(value_uses(records, "ts"))
+    return with_sets_so_far(views_so_far(windows), uses, "ts_ms", busy=busy_accounts(windows, uses))
 
 
 # What a streaming job keeps of an account's activity.
-SEEN_RECORDS = State("records")
-FIRST_USES = State("first_uses", merge=first_uses)
-VIEW_COUNTS = State("view_counts", merge=view_counts)
-WINDOW_TOTALS = State("windows", merge=window_totals)
+SEEN_RECORDS = State("records", layout=("ts",))
+FIRST_USES = State("first_uses", key="uid", merge=first_uses)
+VIEW_COUNTS = State("view_counts", key="uid", merge=view_counts)
+WINDOW_TOTALS = State("windows", key="uid", layout=("uid", "window_start"), merge=window_totals)

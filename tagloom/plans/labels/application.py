@@ -17,6 +17,8 @@ from tagloom.plans.labels.behaviour import (
 )
 from tagloom.plans.labels.demographics import DEMOGRAPHIC_LABELS, demographic_output
 from tagloom.plans.labels.purchases import (
+    CHAINED_PURCHASE_LABELS,
+    CHAINED_SIGNALS,
     PURCHASE_LABELS,
     PURCHASE_SIGNALS,
     PurchaseModel,
@@ -42,12 +44,17 @@ def start_all_labels(
     start_matching(tables, job.stage("changes"), purchases, demographic_output(as_of))
 
 
-def read_all_labels(spark: SparkSession, output: str) -> DataFrame:
-    """One row per label of any set, with the sum of its scores per band."""
+def read_all_labels(
+    spark: SparkSession, output: str, model: PurchaseModel = PurchaseModel.LOOKUP
+) -> DataFrame:
+    """One row per label that a job with this model wrote, with the sum of its scores per band."""
+    lines, signals = PURCHASE_LABELS, PURCHASE_SIGNALS.values()
+    if model == PurchaseModel.CHAINED:
+        lines, signals = CHAINED_PURCHASE_LABELS, CHAINED_SIGNALS
     parts = []
     for store, own_column, points in (
         (BEHAVIOUR_LABELS, "pv", to_points(*BEHAVIOUR_SIGNALS)),
-        (PURCHASE_LABELS, "order_detail_id", to_points(*PURCHASE_SIGNALS.values())),
+        (lines, "order_detail_id", to_points(*signals)),
         (DEMOGRAPHIC_LABELS, "age", per_band("0L")),
     ):
         labels = store.read(spark, output).withColumnRenamed("user_id", "uid")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,67 +11,113 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import floor_to
 from tagloom.operators.dedupe import last_by
-from tagloom.operators.joins import large_keys
 from tagloom.operators.running import with_rank
 from tagloom.plans.labels import activity
 from tagloom.session import together
 from tagloom.sources.log import page_views
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Transform, first_arrivals, revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
+from tagloom.streaming.watermarks import advance_clock
 
 RUNNING_ACTIVITY = Store(
     "running_activity", f"seq bigint, uid string, ts bigint, {activity.ACTIVITY_COLUMNS}"
 )
-ARRIVAL_SNAPSHOTS = Store(
-    "arrival_snapshots",
-    f"uid string, window_start bigint, ts_ms bigint, {activity.ACTIVITY_COLUMNS}",
-    "json",
-    merge=lambda rows: last_by(rows, ["uid", "window_start"], ["pv"]),
+
+
+def _last_per_window(rows: DataFrame) -> DataFrame:
+    return last_by(rows, ["uid", "window_start"], ["pv"])
+
+
+_SNAPSHOT = f"uid string, window_start bigint, ts_ms bigint, {activity.ACTIVITY_COLUMNS}"
+ARRIVAL_SNAPSHOTS = Store("arrival_snapshots", _SNAPSHOT, "json")
+# The window that is still open, and rows that the broker stamped with a window already closed.
+UNPUBLISHED_SNAPSHOTS = Store(
+    "unpublished_snapshots",
+    f"{_SNAPSHOT}, backdated boolean",
+    layout=("window_start",),
+    merge=_last_per_window,
 )
 
 
-def _start(tables: Tables, job: Job, guests: bool, store: Store, choose: Transform) -> None:
-    """Number each account's new records, then publish the chosen ones with their sets."""
+def _start(
+    tables: Tables,
+    job: Job,
+    guests: bool,
+    choose: Transform,
+    publish: Callable[[Batch, DataFrame], object],
+) -> None:
+    """Number each account's new records, then publish the chosen ones with their sets.
+
+    Sets go by that number, which rises from batch to batch even where ``seq`` does not.
+    """
 
     def step(batch: Batch, records: DataFrame) -> None:
-        new = first_arrivals(batch, activity.SEEN_RECORDS, records, activity.RECORD, time="ts")
-        arrivals = new.select("seq", "uid", "ts", "arrived_at")
+        new = first_arrivals(batch, activity.SEEN_RECORDS, records, activity.RECORD)
         views = new.selectExpr("uid", "1 AS views")
-        ranked, busy, counts, uses = together(
+        ranked, counts = together(
             batch.spark,
-            partial(with_rank, arrivals, ["uid"], ["seq"], "pv"),
-            partial(large_keys, arrivals, ["uid"]),
+            partial(with_rank, new.drop("ar", "vc"), ["uid"], ["seq"], "pv"),
             partial(revise, batch, activity.VIEW_COUNTS, views, ["uid"]),
-            partial(revise, batch, activity.FIRST_USES, activity.value_uses(new, "seq"), ["uid"]),
         )
-        counted = activity.add_earlier_views(choose(ranked), counts.before)
-        with_sets = activity.with_sets_so_far(counted, uses.after, "seq", busy=busy)
-        batch.write(store, activity.sets_as_text(with_sets))
+        counted = materialize(activity.add_earlier_views(ranked, counts.before))
+        uses = revise(batch, activity.FIRST_USES, activity.value_uses(counted, "pv"), ["uid"]).after
+        chosen = choose(counted.drop(*activity.SET_FIELDS))
+        busy = activity.busy_accounts(chosen, uses)
+        with_sets = activity.with_sets_so_far(chosen, uses, "pv", busy=busy)
+        publish(batch, activity.sets_as_text(with_sets))
 
     stream = page_views(tables.stream(LOG), "arrived_at", *activity.VIEW_FIELDS)
     job.for_each_batch(activity.activity_records(stream, "seq", "arrived_at", guests=guests), step)
 
 
 def _last_per_arrival_window(records: DataFrame) -> DataFrame:
-    start = floor_to(F.unix_millis("arrived_at"), activity.SNAPSHOT_WINDOW)
-    last = last_by(records.withColumn("window_start", start), ["uid", "window_start"], ["seq"])
-    return last.withColumnRenamed("ts", "ts_ms")
+    start = floor_to(F.unix_millis("arrived_at"), activity.SNAPSHOT_WINDOW).alias("window_start")
+    return _last_per_window(records.select("uid", start, F.col("ts").alias("ts_ms"), "pv"))
+
+
+def _publish_closed_windows(batch: Batch, snapshots: DataFrame) -> None:
+    """Hold back the newest window, and publish those that it has closed."""
+    rows = materialize(snapshots)
+    was_open = advance_clock(batch, "open_window", rows, "window_start")
+    held, marked = UNPUBLISHED_SNAPSHOTS, rows.withColumn("backdated", F.lit(False))
+    if was_open is not None:
+        held = replace(held, alive=f"backdated OR window_start >= {was_open}")
+        carried = batch.earlier(held, F.col("window_start") == was_open)
+        marked = rows.withColumn("backdated", F.col("window_start") < was_open)
+        marked = materialize(_last_per_window(marked.unionByName(carried)))
+    now_open = marked.agg(F.max("window_start")).first()[0]
+    closed = ~F.col("backdated") & (F.col("window_start") < F.lit(now_open))
+    together(
+        batch.spark,
+        partial(batch.write, ARRIVAL_SNAPSHOTS, marked.where(closed)),
+        partial(batch.write, held, marked.where(~closed)),
+    )
 
 
 def start_running_activity(tables: Tables, job: Job, guests: bool = True) -> None:
     """Write an account's totals after every new page view."""
-    _start(tables, job, guests, RUNNING_ACTIVITY, lambda records: records)
+
+    def publish(batch: Batch, rows: DataFrame) -> None:
+        batch.write(RUNNING_ACTIVITY, rows)
+
+    _start(tables, job, guests, lambda records: records, publish)
 
 
 def start_arrival_snapshots(tables: Tables, job: Job, guests: bool = True) -> None:
     """Write an account's totals once per two minutes of arrival time.
 
-    A window that is still open when a batch ends is written as it stands, and again with a
-    greater ``pv`` if the next batch adds to it. A window that has closed never changes.
+    A window is published exactly once, when the first view of a later window has arrived.
     """
-    _start(tables, job, guests, ARRIVAL_SNAPSHOTS, _last_per_arrival_window)
+    _start(tables, job, guests, _last_per_arrival_window, _publish_closed_windows)
+
+
+def read_arrival_snapshots(spark: SparkSession, output: str) -> DataFrame:
+    """The published windows, and those that are not published as they stand."""
+    unpublished = UNPUBLISHED_SNAPSHOTS.read(spark, output).drop("backdated")
+    return _last_per_window(ARRIVAL_SNAPSHOTS.read(spark, output).unionByName(unpublished))
 
 
 def user_running_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +127,4 @@ def user_running_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_by_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's totals at the end of every arrival window in which it was active."""
-    return ARRIVAL_SNAPSHOTS.read(spark, run_once(start_arrival_snapshots, spark, data_dir))
+    return read_arrival_snapshots(spark, run_once(start_arrival_snapshots, spark, data_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.scores import band_schema
 from tagloom.operators.dedupe import last_by
-from tagloom.operators.joins import lacking_keys, lookup
+from tagloom.operators.joins import lookup
 from tagloom.operators.ranking import top_k
 from tagloom.operators.scorecard import Scorecard
 from tagloom.plans.catalog.lookups import load_interests, load_scorecard
@@ -28,10 +28,11 @@ from tagloom.sources.log import checked_events, page_views
 from tagloom.sources.tables import LOG, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Transform, first_arrivals, revise
+from tagloom.streaming.incremental import Transform, first_arrivals, recall_since, revise
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import Store
+from tagloom.streaming.watermarks import forgetting
 
 BEHAVIOUR_SIGNALS = ("device", "search")
 SNAPSHOT_KEY = ("uid", "window_start")
@@ -108,21 +109,31 @@ def behaviour_scores(tables: Tables, records: DataFrame, latest_only: bool = Fal
     return score_snapshots(snapshots, interests, scorecard).drop(*fields)
 
 
-def _changed_snapshots(batch: Batch, records: DataFrame) -> DataFrame:
-    """The snapshots that this batch's records open or correct."""
-    new = first_arrivals(batch, activity.SEEN_RECORDS, records, activity.RECORD, time="ts")
-    windows, uses = together(
+def changed_snapshots(batch: Batch, records: DataFrame, oldest_ms: int | None = None) -> DataFrame:
+    """The snapshots that this batch's records open or correct.
+
+    Those are an account's windows from that of its earliest new record on; no others are read.
+    If no record can be older than ``oldest_ms`` any more, what only older ones need is forgotten.
+    """
+    seen = forgetting(activity.SEEN_RECORDS, "ts", oldest_ms)
+    kept = forgetting(activity.WINDOW_TOTALS, "window_start", oldest_ms, activity.SNAPSHOT_WINDOW)
+    new = first_arrivals(batch, seen, records, activity.RECORD)
+    views = activity.window_views(new)
+    windows, counts, uses = together(
         batch.spark,
-        partial(revise, batch, activity.WINDOW_TOTALS, activity.window_views(new), ["uid"]),
+        partial(batch.write, kept, activity.window_totals(views)),
+        partial(revise, batch, activity.VIEW_COUNTS, views, ["uid"]),
         partial(revise, batch, activity.FIRST_USES, activity.value_uses(new, "ts"), ["uid"]),
     )
-    # Every new record raises pv from its window on, so an equal pv means an equal snapshot.
-    changed = lacking_keys(
-        activity.views_so_far(windows.after),
-        activity.views_so_far(windows.before),
-        [*SNAPSHOT_KEY, "pv"],
-    )
-    return activity.with_sets_so_far(changed, uses.after, "ts_ms")
+    counted = activity.views_so_far(windows)
+    if batch.id > 0:
+        reopened = materialize(recall_since(batch, kept, windows, "window_start"))
+        windows = activity.window_totals(windows.unionByName(reopened))
+        settled = counts.before.unionByName(reopened.selectExpr("uid", "-views AS views"))
+        counted = activity.views_so_far(windows)
+        counted = activity.add_earlier_views(counted, activity.view_counts(settled))
+    busy = activity.busy_accounts(windows, uses.after)
+    return activity.with_sets_so_far(counted, uses.after, "ts_ms", busy=busy)
 
 
 def load_snapshot_scoring(tables: Tables) -> Transform:
@@ -145,7 +156,7 @@ def start_behaviour_labels(
     def publish(batch: Batch, events: DataFrame) -> None:
         views = events if launches else events.where("start IS NULL")
         records = activity.activity_records(views, "seq", guests=guests)
-        snapshots = finish(_changed_snapshots(batch, records))
+        snapshots = finish(changed_snapshots(batch, records))
         batch.write(BEHAVIOUR_LABELS, snapshots.withColumn("revision", F.lit(batch.id)))
 
     def step(batch: Batch, messages: DataFrame) -> None:

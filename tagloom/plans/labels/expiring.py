@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import DAY, HOUR, SECOND
 from tagloom.operators.joins import stack
-from tagloom.operators.running import Frame, running_max, with_running
 from tagloom.plans.ingest.new_visitors import implied_first_day, repaired_flag
-from tagloom.plans.labels.line_matching import DETAIL_HOP, Chain, with_line_version
+from tagloom.plans.labels.line_matching import DETAIL_HOP, Chain, with_clocks, with_line_version
 from tagloom.session import together
 from tagloom.sources.changes import mixed_images, of_table
 from tagloom.sources.log import events
 from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.storage.scratch import materialize
 from tagloom.streaming.expiry import ExpiringMemory
 from tagloom.streaming.incremental import remember
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
-from tagloom.streaming.watermarks import forget_older, with_stream_clock
+from tagloom.streaming.watermarks import forgetting, with_stream_clock
 
 _COLUMNS = "key string, seq bigint, ts_ms bigint, remembered boolean"
 FLAGGED_EVENTS = Store("visitor_flag", f"{_COLUMNS}, is_new string")
@@ -35,13 +33,9 @@ PASSED_LINES = Store("order_line", f"{_COLUMNS}, partner_seq bigint")
 PASSED_ACCOUNTS = Store("account", _COLUMNS)
 
 _WANTED = {"order_info": ["create_time"], "order_detail": ["order_id"], "user_info": []}
-_CLOCKED_DETAIL = {
-    "order_id": "order_id",
-    "detail_seq": "seq",
-    "order_detail_id": "id",
-    "detail_clock_ms": "clock_ms",
-}
-_CLOCKED_LINES = Chain(("create_time", "clock_ms"), [replace(DETAIL_HOP, columns=_CLOCKED_DETAIL)])
+_WAITING = State("changes", layout=("table_name", "ts_ms"))
+_DETAIL_KEYS = {"order_id": "order_id", "detail_seq": "seq", "order_detail_id": "id"}
+_CLOCKED_LINES = with_clocks(Chain(["create_time"], [replace(DETAIL_HOP, columns=_DETAIL_KEYS)]))
 
 
 def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> None:
@@ -63,14 +57,7 @@ def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> No
 
 
 def _pass_newer(batch: Batch, store: Store, rows: DataFrame, order: list[str], ttl_ms: int) -> None:
-    recalled = ExpiringMemory(store.name, ttl_ms, keeps_greatest=True).recall(batch, rows)
-    candidates = materialize(recalled.where("held IS NULL OR offer > held"))
-    just_written = running_max("offer", Frame.BEFORE)
-    newer = (
-        with_running(candidates, ["key", "tick"], order, just_written=just_written)
-        .withColumn("held", F.greatest("held", "just_written"))
-        .where("held IS NULL OR offer > held")
-    )
+    newer = ExpiringMemory(store.name, ttl_ms, keeps_greatest=True).newer(batch, rows, order)
     batch.write(store, newer.withColumn("remembered", F.isnotnull("held")))
 
 
@@ -80,18 +67,23 @@ def start_expiring_labels(
     flag_ttl_ms: int = 10 * SECOND,
     line_ttl_ms: int = HOUR,
     account_ttl_ms: int = DAY,
-    match_horizon_ms: int = 30 * DAY,
+    match_horizon_ms: int | None = None,
 ) -> None:
     """Repair new-visitor flags and drop repeated lines and accounts, forgetting as time passes.
 
     The log's time is the broker's, and the change stream's is the newest capture time so far.
-    An order or detail waits ``match_horizon_ms`` for a late partner.
+    An order or detail waits for a late partner for ever, or only for ``match_horizon_ms``.
     """
-    waiting = State("changes", merge=forget_older("clock_ms", match_horizon_ms))
 
     def deduplicate(batch: Batch, rows: DataFrame) -> None:
-        images = remember(batch, waiting, with_stream_clock(batch, rows, "ts_ms"))
-        lines = with_line_version(_CLOCKED_LINES.new_lines(batch, images)).selectExpr(
+        clocked, waiting, in_time = with_stream_clock(batch, rows, "ts_ms"), _WAITING, "true"
+        if match_horizon_ms is not None:
+            now = clocked.agg(F.min("clock_ms")).first()[0]
+            waiting = forgetting(waiting, "clock_ms", now, match_horizon_ms)
+            in_time = f"abs(clock_ms - detail_clock_ms) <= {match_horizon_ms}"
+        images = remember(batch, waiting, clocked)
+        pairs = _CLOCKED_LINES.new_lines(batch, images).where(in_time)
+        lines = with_line_version(pairs).selectExpr(
             "order_detail_id AS key",
             "later_seq AS seq",
             "earlier_seq AS partner_seq",

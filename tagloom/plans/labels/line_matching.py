@@ -7,15 +7,16 @@ around the latest capture time that the line has collected so far.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE
 from tagloom.operators.dedupe import keep_newer, last_by
-from tagloom.operators.time_joins import Match, interval_join
+from tagloom.operators.time_joins import Match, fan_out_join
 from tagloom.sources.changes import Wanted, mixed_images, of_table
+from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Increment, new_matches, newer_arrivals, remember
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
@@ -58,6 +59,12 @@ class Chain:
         per_hop = {hop.table: list(hop.columns.values()) for hop in self.hops}
         return {"order_info": self.order_fields, **per_hop}
 
+    def carrying(self, order_fields: Sequence[str], detail_columns: Mapping[str, str]) -> Chain:
+        """The same chain, taking more from the order and from the first hop."""
+        first, *others = self.hops
+        wider = replace(first, columns={**first.columns, **detail_columns})
+        return Chain([*self.order_fields, *order_fields], [wider, *others])
+
     def orders(self, images: DataFrame) -> DataFrame:
         """The order images, ready for the first hop."""
         return of_table(images, "order_info").selectExpr(
@@ -65,10 +72,10 @@ class Chain:
         )
 
     def lines(self, images: DataFrame) -> DataFrame:
-        """Every full combination of images."""
+        """Every full combination of stored images."""
         lines = self.orders(images)
         for hop in self.hops:
-            lines = _advance(interval_join(lines, hop.side(images), hop.match))
+            lines = _advance(fan_out_join(lines, hop.side(images), hop.match))
         return lines
 
     def new_lines(self, batch: Batch, images: Increment) -> DataFrame:
@@ -79,7 +86,8 @@ class Chain:
 
         lines = images.map(self.orders)
         for hop in self.hops[:-1]:
-            lines = remember(batch, State(f"lines_with_{hop.table}"), take(lines, hop))
+            waiting = State(f"lines_with_{hop.table}", layout=("matched_ms",))
+            lines = remember(batch, waiting, take(lines, hop))
         return take(lines, self.hops[-1])
 
 
@@ -111,7 +119,14 @@ LINE_KEY = ("order_detail_id",)
 LINE_ARRIVAL = ("later_seq", "earlier_seq")
 LINE_VERSION = "placed_ms"
 
-_NEWEST_LINES = State("newest_lines", merge=lambda kept: last_by(kept, LINE_KEY, [LINE_VERSION]))
+_NEWEST_LINES = State(
+    "newest_lines", key=LINE_KEY[0], merge=lambda kept: last_by(kept, LINE_KEY, [LINE_VERSION])
+)
+
+
+def with_clocks(chain: Chain) -> Chain:
+    """Let an order with its detail also carry the stream's clock at the arrival of each."""
+    return chain.carrying(["clock_ms"], {"detail_clock_ms": "clock_ms"})
 
 
 def with_line_version(pairs: DataFrame) -> DataFrame:
@@ -126,11 +141,12 @@ def with_line_version(pairs: DataFrame) -> DataFrame:
 
 def distinct_lines(envelopes: DataFrame) -> DataFrame:
     """The order and detail pairs of a whole change stream, without repeated lines."""
-    pairs = ORDERS_WITH_DETAILS.lines(mixed_images(envelopes, ORDERS_WITH_DETAILS.wanted))
+    images = materialize(mixed_images(envelopes, ORDERS_WITH_DETAILS.wanted))
+    pairs = ORDERS_WITH_DETAILS.lines(images)
     return keep_newer(with_line_version(pairs), LINE_KEY, LINE_ARRIVAL, LINE_VERSION)
 
 
-def drop_repeated_lines(batch: Batch, pairs: DataFrame, memory: State = _NEWEST_LINES) -> DataFrame:
+def drop_repeated_lines(batch: Batch, pairs: DataFrame) -> DataFrame:
     """Those of a batch's order and detail pairs that repeat no line of any batch."""
     versioned = with_line_version(pairs)
-    return newer_arrivals(batch, memory, versioned, LINE_KEY, LINE_ARRIVAL, LINE_VERSION)
+    return newer_arrivals(batch, _NEWEST_LINES, versioned, LINE_KEY, LINE_ARRIVAL, LINE_VERSION)

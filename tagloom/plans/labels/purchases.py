@@ -47,6 +47,7 @@ class PurchaseModel(StrEnum):
 
 # The score columns of a line, by the factor whose weights fill them.
 PURCHASE_SIGNALS = {"time": "pay_time", "price": "amount", "brand": "tname", "category": "b1name"}
+CHAINED_SIGNALS = ("price", "brand", "category")
 
 # The change stream names no interest, so the chained model scores every line as "family".
 CHAINED_INTEREST = "家庭与育儿"
@@ -58,7 +59,23 @@ _LINE_COLUMNS = (
     "category3_id string, tm_name string, b1_name string, "
     + band_schema(*PURCHASE_SIGNALS.values())
 )
-PURCHASE_LABELS = Store("base4", f"order_seq bigint, detail_seq bigint, {_LINE_COLUMNS}", "json")
+
+# What a lookup line passes on to its consumers although no score needs it.
+_RECIPIENT = {"consignee": "string", "province_id": "string"}
+_LINE_AMOUNTS = {
+    "sku_num": "bigint",
+    "order_price": "decimal(16,2)",
+    "split_total_amount": "decimal(16,2)",
+    "split_activity_amount": "decimal(16,2)",
+    "split_coupon_amount": "decimal(16,2)",
+}
+PRICED_LINES = ORDERS_WITH_DETAILS.carrying([*_RECIPIENT], {name: name for name in _LINE_AMOUNTS})
+PURCHASE_LABELS = Store(
+    "base4",
+    f"order_seq bigint, detail_seq bigint, {_LINE_COLUMNS}, "
+    + ", ".join(f"{name} {kind}" for name, kind in (_RECIPIENT | _LINE_AMOUNTS).items()),
+    "json",
+)
 STREAMED_PURCHASE_LABELS = Store(
     "base4",
     f"order_seq bigint, detail_seq bigint, sku_seq bigint, brand_seq bigint, {_LINE_COLUMNS}",
@@ -71,7 +88,7 @@ CHAINED_PURCHASE_LABELS = Store(
     "create_time bigint, province_id string, order_detail_id string, sku_id string, "
     "split_total_amount decimal(16,2), tm_id string, tm_name string, category3_id string, "
     "category2_id string, category1_id string, category1_name string, "
-    + band_schema("price", "brand", "category"),
+    + band_schema(*CHAINED_SIGNALS),
     "json",
 )
 
@@ -167,9 +184,9 @@ def _lookup_output(tables: Tables) -> MatchedOutput:
     score = load_line_scoring(tables)
 
     def new_labels(batch: Batch, images: Increment) -> DataFrame:
-        return score(drop_repeated_lines(batch, ORDERS_WITH_DETAILS.new_lines(batch, images)))
+        return score(drop_repeated_lines(batch, PRICED_LINES.new_lines(batch, images)))
 
-    return MatchedOutput(PURCHASE_LABELS, ORDERS_WITH_DETAILS.wanted, new_labels)
+    return MatchedOutput(PURCHASE_LABELS, PRICED_LINES.wanted, new_labels)
 
 
 def _streamed_output(tables: Tables) -> MatchedOutput:
@@ -210,9 +227,14 @@ def start_purchase_labels(
     start_matching(tables, job, purchase_output(tables, model))
 
 
+def read_purchase_labels(spark: SparkSession, output: str) -> DataFrame:
+    """The lookup model's labels, without the recipient and the amounts that are only passed on."""
+    return PURCHASE_LABELS.read(spark, output).drop(*_RECIPIENT, *_LINE_AMOUNTS)
+
+
 def order_label_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase labels of the lookup model."""
-    return PURCHASE_LABELS.read(spark, run_once(start_purchase_labels, spark, data_dir))
+    return read_purchase_labels(spark, run_once(start_purchase_labels, spark, data_dir))
 
 
 def order_label_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.clock import day_key, shop_date
+from tagloom.functions.clock import DAY, day_key, day_start, shop_date
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.plans.profiles.merge import DEFAULT_REACH, merge_profiles, profile_sides
 from tagloom.sources.tables import Tables
@@ -25,13 +25,12 @@ def write_profile_history(
 ) -> DataFrame:
     """Replace the profiles of the snapshots from ``first_day`` through ``last_day``.
 
-    Only snapshots are cut to those days, and only after they are scored: their totals go back to
-    the account's first view, and their lines and labels may lie outside the range.
+    The rows are those of a full rebuild, but only what these days can reach is stored and joined.
     """
     first, last = (day.isoformat().replace("-", "") for day in (first_day, last_day))
     day = day_key(shop_date(F.col("snapshot_ts_ms")))
-    snapshots, lines, labels = profile_sides(tables, as_of)
-    profiles = merge_profiles(snapshots.where(day.between(first, last)), lines, labels, reach_ms)
+    sides = profile_sides(tables, day_start(first_day), day_start(last_day) + DAY, reach_ms, as_of)
+    profiles = merge_profiles(*sides, reach_ms)
     return replace_days(
         profiles.withColumn(DAY_COLUMN, day),
         output,

@@ -2,10 +2,11 @@
 
 1. Gates pass only the rows that are at most three seconds behind their topic's newest time. The
    others go to the rejected outputs with the verdict ``late``.
-2. Watermarked joins, deduplication and windows build the three label sets. A snapshot is written
-   once, when its window closes.
-3. The merge keeps labels for as long as they can still match. A merged score carries its
-   snapshot's time, so a line that follows the snapshot by more than five seconds is too late.
+2. Watermarked joins and a short memory build the three label sets. A repeated line is recognised
+   for an hour. A window's snapshot is published at once, and again if the window grows.
+3. Snapshots and lines within reach of each other merge into a stream of scores. A score arises
+   when its later half does, and carries its snapshot's time. One that is more than five seconds
+   behind the newest score before it goes to ``late_scores``; the others meet their labels.
 
 What remains in memory is a few minutes of input, a few days of labels and each account's totals.
 The stages hand rows on through output folders, which need a retention policy like any topic.
@@ -14,7 +15,6 @@ The stages hand rows on through output folders, which need a retention policy li
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +22,45 @@ from pyspark.sql import functions as F
 from tagloom.functions.clock import HOUR, SECOND
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.plans.labels import activity, behaviour, demographics, line_matching, purchases
-from tagloom.plans.profiles.merge import DEFAULT_REACH, read_profiles, start_profile_merge
-from tagloom.session import together
+from tagloom.plans.profiles import merge
 from tagloom.sources.changes import checked_versions, only_images
 from tagloom.sources.log import checked_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.sources.verdicts import accepted
-from tagloom.streaming.incremental import revise
+from tagloom.storage.scratch import materialize
+from tagloom.streaming.expiry import ExpiringMemory
+from tagloom.streaming.incremental import Increment, new_matches, recall
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import State, Store
 from tagloom.streaming.watermarks import (
     SOURCE_ALLOWANCE,
+    advance_clock,
+    clock_before,
     for_each_stateful_batch,
-    forget_older,
-    watermarked,
+    forgetting,
     watermarked_join,
     with_stream_clock,
 )
 
 MERGE_ALLOWANCE = 5 * SECOND
 
+LATE_SCORES = Store(
+    "late_scores",
+    "uid string, snapshot_ts_ms bigint, order_seq bigint, detail_seq bigint, age_level string, "
+    "clock_ms bigint, revision bigint",
+    "json",
+)
+
+_SCORES = State("scores", key="uid")
+_SCORED_SNAPSHOT = ("uid", "snapshot_ts_ms", "scored_points")
+_LABEL_CLOCK = "label_clock"
+_NEWEST_LINES = ExpiringMemory("newest_lines", HOUR, keeps_greatest=True)
+
 
 def _gate(job: Job, name: str, checked: DataFrame, time: str, allowance: int) -> DataFrame:
     """Start a stage that sets late and invalid rows aside, and return the rest as a stream."""
-    judged = Store(name, checked.schema.toNullable().toDDL())
+    judged = Store(name, f"{checked.schema.toNullable().toDDL()}, clock_ms bigint")
     verdict = f"IF(clock_ms - valid_ms > {allowance}, 'late', verdict)"
     content = F.to_json(F.struct(*accepted(checked).columns))
 
@@ -60,50 +74,35 @@ def _gate(job: Job, name: str, checked: DataFrame, time: str, allowance: int) ->
     return accepted(judged.stream(checked.sparkSession, job.output))
 
 
-def _start_snapshots(tables: Tables, job: Job, events: DataFrame, allowance: int) -> None:
+def _start_snapshots(tables: Tables, job: Job, records: DataFrame, allowance: int) -> None:
     score = behaviour.load_snapshot_scoring(tables)
 
-    def step(batch: Batch, windows: DataFrame) -> None:
-        listed = windows.withColumnRenamed("ts_ms", "since").unpivot(
-            ["uid", "since"], list(activity.SET_FIELDS), "field", "value"
-        )
-        used = listed.withColumn("value", F.explode("value"))
-        counts, uses = together(
-            batch.spark,
-            partial(revise, batch, activity.VIEW_COUNTS, windows, ["uid"]),
-            partial(revise, batch, activity.FIRST_USES, used, ["uid"]),
-        )
-        in_batch = activity.views_so_far(windows.drop(*activity.SET_FIELDS))
-        counted = activity.add_earlier_views(in_batch, counts.before)
-        snapshots = score(activity.with_sets_so_far(counted, uses.after, "ts_ms"))
+    def step(batch: Batch, rows: DataFrame) -> None:
+        oldest = rows.agg(F.min("clock_ms") - allowance).first()[0]
+        snapshots = score(behaviour.changed_snapshots(batch, rows.drop("clock_ms"), oldest))
         batch.write(behaviour.BEHAVIOUR_LABELS, snapshots.withColumn("revision", F.lit(batch.id)))
 
-    records = activity.activity_records(events.where("start IS NULL"), guests=False)
-    closed = (
-        watermarked(records, "ts", allowance)
-        .dropDuplicates()
-        .groupBy("uid", F.window("ts_at", f"{activity.SNAPSHOT_WINDOW} milliseconds"))
-        .agg(
-            F.count("*").alias("views"),
-            F.max("ts").alias("ts_ms"),
-            *(F.collect_set(field).alias(field) for field in activity.SET_FIELDS),
-        )
-        .withColumn("window_start", F.unix_millis("window.start"))
-    )
-    for_each_stateful_batch(job.stage("snapshots"), closed.drop("window"), step)
+    job.stage("snapshots").for_each_batch(records, step)
 
 
 def _start_lines(tables: Tables, job: Job, images: DataFrame, allowance: int) -> None:
     score = purchases.load_line_scoring(tables)
-    newest = State("newest_lines", merge=forget_older("ts_ms", HOUR))
 
     def step(batch: Batch, pairs: DataFrame) -> None:
-        lines = line_matching.drop_repeated_lines(batch, pairs, newest)
+        offers = line_matching.with_line_version(pairs).withColumns(
+            {
+                "key": F.col("order_detail_id"),
+                "seq": F.col("later_seq"),
+                "offer": F.col(line_matching.LINE_VERSION),
+                "clock_ms": F.greatest("clock_ms", "detail_clock_ms"),
+            }
+        )
+        lines = _NEWEST_LINES.newer(batch, offers, line_matching.LINE_ARRIVAL)
         batch.write(purchases.PURCHASE_LABELS, score(lines))
 
-    hop = line_matching.DETAIL_HOP
-    orders = line_matching.ORDERS_WITH_DETAILS.orders(images)
-    matched = watermarked_join(orders, hop.side(images), hop.match, allowance)
+    chain = line_matching.with_clocks(purchases.PRICED_LINES)
+    (hop,) = chain.hops
+    matched = watermarked_join(chain.orders(images), hop.side(images), hop.match, allowance)
     for_each_stateful_batch(job.stage("lines"), matched, step)
 
 
@@ -116,28 +115,70 @@ def _start_demographics(job: Job, images: DataFrame, allowance: int, as_of: date
     for_each_stateful_batch(job.stage("demographics"), matched, step)
 
 
+def _punctual_scores(batch: Batch, pairs: DataFrame, allowance: int) -> DataFrame:
+    """Score pairs of snapshot and line, and set aside those that are out of order among them."""
+    arisen = pairs.selectExpr(
+        "*", "behaviour_points AS scored_points", "greatest(snapshot_ts_ms, line_ts_ms) AS arose_ms"
+    )
+    order = ["arose_ms", "snapshot_ts_ms", "order_seq", "detail_seq"]
+    clocked = with_stream_clock(batch, merge.with_age_level(arisen), "snapshot_ts_ms", order)
+    clocked, late = materialize(clocked), F.col("clock_ms") - F.col("snapshot_ts_ms") > allowance
+    batch.write(LATE_SCORES, clocked.where(late).withColumn("revision", F.lit(batch.id)))
+    return clocked.where(~late).select(*_SCORED_SNAPSHOT, "order_seq", "detail_seq", "age_level")
+
+
+def _start_merge(spark: SparkSession, job: Job, reach: int, allowance: int, disorder: int) -> None:
+    """Merge label sets that are each out of order by ``disorder`` at most."""
+    horizon = reach + disorder
+
+    def memory(batch: Batch, arrivals: DataFrame) -> Store:
+        now = advance_clock(batch, _LABEL_CLOCK, arrivals, "snapshot_ts_ms", "line_ts_ms", "ts_ms")
+        return forgetting(merge.LABELS_READ, "label_ms", now, horizon)
+
+    def new_profiles(
+        batch: Batch, snapshots: Increment, lines: Increment, labels: Increment, reach: int
+    ) -> DataFrame:
+        kept = forgetting(_SCORES, "snapshot_ts_ms", clock_before(batch, _LABEL_CLOCK), horizon)
+        pairs = new_matches(snapshots, lines, merge.line_match(reach))
+        new, standing = batch.write(kept, _punctual_scores(batch, pairs, allowance)), None
+        if not snapshots.first:
+            valid = snapshots.earlier.withColumnRenamed("behaviour_points", "scored_points")
+            standing = materialize(recall(batch, kept, valid, _SCORED_SNAPSHOT).distinct())
+        return new_matches(Increment(new, standing), labels, merge.label_match(reach))
+
+    merge.merge_label_streams(spark, job.stage("merge"), job.output, reach, new_profiles, memory)
+
+
 def start_bounded_profiles(
     tables: Tables,
     job: Job,
-    reach_ms: int = DEFAULT_REACH,
+    reach_ms: int = merge.DEFAULT_REACH,
     allowance_ms: int = SOURCE_ALLOWANCE,
     merge_allowance_ms: int = MERGE_ALLOWANCE,
+    guests: bool = True,
     as_of: date = DEFAULT_AS_OF,
 ) -> None:
     """Run everything from the raw topics to profiles with bounded state, dropping late rows."""
-    wanted = {**line_matching.ORDERS_WITH_DETAILS.wanted, **demographics.DEMOGRAPHIC_FIELDS}
+    wanted = {**purchases.PRICED_LINES.wanted, **demographics.DEMOGRAPHIC_FIELDS}
     logged = checked_events(tables.stream(LOG), "start", *activity.VIEW_FIELDS)
     changed = checked_versions(tables.stream(CHANGES), wanted)
-    events = _gate(job, "messages", logged, "ts", allowance_ms)
+    views = _gate(job, "messages", logged, "ts", allowance_ms).where("start IS NULL")
     images = only_images(_gate(job, "changes", changed, "ts_ms", allowance_ms))
     job.catch_up()
     _start_demographics(job, images, allowance_ms, as_of)
-    _start_snapshots(tables, job, events, allowance_ms)
+    records = activity.activity_records(views, "seq", "clock_ms", guests=guests)
+    _start_snapshots(tables, job, records, allowance_ms)
     _start_lines(tables, job, images, allowance_ms)
     job.catch_up()
-    start_profile_merge(tables, job.stage("merge"), job.output, reach_ms, merge_allowance_ms)
+    # Joins and windows add a few minutes of disorder to what the gates allow.
+    _start_merge(tables.spark, job, reach_ms, merge_allowance_ms, allowance_ms + HOUR)
+
+
+def read_late_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs of snapshot and line that gave no profile because they came out of order."""
+    return merge.standing_rows(spark, output, LATE_SCORES)
 
 
 def profile_with_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that remain when rows more than a few seconds out of order are dropped."""
-    return read_profiles(spark, run_once(start_bounded_profiles, spark, data_dir))
+    return merge.read_profiles(spark, run_once(start_bounded_profiles, spark, data_dir))

@@ -10,7 +10,7 @@ The job lists that snapshot in ``withdrawn_profiles`` and writes the profiles of
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.functions.clock import DAY, HOUR
+from tagloom.functions.clock import DAY, floor_to
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.functions.scores import best_band, per_band, to_points
+from tagloom.functions.values import MAX_EPOCH_MS
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys, stack
 from tagloom.operators.time_joins import Match, fan_out_join
 from tagloom.plans.labels.activity import SNAPSHOT_WINDOW
@@ -33,6 +34,7 @@ from tagloom.plans.labels.behaviour import (
     log_records,
 )
 from tagloom.plans.labels.demographics import (
+    BODY_MATCH,
     DEMOGRAPHIC_COLUMNS,
     DEMOGRAPHIC_LABELS,
     demographic_labels,
@@ -45,11 +47,11 @@ from tagloom.plans.labels.purchases import (
 )
 from tagloom.session import together
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Increment, around, new_matches, remember
+from tagloom.streaming.incremental import Increment, new_matches
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
-from tagloom.streaming.watermarks import forget_older
 
 DEFAULT_REACH = 5 * DAY
 
@@ -61,6 +63,7 @@ PROFILES = Store("profiles", f"{PROFILE_COLUMNS}, revision bigint", "json")
 WITHDRAWN_PROFILES = Store(
     "withdrawn_profiles", "uid string, snapshot_ts_ms bigint, below_revision bigint", "json"
 )
+LABELS_READ = State("labels", key="uid", layout=("label_day", "uid"))
 
 
 def snapshot_side(snapshots: DataFrame, *keep: str) -> DataFrame:
@@ -110,23 +113,52 @@ def merge_profiles(
     return profiles.to(StructType.fromDDL(PROFILE_COLUMNS))
 
 
-def profile_sides(tables: Tables, as_of: date = DEFAULT_AS_OF) -> list[DataFrame]:
-    """The snapshots, lines and labels of the whole history, computed in batch and stored."""
-    return together(
-        tables.spark,
-        lambda: materialize(snapshot_side(behaviour_scores(tables, log_records(tables)))),
-        lambda: materialize(line_side(purchase_labels(tables))),
-        lambda: materialize(demographic_labels(tables.read(CHANGES), as_of)),
-    )
+def sides_between(
+    tables: Tables, start_ms: int, end_ms: int, reach: int, as_of: date
+) -> list[Callable[[], DataFrame]]:
+    """How to compute the snapshots from ``start_ms`` up to ``end_ms``, and all that they reach.
+
+    Later views are never scored, but earlier ones count towards the totals. Lines are cut only
+    after repeats are dropped, since a line may repeat one of any age.
+    """
+    first, last = start_ms - reach, end_ms + reach
+
+    def snapshots() -> DataFrame:
+        scored = behaviour_scores(tables, log_records(tables).where(F.col("ts") < end_ms))
+        return snapshot_side(scored.where(F.col("ts_ms") >= start_ms))
+
+    def lines() -> DataFrame:
+        return line_side(purchase_labels(tables).where(F.col("ts_ms").between(first, last)))
+
+    def labels() -> DataFrame:
+        captured = F.col("ts_ms").between(first + BODY_MATCH.lower, last + BODY_MATCH.upper)
+        described = demographic_labels(tables.read(CHANGES).where(captured), as_of)
+        return described.where(F.col("ts_ms").between(first, last))
+
+    return [snapshots, lines, labels]
 
 
-def _nearby_history(held: Increment, reach: int) -> Increment:
-    """Narrow the earlier labels to those that could share a profile with a new one."""
-    if held.first:
-        return held
+def profile_sides(
+    tables: Tables,
+    start_ms: int = 0,
+    end_ms: int = MAX_EPOCH_MS + 1,
+    reach: int = DEFAULT_REACH,
+    as_of: date = DEFAULT_AS_OF,
+) -> list[DataFrame]:
+    """The snapshots, lines and labels of a period, or of all time, computed in batch and stored."""
+    sides = sides_between(tables, start_ms, end_ms, reach, as_of)
+    return together(tables.spark, *(lambda side=side: materialize(side()) for side in sides))
+
+
+def _with_nearby_history(batch: Batch, memory: Store, arrivals: DataFrame, reach: int) -> Increment:
+    """Store new labels, and find the earlier ones that could share a profile with any of them."""
+    new = batch.write(memory, arrivals)
+    if batch.id == 0:
+        return Increment(new, None)
     margin = 2 * reach + SNAPSHOT_WINDOW
-    nearby = around(held.earlier, "label_ms", held.new, "label_ms", -margin, margin)
-    return Increment(held.new, materialize(having_keys(nearby, held.new, ["uid"])))
+    earlier = batch.earlier(memory, near_keys(new, "uid"))
+    nearby = around(earlier, "label_ms", new, "label_ms", -margin, margin)
+    return Increment(new, materialize(having_keys(nearby, new, ["uid"])))
 
 
 def _apply_revisions(batch: Batch, snapshots: Increment) -> Increment:
@@ -143,34 +175,29 @@ def _apply_revisions(batch: Batch, snapshots: Increment) -> Increment:
 
 
 def _new_profiles(
-    snapshots: Increment, lines: Increment, labels: Increment, to_line: Match, to_label: Match
+    _batch: Batch, snapshots: Increment, lines: Increment, labels: Increment, reach: int
 ) -> DataFrame:
-    newly_labelled = new_matches(snapshots, labels, to_label, fan_out_join)
+    newly_labelled = new_matches(snapshots, labels, label_match(reach))
     already_labelled = None
     if not snapshots.first:
         of_buyers = having_keys(snapshots.earlier, lines.new, ["uid"])
-        already_labelled = materialize(fan_out_join(of_buyers, labels.earlier, to_label))
+        already_labelled = materialize(fan_out_join(of_buyers, labels.earlier, label_match(reach)))
     labelled = Increment(materialize(newly_labelled), already_labelled)
-    return with_age_level(new_matches(labelled, lines, to_line, fan_out_join))
+    return with_age_level(new_matches(labelled, lines, line_match(reach)))
 
 
-def start_profile_merge(
-    tables: Tables,
+def merge_label_streams(
+    spark: SparkSession,
     job: Job,
     labels: str,
-    reach_ms: int = DEFAULT_REACH,
-    allowance_ms: int | None = None,
+    reach: int,
+    new_profiles: Callable[[Batch, Increment, Increment, Increment, int], DataFrame],
+    memory: Callable[[Batch, DataFrame], Store],
 ) -> None:
-    """Write profiles from the three label sets in the output location ``labels``.
+    """Write the profiles that each batch's snapshots, lines and labels add to the earlier ones.
 
-    By default late labels count for ever. With ``allowance_ms``, a line may follow its snapshot
-    by that much at most, and labels are forgotten once nothing on time can reach them.
+    ``memory`` gives the state in which a batch keeps its arrivals and finds the earlier ones.
     """
-    spark = tables.spark
-    to_line, to_label, memory = line_match(reach_ms), label_match(reach_ms), State("labels")
-    if allowance_ms is not None:
-        to_line = replace(to_line, upper=min(allowance_ms, reach_ms))
-        memory = State("labels", merge=forget_older("label_ms", 2 * reach_ms + HOUR, ["side"]))
     sides = {
         "snapshot": snapshot_side(
             BEHAVIOUR_LABELS.stream(spark, labels), "window_start", "revision"
@@ -183,15 +210,26 @@ def start_profile_merge(
         return rows.where(F.col("side") == name).select(*sides[name].columns)
 
     def step(batch: Batch, arrivals: DataFrame) -> None:
-        held = _nearby_history(remember(batch, memory, arrivals), reach_ms)
+        held = _with_nearby_history(batch, memory(batch, arrivals), arrivals, reach)
         snapshots, lines, demographics = (held.map(partial(side, name)) for name in sides)
         revised = _apply_revisions(batch, snapshots)
-        profiles = _new_profiles(revised, lines, demographics, to_line, to_label)
+        profiles = new_profiles(batch, revised, lines, demographics, reach)
         batch.write(PROFILES, profiles.withColumn("revision", F.lit(batch.id)))
 
     arrivals = stack(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
-    label_ms = F.coalesce("snapshot_ts_ms", "line_ts_ms", "ts_ms")
-    job.for_each_batch(arrivals.withColumn("label_ms", label_ms), step)
+    label_ms = F.coalesce("window_start", "line_ts_ms", "ts_ms")
+    times = {"label_ms": label_ms, "label_day": floor_to(label_ms, DAY)}
+    job.for_each_batch(arrivals.withColumns(times), step)
+
+
+def start_profile_merge(
+    tables: Tables, job: Job, labels: str, reach_ms: int = DEFAULT_REACH
+) -> None:
+    """Write profiles from the three label sets in the output location ``labels``.
+
+    Late labels count for ever.
+    """
+    merge_label_streams(tables.spark, job, labels, reach_ms, _new_profiles, lambda *_: LABELS_READ)
 
 
 def start_profiles(
@@ -216,16 +254,21 @@ def start_day_profiles(tables: Tables, job: Job) -> None:
     start_profiles(tables, job, reach_ms=DAY, launches=True)
 
 
-def read_profiles(spark: SparkSession, output: str) -> DataFrame:
-    """The published profiles that have not been withdrawn."""
+def standing_rows(spark: SparkSession, output: str, store: Store) -> DataFrame:
+    """The rows of an output of the merge whose snapshot has not been withdrawn."""
     snapshot = ["uid", "snapshot_ts_ms"]
     notices = WITHDRAWN_PROFILES.read(spark, output)
     withdrawn = notices.groupBy(*snapshot).agg(F.max("below_revision").alias("below_revision"))
-    marked = join_groups(PROFILES.read(spark, output), withdrawn, snapshot, "left")
+    marked = join_groups(store.read(spark, output), withdrawn, snapshot, "left")
     standing = marked.where("revision >= coalesce(below_revision, 0)")
     return standing.drop("revision", "below_revision")
 
 
+def read_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """The published profiles that have not been withdrawn."""
+    return standing_rows(spark, output, PROFILES)
+
+
 def user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the whole history, with lines and labels within five days of a snapshot."""
     return read_profiles(spark, run_once(start_profiles, spark, data_dir))

@@ -59,8 +59,8 @@ USER_TAGS = Store(
     merge=_merge_tags,
 )
 
-_DEVICES = State("devices")
-_ORDERS = State("orders", merge=last_versions)
+_DEVICES = State("devices", key="uid")
+_ORDERS = State("orders", key="id", merge=last_versions)
 
 
 def _declared(arrivals: DataFrame, table: str, name: str) -> DataFrame:

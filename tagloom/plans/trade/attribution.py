@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import DAY, to_instant
 from tagloom.functions.values import non_empty
+from tagloom.operators.joins import having_keys
 from tagloom.operators.time_joins import Match, asof_join, fan_out_join
 from tagloom.plans.labels.activity import SET_FIELDS, activity_snapshots, sets_as_text
 from tagloom.plans.labels.behaviour import log_records
 from tagloom.plans.labels.line_matching import distinct_lines
 from tagloom.plans.trade.orders import orders
-from tagloom.session import together
 from tagloom.sources.log import page_views, search_term
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.storage.scratch import materialize
@@ -30,17 +28,18 @@ def _stored_lines(tables: Tables) -> DataFrame:
     return materialize(distinct_lines(tables.read(CHANGES)).select(*_LINE_KEY, *_LINE_FIELDS))
 
 
-def _stored_snapshots(tables: Tables) -> DataFrame:
-    snapshots = sets_as_text(activity_snapshots(materialize(log_records(tables).distinct())))
+def buyer_snapshots(tables: Tables, lines: DataFrame) -> DataFrame:
+    """The stored snapshots of the accounts that have a line. No others are ever built."""
+    records = having_keys(log_records(tables), lines.selectExpr("user_id AS uid"), ["uid"])
+    snapshots = sets_as_text(activity_snapshots(materialize(records.distinct())))
     return materialize(snapshots.selectExpr("uid AS user_id", "ts_ms AS ts", "pv", *SET_FIELDS))
 
 
 def order_activity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line next to every activity snapshot of its buyer from two days around it."""
     tables = Tables(spark, data_dir)
-    lines, snapshots = together(
-        spark, partial(_stored_lines, tables), partial(_stored_snapshots, tables)
-    )
+    lines = _stored_lines(tables)
+    snapshots = buyer_snapshots(tables, lines)
     pairs = fan_out_join(lines, snapshots, Match.within("user_id", "ts_ms", "ts", ACTIVITY_REACH))
     return pairs.select(*_LINE_KEY, "ts", *_LINE_FIELDS, "pv", *SET_FIELDS)
 

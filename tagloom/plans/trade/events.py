@@ -22,7 +22,7 @@ STATUS_EVENTS = {
 }
 
 _MESSAGE = "id string, seq bigint, ts_ms bigint, user_id string, total_amount decimal(16,2)"
-_PUBLISHED = State("events")
+_PUBLISHED = State("events", key="id")
 
 
 def trade_events(envelopes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import HOUR, floor_to, window_columns
 from tagloom.functions.values import MONEY_TOTAL, money_sum
-from tagloom.operators.joins import having_keys, lookup, stack
+from tagloom.operators.joins import lookup, stack
 from tagloom.plans.catalog import lookups
 from tagloom.plans.trade.orders import catalogued_lines, orders
 from tagloom.session import together
@@ -25,8 +25,8 @@ from tagloom.sources.changes import (
 )
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.storage.scratch import materialize
-from tagloom.storage.sinks import published_table, replace_table
-from tagloom.streaming.incremental import Increment, Revision, remember
+from tagloom.storage.sinks import newest_version, publish_version
+from tagloom.streaming.incremental import Revision, recall
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
 from tagloom.streaming.totals import WINDOW_KEYS, Totals
@@ -71,10 +71,12 @@ PROVINCES = Store(
 )
 
 _VERSIONS_KEPT = {
-    "order_info": State("orders", merge=last_versions),
-    "order_detail": State("details", merge=last_versions),
+    "order_info": State("orders", key="id", merge=last_versions),
+    "order_detail": State("details", key="id", merge=last_versions),
     "base_province": PROVINCES,
 }
+# Every detail that ever named an order, so that an order's details can be looked up by their ids.
+_DETAILS_BY_ORDER = State("details_by_order", key="order_id", merge=lambda rows: rows.distinct())
 
 
 def _dated_lines(order_versions: DataFrame, detail_versions: DataFrame) -> DataFrame:
@@ -84,26 +86,32 @@ def _dated_lines(order_versions: DataFrame, detail_versions: DataFrame) -> DataF
     return lookup(details, placed.withColumnRenamed("id", "order_id"), "order_id", "inner")
 
 
-def _revised_lines(order_log: Increment, detail_log: Increment) -> Revision:
+def _revised_lines(batch: Batch, new_orders: DataFrame, new_details: DataFrame) -> Revision:
     """All lines of the orders that a batch touches, without and with that batch.
 
     An order is touched if it changes, or if a detail that names it or used to name it does.
     """
-    if order_log.first:
-        lines = _dated_lines(order_log.new, detail_log.new)
+    if batch.id == 0:
+        lines = _dated_lines(new_orders, new_details)
         return Revision(lines.limit(0), lines)
-    replaced = having_keys(detail_log.earlier, detail_log.new, ["id"])
-    named = stack(replaced, detail_log.new).selectExpr("order_id AS id").dropna()
-    touched = materialize(stack(named, order_log.new.select("id")).distinct())
-    siblings = having_keys(detail_log.earlier, touched.toDF("order_id"), ["order_id"])
-    old_details = having_keys(detail_log.earlier, stack(siblings, detail_log.new), ["id"])
-    old_details = materialize(last_versions(old_details))
-    old_orders = materialize(last_versions(having_keys(order_log.earlier, touched, ["id"])))
+
+    def versions_before(table: str, rows: DataFrame) -> DataFrame:
+        return materialize(last_versions(recall(batch, _VERSIONS_KEPT[table], rows, ["id"])))
+
+    replaced = versions_before("order_detail", new_details)
+    named = stack(replaced, new_details).selectExpr("order_id AS id").dropna()
+    touched = stack(named, new_orders.select("id"))
+    siblings = recall(batch, _DETAILS_BY_ORDER, touched.toDF("order_id"), ["order_id"])
+    old_orders, old_details = together(
+        batch.spark,
+        lambda: versions_before("order_info", touched),
+        lambda: versions_before("order_detail", stack(materialize(siblings), replaced)),
+    )
     return Revision(
         _dated_lines(old_orders, old_details),
         _dated_lines(
-            last_versions(stack(old_orders, order_log.new)),
-            last_versions(stack(old_details, detail_log.new)),
+            last_versions(stack(old_orders, new_orders)),
+            last_versions(stack(old_details, new_details)),
         ),
     )
 
@@ -120,13 +128,15 @@ def _start_line_report(
     def step(batch: Batch, rows: DataFrame) -> None:
         versions = materialize(rows)
 
-        def keep(table: str) -> Increment:
+        def keep(table: str) -> DataFrame:
             own = of_table(versions, table).select("id", "op", *VERSION_ORDER, *wanted[table])
-            return remember(batch, _VERSIONS_KEPT[table], last_versions(own))
+            return batch.write(_VERSIONS_KEPT[table], last_versions(own))
 
-        kept = together(batch.spark, *(partial(keep, table) for table in wanted))
-        logs = dict(zip(wanted, kept, strict=True))
-        lines = _revised_lines(logs["order_info"], logs["order_detail"])
+        naming = of_table(versions, "order_detail").select("order_id", "id").dropna()
+        index = partial(batch.write, _DETAILS_BY_ORDER, naming.distinct())
+        _, *kept = together(batch.spark, index, *(partial(keep, table) for table in wanted))
+        new = dict(zip(wanted, kept, strict=True))
+        lines = _revised_lines(batch, new["order_info"], new["order_detail"])
         report.correct(batch, *map(contribution, lines))
 
     job.for_each_batch(mixed_versions(tables.stream(CHANGES), wanted), step)
@@ -158,12 +168,12 @@ def start_sku_sales(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
         )
 
     _start_line_report(tables, job, _SKU_FIELDS, SKU_SALES, contribution)
-    replace_table(_sku_descriptions(tables), job.output, _SKU_DESCRIPTIONS)
+    publish_version(_sku_descriptions(tables), job.output, _SKU_DESCRIPTIONS)
 
 
 def read_sku_sales(spark: SparkSession, output: str) -> DataFrame:
     """The stored sku report, described by the catalogue of the job's latest start."""
-    described = published_table(spark, output, _SKU_DESCRIPTIONS)
+    described = newest_version(spark, output, _SKU_DESCRIPTIONS)
     return lookup(SKU_SALES.read(spark, output), described, "sku_id").selectExpr(
         *WINDOW_KEYS,
         "sku_id",

@@ -1,7 +1,8 @@
 """Sessions by idle time, for devices whose own visit ids cannot be trusted.
 
 Views are first summed into slots as long as the idle limit. No session can break inside a slot,
-so sessions are found among a device's slots, of which it has a few dozen a day at most.
+so sessions are found among a device's slots, of which it has a few dozen a day at most. Stored
+sessions that new views can reach take part as slots of their own; older ones are not read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from tagloom.functions.values import digest
 from tagloom.operators.joins import join_groups
 from tagloom.sources.log import page_views
 from tagloom.sources.tables import LOG, Tables
-from tagloom.streaming.incremental import first_arrivals, revise
+from tagloom.storage.scratch import materialize
+from tagloom.streaming.incremental import first_arrivals, recall_since
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State
 from tagloom.streaming.totals import Totals
@@ -28,57 +30,60 @@ SESSIONS = Totals(
 _SUMS = ("pv", "search_count", "dur_sum")
 
 
-def _view_slots(views: DataFrame, idle_ms: int) -> DataFrame:
-    return views.withColumn("slot", floor_to(F.col("ts"), idle_ms)).selectExpr(
-        "mid",
-        "slot",
-        "nullif(uid, '') AS uid",
-        "ts AS first_ts",
-        "ts AS last_ts",
-        "1 AS pv",
-        "IF(item_type = 'keyword', 1, 0) AS search_count",
-        "during_time AS dur_sum",
-    )
+def _add_up(visits: DataFrame) -> DataFrame:
+    """One row per session and account. A row that was taken back cancels out."""
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS)
+    return visits.groupBy(*SESSIONS.keys, "uid").agg(*sums).where("pv != 0")
+
 
+_SEEN_VIEWS = State("views", layout=("ts",))
+_VISITS = State("visits", key="mid", layout=("mid", "end_ts"), merge=_add_up)
 
-def _slot_totals(slots: DataFrame) -> DataFrame:
-    return slots.groupBy("mid", "slot", "uid").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        *(F.sum(name).alias(name) for name in _SUMS),
+
+def _view_slots(views: DataFrame, idle_ms: int) -> DataFrame:
+    slot = floor_to(F.col("ts"), idle_ms).alias("slot")
+    return views.groupBy("mid", slot, F.expr("nullif(uid, '') AS uid")).agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("pv"),
+        F.expr("count_if(item_type = 'keyword') AS search_count"),
+        F.sum("during_time").alias("dur_sum"),
     )
 
 
-def _sessions(slots: DataFrame, idle_ms: int) -> DataFrame:
+def _join_slots(slots: DataFrame, idle_ms: int) -> DataFrame:
+    """Give every slot the start and end of its session, and add them up."""
     spans = slots.groupBy("mid", "slot").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        F.min("start_ts").alias("first_ts"), F.max("end_ts").alias("last_ts")
     )
-    in_time = Window.partitionBy("mid").orderBy("slot")
-    starts = (
-        spans.withColumn("idle", F.col("first_ts") - F.lag("last_ts").over(in_time))
+    in_time = Window.partitionBy("mid").orderBy("first_ts")
+    busy_until = F.max("last_ts").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    bounds = (
+        spans.withColumn("idle", F.col("first_ts") - busy_until)
         .withColumn("opens_at", F.expr(f"IF(idle <= {idle_ms}, NULL, first_ts)"))
-        .select("mid", "slot", F.max("opens_at").over(in_time).alias("start_ts"))
-    )
-    return (
-        join_groups(slots, starts, ["mid", "slot"], "inner")
-        .groupBy("mid", "start_ts")
-        .agg(
-            F.max("last_ts").alias("end_ts"),
-            F.count_distinct("uid").alias("account_count"),
-            *(F.sum(name).alias(name) for name in _SUMS),
-        )
+        .withColumn("start_ts", F.max("opens_at").over(in_time))
+        .withColumn("end_ts", F.max("last_ts").over(Window.partitionBy("mid", "start_ts")))
     )
+    return _add_up(join_groups(slots.drop("start_ts", "end_ts"), bounds, ["mid", "slot"], "inner"))
 
 
 def start_sessions(tables: Tables, job: Job, idle_ms: int = 30 * MINUTE) -> None:
     """Keep each device's sessions. A new view extends one, and a late view can join two."""
-    seen, slots = State("views"), State("slots", merge=_slot_totals)
 
     def step(batch: Batch, views: DataFrame) -> None:
         message = [name for name in views.columns if name != "seq"]
-        new = first_arrivals(batch, seen, views, message, time="ts")
-        revised = revise(batch, slots, _view_slots(new, idle_ms), ["mid"])
-        SESSIONS.correct(batch, *(_sessions(rows, idle_ms) for rows in revised))
+        new = first_arrivals(batch, _SEEN_VIEWS, views, message)
+        slots = _view_slots(new, idle_ms)
+        before = slots.limit(0)
+        if batch.id > 0:
+            reach = new.selectExpr("mid", f"ts - {idle_ms} AS end_ts")
+            before = materialize(_add_up(recall_since(batch, _VISITS, reach, "end_ts")))
+        as_slots = before.withColumn("slot", -1 - F.col("start_ts"))
+        taken_back = before.selectExpr(*SESSIONS.keys, "uid", *(f"-{n} AS {n}" for n in _SUMS))
+        after = materialize(_join_slots(slots.unionByName(as_slots), idle_ms))
+        batch.write(_VISITS, _add_up(after.unionByName(taken_back)))
+        accounts = {"account_count": F.isnotnull("uid").cast("int")}
+        SESSIONS.correct(batch, before.withColumns(accounts), after.withColumns(accounts))
 
     stream = page_views(tables.stream(LOG), "uid", "item_type", "during_time", "value")
     job.for_each_batch(stream.withColumn("value", digest(F.col("value"))), step)

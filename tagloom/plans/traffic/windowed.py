@@ -45,7 +45,7 @@ def _visit_totals(views: DataFrame) -> DataFrame:
 
 def start_traffic_report(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
     """Keep visitors, visits, views and time on page per window, version, channel, area and flag."""
-    visits = State("visits", merge=_visit_totals)
+    visits = State("visits", layout=("window_start",), merge=_visit_totals)
 
     def cell_totals(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*_TRAFFIC_CELL).agg(
@@ -61,7 +61,7 @@ def start_traffic_report(tables: Tables, job: Job, window_ms: int = HOUR) -> Non
         measured = views.withColumnRenamed("during_time", "dur_sum").withColumns(
             {"window_start": _window_start(window_ms), "pv_ct": F.lit(1)}
         )
-        revised = revise(batch, visits, measured, _TRAFFIC_CELL, time="window_start")
+        revised = revise(batch, visits, measured, _TRAFFIC_CELL)
         TRAFFIC.correct(batch, *map(cell_totals, revised))
 
     job.for_each_batch(events(tables.stream(LOG), *_SEGMENT, "sid", "during_time", "start"), step)
@@ -72,12 +72,13 @@ def _revise_daily_firsts(
 ) -> Revision:
     """The first ``ts`` per ``who`` and ``day``: of the touched days, or of all days of theirs."""
     firsts = State(
-        "daily_firsts", merge=lambda seen: seen.groupBy(*who, "day").agg(F.min("ts").alias("ts"))
+        "daily_firsts",
+        key=who[0] if all_days else None,
+        layout=() if all_days else ("day",),
+        merge=lambda seen: seen.groupBy(*who, "day").agg(F.min("ts").alias("ts")),
     )
     dated = rows.withColumn("day", _window_start(DAY))
-    if all_days:
-        return revise(batch, firsts, dated, who)
-    return revise(batch, firsts, dated, [*who, "day"], time="day")
+    return revise(batch, firsts, dated, who if all_days else [*who, "day"])
 
 
 def _count_in_windows(

@@ -11,15 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom.sources.tables import CHANGES, LOG, SCHEMAS
 
-# ``seq`` is offset * MAX_PARTITIONS + partition: unique in a topic and rising in each partition,
-# which is the only order that Kafka promises. Producers should key by device or by row. Jobs that
-# judge lateness by the order of a whole topic need one with a single partition.
+# Read directly, ``seq`` is offset * MAX_PARTITIONS + partition: unique in a topic and rising in
+# each partition, which is the only order that Kafka promises. Jobs that go by the order of a whole
+# topic should read what ``topic-landing`` writes, where ``seq`` rises across partitions too.
 MAX_PARTITIONS = 1 << 16
 
 
 def decode_records(records: DataFrame, name: str) -> DataFrame:
-    """Kafka's records as rows of the log, or of the change topic if they are Debezium JSON."""
-    seq = (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq")
+    """Kafka's records as rows of the log, or of the change topic if they are Debezium JSON.
+
+    Records that have been given a ``seq`` keep it.
+    """
+    by_partition = F.col("offset") * MAX_PARTITIONS + F.col("partition")
+    seq = F.col("seq") if "seq" in records.columns else by_partition.alias("seq")
     text = F.col("value").cast("string")
     if name == LOG:
         key = F.col("key").cast("string")
@@ -53,9 +57,13 @@ class KafkaSource:
         """All messages that the topic still holds."""
         return decode_records(spark.read.load(format="kafka", **self.reader_options()), name)
 
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Kafka's own records as a stream. Partitions that are added later are picked up."""
+        return spark.readStream.load(format="kafka", **self.reader_options())
+
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        """The topic as a stream. Partitions that are added later are picked up."""
-        return decode_records(spark.readStream.load(format="kafka", **self.reader_options()), name)
+        """The topic's rows as a stream."""
+        return decode_records(self.records(spark), name)
 
 
 def producer_options(servers: str, topic: str | None = None) -> dict[str, str]:

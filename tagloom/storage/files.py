@@ -38,6 +38,10 @@ class Folder:
         is_file = self._system.isFile(self._path)
         return self._system.getFileStatus(self._path).getLen() if is_file else None
 
+    def total_size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder does not exist."""
         if not self.exists():

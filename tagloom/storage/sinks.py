@@ -2,7 +2,8 @@
 
 A result is written out of sight and then renamed into place, so a stopped run leaves nothing half
 written. What it replaces is kept under ``_replaced``, where readers do not look, so that a bad
-run can be rolled back.
+run can be rolled back. A table that is built on its own earlier contents must never be missing,
+not even between two renames, so it is published in numbered versions instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tagloom.storage.files import Folder, staging_folder
 DAY_COLUMN = "ds"
 REPLACED = "_replaced"
 
+_VERSION = "version-"
+
 
 def _archive(parent: Folder, name: str) -> None:
     current = parent / name
@@ -35,19 +38,32 @@ def replacing(spark: SparkSession, output: str, name: str) -> Iterator[str]:
         staged.move_to(parent / name)
 
 
-def published_table(spark: SparkSession, output: str, name: str) -> DataFrame | None:
-    """The Parquet table that an earlier run published, if there is one."""
+def _newest_number(table: Folder) -> int:
+    names = (name for name in table.names() if name.startswith(_VERSION))
+    return max((int(name.removeprefix(_VERSION)) for name in names), default=0)
+
+
+def newest_version(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """The table as ``publish_version`` last left it, if it ever ran to its end."""
     table = Folder(spark, output) / name
-    return spark.read.parquet(table.path) if table.exists() else None
+    number = _newest_number(table)
+    return spark.read.parquet(f"{table.path}/{_VERSION}{number}") if number else None
+
+
+def publish_version(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Make the rows the next version of ``output/name``, by one rename, and return them."""
+    table = Folder(rows.sparkSession, output) / name
+    version = table / f"{_VERSION}{_newest_number(table) + 1}"
+    with staging_folder(table) as staged:
+        rows.write.parquet(staged.path)
+        staged.move_to(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
 
 
 def replace_table(
     rows: DataFrame, output: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Publish the rows as ``output/name`` and return them as stored.
-
-    The rows may be computed from the table that they replace.
-    """
+    """Publish the rows as ``output/name`` and return them as stored."""
     spark = rows.sparkSession
     with replacing(spark, output, name) as path:
         rows.write.save(path, file_format, **options)

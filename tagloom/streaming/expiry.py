@@ -2,33 +2,40 @@
 
 Time is taken from the data in whole seconds, so a replay forgets at the same rows. Whether a row
 writes depends on when the last write was, which no window function can express. Rows are first
-reduced to one per key and second, and a short Python loop then walks through those.
+reduced to one per key and second. A pause of one lifetime always clears the memory, so a key's
+seconds fall into independent runs. A run of one is settled at once, and a short Python loop walks
+through the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import SECOND, floor_to
 from tagloom.operators.dedupe import last_by
 from tagloom.operators.joins import join_groups, stack
+from tagloom.operators.running import Frame, running_max, with_running
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import around
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
-from tagloom.streaming.watermarks import forget_older
+from tagloom.streaming.watermarks import forgetting
 
+_TICK = ("key", "tick", "offer", "first_seq", "resumed")
 _WALKED = (
     "key string, tick bigint, offer bigint, first_seq bigint, resumed boolean, "
     "held bigint, writes boolean"
 )
 
 
+def _last_writes(writes: DataFrame) -> DataFrame:
+    return last_by(writes, ["key"], ["tick", "offer"])
+
+
 @dataclass(frozen=True)
 class ExpiringMemory:
     """Remembers the first number that a key offers, for ``ttl_ms``.
@@ -52,21 +59,43 @@ class ExpiringMemory:
         ticks = rows.groupBy("key", "tick").agg(
             best.alias("offer"), F.min("seq").alias("first_seq"), F.lit(False).alias("resumed")
         )
-        state = State(self.name, merge=self._unexpired)
-        earlier = batch.earlier(state)
-        if earlier is not None:
-            alive = self._unexpired(around(earlier, "tick", rows, "tick", -self.ttl_ms))
+        now = rows.agg(F.min("tick")).first()[0] if batch.id > 0 else None
+        state = State(self.name, layout=("tick",), merge=_last_writes)
+        state = forgetting(state, "tick", now, self.ttl_ms)
+        if now is not None:
+            alive = _last_writes(batch.earlier(state))
             ticks = stack(ticks, alive.withColumn("resumed", F.lit(True)))
-        in_order = ticks.repartition("key").sortWithinPartitions("key", "tick", F.desc("resumed"))
-        walked = materialize(in_order.mapInPandas(self._walker(), _WALKED))
-        batch.write(state, self._unexpired(walked.where("writes").drop("held", "writes")))
-        memory = walked.where("NOT resumed").selectExpr(
+        alone, in_runs = self.split_runs(ticks)
+        ordered = in_runs.repartition("key", "run").select(*_TICK)
+        ordered = ordered.sortWithinPartitions("key", "tick", F.desc("resumed"))
+        walked = materialize(ordered.mapInPandas(self._walker(), _WALKED))
+        settled = stack(walked, alone.select(*_TICK, F.lit(True).alias("writes")))
+        own = settled.where("NOT resumed")
+        batch.write(state, _last_writes(own.where("writes").select("key", "tick", "offer")))
+        memory = own.selectExpr(
             "key", "tick", "first_seq", "held", "IF(writes, offer, held) AS settled"
         )
         return join_groups(rows, memory, ["key", "tick"], "inner")
 
-    def _unexpired(self, writes: DataFrame) -> DataFrame:
-        return last_by(forget_older("tick", self.ttl_ms)(writes), ["key"], ["tick"])
+    def newer(self, batch: Batch, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The rows, taken in ``order``, that offer more than their key ``held`` just before."""
+        candidates = materialize(self.recall(batch, rows).where("held IS NULL OR offer > held"))
+        just_written = running_max("offer", Frame.BEFORE)
+        return (
+            with_running(candidates, ["key", "tick"], order, just_written=just_written)
+            .withColumn("held", F.greatest("held", "just_written"))
+            .where("held IS NULL OR offer > held")
+        )
+
+    def split_runs(self, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ticks that no other of their key can affect, and the rest with their ``run``."""
+        in_time = Window.partitionBy("key").orderBy("tick")
+        tick = F.col("tick")
+        follows = (tick - F.lag(tick).over(in_time) < self.ttl_ms).eqNullSafe(True)
+        precedes = (F.lead(tick).over(in_time) - tick < self.ttl_ms).eqNullSafe(True)
+        marked = ticks.withColumns({"run": F.when(~follows, tick), "linked": follows | precedes})
+        runs = materialize(marked.withColumn("run", F.max("run").over(in_time)))
+        return runs.where("NOT linked"), runs.where("linked")
 
     def _walker(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The loop, as a closure over plain values so that executors need not import this."""

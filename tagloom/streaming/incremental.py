@@ -2,8 +2,8 @@
 
 Spark's state store suits state that a watermark clears. These jobs may never forget, care about
 arrival order inside a batch and have hot keys, so they keep state as Parquet tables instead. A
-batch reads only the part of that history which shares its keys and, where there is one, its range
-of time; the time filter reaches the files' statistics, so older files are skipped.
+batch reads only the pages of that history which can hold its keys or times, so its cost follows
+its own size and not the job's age.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.dedupe import first_by, keep_newer
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys
-from tagloom.operators.time_joins import Match, interval_join
+from tagloom.operators.time_joins import Match, fan_out_join
+from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import Store
@@ -54,49 +55,44 @@ def remember(batch: Batch, store: Store, rows: DataFrame) -> Increment:
     return Increment(batch.write(store, rows), batch.earlier(store))
 
 
-def around(
-    history: DataFrame, time: str, new: DataFrame, new_time: str, lower: int = 0, upper: int = 0
-) -> DataFrame:
-    """The history from ``lower`` after the earliest new row to ``upper`` after the latest.
+def recall(batch: Batch, store: Store, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What earlier batches stored under the ``keys`` of some stored rows, unmerged.
 
-    Rows without a time cannot be ruled out, and stay.
+    The keys must include the store's own ``key``, or else the first column of its ``layout``.
     """
-    earliest, latest = new.agg(F.min(new_time), F.max(new_time)).first()
-    if earliest is None:
-        return history.where(F.isnull(time))
-    return history.where(F.col(time).between(earliest + lower, latest + upper) | F.isnull(time))
+    if store.key:
+        nearby = batch.earlier(store, near_keys(rows, store.key))
+    else:
+        nearby = around(batch.earlier(store), store.layout[0], rows, store.layout[0])
+    return having_keys(nearby, rows, keys)
 
 
-def revise(
-    batch: Batch, store: Store, rows: DataFrame, scope: Sequence[str], time: str | None = None
-) -> Revision:
-    """Merge rows into a keyed store and return what it holds for their ``scope`` keys.
+def recall_since(batch: Batch, store: Store, rows: DataFrame, time: str) -> DataFrame:
+    """What earlier batches stored under each key of stored rows, from its first ``time`` on."""
+    nearby = batch.earlier(store, near_keys(rows, store.key, time))
+    firsts = rows.groupBy(store.key).agg(F.min(time).alias("_since"))
+    matched = join_groups(nearby, firsts, [store.key], "inner")
+    return matched.where(f"{time} >= _since").drop("_since")
 
-    ``time`` names a scope key that is a time, by which older files can be skipped.
-    """
-    held = remember(batch, store, store.merged(rows))
-    if held.first:
-        return Revision(held.new.limit(0), held.new)
-    earlier = held.earlier if time is None else around(held.earlier, time, held.new, time)
-    before = materialize(store.merged(having_keys(earlier, held.new, scope)))
-    return Revision(before, store.merged(before.unionByName(held.new)))
 
+def revise(batch: Batch, store: Store, rows: DataFrame, scope: Sequence[str]) -> Revision:
+    """Merge rows into a keyed store and return what it holds for their ``scope`` keys."""
+    new = batch.write(store, store.merged(rows))
+    if batch.id == 0:
+        return Revision(new.limit(0), new)
+    before = materialize(store.merged(recall(batch, store, new, scope)))
+    return Revision(before, store.merged(before.unionByName(new)))
 
-def first_arrivals(
-    batch: Batch, store: Store, rows: DataFrame, keys: Sequence[str], time: str | None = None
-) -> DataFrame:
+
+def first_arrivals(batch: Batch, store: Store, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row with the smallest ``seq`` of each key that no earlier batch has seen.
 
-    They are added to ``store``, which serves as the memory. ``time`` names a column on which all
-    rows of a key agree, by which older files can be skipped.
+    They are added to ``store``, which serves as the memory.
     """
     firsts = first_by(rows, keys, ["seq"])
-    seen = batch.earlier(store)
-    if seen is not None:
+    if batch.id > 0:
         firsts = materialize(firsts)
-        if time is not None:
-            seen = around(seen, time, firsts, time)
-        firsts = lacking_keys(firsts, having_keys(seen, firsts, keys), keys)
+        firsts = lacking_keys(firsts, recall(batch, store, firsts, keys), keys)
     return batch.write(store, firsts)
 
 
@@ -109,32 +105,27 @@ def newer_arrivals(
     time: str,
 ) -> DataFrame:
     """``keep_newer`` across batches. The kept rows are added to ``store``, which is the memory."""
-    earlier = batch.earlier(store)
-    if earlier is not None:
+    if batch.id > 0:
         rows = materialize(rows)
-        newest = having_keys(earlier, rows, keys).groupBy(*keys).agg(F.max(time).alias("_seen"))
+        newest = recall(batch, store, rows, keys).groupBy(*keys).agg(F.max(time).alias("_seen"))
         marked = join_groups(rows, newest, keys, "left")
         rows = marked.where(f"_seen IS NULL OR {time} > _seen").drop("_seen")
     return batch.write(store, keep_newer(rows, keys, order, time))
 
 
-def new_matches(
-    left: Increment,
-    right: Increment,
-    match: Match,
-    join: Callable[[DataFrame, DataFrame, Match], DataFrame] = interval_join,
-) -> DataFrame:
-    """The matching pairs that have a row of this batch on at least one side."""
+def new_matches(left: Increment, right: Increment, match: Match) -> DataFrame:
+    """The matching pairs of two stored tables that have a row of this batch on either side."""
     partners = right.new
     if not right.first:
         reachable = around(
             right.earlier, match.right_time, left.new, match.left_time, match.lower, match.upper
         )
-        partners = partners.unionByName(having_keys(reachable, left.new, [match.key]))
-    pairs = join(left.new, partners, match)
+        partners = partners.unionByName(materialize(having_keys(reachable, left.new, [match.key])))
+    pairs = fan_out_join(left.new, partners, match)
     if left.first:
         return pairs
     waiting = around(
         left.earlier, match.left_time, right.new, match.right_time, -match.upper, -match.lower
     )
-    return pairs.unionByName(join(having_keys(waiting, right.new, [match.key]), right.new, match))
+    waiting = materialize(having_keys(waiting, right.new, [match.key]))
+    return pairs.unionByName(fan_out_join(waiting, right.new, match))

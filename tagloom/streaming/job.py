@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from threading import Event
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -128,12 +128,12 @@ class Batch:
             self.job.claim(self.spark, store.name)
         return store.append(self._root(store), self.id, rows)
 
-    def earlier(self, store: Store) -> DataFrame | None:
+    def earlier(self, store: Store, only: Column | None = None) -> DataFrame | None:
         """The unmerged rows that earlier batches wrote; None in the job's first batch.
 
         A retry sees the same rows, whatever its failed attempt had already written.
         """
-        rows = store.read_before(self.spark, self._root(store), self.id)
+        rows = store.read_before(self.spark, self._root(store), self.id, only)
         if rows is None and self.id > 0:
             raise FileNotFoundError(
                 f"{self._root(store)}/{store.name} is gone, or the job's options have changed"

@@ -17,7 +17,7 @@ from tagloom.streaming.job import Batch, Job
 from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import State, Store
 
-_CHANGES_READ = State("changes")
+_CHANGES_READ = State("changes", layout=("table_name", "ts_ms"))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ holds only what each batch changed; its ``merge`` folds those changes together o
 
 Every ``COMPACT_EVERY`` batches of a Parquet store are also merged into one folder under
 ``_compacted``, as many of those into a larger one, and so on. A read therefore opens a few dozen
-folders at most, and no batch has to rewrite the whole table.
+folders at most, and no batch has to rewrite the whole table. A store that is looked into by key or
+time keeps its files sorted, so that ``storage.pruning`` can skip nearly all of them.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.storage.files import Folder, staging_folder
+from tagloom.storage.pruning import FINE_GRAINED, PLACE, place_of
 
 COMPACT_EVERY = 16
+FILE_BYTES = 64 << 20
 
 _BATCH = "batch="
 _COMPACTED = "_compacted"
@@ -42,6 +45,9 @@ class Store:
 
     ``merge`` must give the same result however its input is grouped, and the rows of a single
     batch must already be merged. ``split_by`` names a column whose values get files of their own.
+
+    Files are sorted by the columns in ``layout``, or else by ``key``. That is a text id, which is
+    stored and sorted by its ``place_of``. Rows that fail the SQL condition ``alive`` are forgotten.
     """
 
     name: str
@@ -49,6 +55,9 @@ class Store:
     file_format: str = "parquet"
     merge: Callable[[DataFrame], DataFrame] | None = None
     split_by: str | None = None
+    key: str | None = None
+    layout: tuple[str, ...] = ()
+    alive: str | None = None
 
     def append(self, root: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
@@ -61,19 +70,21 @@ class Store:
             self._compact(folder, batch_id, rows.schema)
         return self._scan(spark, [path], rows.schema)
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The store as of its last complete batch."""
+    def read(self, spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
+        """The store as of its last complete batch. ``only`` filters it before it is merged."""
         paths = [span.path for span in _cover(_spans(Folder(spark, f"{root}/{self.name}")))]
         if not paths:
             return _no_rows(spark, self.schema)
-        rows = self._scan(spark, paths, self.schema)
+        rows = self._select(spark, paths, self.schema, only)
         return self.merged(rows) if len(paths) > 1 else rows
 
-    def read_before(self, spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    def read_before(
+        self, spark: SparkSession, root: str, batch_id: int, only: Column | None = None
+    ) -> DataFrame | None:
         """What earlier batches stored, if anything. Filter it, then pass it to ``merged``."""
         spans = _spans(Folder(spark, f"{root}/{self.name}"))
         paths = [span.path for span in _cover([span for span in spans if span.last < batch_id])]
-        return self._scan(spark, paths, self.schema) if paths else None
+        return self._select(spark, paths, self.schema, only) if paths else None
 
     def stream(self, spark: SparkSession, root: str) -> DataFrame:
         """The rows of every batch as a stream, for a job further down."""
@@ -97,28 +108,52 @@ class Store:
     ) -> DataFrame:
         return spark.read.load(paths, self.file_format, schema, recursiveFileLookup=True)
 
-    def _commit(self, rows: DataFrame, folder: Folder, name: str) -> str:
+    def _select(
+        self, spark: SparkSession, paths: list[str], schema: str | None, only: Column | None = None
+    ) -> DataFrame:
+        if self.key and schema:
+            schema = f"{schema}, {PLACE} bigint"
+        rows = self._scan(spark, paths, schema).where(self.alive or "true")
+        return (rows if only is None else rows.where(only)).drop(PLACE)
+
+    def _order(self) -> list[str]:
+        names = self.layout or ([self.key] if self.key else [])
+        return [PLACE if name == self.key else name for name in names]
+
+    def _commit(self, rows: DataFrame, folder: Folder, name: str, files: int | None = None) -> str:
+        """Write a folder. Given a number of ``files``, each holds a range of the sort order."""
         target = folder / name
-        if not target.exists():
-            writer = rows.write
-            if self.split_by is not None:
-                writer = rows.withColumn("part", F.col(self.split_by)).write.partitionBy("part")
-            with staging_folder(folder) as staged:
-                writer.save(staged.path, self.file_format)
-                staged.move_to(target, disposable=isinstance(self, State))
+        if target.exists():
+            return target.path
+        parts = ["part"] if self.split_by else []
+        if self.split_by:
+            rows = rows.withColumn("part", F.col(self.split_by))
+        if self.key:
+            rows = rows.withColumn(PLACE, place_of(self.key))
+        if order := self._order():
+            ranged = rows.repartitionByRange(files, *parts, *order) if files else rows
+            rows = ranged.sortWithinPartitions(*parts, *order)
+        writer = rows.write.options(**(FINE_GRAINED if order else {}))
+        with staging_folder(folder) as staged:
+            writer.save(staged.path, self.file_format, partitionBy=parts or None)
+            staged.move_to(target, disposable=isinstance(self, State))
         return target.path
 
     def _compact(self, folder: Folder, batch_id: int, schema: StructType) -> None:
+        """Merge the batches that are due. A large batch is sorted across its files at once."""
         batches, length = batch_id + 1, 1
         while batches > 0 and batches % (length * COMPACT_EVERY) == 0:
             length *= COMPACT_EVERY
-        if length == 1:
+        if length == 1 and not self._order():
             return
         first = batches - length
         inside = [span for span in _spans(folder) if first <= span.first and span.last <= batch_id]
-        rows = self._scan(folder.spark, [span.path for span in _cover(inside)], schema)
-        compacted = self.merged(rows).to(rows.schema)
-        self._commit(compacted, folder, f"{_COMPACTED}/{first}-{batch_id}")
+        paths = [span.path for span in _cover(inside)]
+        files = sum(Folder(folder.spark, path).total_size() for path in paths) // FILE_BYTES + 1
+        if length > 1 or files > 1:
+            rows = self._select(folder.spark, paths, schema.toNullable().toDDL())
+            compacted = self.merged(rows).to(rows.schema)
+            self._commit(compacted, folder, f"{_COMPACTED}/{first}-{batch_id}", files)
 
 
 class State(Store):
@@ -167,9 +202,9 @@ def _spans(folder: Folder) -> list[_Span]:
 
 
 def _cover(spans: Sequence[_Span]) -> list[_Span]:
-    """The fewest spans that hold each batch once."""
+    """The fewest spans that hold each batch once. Of two equal ones, the compacted is taken."""
     chosen: list[_Span] = []
-    for span in sorted(spans, key=lambda span: (span.first, -span.last)):
+    for span in sorted(spans, key=lambda span: (span.first, -span.last, span.path)):
         if not chosen or span.first > chosen[-1].last:
             chosen.append(span)
     return chosen

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from tagloom.functions.clock import SECOND
 from tagloom.operators.running import running_max, with_running
 from tagloom.operators.time_joins import Match
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Transform, remember
 from tagloom.streaming.job import Batch, Job
-from tagloom.streaming.store import State
+from tagloom.streaming.store import State, Store
 
 SOURCE_ALLOWANCE = 3 * SECOND
 
@@ -31,31 +31,43 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_CLOCK = State("clock", merge=lambda rows: rows.agg(F.max("clock_ms").alias("clock_ms")))
 
+def _newest(clocks: DataFrame) -> DataFrame:
+    return clocks.agg(*(F.max(name).alias(name) for name in clocks.columns))
 
-def with_stream_clock(batch: Batch, rows: DataFrame, time: str) -> DataFrame:
+
+def clock_before(batch: Batch, name: str) -> int | None:
+    """Where a clock stood before this batch.
+
+    If it follows several streams, the slowest counts. It is None until each has had a row.
+    """
+    clocks = batch.earlier(State(name))
+    so_far = [None] if clocks is None else list(_newest(clocks).first())
+    return None if None in so_far else min(so_far)
+
+
+def advance_clock(batch: Batch, name: str, rows: DataFrame, *times: str) -> int | None:
+    """Note the newest of a batch's ``times``, one per stream, and return the ``clock_before``."""
+    batch.write(State(name, merge=_newest), _newest(rows.select(*times)))
+    return clock_before(batch, name)
+
+
+def with_stream_clock(
+    batch: Batch, rows: DataFrame, time: str, order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Add ``clock_ms``, the greatest ``time`` that had arrived up to and including each row."""
     rows = materialize(rows)
-    clocks = remember(batch, _CLOCK, rows.agg(F.max(time).alias("clock_ms")))
-    clocked = with_running(rows, [], ["seq"], clock_ms=running_max(time))
-    if clocks.first:
-        return clocked
-    so_far = _CLOCK.merged(clocks.earlier).scalar()
-    return clocked.withColumn("clock_ms", F.greatest("clock_ms", so_far))
+    so_far = advance_clock(batch, "clock", rows, time)
+    clocked = with_running(rows, [], order, clock_ms=running_max(time))
+    return clocked.withColumn("clock_ms", F.greatest("clock_ms", F.lit(so_far).cast("bigint")))
 
 
-def forget_older(time: str, horizon: int, streams: Sequence[str] = ()) -> Transform:
-    """A ``merge`` for state that drops rows more than ``horizon`` behind the newest.
+def forgetting(store: Store, time: str, clock_ms: int | None, horizon: int = 0) -> Store:
+    """The store without the rows that are more than ``horizon`` behind the clock, if it has one.
 
-    If the state holds several streams, told apart by the ``streams`` columns, the slowest counts.
+    They are left out of every read from now on, and dropped when the store is next compacted.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*streams).agg(F.max(time).alias("newest")).agg(F.min("newest"))
-        return rows.where(F.col(time) >= newest.scalar() - horizon)
-
-    return merge
+    return store if clock_ms is None else replace(store, alive=f"{time} >= {clock_ms - horizon}")
 
 
 def watermarked(stream: DataFrame, time: str, allowance: int) -> DataFrame:

@@ -9,14 +9,28 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tagloom.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tagloom.operators.time_joins import Match
 from tagloom.plans.labels import expiring
-from tagloom.plans.profiles.bounded import profile_with_late_drops, start_bounded_profiles
+from tagloom.plans.labels.behaviour import read_behaviour_labels
+from tagloom.plans.profiles.bounded import (
+    profile_with_late_drops,
+    read_late_scores,
+    start_bounded_profiles,
+)
 from tagloom.plans.profiles.merge import read_profiles
-from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.streaming.watermarks import for_each_stateful_batch, forget_older, watermarked_join
+from tagloom.sources.tables import CHANGES, LOG, FileSource, Tables
+from tagloom.streaming import store
+from tagloom.streaming.incremental import remember
+from tagloom.streaming.job import Batch
+from tagloom.streaming.watermarks import (
+    advance_clock,
+    for_each_stateful_batch,
+    forgetting,
+    watermarked_join,
+)
 from tests.support import (
     MIDNIGHT,
     TOPICS,
@@ -27,8 +41,11 @@ from tests.support import (
     expected,
     forget_last_commits,
     frame,
+    rows_of,
 )
 
+PAIR = ("uid", "snapshot_ts_ms", "order_seq", "detail_seq")
+
 
 def run_in_two_halves(spark, shop, job, start):
     """Run a job over the given topics with a crash and a restart in the middle."""
@@ -127,8 +144,8 @@ def on_time(arrivals):
     return [seq for (seq, time), clock in zip(timed, newest, strict=True) if clock - time <= 3000]
 
 
-def profiles_without_late_rows(folder, scratch: Path):
-    """The exact profiles of the on-time rows, less open windows and lines that come too late."""
+def punctual_shop(folder, scratch: Path) -> str:
+    """A copy of the tables with only the rows that pass the gates."""
     used = ("order_info", "order_detail", "user_info", "user_info_sup_msg")
     changes = columns_of(folder, "row_versions", "seq", "ts_ms", "table_name")
     kept = {
@@ -139,19 +156,25 @@ def profiles_without_late_rows(folder, scratch: Path):
     for topic, seqs in kept.items():
         rows = pq.read_table(f"{folder}/{topic}.parquet")
         punctual.add_file(topic, rows.filter(pc.is_in(rows["seq"], pa.array(seqs))))
-    watermark = max(ts for ts, uid in columns_of(punctual.folder, "page_views", "ts", "uid") if uid)
-    closed_before = (watermark - 3001) // (2 * MINUTE) * (2 * MINUTE)
-    order_times = {seq: ts_ms for seq, ts_ms, _ in changes}
-    return [
-        tuple(row.values())
-        for row in expected(punctual.folder, "user_profile_job").to_pylist()
-        if order_times[row["order_seq"]] - 5000 <= row["snapshot_ts_ms"] < closed_before
-    ]
+    return punctual.folder
 
 
 def test_bounded_profiles_resume_and_account_for_what_they_drop(spark, shop, job, tmp_path):
     run_in_two_halves(spark, shop, job, start_bounded_profiles)
-    wanted = profiles_without_late_rows(data_dir("sf0.01"), tmp_path / "punctual")
+    punctual = punctual_shop(data_dir("sf0.01"), tmp_path / "punctual")
+    assert_same_rows(read_behaviour_labels(spark, job.output), expected(punctual, "page_label_job"))
+    lines = columns_of(punctual, "order_label_lookup_job", "user_id", "ts_ms", *PAIR[2:])
+    pairs = {
+        (uid, viewed, *line)
+        for uid, viewed in columns_of(punctual, "page_label_job", "uid", "ts_ms")
+        for buyer, bought, *line in lines
+        if uid == buyer and abs(viewed - bought) <= 5 * DAY
+    }
+    late = set(rows_of(read_late_scores(spark, job.output).select(*PAIR)))
+    passed = set(rows_of(spark.read.parquet(f"{job.checkpoint}/merge/state/scores").select(*PAIR)))
+    assert late | passed == pairs and not late & passed
+    exact = [tuple(row.values()) for row in expected(punctual, "user_profile_job").to_pylist()]
+    wanted = [row for row in exact if row[:4] in passed]
     assert len(wanted) > 1000
     assert_same_rows(read_profiles(spark, job.output), wanted)
     dropped = spark.read.json(f"{job.output}/changes_rejected").where("verdict = 'late'").collect()
@@ -162,17 +185,48 @@ def test_bounded_profiles_resume_and_account_for_what_they_drop(spark, shop, job
 def test_rows_exactly_on_the_allowance_still_count(spark, shop):
     shop.change("user_info", MIDNIGHT, id=1)
     shop.change("user_info_sup_msg", MIDNIGHT, uid=1)
-    shop.change("order_info", MIDNIGHT + 5000, id=1, user_id=1)
+    shop.change("order_info", MIDNIGHT + MINUTE, id=1, user_id=1)
     # A change that is unusable anyway must not move the clock.
     shop.change("order_info", MIDNIGHT + 9 * DAY, id=None)
-    kept = shop.change("order_detail", MIDNIGHT + 2000, id=1, order_id=1)
-    shop.change("order_detail", MIDNIGHT + 1999, id=2, order_id=1)
-    shop.change("order_info", MIDNIGHT + 5001, id=2, user_id=1)
-    shop.change("order_detail", MIDNIGHT + 5001, id=3, order_id=2)
+    kept = shop.change("order_detail", MIDNIGHT + MINUTE - 3000, id=1, order_id=1)
+    shop.change("order_detail", MIDNIGHT + MINUTE - 3001, id=2, order_id=1)
+    shop.change("order_info", MIDNIGHT + DAY, id=2, user_id=1)
+    next_day = shop.change("order_detail", MIDNIGHT + DAY, id=3, order_id=2)
     shop.event(MIDNIGHT, uid=1)
-    shop.event(MIDNIGHT + HOUR, uid=1)
-    rows = profile_with_late_drops(spark, shop.deliver()).collect()
-    assert [(row.snapshot_ts_ms, row.detail_seq) for row in rows] == [(MIDNIGHT, kept)]
+    rows = profile_with_late_drops(spark, shop.deliver()).select("snapshot_ts_ms", "detail_seq")
+    assert_same_rows(rows, [(MIDNIGHT, kept), (MIDNIGHT, next_day)])
+
+
+def test_a_score_over_five_seconds_out_of_order_is_set_aside(spark, shop, job):
+    views = {"late": 0, "just in time": 1, "first to buy": 5001}
+    for uid, elapsed in views.items():
+        shop.event(MIDNIGHT + elapsed, uid=uid)
+    for minutes, uid in enumerate(reversed(views), 1):
+        now = MIDNIGHT + minutes * MINUTE
+        shop.change("user_info", now, id=uid)
+        shop.change("user_info_sup_msg", now, uid=uid)
+        shop.change("order_info", now, id=uid, user_id=uid)
+        shop.change("order_detail", now, id=uid, order_id=uid)
+    job.run(start_bounded_profiles, Tables(spark, shop.deliver()))
+    kept = read_profiles(spark, job.output).select("uid")
+    assert_same_rows(kept, [("just in time",), ("first to buy",)])
+    late = read_late_scores(spark, job.output).select("uid", "clock_ms")
+    assert_same_rows(late, [("late", MIDNIGHT + 5001)])
+
+
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_a_horizon_holds_whenever_state_is_compacted(spark, shop, job, monkeypatch, compact_every):
+    monkeypatch.setattr(store, "COMPACT_EVERY", compact_every)
+    shop.change("order_info", MIDNIGHT, id=1)
+    shop.deliver()
+    for elapsed in (HOUR, HOUR + 1):
+        shop.change("user_info", MIDNIGHT + elapsed, id="clock")
+        shop.change("order_detail", MIDNIGHT, id=elapsed, order_id=1)
+        shop.deliver()
+    changes = FileSource(f"{shop.folder}/{CHANGES}.parquet", files_per_batch=1)
+    tables = Tables(spark, shop.folder, {CHANGES: changes})
+    job.run(expiring.start_expiring_labels, tables, match_horizon_ms=HOUR)
+    assert_same_rows(expiring.PASSED_LINES.read(spark, job.output).select("key"), [(str(HOUR),)])
 
 
 def test_a_watermarked_join_lets_go_of_old_rows(spark, shop, job):
@@ -189,7 +243,13 @@ def test_a_watermarked_join_lets_go_of_old_rows(spark, shop, job):
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 3
 
 
-def test_forgetting_waits_for_the_slowest_stream(spark):
-    rows = [("fast", 1), ("fast", 50), ("fast", 900), ("slow", 49), ("slow", 60)]
-    merge = forget_older("t", 10, ["side"])
-    assert_same_rows(merge(frame(spark, rows, "side string, t int")), [*rows[1:3], rows[4]])
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_forgetting_waits_for_the_slowest_stream(spark, job, monkeypatch, compact_every):
+    monkeypatch.setattr(store, "COMPACT_EVERY", compact_every)
+    clocks = []
+    for number, row in enumerate([(1, None), (50, 49), (900, 60), (901, None)]):
+        batch, rows = Batch(spark, job, number), frame(spark, [row], "fast int, slow int")
+        clocks.append(advance_clock(batch, "clock", rows, "fast", "slow"))
+        held = remember(batch, forgetting(store.State("rows"), "fast", clocks[-1], 10), rows)
+    assert clocks == [None, None, 49, 60]
+    assert_same_rows(held.earlier, [(50, 49), (900, 60)])

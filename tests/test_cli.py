@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -13,6 +13,7 @@ import tagloom.plans
 from tagloom import cli
 from tagloom.commands import BATCH_JOBS, STREAMING_JOBS
 from tagloom.functions.clock import HOUR
+from tagloom.plans.ingest.landing import start_topic_landing
 from tagloom.plans.labels.demographics import DEMOGRAPHIC_LABELS
 from tagloom.sources import jdbc, kafka
 from tagloom.sources.changes import images
@@ -100,6 +101,18 @@ def test_kafka_records_with_nested_rows_become_envelopes(spark):
     assert_same_rows(images(envelopes, "user_info"), [(0, "c", 5, "7")])
 
 
+def test_landed_records_rise_across_partitions_and_batches(spark, job, tmp_path, monkeypatch):
+    folder, second = str(tmp_path / "records"), timedelta(seconds=1)
+    reader = spark.readStream.schema(KAFKA_RECORD)
+    monkeypatch.setattr(kafka.KafkaSource, "records", lambda *_: reader.parquet(folder))
+    busy = [(None, b"b", 0, 900, NOON + second), (None, b"c", 0, 901, NOON - second)]
+    for rows in ([*busy, (None, b"a", 1, 0, NOON)], [(None, b"d", 1, 1, NOON)]):
+        frame(spark, rows, KAFKA_RECORD).write.parquet(folder, mode="append")
+        job.run(start_topic_landing, Tables(spark, sources={LOG: kafka.KafkaSource("", "log")}))
+    landed = cli.parse_source(f"landed:{job.output}", {}).read(spark, LOG)
+    assert_same_rows(landed.select("seq", "value"), list(enumerate("abcd", 1)))
+
+
 def test_database_tables_are_cast_to_their_declared_schema(spark):
     table = frame(spark, [("unused", "Acme", 7)], "logo_url string, tm_name string, id bigint")
     assert_same_rows(jdbc.as_declared(table, "base_trademark"), [("7", "Acme")])

@@ -9,6 +9,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,16 +17,18 @@ from tagloom.functions.clock import DAY, HOUR, MINUTE
 from tagloom.plans.audiences import selection
 from tagloom.plans.dimensions import bulk, enrich, sync
 from tagloom.plans.ingest import analytic_load, archives, change_feed, log_split, relay
-from tagloom.plans.labels import application, behaviour, demographics, purchases
+from tagloom.plans.labels import application, arrival_order, behaviour, demographics, purchases
 from tagloom.plans.profiles import backfill, merge
 from tagloom.plans.quality import inputs
-from tagloom.plans.trade import comments, orders
+from tagloom.plans.trade import attribution, comments, orders
 from tagloom.plans.traffic import sessions
+from tagloom.session import ROWS_PER_TASK
 from tagloom.sources.page_topic import PageTopic
 from tagloom.sources.tables import CHANGES, LOG, FileSource, Tables
+from tagloom.storage.files import Folder
 from tagloom.streaming.job import Job
 from tagloom.streaming.store import Store
-from tests.support import MIDNIGHT, assert_same_rows, data_dir, expected, forget_last_commits
+from tests.support import MIDNIGHT, assert_same_rows, data_dir, expected, forget_last_commits, frame
 
 
 def run(spark, shop, job, start, **options):
@@ -38,28 +41,45 @@ def records(job, folder):
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
-def test_each_log_topic_keeps_its_own_parts_of_an_event(spark, shop, job):
-    parts = {"page": {}, "err": {"msg": "x"}, "displays": [{}, {}], "actions": [{"item": "1"}]}
-    shop.event(MIDNIGHT, **parts)
-    shop.event(MIDNIGHT, start={}, **parts)
+def test_log_records_are_their_event_less_the_named_parts(spark, shop, job):
+    deep = json.loads("[" * 40 + '{"a,b":["]",1]},2' + "]" * 40)
+    view = {
+        "common": {"mid": "m1", "os": "iOS", "is_new": "1", "build": 17, "ab": {"is_new": "1"}},
+        "page": {"during_time": 1200, "item": 'say "},{" \\'},
+        "err": {"error_code": 7, "stack": ["a", {"line": 1.5}]},
+        "displays": [{"pos_id": 1, "tree": deep}, "odd"],
+        "actions": [{"item": "1", "ts": MIDNIGHT}],
+        "trace_id": "{not json}",
+        "名": None,
+        "ts": MIDNIGHT,
+    }
+    launch = view | {"start": {"loading_time": 3, "cold": True}, "ts": str(MIDNIGHT + DAY)}
+    first = shop.message(json.dumps(view, indent=1).replace('"err"', r'"\u0065rr"'))
+    second = shop.message(json.dumps(launch).replace("1200", "1200.0"))
     # A message that is cut off on purpose.
     shop.message('{"common":\n')
     shop.message(None)
     run(spark, shop, job, log_split.start_log_split)
 
-    def shapes(topic):
-        found = records(job, f"topic={topic}")
-        return sorted(" ".join(sorted(set(record) - {"seq", "pos"})) for record in found)
-
-    assert shapes("err") == [
-        "actions common displays err page start ts",
-        "actions common displays err page ts",
+    def written(topic):
+        return sorted(records(job, f"topic={topic}"), key=lambda it: (it["seq"], it.get("pos")))
+
+    def less(event, *parts):
+        return {name: part for name, part in event.items() if name not in parts}
+
+    view["seq"] = first
+    launch |= {"seq": second, "common": view["common"] | {"is_new": "0"}}
+    beside = {name: view[name] for name in ("seq", "common", "page")}
+    assert written("err") == [view, launch]
+    assert written("start") == [less(launch, "err")]
+    assert written("page") == [less(view, "err", "displays", "actions")]
+    assert written("display") == [
+        beside | {"pos": pos, "display": shown, "ts": MIDNIGHT}
+        for pos, shown in enumerate(view["displays"])
     ]
-    assert shapes("start") == ["actions common displays page start ts"]
-    assert shapes("page") == ["common page ts"]
-    assert shapes("display") == ["common display page ts"] * 2
-    assert shapes("action") == ["action common page"]
-    assert [record["raw"] for record in records(job, "topic=dirty")] == ['{"common":\n']
+    assert written("action") == [beside | {"pos": 0, "action": view["actions"][0]}]
+    assert [type(record["page"]["during_time"]) for record in written("err")] == [int, float]
+    assert [record["raw"] for record in written("dirty")] == ['{"common":\n']
 
 
 def test_jobs_chain_through_the_topics_that_they_write(spark, awkward_dir, job):
@@ -76,21 +96,84 @@ def test_jobs_chain_through_the_topics_that_they_write(spark, awkward_dir, job):
     job.wait()
     snapshots = behaviour.read_behaviour_labels(spark, job.output)
     assert_same_rows(snapshots, expected(awkward_dir, "page_label_job"))
-    lines = purchases.PURCHASE_LABELS.read(spark, job.output)
+    lines = purchases.read_purchase_labels(spark, job.output)
     assert_same_rows(lines, expected(awkward_dir, "order_label_lookup_job"))
 
 
-def test_the_relay_names_each_message_after_its_folder(spark, shop, job):
+def test_the_relay_sends_only_the_named_json_outputs(spark, shop, job):
     shop.event(MIDNIGHT, displays=[{}, {}])
+    shop.message("not json")
+    shop.change("order_info", MIDNIGHT, id=1)
     run(spark, shop, job, log_split.start_log_split)
-    relayed = []
-    messages = relay.published_messages(spark, job.output)
+    run(spark, shop, job.stage("orders"), orders.start_order_table)
+    relayed, folders = [], ["topic=page", "topic=display", "orders"]
+    messages = relay.published_messages(spark, job.output, folders)
     job.stage("collect").for_each_batch(messages, lambda _, rows: relayed.extend(rows.collect()))
-    relay.start_relay(Tables(spark), job.stage("console"))
+    relay.start_relay(Tables(spark), job.stage("console"), folders)
     job.wait()
     assert Counter(row.topic for row in relayed) == {"page": 1, "display": 2}
 
 
+def test_an_arrival_window_is_published_once_even_across_a_stop(spark, shop, job):
+    for piece in ([0], [MINUTE], [2 * MINUTE], [30_000, 4 * MINUTE]):
+        for elapsed in piece:
+            shop.event(MIDNIGHT + elapsed, uid=1)
+        shop.deliver()
+    job.run(arrival_order.start_arrival_snapshots, Tables(spark, shop.folder, files_per_batch=1))
+    forget_last_commits(job)
+    run(spark, shop, job, arrival_order.start_arrival_snapshots)
+    published = [(it["window_start"], it["pv"]) for it in records(job, "arrival_snapshots")]
+    assert published == [(MIDNIGHT, 2), (MIDNIGHT + 2 * MINUTE, 3)]
+    returned = arrival_order.read_arrival_snapshots(spark, job.output)
+    assert_same_rows(returned, expected(shop.folder, "activity_by_arrival_window"))
+
+
+def test_sets_keep_growing_when_a_later_batch_has_smaller_numbers(spark, shop, job):
+    for seq, system in ((900, "iOS"), (1, "Android")):
+        value = json.dumps({"common": {"mid": system, "uid": "1", "os": system}, "ts": MIDNIGHT})
+        shop.add_file(LOG, pa.table({"seq": [seq], "value": [value]}))
+    job.run(arrival_order.start_running_activity, Tables(spark, shop.folder, files_per_batch=1))
+    rows = arrival_order.RUNNING_ACTIVITY.read(spark, job.output)
+    assert_same_rows(rows.select("pv", "os"), [(1, "iOS"), (2, "Android,iOS")])
+
+
+def test_an_account_with_many_terms_is_written_by_several_tasks(spark, shop, job):
+    for window in range(150):
+        shop.event(MIDNIGHT + 2 * MINUTE * window, page={"item": window, "item_type": "keyword"})
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "400")
+    run(session, shop, job, behaviour.start_behaviour_labels)
+    assert sum(file.stat().st_size > 0 for file in Path(job.output, "base2").rglob("part-*")) > 2
+    snapshots = behaviour.read_behaviour_labels(spark, job.output)
+    assert_same_rows(snapshots, expected(shop.folder, "page_label_job"))
+
+
+def test_snapshots_next_to_orders_are_built_for_buyers_only(spark, shop):
+    for uid in ("buyer", "browser", None):
+        shop.event(MIDNIGHT, uid=uid)
+    lines = frame(spark, [("buyer",)], "user_id string")
+    snapshots = attribution.buyer_snapshots(Tables(spark, shop.deliver()), lines)
+    assert_same_rows(snapshots.select("user_id"), [("buyer",)])
+
+
+def test_written_lines_carry_their_own_amounts_and_the_recipient(spark, shop, job):
+    recipient = {"consignee": "Li", "province_id": "7"}
+    discounts = {"split_activity_amount": 0.5, "split_coupon_amount": 2.0}
+    amounts = {"sku_num": 2, "order_price": 10.25, "split_total_amount": 18.0, **discounts}
+    shop.change("order_info", MIDNIGHT, id=1, user_id=1, total_amount=99, **recipient)
+    shop.change("order_detail", MIDNIGHT, id=1, order_id=1, **amounts)
+    run(spark, shop, job, purchases.start_purchase_labels)
+    (line,) = records(job, "base4")
+    assert line.items() >= (recipient | amounts).items()
+
+
+def test_the_overview_holds_the_lines_of_the_chained_model(spark, job):
+    line = frame(spark, [("1", 0.1, 0.02)], "user_id string, price_50 double, brand_50 double")
+    purchases.CHAINED_PURCHASE_LABELS.append(job.output, 0, line)
+    overview = application.read_all_labels(spark, job.output, "chained")
+    assert_same_rows(overview.select("label_set", "total_50"), [("base4_chained", 0.12)])
+
+
 def test_a_feed_spells_amounts_as_strings_and_sets_notices_aside(spark, shop, job):
     shop.envelope("sku_info", op="u", ts_ms=1, before='{"price":7}', after='{"id":1,"price":45.9}')
     notice = shop.envelope("sku_info", ts_ms=2)
@@ -236,6 +319,33 @@ def test_overwriting_loads_may_repeat_and_come_in_any_order(spark, shop, job):
     assert stored == {"id": "1", "name": "null", "email": "kept", "extra": ""}
 
 
+@pytest.mark.parametrize("renamed", [False, True])
+def test_a_stop_at_any_rename_loses_no_earlier_load_or_purge(spark, shop, job, renamed):
+    shop.set_table("sku_info", [(key, *[None] * 4) for key in "123"])
+    for key in "12":
+        shop.change("user_info", MIDNIGHT, id=key)
+        shop.change("sku_info", MIDNIGHT, "d", id=key)
+        shop.deliver()
+    files = sorted(Path(shop.folder, f"{CHANGES}.parquet").iterdir())
+    first, second = (Tables(spark, shop.folder, {CHANGES: FileSource(str(it))}) for it in files)
+    move_to, renames = Folder.move_to, []
+
+    def stopping(folder, target):
+        if renamed:
+            move_to(folder, target)
+        raise OSError("stopped")
+
+    for write, wanted in ((bulk.write_overwriting_load, "12"), (bulk.write_purged_table, "3")):
+        write(first, job.output)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "move_to", stopping)
+            with pytest.raises(OSError, match="stopped"):
+                write(second, job.output)
+            patch.setattr(Folder, "move_to", lambda *both: renames.append(move_to(*both)))
+            assert sorted(row[0] for row in write(second, job.output).collect()) == list(wanted)
+    assert len(renames) == 2
+
+
 def test_a_purge_can_be_repeated(spark, awkward_dir, job):
     for _run in range(2):
         remaining = bulk.write_purged_table(Tables(spark, awkward_dir), job.output)

@@ -6,12 +6,19 @@ import re
 
 import pytest
 
+from tagloom.functions.clock import DAY, MINUTE
+from tagloom.functions.demographics import DEFAULT_AS_OF
+from tagloom.operators.sketches import BloomFilter
+from tagloom.plans.dimensions.sync import DIMENSIONS, read_rows
 from tagloom.plans.labels.demographics import demographic_labels
+from tagloom.plans.profiles.merge import sides_between
 from tagloom.plans.quality.lateness import late_change_audit
 from tagloom.plans.traffic.visitors import channel_uv
 from tagloom.sources.changes import changes, current, images
 from tagloom.sources.tables import CHANGES, Tables
-from tests.support import data_dir
+from tagloom.storage.scratch import materialize
+from tagloom.streaming.expiry import ExpiringMemory
+from tests.support import MIDNIGHT, assert_same_rows, data_dir, frame
 
 
 @pytest.fixture
@@ -61,3 +68,42 @@ def test_interval_joins_shuffle_by_key_and_time(envelopes, explain):
 def test_a_scan_in_arrival_order_uses_no_single_partition(spark, explain):
     plan = explain(late_change_audit(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan and "NestedLoop" not in plan
+
+
+def assert_keys_are_picked_below_every_aggregate(plan, column):
+    tree = plan.partition("\n\n")[0]
+    above, _, below = tree.partition("LeftSemi")
+    assert "Aggregate" in above and "Aggregate" not in below.partition("Scan parquet")[0]
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", plan)
+
+
+def test_dimension_cells_are_picked_by_key_before_they_are_merged(spark, tmp_path, explain):
+    schema = "sink_table string, row_key string, column_name string"
+    DIMENSIONS.append(str(tmp_path), 0, frame(spark, [("t", key, "c") for key in "123"], schema))
+    cells = read_rows(spark, str(tmp_path), "t", frame(spark, [("2",)], "row_key string"))
+    assert_keys_are_picked_below_every_aggregate(explain(cells), "_place")
+    assert_same_rows(cells.select("row_key"), [("2",)])
+
+
+def test_only_the_probed_blocks_of_a_filter_are_merged(spark, explain):
+    bloom = BloomFilter(["id"], 1000, 0.01)
+    unseen = bloom.unseen(spark.range(3), materialize(bloom.build(spark.range(1000))))
+    assert_keys_are_picked_below_every_aggregate(explain(unseen), "block")
+
+
+def test_a_backfill_of_one_day_pushes_its_range_to_the_scan(spark, explain):
+    tables = Tables(spark, data_dir("sf0.001"))
+    *_, labels = sides_between(tables, MIDNIGHT, MIDNIGHT + DAY, DAY, DEFAULT_AS_OF)
+    first, last = MIDNIGHT - DAY - 5 * MINUTE, MIDNIGHT + 2 * DAY + 5 * MINUTE
+    pushed = f"GreaterThanOrEqual(ts_ms,{first}), LessThanOrEqual(ts_ms,{last})"
+    assert explain(labels()).count(pushed) == 2
+
+
+def test_isolated_ticks_are_kept_from_python(spark):
+    rows = [("a", 0), ("a", 10), ("a", 19), ("a", 28), ("a", 50), ("a", 51), ("b", 11)]
+    alone, in_runs = ExpiringMemory("any", 10, False).split_runs(
+        frame(spark, rows, "key string, tick bigint")
+    )
+    assert_same_rows(alone.select("key", "tick"), [("a", 0), ("b", 11)])
+    wanted = [(10, 10), (19, 10), (28, 10), (50, 50), (51, 50)]
+    assert_same_rows(in_runs.select("tick", "run"), wanted)

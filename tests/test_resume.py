@@ -66,7 +66,7 @@ JOBS = {
     ),
     "arrival snapshots": (
         arrival_order.start_arrival_snapshots,
-        {"activity_by_arrival_window": arrival_order.ARRIVAL_SNAPSHOTS.read},
+        {"activity_by_arrival_window": arrival_order.read_arrival_snapshots},
     ),
     "user tags": (tags.start_user_tags, {"user_tag_upsert_job": tags.read_user_tags}),
     "change ingest": (
