@@ -1,8 +1,8 @@
 -- The five highest inner products of every fiftieth embedding, by brute force.
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS steps
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS steps
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
            list_inner_product(query.steps, other.steps)::BIGINT AS score
