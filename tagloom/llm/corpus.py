@@ -54,7 +54,7 @@ class Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, id_column: str, text_column: str) -> Corpus:
-        """Survey the documents. Copies share a lane; a text with very many is sent only once."""
+        """Digest the documents. Copies share a lane; a text with very many is sent only once."""
         text = F.coalesce(F.col(text_column), F.lit(""))
         texts = docs.select(
             F.col(id_column).cast("long").alias("doc_id"),

@@ -58,7 +58,7 @@ class _Author(Random):
         if self.random() < 0.1:
             return str(UUID(int=self.getrandbits(128), version=4))
         alphabet = self.choice([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/"])
-        return self.noise(alphabet, self.choice([20, 24, 32, 40, 40, 44, 64, 88]))
+        return self.noise(alphabet, self.choice([self.randint(12, 31)] * 3 + [32, 40, 44, 64, 88]))
 
     def password(self) -> str:
         return self.noise(_ALPHANUMERIC + "!#$%&*", self.randint(8, 20))
