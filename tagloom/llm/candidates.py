@@ -28,6 +28,7 @@ POSTINGS = "key long, node long, load double, rank long"
 
 _TILE = ("leader", "row", "column")
 _MATRIX_CELLS = 1 << 22
+_FIRST_PIECES = 8
 
 # Given the payloads of some tiles, a function that says which rows of two slices are similar.
 Comparison = Callable[[pa.Table], Callable[[slice, slice], np.ndarray]]
@@ -73,11 +74,12 @@ def first_tiles(members: DataFrame) -> DataFrame:
     """Tiles of linear total size, for members that know their neighbourhood's ``blocks``.
 
     A neighbourhood of one block is covered in full. A node also enters its largest other
-    neighbourhood, which is cut into blocks in two ways, so that chains cross the blocks.
+    neighbourhood, which is cut into small pieces in two ways, so that chains cross the pieces.
     """
     whole = members.where("blocks = 1").select("leader", "node", F.lit(0).alias("block"))
     largest = members.where("blocks > 1").groupBy("node").agg(F.expr("max(struct(blocks, leader))"))
-    both = F.array(_block("blocks", 1), F.col("blocks") + _block("blocks", 2))
+    pieces = _FIRST_PIECES * F.col("blocks")
+    both = F.array(_block(pieces, 1), pieces + _block(pieces, 2))
     cut = largest.toDF("node", "home").select("node", "home.*")
     placed = whole.unionByName(cut.select("leader", "node", F.explode(both).alias("block")))
     tiles = F.expr("array(struct(block AS row, block AS column))")
