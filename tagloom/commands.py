@@ -1,7 +1,7 @@
 """Every job and report, under the name that the command line knows it by."""
 
 from tagloom.plans.audiences import selection, sizing
-from tagloom.plans.catalog import extracts
+from tagloom.plans.catalog import drift, extracts
 from tagloom.plans.dimensions import bulk, enrich, history, sync
 from tagloom.plans.identity import guests, households
 from tagloom.plans.ingest import (
@@ -28,13 +28,14 @@ from tagloom.plans.profiles import (
     age_bands,
     backfill,
     bounded,
+    discounts,
     loyalty,
     merge,
     preferences,
     tags,
     tallies,
 )
-from tagloom.plans.quality import inputs, lateness, reconciliation
+from tagloom.plans.quality import gaps, inputs, lateness, log_fields, reconciliation
 from tagloom.plans.trade import attribution, comments, events, orders, sales
 from tagloom.plans.traffic import app_health, search_terms, sessions, visitors, visits, windowed
 
@@ -100,7 +101,7 @@ BATCH_JOBS = {
     "quarantine": inputs.write_quarantine,
 }
 
-# The outputs that hold corrections, by job. Called with (spark, output) to get the plain table.
+# Outputs with their corrections applied, and reports on outputs. Called with (spark, output).
 EXPORTS = {
     "dimension-sync": sync.read_cells,
     "behaviour-labels": behaviour.read_behaviour_labels,
@@ -116,6 +117,8 @@ EXPORTS = {
     "order-table": orders.read_order_table,
     "sku-sales": sales.read_sku_sales,
     "province-sales": sales.read_province_sales,
+    "discount-labels": discounts.read_discount_labels,
+    "log-fields": log_fields.read_field_inventory,
 }
 
 # Called with (spark, data_dir); the result is published under the report's name.
@@ -158,5 +161,7 @@ REPORTS = {
         lateness.arrival_delay_quantiles,
         reconciliation.unmatched_order_details,
         reconciliation.order_amount_check,
+        drift.catalog_drift_report,
+        gaps.change_gap_audit,
     )
 }

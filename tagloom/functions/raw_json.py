@@ -79,6 +79,19 @@ def members(text: Column) -> Column:
     return F.transform(F.transform(_items(text), labelled), named)
 
 
+def without_repeats(found: Column) -> Column:
+    """The members that count: the last of each name."""
+
+    def last_ones(members: Column) -> Column:
+        names = F.reverse(members["name"])
+        last = F.filter(
+            members, lambda each, at: F.array_position(names, each["name"]) == F.size(members) - at
+        )
+        return F.when(F.size(F.array_distinct(names)) == F.size(members), members).otherwise(last)
+
+    return F.transform(F.array(found), last_ones)[0]
+
+
 def value_of(found: Column, name: str) -> Column:
     """The text of one member's value; null if there is no such member."""
     return F.try_element_at(F.filter(found, lambda each: each["name"] == name), F.lit(-1))["value"]

@@ -66,11 +66,8 @@ def _records(event: Column) -> Column:
 
 
 def _no_longer_new(event: Column) -> Column:
-    def lowered(flag: Column) -> Column:
-        return F.when(flag.startswith('"'), '"0"').otherwise("0")
-
     def repaired(common: Column) -> Column:
-        changed = raw_json.changing(raw_json.members(common), "is_new", lowered)
+        changed = raw_json.changing(raw_json.members(common), "is_new", lambda _: F.lit('"0"'))
         return raw_json.object_of(raw_json.without(changed))
 
     return raw_json.changing(event, "common", repaired)

@@ -221,11 +221,11 @@ def append_to_topics(root: str, batch_id: int, messages: DataFrame) -> None:
                 (staged / name).move_to(target)
 
 
-def read_topics(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_topics(spark: SparkSession, root: str, schema: str, read_as: str = "json") -> DataFrame:
     """The JSON messages of all topic folders, each with its ``topic``."""
     folder = Folder(spark, root)
     paths = [f"{folder.path}/{name}" for name in folder.names() if name.startswith(_TOPIC)]
     with_topic = f"{schema}, topic string"
     if not paths:
         return _no_rows(spark, with_topic)
-    return spark.read.load(paths, "json", with_topic, basePath=folder.path).drop("batch")
+    return spark.read.load(paths, read_as, with_topic, basePath=folder.path).drop("batch")
