@@ -140,7 +140,11 @@ class Store:
         return target.path
 
     def _compact(self, folder: Folder, batch_id: int, schema: StructType) -> None:
-        """Merge the batches that are due. A large batch is sorted across its files at once."""
+        """Merge the batches that are due. A large batch is sorted across its files at once.
+
+        A lookup costs a page in every file whose range holds the key. So batches keep overlapping
+        files only if all that can await one merge would fit into a single file together.
+        """
         batches, length = batch_id + 1, 1
         while batches > 0 and batches % (length * COMPACT_EVERY) == 0:
             length *= COMPACT_EVERY
@@ -149,11 +153,15 @@ class Store:
         first = batches - length
         inside = [span for span in _spans(folder) if first <= span.first and span.last <= batch_id]
         paths = [span.path for span in _cover(inside)]
-        files = sum(Folder(folder.spark, path).total_size() for path in paths) // FILE_BYTES + 1
-        if length > 1 or files > 1:
-            rows = self._select(folder.spark, paths, schema.toNullable().toDDL())
-            compacted = self.merged(rows).to(rows.schema)
-            self._commit(compacted, folder, f"{_COMPACTED}/{first}-{batch_id}", files)
+        size = sum(Folder(folder.spark, path).total_size() for path in paths)
+        if length == 1 and size * COMPACT_EVERY <= FILE_BYTES:
+            return
+        rows = self._select(folder.spark, paths, schema.toNullable().toDDL())
+        if length > 1:
+            rows = self.merged(rows).to(rows.schema)
+        elif len(rows.inputFiles()) == 1:
+            return
+        self._commit(rows, folder, f"{_COMPACTED}/{first}-{batch_id}", size // FILE_BYTES + 1)
 
 
 class State(Store):

@@ -41,7 +41,9 @@ def test_ten_times_the_history_costs_about_the_same(spark, tmp_path, name):
     session.conf.set("io.file.buffer.size", "512")
     for length in (30_000, 300_000):
         job = Job(f"{tmp_path}/output", f"{tmp_path}/{length}")
-        Batch(spark, job, 0).write(state, history(spark.range(length, numPartitions=1)))
+        # The longer history comes from more tasks, each with rows from all over its range.
+        ages = spark.range(length).repartition(length // 30_000)
+        Batch(spark, job, 0).write(state, history(ages))
         touched = history(session.range(7).union(session.range(length - 1, length)))
         before = bytes_read(session)
         found = recall(Batch(session, job, 1), state, touched, touched.columns).toArrow()
