@@ -34,6 +34,7 @@ from tagloom.llm.arrays import (
 )
 from tagloom.llm.frames import stored, stored_result
 from tagloom.llm.permutation import Permutation
+from tagloom.operators.joins import stack
 from tagloom.session import shuffle_partitions
 from tagloom.storage.files import Folder
 
@@ -85,8 +86,10 @@ def _stream(docs: DataFrame, key: str) -> DataFrame:
     return dealt.select("lane", end.alias("end"), "tokens")
 
 
-def _pieces(docs: pa.RecordBatch, lane_starts: np.ndarray, layout: ShardLayout) -> pa.RecordBatch:
-    """Join adjacent documents and cut them where sequences end. Most pieces are whole sequences."""
+def _pieces(
+    docs: pa.RecordBatch, lane_starts: np.ndarray, layout: ShardLayout, shards: range
+) -> pa.RecordBatch:
+    """Join adjacent documents, cut them where sequences end, and keep what the ``shards`` hold."""
     tokens, bounds = from_binary(docs["tokens"], layout.packing)
     ends = (lane_starts[docs["lane"].to_numpy()] + docs["end"].to_numpy()) // tokens.itemsize
     runs = run_bounds(ends - bounds[1:])
@@ -97,10 +100,12 @@ def _pieces(docs: pa.RecordBatch, lane_starts: np.ndarray, layout: ShardLayout)
     cuts = distinct(np.concatenate([bounds, borders]))
     position = cuts[:-1] + shift[np.searchsorted(bounds, cuts[:-1], "right") - 1]
     slots = Permutation(layout.sequences, layout.key).forward(position // length)
+    shard = slots // layout.sequences_per_shard
+    kept = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
     # Spark's own shuffle codec gains next to nothing on token ids.
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(tokens[start:stop]) for start, stop in pairwise(cuts.tolist())]
-    return pa.record_batch({"slot": slots, "position": position, "tokens": packed})
+    packed = pa.array([compress(tokens[cuts[at] : cuts[at + 1]]) for at in kept], pa.binary())
+    return pa.record_batch({"slot": slots[kept], "position": position[kept], "tokens": packed})
 
 
 def _write_shard(
@@ -139,6 +144,18 @@ def _write_shard(
     files.move(attempt, _shard_file(folder, shard))
 
 
+def _write_range(
+    stream: DataFrame, lane_starts: np.ndarray, uri: str, layout: ShardLayout, shards: range
+) -> DataFrame:
+    """Write adjacent shards, one per task, and return their stored index."""
+    pieces = stream.mapInArrow(
+        lambda batches: (_pieces(batch, lane_starts, layout, shards) for batch in batches), _PIECES
+    )
+    shard = F.expr(f"CAST(slot div {layout.sequences_per_shard} - {shards.start} AS int)")
+    ordered = pieces.repartitionById(len(shards), shard).sortWithinPartitions("slot", "position")
+    return stored(ordered.mapInArrow(lambda batches: _write_shard(batches, uri, layout), _INDEX))
+
+
 def write_shards(
     docs: DataFrame,
     path: str,
@@ -149,6 +166,7 @@ def write_shards(
     sequences_per_shard: int = 8192,
     id_column: str = "doc_id",
     tokens_column: str = "tokens",
+    passes: int = 4,
 ) -> DataFrame:
     """Write documents, whose ids are packed as ``packing``, into a new or empty shared folder.
 
@@ -157,9 +175,12 @@ def write_shards(
     pads the stream's last sequence. A long document runs on through as many sequences as it needs.
     A null or empty one is just its end token. A null id is an id like any other, and rows equal
     in id and tokens lie next to each other. Other columns are ignored. No rows give no shards.
+
+    The shards are written in up to ``passes`` ranges. Each reads the stream again but shuffles
+    only its own share, which is all that the executors' disks hold and that a failure repeats.
     """
-    if min(sequence_length, sequences_per_shard) < 1:
-        raise ValueError("sequences and shards cannot be empty")
+    if min(sequence_length, sequences_per_shard, passes) < 1:
+        raise ValueError("sequences and shards cannot be empty, and one pass is needed at least")
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
@@ -177,13 +198,10 @@ def write_shards(
         starts = bounds_of(sizes)
         tokens = int(starts[-1]) // len(ending)
         layout = ShardLayout(tokens, sequence_length, sequences_per_shard, packing, end_token, key)
-        pieces = stream.mapInArrow(
-            lambda batches: (_pieces(batch, starts, layout) for batch in batches), _PIECES
-        )
-        shard = F.expr(f"CAST(slot div {sequences_per_shard} AS int)")
-        ranged = pieces.repartitionById(max(layout.shards, 1), shard)
-        ordered = ranged.sortWithinPartitions("slot", "position")
-        return ordered.mapInArrow(lambda batches: _write_shard(batches, uri, layout), _INDEX)
+        shards = range(max(layout.shards, 1))
+        step = -(-len(shards) // passes)
+        parts = (shards[first : first + step] for first in shards[::step])
+        return stack(*(_write_range(stream, starts, uri, layout, part) for part in parts))
 
     index = stored_result(spark, write)
     files, root = FileSystem.from_uri(uri)

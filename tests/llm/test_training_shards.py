@@ -48,14 +48,14 @@ def documents():
 def written(spark, cramped, documents, tmp_path_factory):
     folder = tmp_path_factory.mktemp("token shards")
 
-    def write(name, session, rows, key):
+    def write(name, session, rows, key, **options):
         docs = with_clashing_columns(frame(session, rows, PACKED))
-        return records(write_shards(docs, str(folder / name), "<u2", END, key, 16, 100))
+        return records(write_shards(docs, str(folder / name), "<u2", END, key, 16, 100, **options))
 
     index, *_ = together(
         spark,
         partial(write, "first", spark, documents, "a"),
-        partial(write, "again", cramped, documents[::-1], "a"),
+        partial(write, "again", cramped, documents[::-1], "a", passes=1),
         partial(write, "other", spark, documents, "b"),
     )
     return folder, index
