@@ -9,18 +9,21 @@ from collections.abc import Iterator, Set
 from itertools import pairwise
 from typing import NamedTuple
 
-# Deliberately loose, and in the syntax that RE2 and Python share. The group names the kind.
-CANDIDATE = "|".join(
+# The patterns are deliberately loose, and in the syntax that RE2 and Python share. The group names
+# the kind. A key's lines may be indented, or end in escapes as they do inside JSON.
+_LINE_END = r"(?:[ \t\r\n]|\\[rn])+"
+_BY_CONTEXT = "|".join(
     [
-        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[ \r\n]+[A-Za-z0-9+/=]{20,})+"
-        r"(?:[A-Za-z0-9+/= \r\n]{0,40}-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
+        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        rf"(?:{_LINE_END}(?:Proc-Type|DEK-Info): [\w,-]+)*(?:{_LINE_END}[A-Za-z0-9+/=]{{20,}})+"
+        r"(?:[A-Za-z0-9+/=\\ \t\r\n]{0,80}-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)?)",
         r"://[\w.%-]{1,64}:(?P<url_password>[!-.0-?A-~]{4,128})@",
         r"(?i:key|token|secret|password|passwd|pwd|credentials?|auth)[\"']?[ \t]{0,4}(?::=|=>|:|=)"
         r"[ \t]{0,4}[\"']?(?P<assigned>[!#-&(-+.-:<-~][!#-&(-+\--:<-~]{5,})",
-        r"(?P<web_token>eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
-        r"(?P<opaque>[\w+/-]{20,}={0,2})",
     ]
 )
+_BY_SHAPE = r"(?P<web_token>eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})|(?P<opaque>[\w+/-]{20,}={0,2})"
+CANDIDATE = f"{_BY_CONTEXT}|{_BY_SHAPE}"
 CONTEXT_CHARS = 60
 SHORTEST_WORD, LONGEST_WORD = 4, 10
 
@@ -69,7 +72,7 @@ FEATURES = (
     "digest_path",
 )
 
-_CANDIDATE = re.compile(CANDIDATE, re.ASCII)
+_ANNOUNCED, _BARE = re.compile(_BY_CONTEXT, re.ASCII), re.compile(_BY_SHAPE, re.ASCII)
 # How the keys of well-known issuers begin.
 _ISSUER = re.compile(
     r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|AIza|hf_|eyJ|-----BEGIN"
@@ -93,9 +96,19 @@ class Finding(NamedTuple):
     path: str
 
 
+def _matches(text: str) -> Iterator[re.Match]:
+    """Context goes first, or a long name would pass for a bare string and hide its own value."""
+    searched = 0
+    for match in _ANNOUNCED.finditer(text):
+        yield from _BARE.finditer(text, searched, match.start())
+        yield match
+        searched = match.end()
+    yield from _BARE.finditer(text, searched)
+
+
 def find_candidates(text: str, path: str) -> Iterator[tuple[int, str, Finding]]:
     """The offset, kind and surroundings of each candidate. Candidates do not overlap."""
-    for match in _CANDIDATE.finditer(text):
+    for match in _matches(text):
         start, end = match.span(match.lastgroup)
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
         yield start, match.lastgroup, Finding(text[start:end], before, after, path)
