@@ -29,6 +29,8 @@ from tagloom.storage.scratch import scratch_scope
 _GRAMS = ((2, 1), (2, 2))
 # A word also counts by its first bytes, which its inflections and compounds share.
 _STEMS = (4, 6)
+# The UTF-8 of Latin-1, general and CJK punctuation and spaces, without its last byte.
+_PUNCTUATION = (b"\xc2", b"\xe2\x80", b"\xe3\x80")
 _MIN_TEXTS = 2
 _SMOOTHING = 10
 _INPUT_NORM = 15
@@ -37,8 +39,13 @@ _INTERCEPT = -1
 
 
 def _in_word(content: np.ndarray) -> np.ndarray:
-    """Letters, digits and everything outside ASCII, so that punctuation cannot disguise a word."""
-    return is_letter(content) | ((content >= ord("0")) & (content <= ord("9"))) | (content > 127)
+    """Letters of any script and digits, so that quotes and dashes cannot disguise a word."""
+    inside = is_letter(content) | ((content >= ord("0")) & (content <= ord("9"))) | (content > 127)
+    for prefix in _PUNCTUATION:
+        starts = np.flatnonzero(content[: -len(prefix)] == prefix[0])
+        starts = starts[content[starts + len(prefix) - 1] == prefix[-1]]
+        inside[starts[:, None] + np.arange(len(prefix) + 1)] = False
+    return inside
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,7 +97,7 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of its words."""
         model = shared(spark, self)
-        return portion_udf(spark, lambda: model()._scorer(), "double")(text)
+        return portion_udf(spark, lambda: model()._scorer(), "double")(F.make_valid_utf8(text))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of ``feature`` and ``weight``, to be saved like any table."""
@@ -163,7 +170,8 @@ def train_toxicity(
     """
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     labelled = labelled.selectExpr("id", "try_cast(label AS double) AS label")
-    texts = docs.select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
+    text = F.coalesce(F.make_valid_utf8(text_column), F.lit(""))
+    texts = docs.select(id_column, text).toDF("id", "text")
     with scratch_scope(docs.sparkSession):
         usable = labelled.where("label IN (0, 1)").join(texts.select("id").distinct(), "id")
         usable = stored(usable.distinct())
@@ -199,7 +207,8 @@ def score_toxicity(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the ``threshold`` on.
 
     Only the text counts, however long it is. Null and wordless texts get the intercept's score,
-    equal texts get equal scores, and no rows give no rows.
+    equal texts get equal scores, and no rows give no rows. Bytes that are not UTF-8 are read as
+    U+FFFD.
     """
     scored = docs.withColumn("score", model.score(docs.sparkSession, text_column))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -68,6 +68,16 @@ def test_odd_rows_get_a_score_and_whole_texts_count(spark, model):
     assert drop_toxic(docs, model).count() == 5
 
 
+def test_neither_punctuation_nor_broken_bytes_hide_a_word(spark, model):
+    # The broken byte is made up for the test.
+    marked = ['w1 "grumblewort"', "w1 “grumblewort”", "w1—grumblewort…", "¡w1\xa0«grumblewort»。"]
+    texts = [*(text.encode() for text in marked), b"\xff grumblewort", "w1 ñgrumblewort".encode()]
+    docs = frame(spark, [(text,) for text in texts], "raw binary")
+    scored = score_toxicity(docs.selectExpr("CAST(raw AS string) AS text"), model)
+    *alike, broken, other_word = (row["score"] for row in records(scored.select("score")))
+    assert len(set(alike)) == 1 and min(alike[0], broken) > 0.5 > other_word
+
+
 def test_without_labels_every_score_is_a_half_and_nothing_is_dropped(spark):
     docs = frame(spark, [(1, "text")], DOCS)
     blank = train_toxicity(docs, frame(spark, [], LABELS))
