@@ -142,9 +142,14 @@ def mix(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
     share: float = 1.0,
+    copy_column: str | None = None,
     **options: object,
 ) -> DataFrame:
-    """Every row, unchanged, as many times as ``plan_mixes`` says."""
+    """Every row, unchanged, as many times as ``plan_mixes`` says.
+
+    A ``copy_column`` numbers the copies of a row from 0, so that later steps can tell them apart.
+    """
     marked, match, columns = _planned(docs, weights, [share], **options)
-    each_copy = F.explode(F.array_repeat(F.lit(0), columns["copies"][0].cast("int")))
-    return marked.withColumn(match, each_copy).drop(match)
+    copies = F.array_repeat(F.lit(0), columns["copies"][0].cast("int"))
+    repeated = marked.withColumn(match, F.explode(F.transform(copies, lambda _, number: number)))
+    return (repeated.withColumn(copy_column, F.col(match)) if copy_column else repeated).drop(match)

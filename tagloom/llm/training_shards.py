@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 from uuid import uuid4
@@ -164,7 +164,7 @@ def write_shards(
     key: str = "",
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
-    id_column: str = "doc_id",
+    identity: Sequence[str] = ("doc_id",),
     tokens_column: str = "tokens",
     passes: int = 4,
 ) -> DataFrame:
@@ -173,8 +173,10 @@ def write_shards(
     Returns one row per sequence: ``slot``, ``shard``, ``byte_offset``, ``sequence`` (its number in
     the stream), ``n_tokens`` and ``crc32``. Each document is followed by ``end_token``, which also
     pads the stream's last sequence. A long document runs on through as many sequences as it needs.
-    A null or empty one is just its end token. A null id is an id like any other, and rows equal
-    in id and tokens lie next to each other. Other columns are ignored. No rows give no shards.
+    A null or empty one is just its end token. A document's place follows from its tokens and its
+    ``identity`` columns, in which null is a value like any other. Rows equal in all of them lie
+    next to each other, so include the ``copy_column`` of a mix. Other columns are ignored, and no
+    rows give no shards.
 
     The shards are written in up to ``passes`` ranges. Each reads the stream again but shuffles
     only its own share, which is all that the executors' disks hold and that a failure repeats.
@@ -191,7 +193,7 @@ def write_shards(
 
     def write() -> DataFrame:
         nonlocal layout
-        stream = stored(_stream(docs.select(id_column, ended).toDF("id", "tokens"), key))
+        stream = stored(_stream(docs.select(F.struct(*identity), ended).toDF("id", "tokens"), key))
         lanes = stream.groupBy("lane").agg(F.max("end").alias("end")).toArrow()
         sizes = np.zeros(shuffle_partitions(spark), np.int64)
         sizes[lanes["lane"].to_numpy()] = lanes["end"].to_numpy()

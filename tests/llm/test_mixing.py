@@ -40,7 +40,7 @@ def results(cramped):
     return together(
         cramped,
         lambda: records(plan_mixes(docs, WEIGHTS, SHARES, max_epochs=2)),
-        lambda: records(mix(docs.repartition(3), WEIGHTS, SHARES[2], max_epochs=2)),
+        lambda: records(mix(docs.repartition(3), WEIGHTS, SHARES[2], "copy", max_epochs=2)),
     )
 
 
@@ -68,3 +68,8 @@ def test_the_mix_repeats_rows_as_planned_whatever_their_layout(results):
         planned[row["doc_id"], row["text"]] += row["copies"][2]
     assert Counter((row["doc_id"], row["text"]) for row in results[1]) == planned
     assert_clashing_columns_kept(results[0] + results[1])
+
+
+def test_the_copies_of_a_row_are_numbered(results):
+    wanted = Counter((row["doc_id"], n) for row in results[0] for n in range(row["copies"][2]))
+    assert Counter((row["doc_id"], row["copy"]) for row in results[1]) == wanted

@@ -95,6 +95,15 @@ def test_the_bytes_depend_on_the_key_but_not_on_the_layout_of_the_job(written):
     assert first == again != other
 
 
+def test_numbered_copies_are_spread_over_the_stream(spark, tmp_path):
+    rows = [(n, np.uint16(n).tobytes(), copy) for n in range(300) for copy in range(2)]
+    docs = frame(spark, rows, f"{PACKED}, copy int")
+    write_shards(docs, str(tmp_path), "<u2", END, identity=("doc_id", "copy"))
+    (sequence,) = read_sequences(str(tmp_path))
+    ids = sequence[sequence != END]
+    assert len(ids) == 600 and np.sum(ids[1:] == ids[:-1]) < 10
+
+
 def test_a_used_folder_is_refused(spark, written):
     with pytest.raises(FileExistsError):
         write_shards(frame(spark, [], PACKED), str(written[0] / "first"), "<u2", END)
