@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import bpe
+from tagloom.llm.arrays import from_binary
 from tagloom.llm.chat import rotate_perspectives
-from tagloom.llm.frames import stored
+from tagloom.llm.filter_audit import audit_filter_orders, judge_documents
+from tagloom.llm.frames import portion_udf, stored
 from tagloom.llm.jaccard_join import near_duplicate_groups
 from tagloom.llm.mixing import plan_mixes, word_count
+from tagloom.llm.packing import pack_documents
 from tagloom.llm.pivot_search import PivotIndex
 from tagloom.llm.repeated_passages import remove_repeated_passages
 from tagloom.llm.secret_scan import SecretFilter, common_words, scan_secrets, train_secret_filter
@@ -18,6 +25,7 @@ from tagloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tagloom.llm.training_shards import write_shards
 from tagloom.llm.vector_dedup import near_duplicate_vectors
 from tagloom.llm.vectors import is_finite
+from tagloom.operators.joins import lookup
 from tagloom.operators.running import with_rank
 from tagloom.storage.scratch import scratch_folder
 
@@ -26,6 +34,8 @@ END_OF_TEXT = "<|endoftext|>"
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
+PACKING_END_TOKEN = 2
+FILTERS = {"A": "too_short", "B": "repetitive", "C": "shouting", "D": "has_symbols", "E": "is_copy"}
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -137,3 +147,33 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's links and group among those of its label, at a cosine of 0.93."""
     return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), 0.93, within="label")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
+    vocabulary = bpe.Vocabulary(TOKENIZER)
+    packing = vocabulary.packing
+
+    def checksums(tokens: pa.Array) -> pa.Array:
+        ids, bounds = from_binary(tokens, packing)
+        wide = ids.astype("<u4")
+        return pa.array([zlib.crc32(wide[a:b]) for a, b in pairwise(bounds.tolist())], pa.int64())
+
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, vocabulary, packing=packing)
+    checksum = portion_udf(spark, lambda: checksums, "long")("tokens").alias("ids_crc32")
+    return pack_documents(encoded, packing, PACKING_END_TOKEN).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the five ``FILTERS`` remove from each language, at every step of every order."""
+    judged = judge_documents(read_table(spark, sf_dir, "documents"), part_column="lang")
+    marks = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*marks)
+    return audit_filter_orders(
+        lookup(judged, labels, "doc_id"),
+        {letter: F.col(verdict) for letter, verdict in FILTERS.items()},
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )

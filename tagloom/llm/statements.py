@@ -6,3 +6,4 @@ _FOLDER = Path(__file__).parent / "sql"
 
 NEAREST_VECTORS = (_FOLDER / "nearest_vectors.sql").read_text()
 SIMILAR_DOCUMENTS = (_FOLDER / "similar_documents.sql").read_text()
+FILTER_INTERACTIONS = (_FOLDER / "filter_interactions.sql").read_text()

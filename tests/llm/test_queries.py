@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 from functools import partial
 
@@ -100,6 +101,21 @@ def check_similar_embeddings(rows):
     assert_same_rows(rows.select(["vec_id", "n_links"]), run_sql(GIVEN, links))
 
 
+def check_packed_pieces(rows):
+    docs = table("documents")
+    _, ids = library_ids(docs["text"].to_pylist())
+    ended = {key: [*each, 2] for key, each in zip(docs["doc_id"].to_pylist(), ids, strict=True)}
+    taken = Counter()
+    for row in rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
+        own, start = ended[row["doc_id"]], taken[row["doc_id"]]
+        assert (row["sequence_id"], row["offset"]) == divmod(taken.total(), 4096)
+        assert (row["start"], row["doc_tokens"]) == (start, len(own))
+        assert 0 < row["length"] <= 4096 - row["offset"]
+        assert row["ids_crc32"] == zlib.crc32(np.array(own[start:][: row["length"]], "<u4"))
+        taken[row["doc_id"]] += row["length"]
+    assert taken == {key: len(own) for key, own in ended.items()}
+
+
 def check_against(sql, rows):
     assert_same_rows(rows, run_sql(GIVEN, sql))
 
@@ -115,6 +131,8 @@ CHECKS = {
     "passage_dedup": check_passage_dedup,
     "training_order": check_training_order,
     "token_digests": check_token_digests,
+    "packed_pieces": check_packed_pieces,
+    "filter_interactions": partial(check_against, statements.FILTER_INTERACTIONS),
 }
 
 
