@@ -11,18 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagloom.functions.strict_json import STRING
-
-
-def _bracketed(depth: int) -> str:
-    deeper = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}{deeper})*+[\]}}]'
-
+from tagloom.functions.strict_json import BREAK, STRING, bracketed
 
 # A pattern cannot count brackets. This one takes usual values whole, deeper ones in pieces.
-_TOKEN = rf'(?:[^"\[\]{{}},]++|{STRING}|{_bracketed(3)})++|[\[\]{{}},]'
-# Valid JSON cannot hold this character.
-_BREAK = "\x01"
+_TOKEN = rf'(?:[^"\[\]{{}},]++|{STRING}|{bracketed(3)})++|[\[\]{{}},]'
 
 
 def on_one_line(text: Column) -> Column:
@@ -37,13 +29,13 @@ def _items(text: Column) -> Column:
 
     def take(state: Column, token: Column) -> Column:
         step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        written = F.when((token == ",") & (state["depth"] == 0), _BREAK).otherwise(token)
+        written = F.when((token == ",") & (state["depth"] == 0), BREAK).otherwise(token)
         text = F.concat(state["text"], written).alias("text")
         return F.struct((state["depth"] + step).alias("depth"), text)
 
     def separate(tokens: Column) -> Column:
         start = F.expr("struct(0 AS depth, '' AS text)")
-        counted = F.aggregate(tokens, start, take, lambda state: F.split(state["text"], _BREAK))
+        counted = F.aggregate(tokens, start, take, lambda state: F.split(state["text"], BREAK))
         deep = F.array_contains(tokens, "[") | F.array_contains(tokens, "{")
         return F.when(deep, counted).otherwise(F.array_remove(tokens, ","))
 
@@ -56,7 +48,8 @@ def _items(text: Column) -> Column:
 
 def elements(text: Column) -> Column:
     """The texts of an array's elements; none if the text is no array."""
-    return F.when(text.startswith("["), _items(text)).otherwise(F.array())
+    trimmed = F.transform(_items(text), lambda item: F.trim(item))
+    return F.when(text.startswith("["), trimmed).otherwise(F.array())
 
 
 def members(text: Column) -> Column:

@@ -5,25 +5,36 @@ the first element of ``[text, end]``, and counts only if the second is that very
 with a random field name, which no text can supply itself.
 
 It also reads a fraction into a text field by way of a double, which turns ``45.90`` into ``45.9``
-and costs large amounts their last cent. The few rows where that happens can be parsed again with
-their numbers in quotes.
+and costs large amounts their last cent, and it writes an object or list in a text field anew. The
+few rows where that happens are parsed again with those values in quotes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = f"end_{uuid4().hex}"
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_FRAGILE_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+_FRAGILE_NUMBER = r"\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+# Valid JSON cannot hold this character.
+BREAK = "\x01"
+# A value that is nested deeper than this is still read, but not as it was spelled.
+_VERBATIM_DEPTH = 64
+
+
+def bracketed(depth: int) -> str:
+    """A pattern for an object or list that is nested at most this deep."""
+    deeper = f"|{bracketed(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}{deeper})*+[\]}}]'
 
 
 def _parsed(text: Column, fields: str | None) -> Column:
@@ -42,6 +53,29 @@ def _numbers_quoted(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
+def _nested_quoted(text: Column, label: str = STRING) -> Column:
+    """JSON in which the valid objects and lists under some labels have become strings."""
+    lead = rf"{label}\s*+:\s*+(?=[\[{{])"
+    value = rf'\G((?:(?!{lead}){STRING}|[^"]++)*+{lead})({bracketed(_VERBATIM_DEPTH)})'
+    pieces = F.split(F.regexp_replace(text, value, f"$1{BREAK}$2{BREAK}"), BREAK)
+
+    def quoted(piece: Column, place: Column) -> Column:
+        as_string = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
+        valid = (place % 2 == 1) & F.isnotnull(F.try_parse_json(piece))
+        return F.when(valid, as_string).otherwise(piece)
+
+    rejoined = F.array_join(F.transform(pieces, quoted), "")
+    return F.when(text.contains(BREAK), text).otherwise(rejoined)
+
+
+def _leaves(kind: DataType, name: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _leaves(field.dataType, field.name)
+    else:
+        yield from _leaves(kind.elementType, name) if isinstance(kind, ArrayType) else [name]
+
+
 def _add_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     # Filters are not pushed below a generator, so they cannot each repeat the parse.
     return rows.select("*", F.explode(parsed).alias(name))
@@ -50,10 +84,12 @@ def _add_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the text as a struct of ``fields`` (DDL), null unless it is exactly one JSON object.
 
-    Its leaves must be text, and give numbers exactly as written. A field of the wrong type is null
-    and leaves the others intact.
+    Its leaves must be text, and give any other value than a string exactly as written. A section
+    of the wrong type is null and leaves the others intact.
     """
-    exact = F.when(text.rlike(_FRAGILE_NUMBER), _numbers_quoted(text)).otherwise(text)
+    leaf = '"(?:{})"'.format("|".join(_leaves(StructType.fromDDL(fields))))
+    fragile = text.rlike(rf":(?:{_FRAGILE_NUMBER}|(?=\s*+[\[{{])(?<={leaf}:|\s:))")
+    exact = F.when(fragile, _numbers_quoted(_nested_quoted(text, leaf))).otherwise(text)
     return _add_once(rows, name, _parsed(exact, fields))
 
 
@@ -73,20 +109,15 @@ def with_json_texts(
             | text.contains(F.concat(lead, F.lit('"')))
             | text.endswith(F.concat(lead, value, F.lit("}")))
         )
-        return F.when(value.contains("."), ~as_written)
+        return value.startswith("{") | value.startswith("[") | (value.contains(".") & ~as_written)
 
     def exact(row: Column) -> Column:
-        quoted = _parsed(_numbers_quoted(text), texts)[0]
         if fields is None:
             names, values = F.map_keys(row), F.map_values(row)
-            # Quotes inside a nested object or list would change it, so those stay as first read.
-            again = F.transform_values(
-                row, lambda k, v: F.when(v.rlike(r"^[\[{]"), v).otherwise(quoted[k])
-            )
         else:
             names, values = F.lit(list(fields)), F.array(*(row[field] for field in fields))
-            again = quoted
         doubtful = F.array_contains(F.zip_with(names, values, respelled), True)
+        again = _parsed(_numbers_quoted(_nested_quoted(text)), texts)[0]
         return F.when(doubtful, again).otherwise(row)
 
     return _add_once(rows, name, F.transform(_parsed(text, texts), exact))

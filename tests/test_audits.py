@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 from tagloom.plans.catalog.drift import catalog_drift_report
+from tagloom.plans.ingest.log_split import start_log_split
 from tagloom.plans.profiles.discounts import buyer_discount_labels
 from tagloom.plans.quality.gaps import change_gap_audit
-from tagloom.plans.quality.log_fields import log_field_inventory
-from tests.support import MIDNIGHT, assert_same_rows
+from tagloom.plans.quality.log_fields import log_field_inventory, read_field_inventory
+from tagloom.streaming.job import run_once
+from tests.support import MIDNIGHT, assert_same_rows, data_dir
 
 
 def test_drift_is_judged_by_the_last_version_of_each_row(spark, shop):
@@ -52,7 +57,7 @@ def test_each_change_is_held_against_the_version_before_it(cramped, shop):
 
 def test_unknown_log_fields_are_found_at_any_depth(spark, shop):
     common = '"common":{"mid":"m","os":"iOS","vc":2.10},"ts":1'
-    deep = r'{"\u0061":[[{"b":[true,false,null,"7"]}],[]]}'
+    deep = r'{"\u0061":[[{"b":[true, false , null, "7"]}], [ ]]}'
     first = shop.message(f'{{{common},"x":1,"x":{deep}}}')
     last = shop.message(f'{{{common},"x":{{"seq":0}}}}')
     both = {"common.mid": "string", "common.os": "string", "common.vc": "number", "ts": "number"}
@@ -66,6 +71,28 @@ def test_unknown_log_fields_are_found_at_any_depth(spark, shop):
     assert_same_rows(inventory, [("page", "2.10", *row) for row in wanted])
 
 
+def leaves(value, path):
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            yield from leaves(inner, f"{path}.{name}")
+    elif isinstance(value, list):
+        for inner in value:
+            yield from leaves(inner, f"{path}[]")
+    elif value is not None:
+        yield path[1:], {str: "string", bool: "boolean"}.get(type(value), "number")
+
+
+def test_the_field_inventory_equals_a_plain_walk_of_the_given_log(spark):
+    output, wanted = run_once(start_log_split, spark, data_dir("sf0.01")), Counter()
+    for route in ("page", "start", "err", "display", "action"):
+        for file in Path(output, f"topic={route}").rglob("part-*"):
+            for record in map(json.loads, file.read_bytes().splitlines()):
+                found = leaves(record | {"seq": None, "pos": None}, "")
+                wanted.update((route, record["common"].get("vc"), *leaf) for leaf in found)
+    inventory = read_field_inventory(spark, output).drop("first_seq", "last_seq")
+    assert_same_rows(inventory, [(*field, count) for field, count in wanted.items()])
+
+
 def test_a_corrected_line_counts_once_towards_its_buyer(spark, shop):
     orders = [(1, "old", "9", 1), (1, "Li", "2", 2), (2, "Li ", "10", 1), (3, "", "", 1)]
     for key, consignee, province, placed in orders:

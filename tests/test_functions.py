@@ -14,7 +14,7 @@ from tagloom.functions import clock, demographics, purchases, scores, values
 from tagloom.functions.strict_json import with_json_object, with_json_texts
 from tagloom.operators.scorecard import Scorecard
 from tagloom.sources.tables import Tables
-from tests.support import data_dir, frame
+from tests.support import assert_same_rows, data_dir, frame
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -207,3 +207,23 @@ def test_every_combination_of_weights_picks_the_youngest_best_band(spark):
     judged = scored.withColumn("points", scores.to_points(*factors))
     assert ties > 100
     assert judged.where(~scores.best_band("points").eqNullSafe(F.col("best"))).count() == 0
+
+
+NESTED = ['{"x": 45.90}', "[2.50,\n 1e3]", r'{"a": ["]\"\u0061"]}', "[ " * 40 + "1.0" + "]" * 40]
+
+
+@pytest.mark.parametrize("fields", [None, ["a", "b", "c"]])
+def test_nested_values_of_a_row_are_read_as_written(spark, fields):
+    texts = [(rf'{{"c": "\":[1.50]", "a" : {value}, "b": 1.50}}',) for value in NESTED]
+    parsed = with_json_texts(frame(spark, texts, "text string"), "row", F.col("text"), fields)
+    wanted = [(value, "1.50", '":[1.50]') for value in NESTED]
+    assert_same_rows(parsed.select("row.a", "row.b", "row.c"), wanted)
+
+
+def test_nested_values_of_an_event_are_read_as_written(spark):
+    values = [*NESTED, '"[text]"', "[1 2]"]
+    texts = [(f'{{"common": {{"vc": {it}}}, "list": [{{"item": {it}}}]}}',) for it in values]
+    schema = "common struct<vc string>, list array<struct<item string>>"
+    parsed = with_json_object(frame(spark, texts, "text string"), "event", F.col("text"), schema)
+    wanted = [(value, value) for value in [*NESTED, "[text]", None]]
+    assert_same_rows(parsed.selectExpr("event.common.vc", "event.list[0].item"), wanted)
