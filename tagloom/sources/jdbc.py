@@ -1,9 +1,13 @@
-"""Reading catalogue tables straight from the shop's database."""
+"""Reading catalogue tables straight from the shop's database, a range of keys per task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,12 @@ from pyspark.sql.types import StructType
 
 from tagloom.sources.tables import SCHEMAS
 
+ROWS_PER_SPLIT = 500_000
+MAX_SPLITS = 32
+
+# Text that every SQL dialect reads alike between single quotes.
+_PLAIN_TEXT = re.compile(r"[\w .:@/+=-]*")
+
 
 def as_declared(rows: DataFrame, name: str) -> DataFrame:
     """A database table cut down and cast to its declared schema; numeric ids become text."""
@@ -19,12 +29,57 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
     return cast.toDF(*declared.names)
 
 
+def _literal(key: object) -> str | None:
+    if isinstance(key, int | Decimal):
+        return f"{Decimal(key):f}"
+    return f"'{key}'" if _PLAIN_TEXT.fullmatch(str(key)) else None
+
+
+def range_predicates(column: str, bounds: Sequence[object]) -> list[str]:
+    """Conditions of which every key, and null, meets exactly one, given ascending ``bounds``.
+
+    The outer ranges are open, so a key that is inserted after the planning is not missed. A bound
+    that would need escaping is left out, which only joins two ranges.
+    """
+    cuts = list(dict.fromkeys(filter(None, map(_literal, bounds))))
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def plan_splits(
+    ask: Callable[[str], DataFrame],
+    table: str,
+    column: str,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_splits: int = MAX_SPLITS,
+) -> list[str]:
+    """``range_predicates`` of about equal size. ``ask`` runs a statement in the database.
+
+    Dense integer keys are cut evenly between their bounds. For text, or numbers with wide gaps,
+    the database walks its index once and names the quantiles, in its own order.
+    """
+    extent = f"MIN({column}) AS first_key, MAX({column}) AS last_key, COUNT({column}) AS key_count"
+    low, high, count = ask(f"SELECT {extent} FROM {table}").first()
+    splits = min(math.ceil(count / rows_per_split), max_splits)
+    if splits <= 1:
+        return range_predicates(column, [])
+    if isinstance(low, int) and high - low < 2 * count:
+        cuts = [low + (high - low + 1) * split // splits for split in range(1, splits)]
+        return range_predicates(column, cuts)
+    tiles = f"SELECT {column} AS k, NTILE({splits}) OVER (ORDER BY {column}) AS tile FROM {table}"
+    starts = f"SELECT tile, MIN(k) AS k FROM ({tiles} WHERE {column} IS NOT NULL) t GROUP BY tile"
+    return range_predicates(column, [key for _, key in sorted(ask(starts).take(splits))[1:]])
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A database behind a JDBC URL. The session needs that database's connector jar.
 
-    ``options`` go to Spark's JDBC reader: credentials, a ``query`` or another ``dbtable``, and
-    for a large table ``partitionColumn`` with its bounds, so that many tasks share the read.
+    A table is read in ranges of its first column, of ``rowsPerSplit`` rows each and over at most
+    ``numPartitions`` connections. ``options`` can set those two and another ``splitColumn``. The
+    rest go to Spark's reader: credentials, a ``query``, or a ``partitionColumn`` with its bounds.
     """
 
     url: str
@@ -37,7 +92,20 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The table as it is now."""
-        return as_declared(spark.read.load(format="jdbc", **self.reader_options(name)), name)
+        options = {key: str(value) for key, value in self.reader_options(name).items()}
+        if "partitionColumn" in options:
+            return as_declared(spark.read.load(format="jdbc", **options), name)
+        url = options.pop("url")
+        table = options.pop("dbtable", None) or f"({options.pop('query')}) chosen"
+        column = options.pop("splitColumn", SCHEMAS[name].split()[0])
+        rows_per_split = int(options.pop("rowsPerSplit", ROWS_PER_SPLIT))
+        max_splits = int(options.pop("numPartitions", MAX_SPLITS))
+
+        def ask(statement: str) -> DataFrame:
+            return spark.read.jdbc(url, f"({statement}) asked", properties=options)
+
+        ranges = plan_splits(ask, table, column, rows_per_split, max_splits)
+        return as_declared(spark.read.jdbc(url, table, predicates=ranges, properties=options), name)
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         """Not available: a table's changes come from the change topic."""
