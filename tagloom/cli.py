@@ -19,7 +19,7 @@ from tagloom.commands import BATCH_JOBS, EXPORTS, REPORTS, STREAMING_JOBS
 from tagloom.plans.ingest.landing import LandedTopic
 from tagloom.session import session_builder
 from tagloom.sources.jdbc import JdbcSource
-from tagloom.sources.kafka import KafkaSource
+from tagloom.sources.kafka import KafkaSource, RecordFiles
 from tagloom.sources.page_topic import PageTopic
 from tagloom.sources.tables import SCHEMAS, FileSource, Source, Tables
 from tagloom.storage.sinks import replace_table
@@ -46,6 +46,8 @@ def parse_source(
             return FileSource(rest, "json", files_per_batch)
         case "landed":
             return LandedTopic(rest)
+        case "records":
+            return RecordFiles(rest, files_per_batch)
         case "pages":
             return PageTopic(rest)
         case _:
@@ -99,7 +101,7 @@ def _location_options() -> argparse.ArgumentParser:
         type=_named_location,
         metavar="TABLE=LOCATION",
         help="read one input from PATH, json:PATH, pages:OUTPUT, landed:OUTPUT, "
-        "kafka://SERVERS/TOPIC or jdbc:URL",
+        "records:PATH, kafka://SERVERS/TOPIC or jdbc:URL",
     )
     parser.add_argument(
         "--source-options",

@@ -81,7 +81,7 @@ def day_key(date: Column) -> Column:
     return F.translate(date.cast("string"), "-", "")
 
 
-def window_columns(start_clock: Column, length: int) -> list[Column]:
+def window_columns(start_clock: Column, length: int | Column) -> list[Column]:
     """The columns that label a report window: ``stt``, ``edt`` and ``cur_date``."""
     return [
         clock_text(start_clock).alias("stt"),

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.dedupe import first_by, last_by
+from tagloom.operators.dedupe import first_by, keep_newer
+from tagloom.operators.joins import lookup
 from tagloom.operators.running import Frame, running_max, running_min, running_sum, with_running
 from tagloom.operators.time_joins import asof_join
 from tagloom.sources.changes import VERSION_ORDER, images, only_images, versions
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.storage.scratch import materialize, scratch_folder
 from tagloom.storage.sinks import replace_table
-from tagloom.streaming.incremental import newer_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.store import State, Store
+from tagloom.streaming.keyed import forked, greatest_before
+from tagloom.streaming.store import Store
 
 TRACKED_FIELDS = ("name", "user_level", "gender", "phone_num", "email")
 
@@ -25,20 +26,19 @@ NEWER_ACCOUNTS = Store(
     "seq bigint, uid string, ts_ms bigint, op string, user_level string, phone_num string, "
     "email string",
 )
-_NEWEST_ACCOUNTS = State(
-    "newest_accounts", key="uid", merge=lambda rows: last_by(rows, ["uid"], ["ts_ms"])
-)
 
 
-def _pass_newer(batch: Batch, accounts: DataFrame) -> None:
-    newer = newer_arrivals(batch, _NEWEST_ACCOUNTS, accounts, ["uid"], ["seq"], "ts_ms")
-    batch.write(NEWER_ACCOUNTS, newer)
+def _pass_newer(batch: Batch, accounts: DataFrame, newest: DataFrame) -> None:
+    unseen = lookup(accounts, newest, "uid").where("before IS NULL OR ts_ms > before")
+    batch.write(NEWER_ACCOUNTS, keep_newer(unseen, ["uid"], ["seq"], "ts_ms"))
 
 
 def start_newer_accounts(tables: Tables, job: Job) -> None:
     """Pass on an account image only if it is newer than all of that account's so far."""
     accounts = images(tables.stream(CHANGES), "user_info", "user_level", "phone_num", "email")
-    job.for_each_batch(accounts.withColumnRenamed("id", "uid"), _pass_newer)
+    accounts = forked(accounts.withColumnRenamed("id", "uid"))
+    newest = greatest_before(accounts, ["uid"], "ts_ms")
+    job.for_each_update(_pass_newer, accounts=accounts, newest=newest)
 
 
 def user_newer_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import raw_json
 from tagloom.functions.values import epoch_ms
-from tagloom.plans.ingest.new_visitors import repair_new_flag
+from tagloom.plans.ingest.new_visitors import device_first_days, repair_new_flag
 from tagloom.sources import log
 from tagloom.sources.tables import LOG, Tables
 from tagloom.sources.verdicts import accepted, rejected
-from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import read_topics
 
@@ -84,9 +83,8 @@ def route_events(events: DataFrame) -> DataFrame:
     return events.select(F.inline(F.flatten(F.transform(event, _records))))
 
 
-def _split(batch: Batch, messages: DataFrame) -> None:
-    checked = materialize(messages)
-    flagged = repair_new_flag(batch, accepted(checked).withColumn("claimed", F.col("is_new")))
+def _split(batch: Batch, checked: DataFrame, first_days: DataFrame) -> None:
+    flagged = repair_new_flag(accepted(checked).withColumn("claimed", F.col("is_new")), first_days)
     records = route_events(flagged.withColumn("wrongly_new", F.expr("claimed != is_new")))
     dirty = rejected(checked).selectExpr(
         "'dirty' AS topic", "to_json(struct(seq, verdict, raw)) AS value"
@@ -97,7 +95,12 @@ def _split(batch: Batch, messages: DataFrame) -> None:
 def start_log_split(tables: Tables, job: Job) -> None:
     """Validate the log, repair the new-visitor flag and write the six topics."""
     messages = tables.stream(LOG).dropna(subset=["value"])
-    job.for_each_batch(log.checked_events(messages, "is_new", "value"), _split)
+    # Parsing four fields again costs less than a shuffle of the whole messages would.
+    job.for_each_update(
+        _split,
+        checked=log.checked_events(messages, "is_new", "value"),
+        first_days=device_first_days(log.events(messages, "is_new")),
+    )
 
 
 def read_log_split(spark: SparkSession, output: str) -> DataFrame:

@@ -6,20 +6,11 @@ otherwise the day before. A claim on any other day is wrong.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import shop_date
-from tagloom.operators.dedupe import first_by
 from tagloom.operators.joins import large_keys, salted_lookup
-from tagloom.session import together
-from tagloom.streaming.incremental import revise
-from tagloom.streaming.job import Batch
-from tagloom.streaming.store import State
-
-_FIRST_DAYS = State("first_days", key="mid", merge=lambda days: first_by(days, ["mid"], ["seq"]))
 
 
 def implied_first_day() -> Column:
@@ -34,19 +25,18 @@ def repaired_flag(first_day: Column) -> Column:
     return F.when(wrong, "0").otherwise(F.col("is_new"))
 
 
-def repair_new_flag(batch: Batch, events: DataFrame) -> DataFrame:
-    """Repair ``is_new`` in a batch's stored events, remembering each device's first day.
+def device_first_days(events: DataFrame) -> DataFrame:
+    """The ``first_day`` of each ``mid``. On a stream, Spark keeps it as one entry per device."""
+    return events.groupBy("mid").agg(F.min_by(implied_first_day(), "seq").alias("first_day"))
+
+
+def repair_new_flag(events: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Repair ``is_new`` in stored events, given the ``device_first_days`` that include them.
 
     Only the events that claim to be new are joined, so most of the log is never shuffled.
     """
     claims_new = F.col("is_new").eqNullSafe("1")
     claims = events.where(claims_new)
-    implied = events.select("mid", "seq", implied_first_day().alias("first_day"))
-    first_days, busy = together(
-        batch.spark,
-        partial(revise, batch, _FIRST_DAYS, implied, ["mid"]),
-        partial(large_keys, claims, ["mid"]),
-    )
-    dated = salted_lookup(claims, first_days.after.drop("seq"), "mid", busy, spread_by="seq")
+    dated = salted_lookup(claims, first_days, "mid", large_keys(claims, ["mid"]), spread_by="seq")
     repaired = dated.withColumn("is_new", repaired_flag(F.col("first_day"))).drop("first_day")
     return repaired.unionByName(events.where(~claims_new))

@@ -3,19 +3,21 @@
 Carrying growing sets from row to row would tie a busy account to one task. Instead, each value
 is noted once with the point of its *first use*. The set at any point is then the values first
 used up to there, which every row can work out for itself.
+
+On a stream, uses are deduplicated on account, field and value. Only a use that is news is appended
+to its account's history, so the values that an account already has are never grouped again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE, floor_to
-from tagloom.operators.joins import hot_key_table, lookup, salted_lookup, stack, tasks_for
+from tagloom.operators.joins import hot_key_table, salted_lookup, stack, tasks_for
 from tagloom.sources.log import GUEST_UID, search_term
-from tagloom.streaming.store import State
 
 SNAPSHOT_WINDOW = 2 * MINUTE
 
@@ -53,14 +55,35 @@ def first_uses(uses: DataFrame) -> DataFrame:
     return uses.groupBy("uid", "field", "value").agg(F.min("since").alias("since"))
 
 
-def busy_accounts(rows: DataFrame, uses: DataFrame) -> DataFrame | None:
-    """The accounts whose rows times values are too much for one task, as ``large_keys`` lists."""
-    both = stack(rows.selectExpr("uid", "1 AS row"), uses.selectExpr("uid", "1 AS value"))
-    work = F.count("row") * (1 + F.count("value") / _VALUES_PER_ROW)
+def busy_accounts(rows: DataFrame, sizes: DataFrame) -> DataFrame | None:
+    """The accounts whose rows times ``n_values`` are too much for one task, as ``large_keys``."""
+    both = stack(rows.selectExpr("uid", "1 AS row"), sizes.select("uid", "n_values"))
+    work = F.count("row") * (1 + F.sum("n_values") / _VALUES_PER_ROW)
     sized = both.groupBy("uid").agg(tasks_for(rows.sparkSession, work).alias("_tasks"))
     return hot_key_table(sized.where("_tasks > 1"))
 
 
+def use_lists(fields: Sequence[str] = SET_FIELDS, *also: str) -> list[Column]:
+    """Aggregates over an account's uses: per field, its history as a list sorted by value.
+
+    Together they are no larger than the account's last output row.
+    """
+    use = F.struct("value", "since", *also)
+    lists = {field: F.collect_list(F.when(F.col("field") == field, use)) for field in fields}
+    return [F.sort_array(uses).alias(field) for field, uses in lists.items()]
+
+
+def _sets_at(
+    rows: DataFrame, histories: DataFrame, position: str, busy: DataFrame | None
+) -> DataFrame:
+    so_far = (
+        f"filter({field}, use -> use.since <= {position}).value AS {field}"
+        for field in histories.drop("uid").columns
+    )
+    joined = salted_lookup(rows, histories, "uid", busy, spread_by=position)
+    return joined.selectExpr(*rows.columns, *so_far)
+
+
 def with_sets_so_far(
     rows: DataFrame,
     uses: DataFrame,
@@ -70,22 +93,19 @@ def with_sets_so_far(
 ) -> DataFrame:
     """Add, per field, the sorted values that the row's account first used by its ``position``.
 
-    An account's values are gathered in one row, which is no larger than its last output row.
     The rows of the ``busy_accounts`` are spread over several tasks.
     """
-    histories = uses.groupBy("uid").agg(
-        *(
-            F.expr(
-                f"sort_array(collect_list(struct(value, since)) FILTER (WHERE field = '{field}'))"
-            ).alias(field)
-            for field in fields
-        )
-    )
-    so_far = (
-        f"filter({field}, use -> use.since <= {position}).value AS {field}" for field in fields
+    return _sets_at(rows, uses.groupBy("uid").agg(*use_lists(fields)), position, busy)
+
+
+def with_stored_sets(rows: DataFrame, histories: DataFrame, position: str) -> DataFrame:
+    """``with_sets_so_far`` from stored ``use_lists``, in which a value's earliest entry counts."""
+    once = (
+        f"filter({field}, (use, at) -> at = 0 OR {field}[at - 1].value != use.value) AS {field}"
+        for field in SET_FIELDS
     )
-    joined = salted_lookup(rows, histories, "uid", busy, spread_by=position)
-    return joined.selectExpr(*rows.columns, *so_far)
+    busy = busy_accounts(rows, histories.withColumn("n_values", sum(map(F.size, SET_FIELDS))))
+    return _sets_at(rows, histories.selectExpr("uid", *once), position, busy)
 
 
 def sets_as_text(rows: DataFrame) -> DataFrame:
@@ -116,28 +136,11 @@ def views_so_far(windows: DataFrame) -> DataFrame:
     return windows.withColumn("pv", F.sum("views").over(so_far)).drop("views")
 
 
-def view_counts(rows: DataFrame) -> DataFrame:
-    """The ``views`` of each account."""
-    return rows.groupBy("uid").agg(F.sum("views").alias("views"))
-
-
-def add_earlier_views(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Raise a ``pv`` that starts at this batch by the account's views before it."""
-    counted = lookup(rows, counts, "uid")
-    return counted.withColumn("pv", F.expr("pv + coalesce(views, 0)")).drop("views")
-
-
 def activity_snapshots(records: DataFrame) -> DataFrame:
     """Each account's ``pv`` and sets at the end of every window in which it was active.
 
     The records must be distinct. They are read several times, so they should be a stored table.
     """
     windows, uses = window_totals(window_views(records)), first_uses(value_uses(records, "ts"))
-    return with_sets_so_far(views_so_far(windows), uses, "ts_ms", busy=busy_accounts(windows, uses))
-
-
-# What a streaming job keeps of an account's activity.
-SEEN_RECORDS = State("records", layout=("ts",))
-FIRST_USES = State("first_uses", key="uid", merge=first_uses)
-VIEW_COUNTS = State("view_counts", key="uid", merge=view_counts)
-WINDOW_TOTALS = State("windows", key="uid", layout=("uid", "window_start"), merge=window_totals)
+    busy = busy_accounts(windows, uses.withColumn("n_values", F.lit(1)))
+    return with_sets_so_far(views_so_far(windows), uses, "ts_ms", busy=busy)

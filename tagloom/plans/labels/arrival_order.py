@@ -6,19 +6,21 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import floor_to
 from tagloom.operators.dedupe import last_by
-from tagloom.operators.running import with_rank
+from tagloom.operators.joins import lookup, stack
+from tagloom.operators.running import Frame, running_sum, with_running
 from tagloom.plans.labels import activity
 from tagloom.session import together
 from tagloom.sources.log import page_views
 from tagloom.sources.tables import LOG, Tables
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Transform, first_arrivals, revise
+from tagloom.streaming.incremental import Transform
 from tagloom.streaming.job import Batch, Job, run_once
+from tagloom.streaming.keyed import batch_stamp, first_sightings, forked, stamped
 from tagloom.streaming.store import Store
 from tagloom.streaming.watermarks import advance_clock
 
@@ -26,6 +28,8 @@ RUNNING_ACTIVITY = Store(
     "running_activity", f"seq bigint, uid string, ts bigint, {activity.ACTIVITY_COLUMNS}"
 )
 
+_BEFORE_ANY_SEQ = -(2**63)
+
 
 def _last_per_window(rows: DataFrame) -> DataFrame:
     return last_by(rows, ["uid", "window_start"], ["pv"])
@@ -42,6 +46,24 @@ UNPUBLISHED_SNAPSHOTS = Store(
 )
 
 
+def account_updates(records: DataFrame) -> DataFrame:
+    """The ``views`` and ``use_lists`` of each account that has a new record in the batch.
+
+    A value of an earlier batch counts from the start, also where ``seq`` has not risen since.
+    """
+    views = first_sightings(records.select(*activity.RECORD), activity.RECORD)
+    uses = first_sightings(activity.value_uses(records, "seq"), ["uid", "field", "value"], "since")
+    lists = activity.use_lists(activity.SET_FIELDS, "stamp")
+    accounts = stamped(stack(views.select("uid", "ts"), uses)).groupBy("uid")
+    totals = accounts.agg(F.count("ts").alias("views"), *lists)
+
+    def placed(use: Column) -> Column:
+        since = F.when(use["stamp"] == batch_stamp(), use["since"]).otherwise(_BEFORE_ANY_SEQ)
+        return F.struct(use["value"].alias("value"), since.alias("since"))
+
+    return totals.withColumns({field: F.transform(field, placed) for field in activity.SET_FIELDS})
+
+
 def _start(
     tables: Tables,
     job: Job,
@@ -49,38 +71,31 @@ def _start(
     choose: Transform,
     publish: Callable[[Batch, DataFrame], object],
 ) -> None:
-    """Number each account's new records, then publish the chosen ones with their sets.
-
-    Sets go by that number, which rises from batch to batch even where ``seq`` does not.
-    """
+    """Number each account's new records, then publish the chosen ones with their sets."""
 
-    def step(batch: Batch, records: DataFrame) -> None:
-        new = first_arrivals(batch, activity.SEEN_RECORDS, records, activity.RECORD)
-        views = new.selectExpr("uid", "1 AS views")
-        ranked, counts = together(
-            batch.spark,
-            partial(with_rank, new.drop("ar", "vc"), ["uid"], ["seq"], "pv"),
-            partial(revise, batch, activity.VIEW_COUNTS, views, ["uid"]),
+    def step(batch: Batch, new: DataFrame, accounts: DataFrame) -> None:
+        later = running_sum("one", Frame.AFTER)
+        placed = with_running(new.withColumn("one", F.lit(1)), ["uid"], ["seq"], later=later)
+        counted = lookup(placed, accounts.select("uid", "views"), "uid").selectExpr(
+            *new.columns, "views - coalesce(later, 0) AS pv"
         )
-        counted = materialize(activity.add_earlier_views(ranked, counts.before))
-        uses = revise(batch, activity.FIRST_USES, activity.value_uses(counted, "pv"), ["uid"]).after
-        chosen = choose(counted.drop(*activity.SET_FIELDS))
-        busy = activity.busy_accounts(chosen, uses)
-        with_sets = activity.with_sets_so_far(chosen, uses, "pv", busy=busy)
+        with_sets = activity.with_stored_sets(materialize(choose(counted)), accounts, "seq")
         publish(batch, activity.sets_as_text(with_sets))
 
-    stream = page_views(tables.stream(LOG), "arrived_at", *activity.VIEW_FIELDS)
-    job.for_each_batch(activity.activity_records(stream, "seq", "arrived_at", guests=guests), step)
+    views = page_views(tables.stream(LOG), "arrived_at", *activity.VIEW_FIELDS)
+    records = forked(activity.activity_records(views, "seq", "arrived_at", guests=guests))
+    new = first_sightings(records, activity.RECORD).select("uid", "ts", "seq", "arrived_at")
+    job.for_each_update(step, new=new, accounts=account_updates(records))
 
 
 def _last_per_arrival_window(records: DataFrame) -> DataFrame:
     start = floor_to(F.unix_millis("arrived_at"), activity.SNAPSHOT_WINDOW).alias("window_start")
-    return _last_per_window(records.select("uid", start, F.col("ts").alias("ts_ms"), "pv"))
+    return _last_per_window(records.select("uid", start, F.col("ts").alias("ts_ms"), "pv", "seq"))
 
 
 def _publish_closed_windows(batch: Batch, snapshots: DataFrame) -> None:
     """Hold back the newest window, and publish those that it has closed."""
-    rows = materialize(snapshots)
+    rows = materialize(snapshots.drop("seq"))
     was_open = advance_clock(batch, "open_window", rows, "window_start")
     held, marked = UNPUBLISHED_SNAPSHOTS, rows.withColumn("backdated", F.lit(False))
     if was_open is not None:

@@ -23,16 +23,17 @@ from tagloom.operators.ranking import top_k
 from tagloom.operators.scorecard import Scorecard
 from tagloom.plans.catalog.lookups import load_interests, load_scorecard
 from tagloom.plans.labels import activity
+from tagloom.plans.labels.snapshots import changed_snapshots, history_updates, window_updates
 from tagloom.session import in_background, together
 from tagloom.sources.log import checked_events, page_views
 from tagloom.sources.tables import LOG, Tables
-from tagloom.sources.verdicts import accepted
+from tagloom.sources.verdicts import accepted, rejected
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Transform, first_arrivals, recall_since, revise
+from tagloom.streaming.incremental import Transform
 from tagloom.streaming.job import Batch, Job, run_once
+from tagloom.streaming.keyed import forked
 from tagloom.streaming.rejects import set_aside
 from tagloom.streaming.store import Store
-from tagloom.streaming.watermarks import forgetting
 
 BEHAVIOUR_SIGNALS = ("device", "search")
 SNAPSHOT_KEY = ("uid", "window_start")
@@ -50,6 +51,7 @@ BEHAVIOUR_LABELS = Store(
     + band_schema(*BEHAVIOUR_SIGNALS),
     "json",
     merge=latest_revisions,
+    announced=True,
 )
 
 # The system that an account is judged by: iOS before Android, otherwise the first by name.
@@ -109,33 +111,6 @@ def behaviour_scores(tables: Tables, records: DataFrame, latest_only: bool = Fal
     return score_snapshots(snapshots, interests, scorecard).drop(*fields)
 
 
-def changed_snapshots(batch: Batch, records: DataFrame, oldest_ms: int | None = None) -> DataFrame:
-    """The snapshots that this batch's records open or correct.
-
-    Those are an account's windows from that of its earliest new record on; no others are read.
-    If no record can be older than ``oldest_ms`` any more, what only older ones need is forgotten.
-    """
-    seen = forgetting(activity.SEEN_RECORDS, "ts", oldest_ms)
-    kept = forgetting(activity.WINDOW_TOTALS, "window_start", oldest_ms, activity.SNAPSHOT_WINDOW)
-    new = first_arrivals(batch, seen, records, activity.RECORD)
-    views = activity.window_views(new)
-    windows, counts, uses = together(
-        batch.spark,
-        partial(batch.write, kept, activity.window_totals(views)),
-        partial(revise, batch, activity.VIEW_COUNTS, views, ["uid"]),
-        partial(revise, batch, activity.FIRST_USES, activity.value_uses(new, "ts"), ["uid"]),
-    )
-    counted = activity.views_so_far(windows)
-    if batch.id > 0:
-        reopened = materialize(recall_since(batch, kept, windows, "window_start"))
-        windows = activity.window_totals(windows.unionByName(reopened))
-        settled = counts.before.unionByName(reopened.selectExpr("uid", "-views AS views"))
-        counted = activity.views_so_far(windows)
-        counted = activity.add_earlier_views(counted, activity.view_counts(settled))
-    busy = activity.busy_accounts(windows, uses.after)
-    return activity.with_sets_so_far(counted, uses.after, "ts_ms", busy=busy)
-
-
 def load_snapshot_scoring(tables: Tables) -> Transform:
     """``score_snapshots`` with the interests and weights, which start loading now."""
     interests = in_background(tables.spark, load_interests, tables)
@@ -153,21 +128,26 @@ def start_behaviour_labels(
     """
     finish = load_snapshot_scoring(tables) if scored else activity.sets_as_text
 
-    def publish(batch: Batch, events: DataFrame) -> None:
-        views = events if launches else events.where("start IS NULL")
-        records = activity.activity_records(views, "seq", guests=guests)
-        snapshots = finish(changed_snapshots(batch, records))
+    def publish(batch: Batch, windows: DataFrame, histories: DataFrame) -> None:
+        snapshots = finish(changed_snapshots(windows, histories))
         batch.write(BEHAVIOUR_LABELS, snapshots.withColumn("revision", F.lit(batch.id)))
 
-    def step(batch: Batch, messages: DataFrame) -> None:
-        checked = materialize(messages)
+    def step(batch: Batch, rejects: DataFrame, **updates: DataFrame) -> None:
         together(
             batch.spark,
-            partial(set_aside, batch, BEHAVIOUR_LABELS, checked),
-            partial(publish, batch, accepted(checked)),
+            partial(set_aside, batch, BEHAVIOUR_LABELS, rejects),
+            partial(publish, batch, **updates),
         )
 
-    job.for_each_batch(checked_events(tables.stream(LOG), "start", *activity.VIEW_FIELDS), step)
+    checked = forked(checked_events(tables.stream(LOG), "start", *activity.VIEW_FIELDS))
+    views = accepted(checked if launches else checked.where("start IS NULL"))
+    records = activity.activity_records(views, guests=guests)
+    job.for_each_update(
+        step,
+        rejects=rejected(checked),
+        windows=window_updates(records),
+        histories=history_updates(records),
+    )
 
 
 def read_behaviour_labels(spark: SparkSession, output: str) -> DataFrame:

@@ -33,7 +33,10 @@ DEMOGRAPHIC_COLUMNS = (
     "height string, unit_height string, weight string, unit_weight string"
 )
 DEMOGRAPHIC_LABELS = Store(
-    "base6", f"user_seq bigint, sup_seq bigint, uid string, {DEMOGRAPHIC_COLUMNS}", "json"
+    "base6",
+    f"user_seq bigint, sup_seq bigint, uid string, {DEMOGRAPHIC_COLUMNS}",
+    "json",
+    announced=True,
 )
 
 

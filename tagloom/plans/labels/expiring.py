@@ -3,6 +3,9 @@
 The price of forgetting shows in the output: a device whose first day has expired may claim to be
 new again, and a line or account that is resent after its memory has expired passes once more.
 ``remembered`` tells whether the row's key was still in memory.
+
+All state is in Spark's state store. The changes pass through ``clocked_changes`` and
+``order_pairs`` on their way to it, which need a retention policy like any topic.
 """
 
 from __future__ import annotations
@@ -15,17 +18,18 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import DAY, HOUR, SECOND
 from tagloom.operators.joins import stack
+from tagloom.operators.time_joins import Match, interval_join
 from tagloom.plans.ingest.new_visitors import implied_first_day, repaired_flag
 from tagloom.plans.labels.line_matching import DETAIL_HOP, Chain, with_clocks, with_line_version
-from tagloom.session import together
 from tagloom.sources.changes import mixed_images, of_table
 from tagloom.sources.log import events
 from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.streaming.expiry import ExpiringMemory
-from tagloom.streaming.incremental import remember
+from tagloom.streaming.clocks import TopicClock
+from tagloom.streaming.expiry import ExpiringMemory, newer_offers
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.store import State, Store
-from tagloom.streaming.watermarks import forgetting, with_stream_clock
+from tagloom.streaming.keyed import forked
+from tagloom.streaming.store import Store
+from tagloom.streaming.watermarks import watermarked_join
 
 _COLUMNS = "key string, seq bigint, ts_ms bigint, remembered boolean"
 FLAGGED_EVENTS = Store("visitor_flag", f"{_COLUMNS}, is_new string")
@@ -33,20 +37,22 @@ PASSED_LINES = Store("order_line", f"{_COLUMNS}, partner_seq bigint")
 PASSED_ACCOUNTS = Store("account", _COLUMNS)
 
 _WANTED = {"order_info": ["create_time"], "order_detail": ["order_id"], "user_info": []}
-_WAITING = State("changes", layout=("table_name", "ts_ms"))
 _DETAIL_KEYS = {"order_id": "order_id", "detail_seq": "seq", "order_detail_id": "id"}
 _CLOCKED_LINES = with_clocks(Chain(["create_time"], [replace(DETAIL_HOP, columns=_DETAIL_KEYS)]))
 
 
-def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> None:
-    claims = logged.withColumns(
+def _claims(logged: DataFrame) -> DataFrame:
+    return logged.withColumns(
         {
             "key": F.col("mid"),
             "clock_ms": F.unix_millis("arrived_at"),
             "offer": F.unix_date(implied_first_day()).cast("bigint"),
         }
-    )
-    repaired = memory.recall(batch, claims).withColumns(
+    ).drop("mid", "arrived_at")
+
+
+def _repair_flags(batch: Batch, recalled: DataFrame) -> None:
+    repaired = recalled.withColumns(
         {
             "is_new": repaired_flag(F.date_from_unix_date(F.col("settled").cast("int"))),
             "ts_ms": F.col("ts"),
@@ -56,9 +62,28 @@ def _repair_flags(memory: ExpiringMemory, batch: Batch, logged: DataFrame) -> No
     batch.write(FLAGGED_EVENTS, repaired)
 
 
-def _pass_newer(batch: Batch, store: Store, rows: DataFrame, order: list[str], ttl_ms: int) -> None:
-    newer = ExpiringMemory(store.name, ttl_ms, keeps_greatest=True).newer(batch, rows, order)
-    batch.write(store, newer.withColumn("remembered", F.isnotnull("held")))
+def _pass_newer(store: Store, order: list[str], batch: Batch, recalled: DataFrame) -> None:
+    batch.write(store, newer_offers(recalled, order).withColumn("remembered", F.isnotnull("held")))
+
+
+def _line_offers(images: DataFrame, horizon_ms: int | None) -> DataFrame:
+    """The pairs of order and detail in a stream of clocked images, as they come about."""
+    (hop,) = _CLOCKED_LINES.hops
+    sides = _CLOCKED_LINES.orders(images), hop.side(images)
+    if horizon_ms is None:
+        pairs = interval_join(*sides, hop.match)
+    else:
+        arrivals = Match.within(hop.key, "clock_ms", "detail_clock_ms", horizon_ms)
+        captured_together = F.expr("change_ms - matched_ms").between(-hop.before, hop.after)
+        pairs = watermarked_join(*sides, arrivals, allowance=0).where(captured_together)
+    return with_line_version(pairs).selectExpr(
+        "order_detail_id AS key",
+        "later_seq AS seq",
+        "earlier_seq AS partner_seq",
+        "ts_ms",
+        "placed_ms AS offer",
+        "greatest(clock_ms, detail_clock_ms) AS clock_ms",
+    )
 
 
 def start_expiring_labels(
@@ -74,36 +99,27 @@ def start_expiring_labels(
     The log's time is the broker's, and the change stream's is the newest capture time so far.
     An order or detail waits for a late partner for ever, or only for ``match_horizon_ms``.
     """
+    claims = forked(_claims(events(tables.stream(LOG), "is_new", "arrived_at")))
+    ExpiringMemory(flag_ttl_ms, keeps_greatest=False).start(job.stage("log"), claims, _repair_flags)
 
-    def deduplicate(batch: Batch, rows: DataFrame) -> None:
-        clocked, waiting, in_time = with_stream_clock(batch, rows, "ts_ms"), _WAITING, "true"
-        if match_horizon_ms is not None:
-            now = clocked.agg(F.min("clock_ms")).first()[0]
-            waiting = forgetting(waiting, "clock_ms", now, match_horizon_ms)
-            in_time = f"abs(clock_ms - detail_clock_ms) <= {match_horizon_ms}"
-        images = remember(batch, waiting, clocked)
-        pairs = _CLOCKED_LINES.new_lines(batch, images).where(in_time)
-        lines = with_line_version(pairs).selectExpr(
-            "order_detail_id AS key",
-            "later_seq AS seq",
-            "earlier_seq AS partner_seq",
-            "ts_ms",
-            "placed_ms AS offer",
-            "greatest(clock_ms, detail_clock_ms) AS clock_ms",
-        )
-        accounts = of_table(images.new, "user_info").selectExpr(
-            "id AS key", "seq", "ts_ms", "ts_ms AS offer", "clock_ms"
-        )
-        together(
-            batch.spark,
-            partial(_pass_newer, batch, PASSED_LINES, lines, ["seq", "partner_seq"], line_ttl_ms),
-            partial(_pass_newer, batch, PASSED_ACCOUNTS, accounts, ["seq"], account_ttl_ms),
-        )
+    changed = mixed_images(tables.stream(CHANGES), _WANTED)
+    clocked = Store("clocked_changes", f"{changed.schema.toNullable().toDDL()}, clock_ms bigint")
+    TopicClock().start(
+        job.stage("clock"), changed, "ts_ms", lambda batch, rows: batch.write(clocked, rows)
+    )
+    job.catch_up()
 
-    first_days = ExpiringMemory("first_days", flag_ttl_ms, keeps_greatest=False)
-    logged = events(tables.stream(LOG), "is_new", "arrived_at")
-    job.stage("log").for_each_batch(logged, partial(_repair_flags, first_days))
-    job.stage("changes").for_each_batch(mixed_images(tables.stream(CHANGES), _WANTED), deduplicate)
+    images = clocked.stream(tables.spark, job.output)
+    accounts = of_table(images, "user_info").selectExpr(
+        "id AS key", "seq", "ts_ms", "ts_ms AS offer", "clock_ms"
+    )
+    ExpiringMemory(account_ttl_ms, keeps_greatest=True).start(
+        job.stage("accounts"), accounts, partial(_pass_newer, PASSED_ACCOUNTS, ["seq"])
+    )
+    lines = job.hand_on("order_pairs", _line_offers(images, match_horizon_ms))
+    ExpiringMemory(line_ttl_ms, keeps_greatest=True).start(
+        job.stage("lines"), lines, partial(_pass_newer, PASSED_LINES, ["seq", "partner_seq"])
+    )
 
 
 def read_expiring_labels(spark: SparkSession, output: str) -> DataFrame:

@@ -75,11 +75,13 @@ PURCHASE_LABELS = Store(
     f"order_seq bigint, detail_seq bigint, {_LINE_COLUMNS}, "
     + ", ".join(f"{name} {kind}" for name, kind in (_RECIPIENT | _LINE_AMOUNTS).items()),
     "json",
+    announced=True,
 )
 STREAMED_PURCHASE_LABELS = Store(
     "base4",
     f"order_seq bigint, detail_seq bigint, sku_seq bigint, brand_seq bigint, {_LINE_COLUMNS}",
     "json",
+    announced=True,
 )
 CHAINED_PURCHASE_LABELS = Store(
     "base4_chained",

@@ -1,7 +1,7 @@
 """Profiles from a job that can run for ever, because it drops late rows and then forgets.
 
-1. Gates pass only the rows that are at most three seconds behind their topic's newest time. The
-   others go to the rejected outputs with the verdict ``late``.
+1. Gates pass only the rows that are at most three seconds behind their topic's clock, which its
+   slowest partition sets. The others go to the rejected outputs with the verdict ``late``.
 2. Watermarked joins and a short memory build the three label sets. A repeated line is recognised
    for an hour. A window's snapshot is published at once, and again if the window grows.
 3. Snapshots and lines within reach of each other merge into a stream of scores. A score arises
@@ -19,16 +19,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.clock import HOUR, SECOND
+from tagloom.functions.clock import HOUR, MINUTE, SECOND
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.plans.labels import activity, behaviour, demographics, line_matching, purchases
+from tagloom.plans.labels.snapshots import changed_snapshots, history_updates, window_updates
 from tagloom.plans.profiles import merge
 from tagloom.sources.changes import checked_versions, only_images
 from tagloom.sources.log import checked_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
 from tagloom.sources.verdicts import accepted
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.expiry import ExpiringMemory
+from tagloom.streaming.clocks import TopicClock
+from tagloom.streaming.expiry import ExpiringMemory, newer_offers
 from tagloom.streaming.incremental import Increment, new_matches, recall
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.rejects import set_aside
@@ -37,7 +39,6 @@ from tagloom.streaming.watermarks import (
     SOURCE_ALLOWANCE,
     advance_clock,
     clock_before,
-    for_each_stateful_batch,
     forgetting,
     watermarked_join,
     with_stream_clock,
@@ -55,64 +56,65 @@ LATE_SCORES = Store(
 _SCORES = State("scores", key="uid")
 _SCORED_SNAPSHOT = ("uid", "snapshot_ts_ms", "scored_points")
 _LABEL_CLOCK = "label_clock"
-_NEWEST_LINES = ExpiringMemory("newest_lines", HOUR, keeps_greatest=True)
+_NEWEST_LINES = ExpiringMemory(HOUR, keeps_greatest=True)
 
 
-def _gate(job: Job, name: str, checked: DataFrame, time: str, allowance: int) -> DataFrame:
+def _gate(
+    job: Job, name: str, checked: DataFrame, time: str, clock: TopicClock, allowance: int
+) -> DataFrame:
     """Start a stage that sets late and invalid rows aside, and return the rest as a stream."""
     judged = Store(name, f"{checked.schema.toNullable().toDDL()}, clock_ms bigint")
     verdict = f"IF(clock_ms - valid_ms > {allowance}, 'late', verdict)"
     content = F.to_json(F.struct(*accepted(checked).columns))
 
     def step(batch: Batch, rows: DataFrame) -> None:
-        timed = rows.withColumn("valid_ms", F.expr(f"IF(verdict = 'ok', {time}, NULL)"))
-        marked = with_stream_clock(batch, timed, "valid_ms").withColumn("verdict", F.expr(verdict))
-        stored = batch.write(judged, marked)
+        stored = batch.write(judged, rows.withColumn("verdict", F.expr(verdict)))
         set_aside(batch, judged, stored.withColumn("raw", F.coalesce("raw", content)))
 
-    job.stage(name).for_each_batch(checked, step)
+    timed = checked.withColumn("valid_ms", F.expr(f"IF(verdict = 'ok', {time}, NULL)"))
+    clock.start(job.stage(name), timed, "valid_ms", step)
     return accepted(judged.stream(checked.sparkSession, job.output))
 
 
-def _start_snapshots(tables: Tables, job: Job, records: DataFrame, allowance: int) -> None:
+def _start_snapshots(tables: Tables, job: Job, records: DataFrame, disorder: int) -> None:
     score = behaviour.load_snapshot_scoring(tables)
 
-    def step(batch: Batch, rows: DataFrame) -> None:
-        oldest = rows.agg(F.min("clock_ms") - allowance).first()[0]
-        snapshots = score(behaviour.changed_snapshots(batch, rows.drop("clock_ms"), oldest))
+    def step(batch: Batch, windows: DataFrame, histories: DataFrame) -> None:
+        snapshots = score(changed_snapshots(windows, histories))
         batch.write(behaviour.BEHAVIOUR_LABELS, snapshots.withColumn("revision", F.lit(batch.id)))
 
-    job.stage("snapshots").for_each_batch(records, step)
+    windows, histories = window_updates(records, disorder), history_updates(records)
+    job.stage("snapshots").for_each_update(step, windows=windows, histories=histories)
 
 
-def _start_lines(tables: Tables, job: Job, images: DataFrame, allowance: int) -> None:
+def _start_lines(tables: Tables, job: Job, images: DataFrame, disorder: int) -> None:
     score = purchases.load_line_scoring(tables)
 
-    def step(batch: Batch, pairs: DataFrame) -> None:
-        offers = line_matching.with_line_version(pairs).withColumns(
-            {
-                "key": F.col("order_detail_id"),
-                "seq": F.col("later_seq"),
-                "offer": F.col(line_matching.LINE_VERSION),
-                "clock_ms": F.greatest("clock_ms", "detail_clock_ms"),
-            }
-        )
-        lines = _NEWEST_LINES.newer(batch, offers, line_matching.LINE_ARRIVAL)
+    def step(batch: Batch, recalled: DataFrame) -> None:
+        lines = newer_offers(recalled, line_matching.LINE_ARRIVAL)
         batch.write(purchases.PURCHASE_LABELS, score(lines))
 
     chain = line_matching.with_clocks(purchases.PRICED_LINES)
     (hop,) = chain.hops
-    matched = watermarked_join(chain.orders(images), hop.side(images), hop.match, allowance)
-    for_each_stateful_batch(job.stage("lines"), matched, step)
+    matched = watermarked_join(chain.orders(images), hop.side(images), hop.match, disorder)
+    offers = line_matching.with_line_version(job.hand_on("order_pairs", matched)).withColumns(
+        {
+            "key": F.col("order_detail_id"),
+            "seq": F.col("later_seq"),
+            "offer": F.col(line_matching.LINE_VERSION),
+            "clock_ms": F.greatest("clock_ms", "detail_clock_ms"),
+        }
+    )
+    _NEWEST_LINES.start(job.stage("lines"), offers, step)
 
 
-def _start_demographics(job: Job, images: DataFrame, allowance: int, as_of: date) -> None:
+def _start_demographics(job: Job, images: DataFrame, disorder: int, as_of: date) -> None:
     def step(batch: Batch, pairs: DataFrame) -> None:
         batch.write(demographics.DEMOGRAPHIC_LABELS, demographics.describe_accounts(pairs, as_of))
 
     sides = demographics.account_side(images), demographics.body_side(images)
-    matched = watermarked_join(*sides, demographics.BODY_MATCH, allowance)
-    for_each_stateful_batch(job.stage("demographics"), matched, step)
+    matched = watermarked_join(*sides, demographics.BODY_MATCH, disorder)
+    job.stage("demographics").for_each_stateful_batch(matched, step)
 
 
 def _punctual_scores(batch: Batch, pairs: DataFrame, allowance: int) -> DataFrame:
@@ -133,7 +135,9 @@ def _start_merge(spark: SparkSession, job: Job, reach: int, allowance: int, diso
 
     def memory(batch: Batch, arrivals: DataFrame) -> Store:
         now = advance_clock(batch, _LABEL_CLOCK, arrivals, "snapshot_ts_ms", "line_ts_ms", "ts_ms")
-        return forgetting(merge.LABELS_READ, "label_ms", now, horizon)
+        # A line reaches back to a snapshot, and that as far again to a demographic label.
+        needed_from = f"label_ms + IF(side = 'label', {reach}, 0)"
+        return forgetting(merge.LABELS_READ, needed_from, now, horizon)
 
     def new_profiles(
         batch: Batch, snapshots: Increment, lines: Increment, labels: Increment, reach: int
@@ -157,21 +161,30 @@ def start_bounded_profiles(
     merge_allowance_ms: int = MERGE_ALLOWANCE,
     guests: bool = True,
     as_of: date = DEFAULT_AS_OF,
+    log_partitions: int = 1,
+    change_partitions: int = 1,
+    max_lag_ms: int = 10 * MINUTE,
 ) -> None:
-    """Run everything from the raw topics to profiles with bounded state, dropping late rows."""
+    """Run everything from the raw topics to profiles with bounded state, dropping late rows.
+
+    For a topic that is read as Kafka records, give its number of partitions. One of them may then
+    lag up to ``max_lag_ms`` behind the others without losing a row.
+    """
     wanted = {**purchases.PRICED_LINES.wanted, **demographics.DEMOGRAPHIC_FIELDS}
     logged = checked_events(tables.stream(LOG), "start", *activity.VIEW_FIELDS)
     changed = checked_versions(tables.stream(CHANGES), wanted)
-    views = _gate(job, "messages", logged, "ts", allowance_ms).where("start IS NULL")
-    images = only_images(_gate(job, "changes", changed, "ts_ms", allowance_ms))
+    log_clock = TopicClock(log_partitions, max_lag_ms)
+    change_clock = TopicClock(change_partitions, max_lag_ms)
+    views = _gate(job, "messages", logged, "ts", log_clock, allowance_ms).where("start IS NULL")
+    images = only_images(_gate(job, "changes", changed, "ts_ms", change_clock, allowance_ms))
     job.catch_up()
-    _start_demographics(job, images, allowance_ms, as_of)
-    records = activity.activity_records(views, "seq", "clock_ms", guests=guests)
-    _start_snapshots(tables, job, records, allowance_ms)
-    _start_lines(tables, job, images, allowance_ms)
+    disorder = allowance_ms + max(log_clock.spread_ms, change_clock.spread_ms)
+    _start_demographics(job, images, disorder, as_of)
+    _start_snapshots(tables, job, activity.activity_records(views, guests=guests), disorder)
+    _start_lines(tables, job, images, disorder)
     job.catch_up()
     # Joins and windows add a few minutes of disorder to what the gates allow.
-    _start_merge(tables.spark, job, reach_ms, merge_allowance_ms, allowance_ms + HOUR)
+    _start_merge(tables.spark, job, reach_ms, merge_allowance_ms, disorder + HOUR)
 
 
 def read_late_scores(spark: SparkSession, output: str) -> DataFrame:

@@ -49,6 +49,7 @@ from tagloom.session import together
 from tagloom.sources.tables import CHANGES, Tables
 from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
+from tagloom.streaming.following import follow
 from tagloom.streaming.incremental import Increment, new_matches
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State, Store
@@ -198,28 +199,27 @@ def merge_label_streams(
 
     ``memory`` gives the state in which a batch keeps its arrivals and finds the earlier ones.
     """
-    sides = {
-        "snapshot": snapshot_side(
-            BEHAVIOUR_LABELS.stream(spark, labels), "window_start", "revision"
-        ),
-        "line": line_side(PURCHASE_LABELS.stream(spark, labels)),
-        "label": DEMOGRAPHIC_LABELS.stream(spark, labels),
-    }
-
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("side") == name).select(*sides[name].columns)
-
-    def step(batch: Batch, arrivals: DataFrame) -> None:
+
+    def step(batch: Batch, behaviour: DataFrame, purchases: DataFrame, accounts: DataFrame) -> None:
+        sides = {
+            "snapshot": snapshot_side(behaviour, "window_start", "revision"),
+            "line": line_side(purchases),
+            "label": accounts,
+        }
+
+        def side(name: str, rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("side") == name).select(*sides[name].columns)
+
+        arrivals = stack(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
+        time = F.coalesce("window_start", "line_ts_ms", "ts_ms")
+        arrivals = arrivals.withColumns({"label_ms": time, "label_day": floor_to(time, DAY)})
         held = _with_nearby_history(batch, memory(batch, arrivals), arrivals, reach)
         snapshots, lines, demographics = (held.map(partial(side, name)) for name in sides)
         revised = _apply_revisions(batch, snapshots)
         profiles = new_profiles(batch, revised, lines, demographics, reach)
         batch.write(PROFILES, profiles.withColumn("revision", F.lit(batch.id)))
 
-    arrivals = stack(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
-    label_ms = F.coalesce("window_start", "line_ts_ms", "ts_ms")
-    times = {"label_ms": label_ms, "label_day": floor_to(label_ms, DAY)}
-    job.for_each_batch(arrivals.withColumns(times), step)
+    follow(spark, job, labels, [BEHAVIOUR_LABELS, PURCHASE_LABELS, DEMOGRAPHIC_LABELS], step)
 
 
 def start_profile_merge(

@@ -7,7 +7,6 @@ visit by its maximum, counts and spend by their sum. A batch upserts one row per
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tagloom.functions.demographics import DEFAULT_AS_OF, age, gender_tag
 from tagloom.functions.values import money_sum, non_empty
 from tagloom.operators.joins import stack
 from tagloom.plans.labels.demographics import BODY_FIELDS
-from tagloom.session import together
 from tagloom.sources.changes import (
     VERSION_ORDER,
     last_versions,
@@ -26,9 +24,9 @@ from tagloom.sources.changes import (
 )
 from tagloom.sources.log import signed_in_events
 from tagloom.sources.tables import CHANGES, LOG, Tables
-from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import first_arrivals, revise
+from tagloom.streaming.incremental import revise
 from tagloom.streaming.job import Batch, Job, run_once
+from tagloom.streaming.keyed import first_sightings, forked
 from tagloom.streaming.store import State, Store
 
 _WANTED = {
@@ -59,7 +57,6 @@ USER_TAGS = Store(
     merge=_merge_tags,
 )
 
-_DEVICES = State("devices", key="uid")
 _ORDERS = State("orders", key="id", merge=last_versions)
 
 
@@ -77,18 +74,13 @@ def _spending(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _upsert_tags(batch: Batch, rows: DataFrame) -> None:
-    arrivals = materialize(rows)
-    visits = of_table(arrivals, LOG)
+def _upsert_tags(
+    batch: Batch, arrivals: DataFrame, visits: DataFrame, new_devices: DataFrame
+) -> None:
     order_versions = of_table(arrivals, "order_info").select(
         "id", "op", *VERSION_ORDER, *_WANTED["order_info"]
     )
-    device = ["uid", "mid"]
-    new_devices, orders = together(
-        batch.spark,
-        partial(first_arrivals, batch, _DEVICES, visits.select(*device, "seq"), device),
-        partial(revise, batch, _ORDERS, order_versions, ["id"]),
-    )
+    orders = revise(batch, _ORDERS, order_versions, ["id"])
     updates = stack(
         _declared(arrivals, "user_info", "account"),
         _declared(arrivals, "user_info_sup_msg", "body"),
@@ -102,9 +94,13 @@ def _upsert_tags(batch: Batch, rows: DataFrame) -> None:
 
 def start_user_tags(tables: Tables, job: Job) -> None:
     """Keep the tag table in step with the log and the change stream."""
-    visits = signed_in_events(tables.stream(LOG)).withColumn("table_name", F.lit(LOG))
-    versions = mixed_versions(tables.stream(CHANGES), _WANTED)
-    job.for_each_batch(stack(visits, versions), _upsert_tags)
+    visits = forked(signed_in_events(tables.stream(LOG)))
+    job.for_each_update(
+        _upsert_tags,
+        arrivals=mixed_versions(tables.stream(CHANGES), _WANTED),
+        visits=visits.select("uid", "ts"),
+        new_devices=first_sightings(visits.select("uid", "mid"), ["uid", "mid"]),
+    )
 
 
 def read_user_tags(spark: SparkSession, output: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

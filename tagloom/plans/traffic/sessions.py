@@ -2,7 +2,8 @@
 
 Views are first summed into slots as long as the idle limit. No session can break inside a slot,
 so sessions are found among a device's slots, of which it has a few dozen a day at most. Stored
-sessions that new views can reach take part as slots of their own; older ones are not read.
+sessions that new views can reach take part as slots of their own. They are found by the time of
+their end, and only the few that last for hours are looked through in every batch.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.clock import MINUTE, floor_to
+from tagloom.functions.clock import HOUR, MINUTE, floor_to
 from tagloom.functions.values import digest
-from tagloom.operators.joins import join_groups
+from tagloom.operators.joins import having_keys, join_groups
 from tagloom.sources.log import page_views
 from tagloom.sources.tables import LOG, Tables
+from tagloom.storage.pruning import around
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import first_arrivals, recall_since
+from tagloom.streaming.incremental import first_arrivals
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import State
 from tagloom.streaming.totals import Totals
@@ -28,6 +30,7 @@ SESSIONS = Totals(
 )
 
 _SUMS = ("pv", "search_count", "dur_sum")
+_USUAL_LENGTH = 2 * HOUR
 
 
 def _add_up(visits: DataFrame) -> DataFrame:
@@ -36,8 +39,19 @@ def _add_up(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*SESSIONS.keys, "uid").agg(*sums).where("pv != 0")
 
 
+def _as_stored(visits: DataFrame) -> DataFrame:
+    return _add_up(visits).withColumn("lasting", F.expr(f"end_ts - start_ts > {_USUAL_LENGTH}"))
+
+
 _SEEN_VIEWS = State("views", layout=("ts",))
-_VISITS = State("visits", key="mid", layout=("mid", "end_ts"), merge=_add_up)
+_VISITS = State("visits", layout=("lasting", "end_ts"), merge=_as_stored)
+
+
+def _within_reach(batch: Batch, views: DataFrame, idle_ms: int) -> DataFrame:
+    """The stored sessions that stored views can extend, and a few more of their devices."""
+    stored, ahead = batch.earlier(_VISITS), idle_ms + _USUAL_LENGTH
+    usual = around(stored.where("NOT lasting"), "end_ts", views, "ts", -idle_ms, ahead)
+    return _add_up(having_keys(usual.unionByName(stored.where("lasting")), views, ["mid"]))
 
 
 def _view_slots(views: DataFrame, idle_ms: int) -> DataFrame:
@@ -76,12 +90,11 @@ def start_sessions(tables: Tables, job: Job, idle_ms: int = 30 * MINUTE) -> None
         slots = _view_slots(new, idle_ms)
         before = slots.limit(0)
         if batch.id > 0:
-            reach = new.selectExpr("mid", f"ts - {idle_ms} AS end_ts")
-            before = materialize(_add_up(recall_since(batch, _VISITS, reach, "end_ts")))
+            before = materialize(_within_reach(batch, new, idle_ms))
         as_slots = before.withColumn("slot", -1 - F.col("start_ts"))
         taken_back = before.selectExpr(*SESSIONS.keys, "uid", *(f"-{n} AS {n}" for n in _SUMS))
         after = materialize(_join_slots(slots.unionByName(as_slots), idle_ms))
-        batch.write(_VISITS, _add_up(after.unionByName(taken_back)))
+        batch.write(_VISITS, _as_stored(after.unionByName(taken_back)))
         accounts = {"account_count": F.isnotnull("uid").cast("int")}
         SESSIONS.correct(batch, before.withColumns(accounts), after.withColumns(accounts))
 

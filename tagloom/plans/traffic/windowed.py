@@ -1,4 +1,8 @@
-"""Traffic reports per time window, kept in stored tables that late rows correct."""
+"""Traffic reports per time window, kept in stored tables that late rows correct.
+
+Distinct counts do not add up, so the traffic report stores its visitors and visits as bitmaps. A
+batch writes its own and reads no others, and any coarser report can be merged from them exactly.
+"""
 
 from __future__ import annotations
 
@@ -9,127 +13,148 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import DAY, HOUR, floor_to, to_clock, window_columns
 from tagloom.functions.values import non_empty
-from tagloom.plans.ingest.new_visitors import repair_new_flag
+from tagloom.operators.bitmaps import set_size, word_and_bit
+from tagloom.plans.ingest.new_visitors import device_first_days, repair_new_flag
 from tagloom.sources.log import cart_adds, events, page_views
 from tagloom.sources.tables import LOG, Tables
-from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Revision, revise
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.store import State
+from tagloom.streaming.keyed import earliest, forked, with_history
+from tagloom.streaming.store import Store
 from tagloom.streaming.totals import WINDOW_KEYS, Totals
 
 _SEGMENT = ("vc", "ch", "ar", "is_new")
-TRAFFIC = Totals(
-    "traffic",
-    {**WINDOW_KEYS, **dict.fromkeys(_SEGMENT, "string")},
-    dict.fromkeys(["uv_ct", "sv_ct", "pv_ct", "dur_sum"], "bigint"),
-)
 
 _COUNTED_PAGES = {"home_uv_ct": "home", "good_detail_uv_ct": "good_detail"}
 PAGE_VISITORS = Totals("page_visitors", WINDOW_KEYS, dict.fromkeys(_COUNTED_PAGES, "bigint"))
 LOGINS = Totals("logins", WINDOW_KEYS, {"back_ct": "bigint", "uu_ct": "bigint"})
 CART_USERS = Totals("cart_users", WINDOW_KEYS, {"cart_add_uu_ct": "bigint"})
 
-_TRAFFIC_CELL = ("window_start", *_SEGMENT)
-
 
 def _window_start(length: int) -> Column:
     return floor_to(to_clock(F.col("ts")), length)
 
 
-def _visit_totals(views: DataFrame) -> DataFrame:
-    return views.groupBy(*_TRAFFIC_CELL, "mid", "sid").agg(
-        F.sum("pv_ct").alias("pv_ct"), F.sum("dur_sum").alias("dur_sum")
+def _merge_cells(cells: DataFrame, by: Sequence[str] = _SEGMENT) -> DataFrame:
+    unions = (F.bit_or(name).alias(name) for name in ("visitors", "visits"))
+    sums = (F.sum(name).alias(name) for name in ("pv_ct", "dur_sum"))
+    return cells.groupBy("window_start", "window_ms", *by, "word").agg(*unions, *sums)
+
+
+TRAFFIC = Store(
+    "traffic",
+    "window_start bigint, window_ms bigint, vc string, ch string, ar string, is_new string, "
+    "word string, visitors bigint, visits bigint, pv_ct bigint, dur_sum bigint",
+    merge=_merge_cells,
+)
+
+
+def traffic_cells(views: DataFrame, window_ms: int) -> DataFrame:
+    """Page views as rows of ``TRAFFIC``. A view and its duration go with its visitor's word."""
+    (device_word, device), (visit_word, visit) = word_and_bit("mid"), word_and_bit("sid")
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    of_device = device_word, device, none, one, F.coalesce("during_time", none)
+    both = F.stack(F.lit(2), *of_device, visit_word, none, visit, none, none)
+    words = views.select(
+        _window_start(window_ms).alias("window_start"),
+        F.lit(window_ms).alias("window_ms"),
+        *_SEGMENT,
+        both.alias("word", "visitors", "visits", "pv_ct", "dur_sum"),
     )
+    return _merge_cells(words.dropna(subset=["word"]))
 
 
 def start_traffic_report(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
     """Keep visitors, visits, views and time on page per window, version, channel, area and flag."""
-    visits = State("visits", layout=("window_start",), merge=_visit_totals)
-
-    def cell_totals(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*_TRAFFIC_CELL).agg(
-            F.count_distinct("mid").alias("uv_ct"),
-            F.count_distinct("sid").alias("sv_ct"),
-            F.sum("pv_ct").alias("pv_ct"),
-            F.sum("dur_sum").alias("dur_sum"),
-        )
-        return totals.select("*", *window_columns(F.col("window_start"), window_ms))
-
-    def step(batch: Batch, rows: DataFrame) -> None:
-        views = repair_new_flag(batch, materialize(rows)).where("start IS NULL")
-        measured = views.withColumnRenamed("during_time", "dur_sum").withColumns(
-            {"window_start": _window_start(window_ms), "pv_ct": F.lit(1)}
-        )
-        revised = revise(batch, visits, measured, _TRAFFIC_CELL)
-        TRAFFIC.correct(batch, *map(cell_totals, revised))
-
-    job.for_each_batch(events(tables.stream(LOG), *_SEGMENT, "sid", "during_time", "start"), step)
-
-
-def _revise_daily_firsts(
-    batch: Batch, rows: DataFrame, who: Sequence[str], all_days: bool = False
-) -> Revision:
-    """The first ``ts`` per ``who`` and ``day``: of the touched days, or of all days of theirs."""
-    firsts = State(
-        "daily_firsts",
-        key=who[0] if all_days else None,
-        layout=() if all_days else ("day",),
-        merge=lambda seen: seen.groupBy(*who, "day").agg(F.min("ts").alias("ts")),
+
+    def step(batch: Batch, views: DataFrame, first_days: DataFrame) -> None:
+        batch.write(TRAFFIC, traffic_cells(repair_new_flag(views, first_days), window_ms))
+
+    logged = forked(events(tables.stream(LOG), *_SEGMENT, "sid", "during_time", "start"))
+    views = logged.where("start IS NULL").drop("start")
+    job.for_each_update(step, views=views, first_days=device_first_days(logged))
+
+
+def read_traffic(
+    spark: SparkSession, output: str, window_ms: int | None = None, by: Sequence[str] = _SEGMENT
+) -> DataFrame:
+    """The traffic report, or its exact roll-up to a multiple of its window or to fewer columns."""
+    cells = TRAFFIC.read(spark, output)
+    if window_ms is not None:
+        start = floor_to(F.col("window_start"), window_ms)
+        cells = cells.withColumns({"window_start": start, "window_ms": F.lit(window_ms)})
+    if window_ms is not None or tuple(by) != _SEGMENT:
+        cells = _merge_cells(cells, by)
+    totals = cells.groupBy("window_start", "window_ms", *by).agg(
+        set_size("visitors").alias("uv_ct"),
+        set_size("visits").alias("sv_ct"),
+        F.sum("pv_ct").alias("pv_ct"),
+        F.sum("dur_sum").alias("dur_sum"),
     )
-    dated = rows.withColumn("day", _window_start(DAY))
-    return revise(batch, firsts, dated, who if all_days else [*who, "day"])
+    window = window_columns(F.col("window_start"), F.col("window_ms"))
+    return totals.select(*window, *totals.columns[2:])
+
+
+def read_daily_traffic(spark: SparkSession, output: str) -> DataFrame:
+    """The traffic report by day and channel, in which a visitor counts once a day."""
+    return read_traffic(spark, output, DAY, ["ch"])
+
+
+def _daily_firsts(stream: DataFrame, who: Sequence[str], all_days: bool = False) -> DataFrame:
+    """Where a batch moves the first ``ts`` of a ``who`` and ``day``: all values that it has had.
+
+    With ``all_days``, those of their other days come too. Later views of a day yield nothing.
+    """
+    firsts = earliest(stream.withColumn("day", _window_start(DAY)), [*who, "day"], "ts")
+    return with_history(firsts.where("moved").drop("moved"), who if all_days else [*who, "day"])
 
 
 def _count_in_windows(
-    batch: Batch, report: Totals, firsts: Revision, window_ms: int, **counts_if: Column
+    job: Job, report: Totals, firsts: DataFrame, window_ms: int, **counts_if: Column
 ) -> None:
     counted = [condition.cast("int").alias(name) for name, condition in counts_if.items()]
     window = window_columns(_window_start(window_ms), window_ms)
-    report.correct(batch, *(rows.select(*window, *counted) for rows in firsts))
 
+    def counts(times: DataFrame) -> DataFrame:
+        per_day = times.groupBy(*times.drop("ts", "new").columns)
+        return per_day.agg(F.min("ts").alias("ts")).select(*window, *counted)
 
-def start_page_visitors(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
-    """Count each day's devices on the home and product pages, in the window of their first view."""
+    def step(batch: Batch, times: DataFrame) -> None:
+        report.correct(batch, counts(times.where("NOT new")), counts(times))
+
+    job.for_each_update(step, times=firsts)
 
-    def step(batch: Batch, views: DataFrame) -> None:
-        firsts = _revise_daily_firsts(batch, views, ["mid", "page_id"])
-        on_page = {name: F.col("page_id") == page for name, page in _COUNTED_PAGES.items()}
-        _count_in_windows(batch, PAGE_VISITORS, firsts, window_ms, **on_page)
 
+def start_page_visitors(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
+    """Count each day's devices on the home and product pages, in the window of their first view."""
     stream = page_views(tables.stream(LOG), "page_id")
-    job.for_each_batch(stream.where(F.col("page_id").isin(*_COUNTED_PAGES.values())), step)
+    views = stream.where(F.col("page_id").isin(*_COUNTED_PAGES.values()))
+    on_page = {name: F.col("page_id") == page for name, page in _COUNTED_PAGES.items()}
+    firsts = _daily_firsts(views, ["mid", "page_id"])
+    _count_in_windows(job, PAGE_VISITORS, firsts, window_ms, **on_page)
 
 
 def start_logins(tables: Tables, job: Job, window_ms: int = HOUR, days_away: int = 7) -> None:
     """Count each day's accounts, and those back after ``days_away`` whole days without a visit.
 
     A late login can make a later one a return or undo that, so all of an account's days are
-    judged again. It has only one row per day.
+    judged again. It has about one row per day.
     """
-
-    def step(batch: Batch, views: DataFrame) -> None:
-        firsts = _revise_daily_firsts(batch, views, ["uid"], all_days=True)
-        previous = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
-        returned = F.col("day") - previous > days_away * DAY
-        _count_in_windows(batch, LOGINS, firsts, window_ms, back_ct=returned, uu_ct=F.lit(True))
-
-    job.for_each_batch(page_views(tables.stream(LOG), "uid").where(non_empty("uid")), step)
+    views = page_views(tables.stream(LOG), "uid").where(non_empty("uid"))
+    previous = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
+    returned = F.col("day") - previous > days_away * DAY
+    firsts = _daily_firsts(views, ["uid"], all_days=True)
+    _count_in_windows(job, LOGINS, firsts, window_ms, back_ct=returned, uu_ct=F.lit(True))
 
 
 def start_cart_users(tables: Tables, job: Job, window_ms: int = HOUR) -> None:
     """Count each day's accounts that add to the cart, in the window of their first add."""
-
-    def step(batch: Batch, adds: DataFrame) -> None:
-        firsts = _revise_daily_firsts(batch, adds, ["uid"])
-        _count_in_windows(batch, CART_USERS, firsts, window_ms, cart_add_uu_ct=F.lit(True))
-
-    job.for_each_batch(cart_adds(tables.stream(LOG)), step)
+    firsts = _daily_firsts(cart_adds(tables.stream(LOG)), ["uid"])
+    _count_in_windows(job, CART_USERS, firsts, window_ms, cart_add_uu_ct=F.lit(True))
 
 
 def traffic_by_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic report of the whole log."""
-    return TRAFFIC.read(spark, run_once(start_traffic_report, spark, data_dir))
+    return read_traffic(spark, run_once(start_traffic_report, spark, data_dir))
 
 
 def home_detail_uv(spark: SparkSession, data_dir: str) -> DataFrame:

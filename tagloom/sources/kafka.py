@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,13 @@ from tagloom.sources.tables import CHANGES, LOG, SCHEMAS
 # topic should read what ``topic-landing`` writes, where ``seq`` rises across partitions too.
 MAX_PARTITIONS = 1 << 16
 
+RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+
+
+def partition_of(seq: Column) -> Column:
+    """The partition of a row that was read directly from Kafka's records."""
+    return F.pmod(seq, F.lit(MAX_PARTITIONS)).cast("int")
+
 
 def decode_records(records: DataFrame, name: str) -> DataFrame:
     """Kafka's records as rows of the log, or of the change topic if they are Debezium JSON.
@@ -66,6 +73,24 @@ class KafkaSource:
         return decode_records(self.records(spark), name)
 
 
+@dataclass(frozen=True)
+class RecordFiles:
+    """A folder of Parquet files with Kafka's own records, such as a topic's archive."""
+
+    path: str
+    files_per_batch: int | None = None
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """All messages that are there now."""
+        return decode_records(spark.read.schema(RECORD_SCHEMA).parquet(self.path), name)
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        """The topic's rows from the oldest file on."""
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        records = spark.readStream.load(self.path, "parquet", RECORD_SCHEMA, **limit)
+        return decode_records(records, name)
+
+
 def producer_options(servers: str, topic: str | None = None) -> dict[str, str]:
     """Options for a producer that waits for all replicas and does not duplicate its retries."""
     options = {

@@ -52,12 +52,20 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
+    def touch(self) -> None:
+        """Make an empty file at this path, unless there is one."""
+        self._system.createNewFile(self._path)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step. The target must not exist."""
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def own_folders(self) -> list[str]:
+        """The paths below this one that ``remove_if_own`` would remove."""
+        return [path for path in list(_disposable) if path.startswith(f"{self.path}/")]
+
     def remove_if_own(self) -> None:
         """Remove the folder if this very process made it and marked it as disposable."""
         if self.path in _disposable:

@@ -36,12 +36,12 @@ def place_of(key: str) -> Column:
 
 
 def _cells(points: DataFrame) -> pa.Table:
-    """A bounded table of ``low``, ``high`` and ``since`` that covers all points.
+    """A bounded table of ``low`` and ``high`` that covers all points.
 
     Many values are gathered in cells that widen with their distance from the middle. So neither
     does an outlier share a cell with the bulk, nor does it make the cells near the bulk coarse.
     """
-    spans = F.min("at").alias("low"), F.max("at").alias("high"), F.min("since").alias("since")
+    spans = F.min("at").alias("low"), F.max("at").alias("high")
     cells = points.groupBy("at").agg(*spans).limit(_EXACT_VALUES + 1).toArrow()
     if len(cells) > _EXACT_VALUES:
         offset = F.col("at") - int(np.median(cells["low"]))
@@ -57,20 +57,17 @@ def _any_of(conditions: Sequence[str]) -> str:
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
 
 
-def _covering(
-    points: DataFrame, column: str, lower: int = 0, upper: int = 0, time: str | None = None
-) -> Column:
-    """Whether ``column`` is near some point's ``at``, and ``time`` not before its ``since``."""
-    cells = _cells(points.toDF("at", "since").dropna())
+def _covering(points: DataFrame, column: str, lower: int = 0, upper: int = 0) -> Column:
+    """Whether ``column`` is near some point."""
+    cells = _cells(points.toDF("at").dropna())
     if not len(cells):
         return F.lit(False)
     low, high = cells["low"].to_numpy() + lower, cells["high"].to_numpy() + upper
     gaps = low[1:] - high[:-1]
     widest = np.argsort(-gaps)[: MAX_RANGES - 1]
     starts = np.append(0, np.sort(widest[gaps[widest] > 1]) + 1)
-    since = np.minimum.reduceat(cells["since"].to_numpy(), starts)
-    within = f"{column} >= {{}}L AND {column} <= {{}}L" + (f" AND {time} >= {{}}L" if time else "")
-    conditions = map(within.format, low[starts], np.maximum.reduceat(high, starts), since)
+    within = f"{column} >= {{}}L AND {column} <= {{}}L"
+    conditions = map(within.format, low[starts], np.maximum.reduceat(high, starts))
     return F.expr(_any_of(list(conditions)))
 
 
@@ -81,10 +78,10 @@ def around(
 
     Rows without a time cannot be ruled out, and stay.
     """
-    near = _covering(new.select(new_time, F.lit(0)), time, lower, upper)
+    near = _covering(new.select(new_time), time, lower, upper)
     return history.where(near | F.isnull(time))
 
 
-def near_keys(rows: DataFrame, key: str, time: str | None = None) -> Column:
-    """A filter on ``PLACE`` for the keys of these rows: each from its ``time`` on, if given."""
-    return _covering(rows.select(place_of(key), time or F.lit(0)), PLACE, time=time)
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A filter on ``PLACE`` for the keys of these rows."""
+    return _covering(rows.select(place_of(key)), PLACE)

@@ -1,39 +1,82 @@
 """A remembered number per key that expires a fixed time after it was written.
 
-Time is taken from the data in whole seconds, so a replay forgets at the same rows. Whether a row
-writes depends on when the last write was, which no window function can express. Rows are first
-reduced to one per key and second. A pause of one lifetime always clears the memory, so a key's
-seconds fall into independent runs. A run of one is settled at once, and a short Python loop walks
-through the others.
+The memory is Spark's keyed state, and event-time timeouts clear it, so it is as large as one
+lifetime of input however long the job has run and however often it was restarted. Time is taken
+from the data in whole seconds, so a replay forgets at the same rows.
+
+Whether a row writes depends on when the last write was, which no aggregate can express. Each
+task therefore reduces its rows to one per key and second, and a short loop walks through those.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tagloom.functions.clock import SECOND, floor_to
-from tagloom.operators.dedupe import last_by
-from tagloom.operators.joins import join_groups, stack
+from tagloom.functions.clock import MINUTE, SECOND, floor_to
+from tagloom.operators.joins import join_groups
 from tagloom.operators.running import Frame, running_max, with_running
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.job import Batch
-from tagloom.streaming.store import State
-from tagloom.streaming.watermarks import forgetting
+from tagloom.streaming.job import Batch, Job
+from tagloom.streaming.watermarks import watermarked
 
-_TICK = ("key", "tick", "offer", "first_seq", "resumed")
-_WALKED = (
-    "key string, tick bigint, offer bigint, first_seq bigint, resumed boolean, "
-    "held bigint, writes boolean"
-)
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How far the clock may step back between batches. A row that is further behind finds no memory.
+CLOCK_SLACK = MINUTE
 
-def _last_writes(writes: DataFrame) -> DataFrame:
-    return last_by(writes, ["key"], ["tick", "offer"])
+_TICKS = "key string, tick bigint, offer bigint, seq bigint"
+_RECALLED = "key string, tick bigint, first_seq bigint, held bigint, settled bigint"
+_PAGE = "keys array<string>, numbers array<bigint>, ends array<bigint>"
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The part of a memory that runs in tasks."""
+
+    ttl_ms: int
+    keeps_greatest: bool
+
+    def combine(self, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The first ``seq`` and the deciding ``offer`` of each key and second in a chunk."""
+        for chunk in chunks:
+            seconds = chunk.sort_values("seq").groupby(["key", "tick"], as_index=False, sort=False)
+            yield seconds.agg({"offer": "max" if self.keeps_greatest else "first", "seq": "min"})
+
+    def page(
+        self, _name: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Walk through the seconds of a page's keys. The page times out with its last number."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        stored = zip(*state.get, strict=True) if state.exists else ()
+        memory, recalled = {key: (number, end) for key, number, end in stored}, {}
+        ticks = pd.concat(chunks)
+        columns = (ticks[name].tolist() for name in ("tick", "seq", "key", "offer"))
+        for tick, seq, key, offer in sorted(zip(*columns, strict=True)):
+            number, end = memory.get(key, (None, tick))
+            held = number if tick < end else None
+            if held is None or (self.keeps_greatest and offer > held):
+                memory[key] = offer, tick + self.ttl_ms
+            recalled.setdefault((key, tick), [key, tick, seq, held, None])[-1] = memory[key][0]
+        now = state.getCurrentWatermarkMs()
+        if alive := [(key, *entry) for key, entry in memory.items() if entry[1] > now]:
+            keys, numbers, ends = map(list, zip(*alive, strict=True))
+            state.update((keys, numbers, ends))
+            state.setTimeoutTimestamp(max(ends))
+        else:
+            state.remove()
+        names = ["key", "tick", "first_seq", "held", "settled"]
+        yield pd.DataFrame(recalled.values(), columns=names, dtype=object)
 
 
 @dataclass(frozen=True)
@@ -43,75 +86,41 @@ class ExpiringMemory:
     With ``keeps_greatest``, a greater offer replaces the number and starts its time anew.
     """
 
-    name: str
     ttl_ms: int
     keeps_greatest: bool
 
-    def recall(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Add to each row what its key remembers, and update the memory.
+    def _recalled(self, rows: DataFrame) -> DataFrame:
+        walk = _Walk(self.ttl_ms, self.keeps_greatest)
+        ticks = rows.select("key", "tick", "offer", "seq").mapInPandas(walk.combine, _TICKS)
+        # Keys that differ only in their last two digits share an entry, and so one call to Python.
+        paged = ticks.withColumn("page", F.regexp_replace("key", r"[0-9]{1,2}\z", ""))
+        pages = watermarked(paged, "tick", CLOCK_SLACK).groupBy("page")
+        timeout = GroupStateTimeout.EventTimeTimeout
+        return pages.applyInPandasWithState(walk.page, _RECALLED, _PAGE, "update", timeout)
+
+    def start(self, job: Job, stream: DataFrame, step: Callable[[Batch, DataFrame], None]) -> None:
+        """Run ``step`` on every batch's rows, together with what their keys remember.
 
         The rows have ``key``, ``offer``, ``seq`` and a ``clock_ms`` that does not run backwards.
         They get their second, ``tick``, and for their key in that second: the ``first_seq``, the
         number ``held`` when it began (null if none) and the number ``settled`` on when it ended.
         """
-        rows = materialize(rows.withColumn("tick", floor_to(F.col("clock_ms"), SECOND)))
-        best = F.max("offer") if self.keeps_greatest else F.min_by("offer", "seq")
-        ticks = rows.groupBy("key", "tick").agg(
-            best.alias("offer"), F.min("seq").alias("first_seq"), F.lit(False).alias("resumed")
-        )
-        now = rows.agg(F.min("tick")).first()[0] if batch.id > 0 else None
-        state = State(self.name, layout=("tick",), merge=_last_writes)
-        state = forgetting(state, "tick", now, self.ttl_ms)
-        if now is not None:
-            alive = _last_writes(batch.earlier(state))
-            ticks = stack(ticks, alive.withColumn("resumed", F.lit(True)))
-        alone, in_runs = self.split_runs(ticks)
-        ordered = in_runs.repartition("key", "run").select(*_TICK)
-        ordered = ordered.sortWithinPartitions("key", "tick", F.desc("resumed"))
-        walked = materialize(ordered.mapInPandas(self._walker(), _WALKED))
-        settled = stack(walked, alone.select(*_TICK, F.lit(True).alias("writes")))
-        own = settled.where("NOT resumed")
-        batch.write(state, _last_writes(own.where("writes").select("key", "tick", "offer")))
-        memory = own.selectExpr(
-            "key", "tick", "first_seq", "held", "IF(writes, offer, held) AS settled"
-        )
-        return join_groups(rows, memory, ["key", "tick"], "inner")
-
-    def newer(self, batch: Batch, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The rows, taken in ``order``, that offer more than their key ``held`` just before."""
-        candidates = materialize(self.recall(batch, rows).where("held IS NULL OR offer > held"))
-        just_written = running_max("offer", Frame.BEFORE)
-        return (
-            with_running(candidates, ["key", "tick"], order, just_written=just_written)
-            .withColumn("held", F.greatest("held", "just_written"))
-            .where("held IS NULL OR offer > held")
-        )
-
-    def split_runs(self, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ticks that no other of their key can affect, and the rest with their ``run``."""
-        in_time = Window.partitionBy("key").orderBy("tick")
-        tick = F.col("tick")
-        follows = (tick - F.lag(tick).over(in_time) < self.ttl_ms).eqNullSafe(True)
-        precedes = (F.lead(tick).over(in_time) - tick < self.ttl_ms).eqNullSafe(True)
-        marked = ticks.withColumns({"run": F.when(~follows, tick), "linked": follows | precedes})
-        runs = materialize(marked.withColumn("run", F.max("run").over(in_time)))
-        return runs.where("NOT linked"), runs.where("linked")
-
-    def _walker(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        """The loop, as a closure over plain values so that executors need not import this."""
-        ttl_ms, keeps_greatest = self.ttl_ms, self.keeps_greatest
-
-        def walk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            owner = number = expires = None
-            for chunk in chunks:
-                held, writes = [], []
-                for key, tick, offer in chunk[["key", "tick", "offer"]].itertuples(False, None):
-                    if key != owner or tick >= expires:
-                        owner, number = key, None
-                    held.append(number)
-                    writes.append(number is None or (keeps_greatest and offer > number))
-                    if writes[-1]:
-                        number, expires = offer, tick + ttl_ms
-                yield chunk.assign(held=pd.array(held, dtype="Int64"), writes=writes)
-
-        return walk
+
+        def with_memory(batch: Batch, rows: DataFrame, recalled: DataFrame) -> None:
+            joined = join_groups(rows, recalled, ["key", "tick"], "left")
+            alone = {"first_seq": "seq", "settled": "offer"}
+            step(batch, joined.withColumns({it: F.coalesce(it, own) for it, own in alone.items()}))
+
+        timed = stream.withColumn("tick", floor_to(F.col("clock_ms"), SECOND))
+        job.for_each_update(with_memory, rows=timed, recalled=self._recalled(timed))
+
+
+def newer_offers(recalled: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, taken in ``order``, that offer more than their key ``held`` just before."""
+    candidates = materialize(recalled.where("held IS NULL OR offer > held"))
+    just_written = running_max("offer", Frame.BEFORE)
+    return (
+        with_running(candidates, ["key", "tick"], order, just_written=just_written)
+        .withColumn("held", F.greatest("held", "just_written"))
+        .where("held IS NULL OR offer > held")
+    )

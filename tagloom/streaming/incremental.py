@@ -1,9 +1,8 @@
-"""Stateful operators for jobs in which late rows always count.
+"""Matching a batch with the rows of earlier ones, for jobs in which late rows always count.
 
-Spark's state store suits state that a watermark clears. These jobs may never forget, care about
-arrival order inside a batch and have hot keys, so they keep state as Parquet tables instead. A
-batch reads only the pages of that history which can hold its keys or times, so its cost follows
-its own size and not the job's age.
+State that is looked up by account or device is in Spark's state store; see ``keyed``. The history
+here is looked up by time or by serial ids, of which a batch holds a few recent stretches. It is
+kept as Parquet tables, so that joins with it can split hot keys like any batch join.
 """
 
 from __future__ import annotations
@@ -67,14 +66,6 @@ def recall(batch: Batch, store: Store, rows: DataFrame, keys: Sequence[str]) ->
     return having_keys(nearby, rows, keys)
 
 
-def recall_since(batch: Batch, store: Store, rows: DataFrame, time: str) -> DataFrame:
-    """What earlier batches stored under each key of stored rows, from its first ``time`` on."""
-    nearby = batch.earlier(store, near_keys(rows, store.key, time))
-    firsts = rows.groupBy(store.key).agg(F.min(time).alias("_since"))
-    matched = join_groups(nearby, firsts, [store.key], "inner")
-    return matched.where(f"{time} >= _since").drop("_since")
-
-
 def revise(batch: Batch, store: Store, rows: DataFrame, scope: Sequence[str]) -> Revision:
     """Merge rows into a keyed store and return what it holds for their ``scope`` keys."""
     new = batch.write(store, store.merged(rows))

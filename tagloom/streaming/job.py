@@ -3,20 +3,65 @@
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from threading import Event
+from threading import Event, Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tagloom.operators.joins import stack
 from tagloom.sources.tables import Tables
 from tagloom.storage.files import Folder
-from tagloom.storage.scratch import scratch_folder, scratch_scope
+from tagloom.storage.scratch import materialize, scratch_folder, scratch_scope
 from tagloom.streaming.store import Appended, State, Store, append_to_topics
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, endless: bool) -> Iterator[None]:
+    """Settings for the queries that are started inside. A session's own take precedence."""
+    streaming = {
+        "stateStore.providerClass": _ROCKSDB,
+        "stateStore.rocksdb.changelogCheckpointing.enabled": endless,
+        # A run that ends cannot leave the removal of old versions to a background thread.
+        "stateStore.unloadOnCommit": not endless,
+        "minBatchesToRetain": 5,
+        # RocksDB's files carry checksums of their own.
+        "checkpoint.fileChecksum.enabled": endless,
+        # Spark cannot tell that the aggregations of ``keyed`` pass on each change only once.
+        "statefulOperator.checkCorrectness.enabled": False,
+    }
+    defaults = {f"spark.sql.streaming.{key}": value for key, value in streaming.items()}
+    # Every partition is a state store of its own, so there is one per core unless told otherwise.
+    defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Streams of different columns as one, from which ``side`` takes each back."""
+    parts = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return stack(*(part.withColumn("_side", F.lit(part.columns[0])) for part in parts))
+
+
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """One of the streams that were put ``side_by_side``."""
+    return rows.where(F.col("_side") == name).select(f"{name}.*")
+
 
 @dataclass(frozen=True)
 class Job:
@@ -64,9 +109,23 @@ class Job:
         """Write a stream through Spark's file sink, which commits each batch exactly once."""
         self.claim(stream.sparkSession, output.name)
         writer = stream.to(StructType.fromDDL(output.schema)).writeStream
-        self.start(writer.format(output.file_format).option("path", f"{self.output}/{output.name}"))
+        writer = writer.format(output.file_format).option("path", f"{self.output}/{output.name}")
+        with _state_settings(stream.sparkSession, self.every is not None):
+            self.start(writer)
+
+    def hand_on(self, name: str, stream: DataFrame) -> DataFrame:
+        """Write a stream in a stage of its own, and return that output for the next stage.
 
-    def for_each_batch(self, stream: DataFrame, step: Callable[[Batch, DataFrame], Any]) -> None:
+        Unlike the rest of the same query, the next stage may have a watermark of its own.
+        """
+        output = Appended(name, stream.schema.toNullable().toDDL())
+        self.stage(name).append(stream, output)
+        self.catch_up()
+        return output.stream(stream.sparkSession, self.output)
+
+    def for_each_batch(
+        self, stream: DataFrame, step: Callable[[Batch, DataFrame], Any], mode: str = "append"
+    ) -> None:
         """Run ``step`` on every micro-batch. Each use of its rows reads the source again."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -79,7 +138,35 @@ class Job:
                     raise InterruptedError("the job was stopped") from None
                 raise
 
-        self.start(stream.writeStream.foreachBatch(on_batch))
+        self.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+
+    def for_each_stateful_batch(
+        self, stream: DataFrame, step: Callable[[Batch, DataFrame], Any], mode: str = "append"
+    ) -> None:
+        """``for_each_batch`` for a stream that uses Spark's state store.
+
+        Such a batch has to be computed exactly once and in full for its state to advance, and
+        Spark turns adaptive execution off for it. So ``step`` gets it as a stored table.
+        """
+        spark = stream.sparkSession
+
+        def stored(batch: Batch, rows: DataFrame) -> None:
+            step(Batch(spark, batch.job, batch.id), materialize(rows, read_with=spark))
+
+        with _state_settings(spark, self.every is not None):
+            self.for_each_batch(stream, stored, mode)
+
+    def for_each_update(self, step: Callable[..., Any], **streams: DataFrame) -> None:
+        """Run streams in one query, and call ``step`` with each batch and their rows, by name.
+
+        An aggregation gives the keys that the batch touched. So ``step`` can have new rows next to
+        the state of their keys, and both advance together or not at all.
+        """
+
+        def apart(batch: Batch, rows: DataFrame) -> None:
+            step(batch, **{name: side(rows, name) for name in streams})
+
+        self.for_each_stateful_batch(side_by_side(**streams), apart, "update")
 
     def run(self, start: Callable[..., None], tables: Tables, **options: Any) -> None:
         """Call a ``start_*`` function and wait. However that ends, no query is left running."""

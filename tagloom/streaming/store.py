@@ -6,8 +6,8 @@ holds only what each batch changed; its ``merge`` folds those changes together o
 
 Every ``COMPACT_EVERY`` batches of a Parquet store are also merged into one folder under
 ``_compacted``, as many of those into a larger one, and so on. A read therefore opens a few dozen
-folders at most, and no batch has to rewrite the whole table. A store that is looked into by key or
-time keeps its files sorted, so that ``storage.pruning`` can skip nearly all of them.
+folders at most, and a running job finds them by their numbers without listing the others. A store
+that is looked into by time or serial id keeps its files sorted, for ``storage.pruning``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.operators.joins import having_keys, stack
 from tagloom.storage.files import Folder, staging_folder
+from tagloom.storage.partitions import KEY_PART, in_partitions_of, key_part
 from tagloom.storage.pruning import FINE_GRAINED, PLACE, place_of
 
 COMPACT_EVERY = 16
@@ -28,6 +30,7 @@ FILE_BYTES = 64 << 20
 
 _BATCH = "batch="
 _COMPACTED = "_compacted"
+_ANNOUNCED = "_announced"
 _TOPIC = "topic="
 
 
@@ -48,6 +51,9 @@ class Store:
 
     Files are sorted by the columns in ``layout``, or else by ``key``. That is a text id, which is
     stored and sorted by its ``place_of``. Rows that fail the SQL condition ``alive`` are forgotten.
+
+    An ``announced`` store keeps a marker with its number of batches, for other jobs to watch.
+    Given a text column as ``partition_key`` too, they can look rows up with ``read_keys``.
     """
 
     name: str
@@ -58,6 +64,8 @@ class Store:
     key: str | None = None
     layout: tuple[str, ...] = ()
     alive: str | None = None
+    announced: bool = False
+    partition_key: str | None = None
 
     def append(self, root: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
@@ -68,6 +76,12 @@ class Store:
         path = self._commit(rows, folder, f"{_BATCH}{batch_id}")
         if self.file_format == "parquet":
             self._compact(folder, batch_id, rows.schema)
+        if self.announced and (known := self.batches(spark, root)) <= batch_id:
+            markers = self._markers(spark, root)
+            if known:
+                (markers / str(known)).move_to(markers / str(batch_id + 1))
+            else:
+                (markers / str(batch_id + 1)).touch()
         return self._scan(spark, [path], rows.schema)
 
     def read(self, spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
@@ -82,10 +96,34 @@ class Store:
         self, spark: SparkSession, root: str, batch_id: int, only: Column | None = None
     ) -> DataFrame | None:
         """What earlier batches stored, if anything. Filter it, then pass it to ``merged``."""
-        spans = _spans(Folder(spark, f"{root}/{self.name}"))
-        paths = [span.path for span in _cover([span for span in spans if span.last < batch_id])]
+        paths = _holding(Folder(spark, f"{root}/{self.name}"), 0, batch_id)
         return self._select(spark, paths, self.schema, only) if paths else None
 
+    def batches(self, spark: SparkSession, root: str) -> int:
+        """How many batches have been announced."""
+        return max(map(int, self._markers(spark, root).names()), default=0)
+
+    def announcements(self, spark: SparkSession, root: str) -> DataFrame:
+        """A stream without rows that triggers a batch whenever one is announced."""
+        markers = self._markers(spark, root)
+        markers.create()
+        return spark.readStream.option("ignoreMissingFiles", True).text(markers.path)
+
+    def read_batches(self, spark: SparkSession, root: str, numbers: range) -> DataFrame:
+        """The unmerged rows of some batches."""
+        paths = [f"{root}/{self.name}/{_BATCH}{number}" for number in numbers]
+        return self._scan(spark, paths, self.schema) if paths else _no_rows(spark, self.schema)
+
+    def read_keys(self, spark: SparkSession, root: str, part: str, keys: DataFrame) -> DataFrame:
+        """The merged rows with one value of ``split_by`` and a ``partition_key`` among ``keys``."""
+        paths = _holding(Folder(spark, f"{root}/{self.name}"), 0, self.batches(spark, root))
+        if not paths:
+            return _no_rows(spark, self.schema)
+        reader = spark.read.schema(f"{self.schema}, part string, {KEY_PART} int")
+        tables = (reader.parquet(path).where(F.col("part") == part) for path in paths)
+        nearby = stack(*(in_partitions_of(table, keys, self.partition_key) for table in tables))
+        return self.merged(having_keys(nearby.drop("part", KEY_PART), keys, [self.partition_key]))
+
     def stream(self, spark: SparkSession, root: str) -> DataFrame:
         """The rows of every batch as a stream, for a job further down."""
         folder = Folder(spark, f"{root}/{self.name}")
@@ -103,6 +141,9 @@ class Store:
         settled = [span for span in spans if span.last < batch_id]
         return sorted(span.path for span in set(settled).difference(_cover(settled)))
 
+    def _markers(self, spark: SparkSession, root: str) -> Folder:
+        return Folder(spark, f"{root}/{_ANNOUNCED}/{self.name}")
+
     def _scan(
         self, spark: SparkSession, paths: list[str], schema: StructType | str | None
     ) -> DataFrame:
@@ -128,6 +169,9 @@ class Store:
         parts = ["part"] if self.split_by else []
         if self.split_by:
             rows = rows.withColumn("part", F.col(self.split_by))
+        if self.partition_key:
+            parts.append(KEY_PART)
+            rows = rows.withColumn(KEY_PART, key_part(self.partition_key)).hint("rebalance", *parts)
         if self.key:
             rows = rows.withColumn(PLACE, place_of(self.key))
         if order := self._order():
@@ -151,8 +195,7 @@ class Store:
         if length == 1 and not self._order():
             return
         first = batches - length
-        inside = [span for span in _spans(folder) if first <= span.first and span.last <= batch_id]
-        paths = [span.path for span in _cover(inside)]
+        paths = _holding(folder, first, batches)
         size = sum(Folder(folder.spark, path).total_size() for path in paths)
         if length == 1 and size * COMPACT_EVERY <= FILE_BYTES:
             return
@@ -170,7 +213,8 @@ class State(Store):
     def append(self, root: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, and free the folders of this run that have been compacted."""
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            for path in self.superseded(rows.sparkSession, root, batch_id):
+            folder = Folder(rows.sparkSession, f"{root}/{self.name}")
+            for path in set(folder.own_folders()).difference(_holding(folder, 0, batch_id)):
                 Folder(rows.sparkSession, path).remove_if_own()
         return super().append(root, batch_id, rows)
 
@@ -196,6 +240,21 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _holding(folder: Folder, first: int, end: int) -> list[str]:
+    """The fewest folders that hold the batches from ``first`` up to ``end``, found by name."""
+    paths = []
+    while first < end:
+        lengths = [1]
+        while first % (longer := lengths[0] * COMPACT_EVERY) == 0 and first + longer <= end:
+            lengths.insert(0, longer)
+        names = {f"{_COMPACTED}/{first}-{first + length - 1}": length for length in lengths}
+        names[f"{_BATCH}{first}"] = 1
+        if found := next((name for name in names if (folder / name).exists()), None):
+            paths.append(f"{folder.path}/{found}")
+        first += names.get(found, 1)
+    return paths
+
+
 def _spans(folder: Folder) -> list[_Span]:
     spans = []
     for name in folder.names():

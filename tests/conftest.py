@@ -41,6 +41,14 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow(spark: SparkSession) -> SparkSession:
+    """A session with two partitions, each of which is a state store to open and close."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(params=["spark", "cramped"])
 def any_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

@@ -150,9 +150,12 @@ class Shop:
         common = {"mid": "m1", "os": "iOS 17", **leaves}
         return self.message(json.dumps({"common": common, **sections, "ts": ts}), arrived_ms or ts)
 
-    def envelope(self, table: str | None, db: str = "shop", **columns: object) -> int:
+    def envelope(
+        self, table: str | None, db: str = "shop", position: tuple | None = None, **columns: object
+    ) -> int:
         """Queue a raw change envelope and return its ``seq``."""
-        return self._queue(CHANGES, source={"db": db, "table": table}, **columns)
+        place = dict(zip(("file", "pos", "row"), position or ()))
+        return self._queue(CHANGES, source={"db": db, "table": table, **place}, **columns)
 
     def change(self, table: str, ts_ms: int | None, op: str = "c", **fields: object) -> int:
         """Queue an image, or a delete if ``op`` is d."""
@@ -174,9 +177,17 @@ class Shop:
             rows.clear()
         return self.folder
 
-    def set_table(self, name: str, rows: Iterable[tuple]) -> None:
-        """Replace one of the catalogue tables."""
+    def _table(self, name: str, rows: Iterable[tuple]) -> pa.Table:
         schema = self._schemas[name]
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return pa.Table.from_pylist(records, schema)
+
+    def set_table(self, name: str, rows: Iterable[tuple]) -> None:
+        """Replace one of the catalogue tables."""
         target = Path(self.folder, f"{name}.parquet", "rows.parquet")
-        pq.write_table(pa.Table.from_pylist(records, schema), target)
+        pq.write_table(self._table(name, rows), target)
+        os.utime(target, (MIDNIGHT / 1000,) * 2)
+
+    def add_rows(self, name: str, rows: Iterable[tuple]) -> None:
+        """Append a file to one of the catalogue tables."""
+        self.add_file(name, self._table(name, rows))

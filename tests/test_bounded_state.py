@@ -25,12 +25,7 @@ from tagloom.sources.tables import CHANGES, LOG, FileSource, Tables
 from tagloom.streaming import store
 from tagloom.streaming.incremental import remember
 from tagloom.streaming.job import Batch
-from tagloom.streaming.watermarks import (
-    advance_clock,
-    for_each_stateful_batch,
-    forgetting,
-    watermarked_join,
-)
+from tagloom.streaming.watermarks import advance_clock, forgetting, watermarked_join
 from tests.support import (
     MIDNIGHT,
     TOPICS,
@@ -214,6 +209,26 @@ def test_a_score_over_five_seconds_out_of_order_is_set_aside(spark, shop, job):
     assert_same_rows(late, [("late", MIDNIGHT + 5001)])
 
 
+def test_a_label_outlasts_a_batch_cut_for_twice_the_reach(narrow, shop, job):
+    def label(uid, day):
+        shop.change("user_info", MIDNIGHT + day * DAY, id=uid)
+        shop.change("user_info_sup_msg", MIDNIGHT + day * DAY, uid=uid)
+
+    def order(uid, day):
+        shop.change("order_info", MIDNIGHT + day * DAY, id=uid, user_id=uid)
+        shop.change("order_detail", MIDNIGHT + day * DAY, id=uid, order_id=uid)
+
+    label("a", 0)
+    shop.event(MIDNIGHT + 4 * DAY, uid="a")
+    shop.event(MIDNIGHT + 7 * DAY, uid="b")
+    order("c", 7)
+    label("d", 7)
+    job.run(start_bounded_profiles, Tables(narrow, shop.deliver()))
+    order("a", 8)
+    job.run(start_bounded_profiles, Tables(narrow, shop.deliver()))
+    assert_same_rows(read_profiles(narrow, job.output).select("uid"), [("a",)])
+
+
 @pytest.mark.parametrize("compact_every", [2, 16])
 def test_a_horizon_holds_whenever_state_is_compacted(spark, shop, job, monkeypatch, compact_every):
     monkeypatch.setattr(store, "COMPACT_EVERY", compact_every)
@@ -236,7 +251,7 @@ def test_a_watermarked_join_lets_go_of_old_rows(spark, shop, job):
     sides = stream.selectExpr("op", "ts_ms AS t"), stream.selectExpr("op", "ts_ms AS u")
     counts = []
     pairs = watermarked_join(*sides, Match.within("op", "t", "u", MINUTE), allowance=3000)
-    for_each_stateful_batch(job, pairs, lambda _batch, rows: counts.append(rows.count()))
+    job.for_each_stateful_batch(pairs, lambda _batch, rows: counts.append(rows.count()))
     (query,) = job.queries
     job.wait()
     assert sum(counts) == 50

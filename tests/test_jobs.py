@@ -273,6 +273,15 @@ def test_a_late_view_joins_two_sessions(spark, shop, job):
     assert_same_rows(joined, [("m1", MIDNIGHT, MIDNIGHT + HOUR, 3, 0, 0, 0)])
 
 
+def test_a_late_view_finds_a_session_that_ends_hours_after_it(spark, shop, job):
+    for half_hours in ([*range(1, 21)], [0]):
+        for count in half_hours:
+            shop.event(MIDNIGHT + count * 30 * MINUTE)
+        run(spark, shop, job, sessions.start_sessions)
+    extended = sessions.SESSIONS.read(spark, job.output)
+    assert_same_rows(extended, [("m1", MIDNIGHT, MIDNIGHT + 10 * HOUR, 21, 0, 0, 0)])
+
+
 def test_a_late_image_does_not_bring_back_a_deleted_order(spark, shop, job):
     shop.change("order_info", MIDNIGHT + 1, "d", id=1)
     run(spark, shop, job, orders.start_order_table)

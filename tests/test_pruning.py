@@ -7,7 +7,7 @@ import pytest
 from tagloom.functions.clock import SECOND
 from tagloom.storage import pruning
 from tagloom.streaming import store
-from tagloom.streaming.incremental import recall, recall_since
+from tagloom.streaming.incremental import recall
 from tagloom.streaming.job import Batch, Job
 from tests.support import MIDNIGHT, assert_same_rows, frame
 
@@ -71,12 +71,3 @@ def test_many_times_and_far_outliers_open_little_more_than_their_own(spark):
     stored = spark.range(MIDNIGHT - 1_000_000, MIDNIGHT + 1_000_000)
     opened = pruning.around(stored, "id", new, "id", -1, 1)
     assert opened.count() == 40_001 + 3
-
-
-def test_each_key_is_recalled_from_its_own_time_on(spark, job):
-    state, schema = store.State("rows", key="uid", layout=("uid", "t")), "uid string, t bigint"
-    rows = [(uid, time) for uid in ("7", "007", "x", None, "other") for time in (1, 2, 3)]
-    Batch(spark, job, 0).write(state, frame(spark, rows, schema))
-    asked = frame(spark, [("7", 3), ("007", 2), ("007", 9), ("x", 4), (None, 3)], schema)
-    found = recall_since(Batch(spark, job, 1), state, asked, "t")
-    assert_same_rows(found, [("7", 3), ("007", 2), ("007", 3), (None, 3)])
