@@ -32,11 +32,15 @@ class BloomFilter:
     A key belongs to one block and sets one bit in each of its words. Building is therefore an
     aggregation and probing a join, and no task ever holds the whole filter. Up to ``expected``
     keys, at most the share ``loss_rate`` of new keys is mistaken for seen.
+
+    With ``period_ms``, the first key is a time and each period has blocks of its own, for
+    ``expected`` keys. A repeat has the same time, so only the periods of the rows are ever read.
     """
 
     keys: Sequence[str]
     expected: int
     loss_rate: float
+    period_ms: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.loss_rate < 1:
@@ -44,7 +48,7 @@ class BloomFilter:
 
     @property
     def blocks(self) -> int:
-        """The greatest number of rows in the filter."""
+        """The greatest number of rows in the filter, or in each of its periods."""
         return max(1, math.ceil(self.expected / _KEYS_PER_BLOCK))
 
     @property
@@ -56,7 +60,8 @@ class BloomFilter:
         return f"xxhash64('{salt}', {', '.join(self.keys)})"
 
     def _block(self) -> str:
-        return f"pmod({self._hash('block')}, {self.blocks}) AS block"
+        period = f"{self.keys[0]} div {self.period_ms}" if self.period_ms else "0"
+        return f"({period}) * {self.blocks} + pmod({self._hash('block')}, {self.blocks}) AS block"
 
     def _bit(self, word: str) -> str:
         return f"shiftleft(1L, CAST(pmod({self._hash(word)}, 64) AS int))"

@@ -1,9 +1,11 @@
-"""Keeping one event per account and millisecond, exactly or within a fixed amount of state."""
+"""Keeping one event per account and millisecond, exactly or with a few bits of state each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagloom.functions.clock import HOUR, floor_to
 from tagloom.operators.dedupe import first_by
 from tagloom.operators.sketches import BloomFilter
 from tagloom.sources.log import signed_in_events
@@ -29,16 +31,16 @@ def start_exact_dedup(tables: Tables, job: Job) -> None:
 
 
 def start_bounded_dedup(
-    tables: Tables, job: Job, expected_events: int, loss_rate: float = 0.001
+    tables: Tables, job: Job, expected_events: int, loss_rate: float = 0.001, period_ms: int = HOUR
 ) -> None:
-    """Write first events, remembering earlier batches in a Bloom filter of fixed size.
+    """Write first events, remembering earlier batches in one Bloom filter per period of ``ts``.
 
-    A repeat never passes. Up to ``expected_events``, at most the share ``loss_rate`` of first
-    events is lost; the default takes about 18 bits of state per event. A job must be resumed with
-    the two values that it was started with.
+    A repeat never passes, and a batch reads only the filters of its own periods. Up to
+    ``expected_events`` in a period, at most the share ``loss_rate`` of first events is lost; the
+    default takes about 18 bits per expected event. A job must be resumed with the same values.
     """
-    bloom = BloomFilter(EVENT_KEY, expected_events, loss_rate)
-    name = f"filter_{bloom.blocks}x{len(bloom.words)}"
+    bloom = BloomFilter(EVENT_KEY, expected_events, loss_rate, period_ms)
+    name = f"filter_{bloom.blocks}x{len(bloom.words)}_per_{period_ms}"
     memory = State(name, layout=("block",), merge=bloom.merge)
 
     def step(batch: Batch, events: DataFrame) -> None:
@@ -57,7 +59,8 @@ def event_dedup_uid_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first events that pass a filter sized for the whole log."""
-    messages = Tables(spark, data_dir).read(LOG).count()
-    output = run_once(start_bounded_dedup, spark, data_dir, expected_events=messages)
+    """The first events that pass filters sized for the log's busiest hour."""
+    hours = signed_in_events(Tables(spark, data_dir).read(LOG)).groupBy(floor_to(F.col("ts"), HOUR))
+    busiest = hours.count().agg(F.max("count")).first()[0] or 0
+    output = run_once(start_bounded_dedup, spark, data_dir, expected_events=busiest)
     return FIRST_EVENTS.read(spark, output)
