@@ -2,11 +2,14 @@
 
 Tables are stored as cells, each with the version that set it. A delete is a cell without a column
 name. It clears the older cells of its row and stays, so that a late image cannot bring them back.
+
+Under live rules a cell also names the version of its rule. An edit rebuilds the table next to the
+old one, and readers change over when the new one is complete.
 """
 
 from __future__ import annotations
 
-import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,16 +18,15 @@ from tagloom.functions.values import non_empty
 from tagloom.operators.dedupe import last_by
 from tagloom.operators.joins import having_keys
 from tagloom.operators.ranking import top_k
-from tagloom.plans.ingest.routing import rules_in_force
-from tagloom.sources.changes import VERSION_ORDER, changes, check_envelopes
-from tagloom.sources.tables import CHANGES, Tables
-from tagloom.sources.verdicts import accepted
-from tagloom.storage.pruning import near_keys
-from tagloom.storage.scratch import materialize
+from tagloom.plans.ingest.rules import Router, rules_in_force
+from tagloom.sources.changes import VERSION_ORDER
+from tagloom.sources.tables import Tables
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import Store
 
-_ROW = ("row_key", "sink_table")
+DIM_ROUTER = Router("dim", ("rule_seq",))
+
+_ROW = ("row_key", "sink_table", "rule_seq")
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
@@ -40,16 +42,16 @@ def merge_cells(cells: DataFrame) -> DataFrame:
 DIMENSIONS = Store(
     "dimensions",
     "sink_table string, row_key string, column_name string, family string, cell string, "
-    "ts_ms bigint, seq bigint",
+    "ts_ms bigint, seq bigint, rule_seq bigint",
     merge=merge_cells,
     split_by="sink_table",
-    key="row_key",
+    announced=True,
+    partition_key="row_key",
 )
 
 
-def cell_changes(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
+def cell_changes(routed: DataFrame) -> DataFrame:
     """The cells that each version sets under each rule. Null and empty values set nothing."""
-    routed = accepted(check_envelopes(changes(envelopes).join(rules, "table_name"), None))
     cells = routed.selectExpr(
         "*", "explode(IF(op = 'd', array(NULL), columns)) AS column_name"
     ).selectExpr(
@@ -59,33 +61,41 @@ def cell_changes(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
         "sink_family AS family",
         "row[column_name] AS cell",
         *VERSION_ORDER,
+        "rule_seq",
     )
     return cells.where(non_empty("row_key") & (F.isnull("column_name") | non_empty("cell")))
 
 
-def _upsert(batch: Batch, cells: DataFrame) -> None:
-    batch.write(DIMENSIONS, merge_cells(cells))
+def _upsert(batch: Batch, routed: DataFrame) -> None:
+    def merge_and_retire(cells: DataFrame) -> DataFrame:
+        return merge_cells(DIM_ROUTER.without_retired(cells, batch.job.output))
+
+    batch.write(replace(DIMENSIONS, merge=merge_and_retire), merge_cells(cell_changes(routed)))
+
+
+def start_dimension_sync(tables: Tables, job: Job, live_rules: bool = False) -> None:
+    """Keep one keyed table per dimension rule, merging by column and honouring deletes.
+
+    With ``live_rules``, the batch that reads an edit builds, rebuilds or drops that rule's table.
+    """
+    DIM_ROUTER.start(tables, job, _upsert, live_rules)
 
 
-def start_dimension_sync(tables: Tables, job: Job) -> None:
-    """Keep one keyed table per dimension rule, merging by column and honouring deletes."""
-    rules = materialize(rules_in_force(tables, "dim"))
-    job.for_each_batch(cell_changes(tables.stream(CHANGES), rules), _upsert)
+def _visible(cells: DataFrame, rules: DataFrame | None) -> DataFrame:
+    standing = cells if rules is None else having_keys(cells, rules, ["rule_seq"])
+    return standing.dropna(subset=["column_name"]).drop(*VERSION_ORDER, "rule_seq")
 
 
 def read_cells(spark: SparkSession, output: str) -> DataFrame:
     """The cells of all dimension tables as they stand."""
-    return DIMENSIONS.read(spark, output).dropna(subset=["column_name"]).drop(*VERSION_ORDER)
+    rules = DIM_ROUTER.applied_rules(spark, output)
+    return _visible(DIMENSIONS.read(spark, output), rules)
 
 
 def read_rows(spark: SparkSession, output: str, table: str, keys: DataFrame) -> DataFrame:
-    """The cells of one table under the ``row_key`` of some stored rows. No others are merged."""
-    nearby = near_keys(keys, "row_key") & (F.col("sink_table") == table)
-    cells = DIMENSIONS.read_before(spark, output, sys.maxsize, nearby)
-    if cells is None:
-        return read_cells(spark, output)
-    merged = merge_cells(having_keys(cells, keys, ["row_key"]))
-    return merged.dropna(subset=["column_name"]).drop(*VERSION_ORDER)
+    """The cells of one table under the ``row_key`` of some rows. Only their partitions are read."""
+    rules = DIM_ROUTER.applied_rules(spark, output)
+    return _visible(DIMENSIONS.read_keys(spark, output, table, keys), rules)
 
 
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:

@@ -1,52 +1,33 @@
-"""The routing rules, and the job that sends changes to the fact topics that they name."""
+"""Sending changes to the fact topics that the routing rules name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.dedupe import last_by
-from tagloom.sources.changes import changes, check_envelopes
-from tagloom.sources.tables import CHANGES, Tables
-from tagloom.sources.verdicts import accepted
-from tagloom.storage.scratch import materialize
+from tagloom.plans.ingest.rules import Router
+from tagloom.sources.tables import Tables
 from tagloom.streaming.job import Batch, Job, run_once
 from tagloom.streaming.store import read_topics
 
-_LISTED_COLUMNS = """
-    array_remove(array_distinct(
-        transform(split(coalesce(sink_columns, ''), ','), name -> trim(name))), '')
-"""
-_FACT_MESSAGE = "seq bigint, ts_ms bigint, data map<string, string>"
-
+FACT_ROUTER = Router("fact", ("sink_table", "table_name", "source_type"), "op = source_type")
 
-def rules_in_force(tables: Tables, kind: str) -> DataFrame:
-    """The ``dim`` or ``fact`` rules whose latest edit is no delete, with their ``columns``."""
-    latest = last_by(tables.read("table_process"), ["sink_table"], ["rule_seq"])
-    return latest.where((F.col("kind") == kind) & F.expr("op IS DISTINCT FROM 'd'")).selectExpr(
-        "sink_table",
-        "source_table AS table_name",
-        "source_type",
-        "sink_family",
-        "sink_row_key",
-        f"{_LISTED_COLUMNS} AS columns",
-    )
+_FACT_MESSAGE = "seq bigint, ts_ms bigint, data map<string, string>"
 
 
-def fact_messages(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
-    """A ``topic`` and a JSON ``value`` per version and rule. Unrouted changes are not parsed."""
-    takes = rules.withColumnRenamed("source_type", "op")
-    routed = accepted(check_envelopes(changes(envelopes).join(takes, ["table_name", "op"]), None))
+def _send(batch: Batch, routed: DataFrame) -> None:
     data = "map_from_arrays(columns, transform(columns, name -> row[name]))"
-    return routed.selectExpr(
-        "sink_table AS topic", f"to_json(struct(seq, ts_ms, {data} AS data)) AS value"
-    )
+    message = f"to_json(struct(seq, ts_ms, rule_seq, {data} AS data)) AS value"
+    batch.route(routed.selectExpr("sink_table AS topic", message))
+
 
+def start_fact_routing(tables: Tables, job: Job, live_rules: bool = False) -> None:
+    """Send each change to the topic of every fact rule for its table and operation.
 
-def start_fact_routing(tables: Tables, job: Job) -> None:
-    """Send each change to the topic of every fact rule for its table and operation."""
-    rules = materialize(rules_in_force(tables, "fact"))
-    job.for_each_batch(fact_messages(tables.stream(CHANGES), rules), Batch.route)
+    With ``live_rules``, an edit applies from the batch that reads it. A topic that gains a source
+    is sent that source's earlier changes too. New columns apply to new messages only.
+    """
+    FACT_ROUTER.start(tables, job, _send, live_rules)
 
 
 def read_fact_cells(spark: SparkSession, output: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tagloom.plans.quality.lateness import late_change_audit
 from tagloom.plans.traffic.visitors import channel_uv
 from tagloom.sources.changes import changes, current, images
 from tagloom.sources.tables import CHANGES, Tables
+from tagloom.storage.partitions import KEYS_PER_RANGE
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.expiry import ExpiringMemory
 from tests.support import MIDNIGHT, assert_same_rows, data_dir, frame
 
 
@@ -77,12 +77,22 @@ def assert_keys_are_picked_below_every_aggregate(plan, column):
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", plan)
 
 
-def test_dimension_cells_are_picked_by_key_before_they_are_merged(spark, tmp_path, explain):
-    schema = "sink_table string, row_key string, column_name string"
-    DIMENSIONS.append(str(tmp_path), 0, frame(spark, [("t", key, "c") for key in "123"], schema))
-    cells = read_rows(spark, str(tmp_path), "t", frame(spark, [("2",)], "row_key string"))
-    assert_keys_are_picked_below_every_aggregate(explain(cells), "_place")
-    assert_same_rows(cells.select("row_key"), [("2",)])
+def test_a_dimension_lookup_opens_only_the_partitions_of_its_keys(cramped, tmp_path, explain):
+    keys = [str(part * KEYS_PER_RANGE + key) for part in range(4) for key in (1, 2)]
+    for batch_id, column in enumerate("ab"):
+        rows = [("t", key, column, 1, 1) for key in keys]
+        schema = "sink_table string, row_key string, column_name string, ts_ms long, seq long"
+        DIMENSIONS.append(str(tmp_path), batch_id, frame(cramped, rows, schema))
+    # The other partitions are corrupted for the test, so that opening one would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != "key_part=2":
+            file.write_bytes(b"not parquet")
+    wanted = materialize(frame(cramped, [(keys[4],)], "row_key string"))
+    cells = read_rows(cramped, str(tmp_path), "t", wanted)
+    plan = explain(cells)
+    assert len(re.findall(r"PartitionFilters: .*dynamicpruningexpression\(key_part", plan)) == 2
+    assert "Aggregate" in plan.partition("LeftSemi")[0] and "GreaterThanOrEqual" not in plan
+    assert_same_rows(cells.select("row_key", "column_name"), [(keys[4], "a"), (keys[4], "b")])
 
 
 def test_only_the_probed_blocks_of_a_filter_are_merged(spark, explain):
@@ -91,19 +101,17 @@ def test_only_the_probed_blocks_of_a_filter_are_merged(spark, explain):
     assert_keys_are_picked_below_every_aggregate(explain(unseen), "block")
 
 
+def test_a_large_batch_opens_only_the_filters_of_its_own_periods(spark, explain):
+    bloom = BloomFilter(["id"], 350_000, 0.01, period_ms=DAY)
+    stored = materialize(bloom.build(spark.range(0, 30 * DAY, MINUTE)))
+    plan = explain(bloom.unseen(spark.range(29 * DAY, 29 * DAY + 50_000), stored))
+    lows = re.findall(r"GreaterThanOrEqual\(block,(\d+)\)", plan)
+    assert min(map(int, lows)) >= 29 * bloom.blocks
+
+
 def test_a_backfill_of_one_day_pushes_its_range_to_the_scan(spark, explain):
     tables = Tables(spark, data_dir("sf0.001"))
     *_, labels = sides_between(tables, MIDNIGHT, MIDNIGHT + DAY, DAY, DEFAULT_AS_OF)
     first, last = MIDNIGHT - DAY - 5 * MINUTE, MIDNIGHT + 2 * DAY + 5 * MINUTE
     pushed = f"GreaterThanOrEqual(ts_ms,{first}), LessThanOrEqual(ts_ms,{last})"
     assert explain(labels()).count(pushed) == 2
-
-
-def test_isolated_ticks_are_kept_from_python(spark):
-    rows = [("a", 0), ("a", 10), ("a", 19), ("a", 28), ("a", 50), ("a", 51), ("b", 11)]
-    alone, in_runs = ExpiringMemory("any", 10, False).split_runs(
-        frame(spark, rows, "key string, tick bigint")
-    )
-    assert_same_rows(alone.select("key", "tick"), [("a", 0), ("b", 11)])
-    wanted = [(10, 10), (19, 10), (28, 10), (50, 50), (51, 50)]
-    assert_same_rows(in_runs.select("tick", "run"), wanted)
