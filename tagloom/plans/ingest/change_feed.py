@@ -1,4 +1,10 @@
-"""Feeds of change envelopes as JSON: a whole database, or one table from a snapshot on."""
+"""Feeds of change envelopes as JSON: a whole database, or one table from a snapshot on.
+
+A snapshot takes time, during which the log moves from a low mark to a high one. Changes up to the
+low mark are in the snapshot, and later ones up to the high mark may be. Applying the latter to it
+gives the table exactly as it stood at the high mark, and the feed goes on from there (Andreakis
+and Papapanagiotou 2020).
+"""
 
 from __future__ import annotations
 
@@ -6,16 +12,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.values import money
-from tagloom.sources.changes import FIELD_READERS, check_envelopes, shop_database, with_row
+from tagloom.operators.dedupe import last_by
+from tagloom.operators.joins import lacking_keys, lookup
+from tagloom.sources.changes import (
+    FIELD_READERS,
+    check_envelopes,
+    only_images,
+    shop_database,
+    with_row,
+)
+from tagloom.sources.positions import LogPosition, log_position
 from tagloom.sources.tables import CHANGES, SCHEMAS, Tables
 from tagloom.streaming.job import Batch, Job, run_once
-from tagloom.streaming.store import Appended, read_topics
+from tagloom.streaming.store import Appended, State, read_topics
 
 CHANGE_TOPIC = Appended(CHANGES, SCHEMAS[CHANGES], "json")
 
 NOTICE_TOPIC = "schema_notices"
+UNPLACED_TOPIC = "unplaced_changes"
 
 _SNAPSHOT_BATCH = -1
+_FOLDED = State("folded_changes")
 _MONEY_FIELDS = [field for field, reader in FIELD_READERS.items() if reader is money]
 
 
@@ -62,20 +79,25 @@ def _with_decimal_strings(row: str) -> Column:
     return F.to_json(F.transform_values(row, spell))
 
 
-def _snapshot_messages(tables: Tables, table: str) -> DataFrame:
+def _snapshot_rows(tables: Tables, table: str) -> DataFrame:
+    """Each row's ``id``, which is its first column, and its text as ``after``."""
     rows = tables.read(table)
-    texts = (F.col(name).cast("string") for name in rows.columns)
-    cells = rows.select(F.map_from_arrays(F.lit(rows.columns), F.array(*texts)).alias("row"))
+    texts = [F.col(name).cast("string") for name in rows.columns]
+    row = F.map_from_arrays(F.lit(rows.columns), F.array(*texts))
+    cells = rows.select(texts[0], row).toDF("id", "row")
+    return cells.select("id", _with_decimal_strings("row").alias("after"))
+
+
+def _snapshot_messages(rows: DataFrame, table: str) -> DataFrame:
     origin = {"db": shop_database(rows), "table": table, "ts_ms": 0, "snapshot": "true"}
-    envelope = F.struct(
-        F.lit("r").alias("op"),
-        _with_decimal_strings("row").alias("after"),
-        F.struct(*(F.lit(value).alias(name) for name, value in origin.items())).alias("source"),
-    )
-    return cells.select(F.lit(table).alias("topic"), F.to_json(envelope).alias("value"))
+    place = ["position.*"] if "position" in rows.columns else []
+    source = F.struct(*(F.lit(value).alias(name) for name, value in origin.items()), *place)
+    envelope = F.struct(F.lit("r").alias("op"), "after", source.alias("source"))
+    return rows.select(F.lit(table).alias("topic"), F.to_json(envelope).alias("value"))
 
 
-def _change_messages(envelopes: DataFrame, table: str) -> DataFrame:
+def _table_changes(envelopes: DataFrame, table: str) -> DataFrame:
+    """A table's schema notices, and its inserts, updates and deletes with their ``position``."""
     own = envelopes.where(
         (F.col("source.db") == shop_database(envelopes)) & (F.col("source.table") == table)
     )
@@ -90,17 +112,81 @@ def _change_messages(envelopes: DataFrame, table: str) -> DataFrame:
     return usable.select(
         F.when(notice, NOTICE_TOPIC).otherwise(table).alias("topic"),
         F.to_json(F.struct(*envelopes.columns)).alias("value"),
+        "id",
+        "op",
+        "after",
+        log_position().alias("position"),
     )
 
 
-def start_table_feed(tables: Tables, job: Job, table: str, snapshot: bool = True) -> None:
+def _changes_between(tables: Tables, table: str, low: LogPosition, high: LogPosition) -> DataFrame:
+    """The last change of each ``id`` after the low mark, up to the high one."""
+    during = (F.col("position") > low.column()) & (F.col("position") <= high.column())
+    changed = _table_changes(tables.read(CHANGES), table).where(during & F.isnotnull("op"))
+    return last_by(changed.select("id", "op", "after", "position"), ["id"], ["position"])
+
+
+def _hand_over(
+    tables: Tables, job: Job, table: str, low: LogPosition, high: LogPosition
+) -> DataFrame:
+    """Write the table as of the high mark, once. Returns how far changed rows are ``covered``."""
+    if high < low:
+        raise ValueError("the high mark lies before the low mark")
+    fresh = not job.has_run(tables.spark)
+    if fresh and high > low:
+        reached = log_position() >= high._replace(row=0).column()
+        if tables.read(CHANGES).where(reached).isEmpty():
+            raise ValueError("the change topic has not reached the high mark yet")
+    between = _changes_between(tables, table, low, high)
+    folded = _FOLDED.append(f"{job.checkpoint}/state", 0, between)
+    if fresh:
+        rows = _snapshot_rows(tables, table).withColumn("position", low.column())
+        rows = lacking_keys(rows, folded, ["id"]).unionByName(only_images(folded).drop("op"))
+        Batch(tables.spark, job, _SNAPSHOT_BATCH).route(_snapshot_messages(rows, table))
+    return folded.selectExpr("id", "position AS covered")
+
+
+def start_table_feed(
+    tables: Tables,
+    job: Job,
+    table: str,
+    snapshot: bool = True,
+    low_mark: str | None = None,
+    high_mark: str | None = None,
+) -> None:
     """Write one table's feed: its rows as snapshot reads, if wanted, then its later changes.
 
     Amounts are written as strings. Schema notices go to a topic of their own.
+
+    The marks, FILE:POS[:ROW], are the last log positions before and after the snapshot was read.
+    With them, no change that a row's snapshot read covers is sent, however late it arrives, and
+    changes without a position are set aside. Without a snapshot, the feed starts after the low one.
     """
-    if snapshot and not job.has_run(tables.spark):
-        Batch(tables.spark, job, _SNAPSHOT_BATCH).route(_snapshot_messages(tables, table))
-    job.for_each_batch(_change_messages(tables.stream(CHANGES), table), Batch.route)
+    messages = _table_changes(tables.stream(CHANGES), table)
+    if low_mark or high_mark:
+        marks = low_mark or high_mark, high_mark or low_mark
+        low, high = (LogPosition.parse(mark, whole_event=True) for mark in marks)
+        covered = low.column()
+        if snapshot:
+            messages = lookup(messages, _hand_over(tables, job, table, low, high), "id")
+            covered = F.coalesce("covered", covered)
+        topic = (
+            F.when(F.isnull("op") | (F.col("position") > covered), F.col("topic"))
+            .when(F.isnull("position"), UNPLACED_TOPIC)
+            .alias("topic")
+        )
+        messages = messages.select(topic, "value").dropna(subset=["topic"])
+    elif snapshot and not job.has_run(tables.spark):
+        rows = _snapshot_rows(tables, table)
+        Batch(tables.spark, job, _SNAPSHOT_BATCH).route(_snapshot_messages(rows, table))
+    job.for_each_batch(messages, Batch.route)
+
+
+def replay_table_feed(spark: SparkSession, output: str, table: str, *fields: str) -> DataFrame:
+    """The table that a consumer gets by applying a feed with marks in the order of the log."""
+    feed = read_topics(spark, output, SCHEMAS[CHANGES]).where(F.col("topic") == table)
+    rows = with_row(feed, fields).select("row.*", "op", log_position().alias("position"))
+    return only_images(last_by(rows, ["id"], ["position"])).select("id", *fields)
 
 
 def read_table_feed(spark: SparkSession, output: str, table: str, *fields: str) -> DataFrame:
