@@ -9,6 +9,7 @@ from tagloom.plans.ingest import (
     archives,
     change_feed,
     event_dedup,
+    handover,
     landing,
     log_split,
     relay,
@@ -29,6 +30,7 @@ from tagloom.plans.profiles import (
     backfill,
     bounded,
     discounts,
+    interests,
     loyalty,
     merge,
     preferences,
@@ -36,8 +38,16 @@ from tagloom.plans.profiles import (
     tallies,
 )
 from tagloom.plans.quality import gaps, inputs, lateness, log_fields, reconciliation
-from tagloom.plans.trade import attribution, comments, events, orders, sales
-from tagloom.plans.traffic import app_health, search_terms, sessions, visitors, visits, windowed
+from tagloom.plans.trade import attribution, baskets, comments, events, orders, sales
+from tagloom.plans.traffic import (
+    app_health,
+    keywords,
+    search_terms,
+    sessions,
+    visitors,
+    visits,
+    windowed,
+)
 
 # Called with (tables, job, **options).
 STREAMING_JOBS = {
@@ -66,6 +76,7 @@ STREAMING_JOBS = {
     "day-profiles": merge.start_day_profiles,
     "bounded-profiles": bounded.start_bounded_profiles,
     "user-tags": tags.start_user_tags,
+    "browsing-interests": interests.start_browsing_interests,
     "traffic-report": windowed.start_traffic_report,
     "page-visitors": windowed.start_page_visitors,
     "logins": windowed.start_logins,
@@ -83,6 +94,7 @@ STREAMING_JOBS = {
 # Called with (tables, output, **options).
 BATCH_JOBS = {
     "event-archive": archives.write_event_archive,
+    "feed-from-position": handover.write_feed_from_position,
     "sku-catalog": extracts.write_sku_catalog,
     "category-hierarchy": extracts.write_category_hierarchy,
     "overwriting-load": bulk.write_overwriting_load,
@@ -108,7 +120,9 @@ EXPORTS = {
     "arrival-snapshots": arrival_order.read_arrival_snapshots,
     "profiles": merge.read_profiles,
     "user-tags": tags.read_user_tags,
-    "traffic-report": windowed.TRAFFIC.read,
+    "browsing-interests": interests.read_browsing_interests,
+    "traffic-report": windowed.read_traffic,
+    "daily-traffic": windowed.read_daily_traffic,
     "page-visitors": windowed.PAGE_VISITORS.read,
     "logins": windowed.LOGINS.read,
     "cart-users": windowed.CART_USERS.read,
@@ -140,6 +154,7 @@ REPORTS = {
         preferences.search_interest_scores,
         app_health.app_health_by_version,
         search_terms.top_search_terms,
+        keywords.search_keyword_counts,
         visitors.channel_uv,
         visitors.rolling_visitors_approx,
         visits.purchase_funnel,
@@ -148,6 +163,7 @@ REPORTS = {
         attribution.order_channel_attribution,
         sales.province_amount,
         sales.category_sales_rollup,
+        baskets.skus_bought_together,
         sizing.audience_cube,
         sizing.audience_insight,
         sizing.audience_overlap,

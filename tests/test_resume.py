@@ -19,7 +19,7 @@ from tagloom.plans.ingest import (
     routing,
 )
 from tagloom.plans.labels import application, arrival_order, behaviour, demographics, purchases
-from tagloom.plans.profiles import merge, tags
+from tagloom.plans.profiles import interests, merge, tags
 from tagloom.plans.trade import comments, events, orders, sales
 from tagloom.plans.traffic import sessions, windowed
 from tagloom.sources.tables import Tables
@@ -69,6 +69,10 @@ JOBS = {
         {"activity_by_arrival_window": arrival_order.read_arrival_snapshots},
     ),
     "user tags": (tags.start_user_tags, {"user_tag_upsert_job": tags.read_user_tags}),
+    "interests": (
+        interests.start_browsing_interests,
+        {"browsing_interest_job": interests.read_browsing_interests},
+    ),
     "change ingest": (
         change_feed.start_change_ingest,
         {"change_ingest_job": change_feed.read_change_topic},
@@ -93,7 +97,7 @@ JOBS = {
         history.start_newer_accounts,
         {"user_newer_versions": history.NEWER_ACCOUNTS.read},
     ),
-    "traffic": (windowed.start_traffic_report, {"traffic_by_dims": windowed.TRAFFIC.read}),
+    "traffic": (windowed.start_traffic_report, {"traffic_by_dims": windowed.read_traffic}),
     "visitors": (windowed.start_page_visitors, {"home_detail_uv": windowed.PAGE_VISITORS.read}),
     "logins": (windowed.start_logins, {"user_login_stats": windowed.LOGINS.read}),
     "cart users": (windowed.start_cart_users, {"cart_add_users": windowed.CART_USERS.read}),
@@ -187,12 +191,12 @@ def test_cuts_stops_and_replays_change_nothing(resumed, name):
         assert_same_rows(actual, wanted)
 
 
-@pytest.mark.parametrize("name", ["sessions", "user tags"])
-def test_a_crash_between_any_two_writes_changes_nothing(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(("name", "writes"), [("sessions", 3), ("user tags", 2), ("logins", 1)])
+def test_a_crash_at_any_write_changes_nothing(spark, tmp_path, monkeypatch, name, writes):
     failed = fail_each_write_once(monkeypatch, batch_id=1)
     for actual, wanted in run_with_failing_writes(spark, tmp_path, name):
         assert_same_rows(actual, wanted)
-    assert len(failed) == 3
+    assert len(failed) == writes
 
 
 def test_a_job_can_be_stopped_in_the_middle_of_a_batch(spark, awkward_dir, job):
