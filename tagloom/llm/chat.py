@@ -38,24 +38,28 @@ class ChatTemplate:
         return text
 
 
-def _in_parts(turns: DataFrame, max_chars: int, max_turns: int) -> DataFrame:
-    """Number the ``part`` of its conversation in which each turn starts."""
+def _in_parts(
+    turns: DataFrame, max_chars: int, max_turns: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The turns with the ``part`` in which each starts, and the speakers of what is cut, if any."""
     weight = F.greatest(F.length("text"), F.lit(-(-max_chars // max_turns)))
     weighed = turns.withColumn("weight", F.least(weight, F.lit(max_chars)))
     totals = weighed.groupBy("conv_id").agg(F.sum("weight").alias("weight"))
     long = materialize(totals.where(F.col("weight") > max_chars).select("conv_id"))
     first = F.lit(0).cast("long")
     if long.isEmpty():
-        return turns.withColumn("part", first)
+        return turns.withColumn("part", first), None
     whole = join_groups(turns, long, ["conv_id"], "left_anti").withColumn("part", first)
     # The row number lets even identical turns be spread over tasks.
     numbered = join_groups(weighed, long, ["conv_id"], "left_semi").withColumn(
         "row", F.monotonically_increasing_id()
     )
     totals = {"through": running_sum("weight")}
-    scanned = scan_in_chunks(materialize(numbered), ["conv_id"], [*_ORDER, "row"], totals)
+    numbered = materialize(numbered)
+    scanned = scan_in_chunks(numbered, ["conv_id"], [*_ORDER, "row"], totals)
     cut = scanned.withColumn("part", F.expr(f"(through - weight) div {max_chars}"))
-    return whole.unionByName(cut.select(whole.columns))
+    speakers = materialize(numbered.select("conv_id", "speaker").distinct())
+    return whole.unionByName(cut.select(whole.columns)), speakers
 
 
 def _loss_spans(messages: Column) -> Column:
@@ -91,10 +95,12 @@ def rotate_perspectives(
     ``loss_chars``. The turns of ``narrators`` are system turns in every perspective.
 
     No turn is dropped or shortened. A conversation beyond about ``max_chars`` characters or
-    ``max_turns`` turns is cut between turns into parts, each rendered for those who speak in it.
+    ``max_turns`` turns is stored in parts, so that no row grows without bound. Every participant
+    gets every part, and their texts and masks in order are those of the whole conversation. Spans
+    count from the start of their part.
 
     A null text is empty. A null speaker is a user called "unknown" who gets no perspective; if
-    nobody gets one, there is one row with a null perspective. Null is a conversation id like any
+    nobody gets one, each part has a null perspective. Null is a conversation id like any
     other. Turns without a number come last, and ties are ordered by speaker and the text's MD5.
     Repeated rows are repeated turns, other columns are ignored, and no rows give no rows.
     """
@@ -107,13 +113,19 @@ def rotate_perspectives(
         F.md5(text).alias("digest"),
         template.defused(text).alias("text"),
     )
-    dialogues = (
-        _in_parts(plain, max_chars, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("turns"))
+    parted, speakers_of_cut = _in_parts(plain, max_chars, max_turns)
+    dialogues = parted.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("turns")
     )
-    speakers = F.array_distinct("turns.speaker")
-    participants = F.filter(speakers, lambda name: name.isNotNull() & ~name.isin(list(narrators)))
+
+    def takes_part(name: Column) -> Column:
+        return name.isNotNull() & ~name.isin(list(narrators))
+
+    participants = F.filter(F.array_distinct("turns.speaker"), takes_part)
+    if speakers_of_cut is not None:
+        members = speakers_of_cut.where(takes_part(F.col("speaker")))
+        dialogues = join_groups(dialogues, members, ["conv_id"], "left")
+        participants = F.when(F.isnull("speaker"), participants).otherwise(F.array("speaker"))
 
     def message(turn: Column) -> Column:
         own = F.coalesce(turn["speaker"] == F.col("perspective"), F.lit(False))

@@ -71,3 +71,26 @@ def test_a_huge_conversation_is_cut_into_parts_without_losing_a_turn(cramped):
     parts = {(row["conv_id"], row["part"]): re.findall(r"\nt(\d+)", row["text"]) for row in rows}
     assert [int(number) for part in range(10) for number in parts[1, part]] == list(range(95))
     assert (4, 1) not in parts
+
+
+def plain_rendering(turns, perspective):
+    text, mask, spans = "", [], []
+    for _, _, speaker, said in turns:
+        roles = {perspective: "assistant", "system": "system"}
+        text += f"<|im_start|>{roles.get(speaker, f'user name={speaker}')}\n"
+        start, text = len(text), f"{text}{said}<|im_end|>\n"
+        mask.append(speaker == perspective)
+        spans += [(start, len(text) - 1)] * mask[-1]
+    return text, mask, spans
+
+
+def test_joined_parts_equal_a_plain_rendering_for_every_participant(spark):
+    speakers = ["system", "leaves_early", *(f"s{turn % 3}" for turn in range(2997)), "joins_late"]
+    turns = [(1, turn, speaker, f"é{turn}") for turn, speaker in enumerate(speakers)]
+    joined = {}
+    for row in records(rotate_perspectives(frame(spark, turns, TURNS)).orderBy("part")):
+        text, mask, spans = joined.get(row["perspective"], ("", [], []))
+        spans += [(len(text) + it["start"], len(text) + it["end"]) for it in row["loss_spans"]]
+        joined[row["perspective"]] = text + row["text"], mask + row["turn_mask"], spans
+        assert row["n_turns"] <= 1024
+    assert joined == {speaker: plain_rendering(turns, speaker) for speaker in set(speakers[1:])}
