@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression over hashed word n-grams and skip-grams.
 
-The labelled sample is dealt into shards, each task trains on one with FTRL-proximal, and the
-weights are averaged (Mann et al. 2009). Few of them are not zero, so the model is broadcast and
-scoring is a single pass without a shuffle.
+Tasks count the features of a bounded labelled sample and reduce each text to those that the
+classes use unevenly. One FTRL-proximal fit on these short rows leaves few weights that are not
+zero, so the model is broadcast and scoring is a single pass without a shuffle. A text is as toxic
+as the worst of its overlapping windows, so no amount of clean text hides a toxic passage.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import bounds_of, distinct, owners
+from tagloom.llm.arrays import bounds_of, distinct, from_binary, owners, to_binary
 from tagloom.llm.frames import bounded_sample, portion_udf, shared, stored
 from tagloom.llm.ftrl import Ftrl
-from tagloom.llm.words import find_words, gram_hashes, is_letter, text_portions
+from tagloom.llm.words import find_words, gram_hashes, is_letter
 from tagloom.operators.joins import stack
+from tagloom.session import shuffle_partitions
 from tagloom.storage.scratch import scratch_scope
 
 # Words in a gram and the distance between them: bigrams, and bigrams that skip a word.
@@ -32,9 +34,11 @@ _STEMS = (4, 6)
 # The UTF-8 of Latin-1, general and CJK punctuation and spaces, without its last byte.
 _PUNCTUATION = (b"\xc2", b"\xe2\x80", b"\xe3\x80")
 _MIN_TEXTS = 2
+_MIN_EMPHASIS = 0.4
 _SMOOTHING = 10
-_INPUT_NORM = 15
-_SHARD_BYTES = 8 << 20
+_INPUT_NORM = 18
+_WINDOW_WORDS = 256
+_USES_PER_TASK = 1 << 20
 _INTERCEPT = -1
 
 
@@ -48,24 +52,25 @@ def _in_word(content: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, starting with plain words: the text and 32-bit hash of each."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The bounds of the texts' words, and for each kind of feature the first words and hashes."""
     words = find_words(pc.utf8_lower(texts), _in_word)
     owner, hashes = owners(words.bounds), words.hashes()
-    yield owner, hashes.astype(np.uint32)
+    every = np.arange(len(owner))
+    kinds = [(every, hashes)]
     for length in _STEMS:
         stems = words._replace(ends=np.minimum(words.ends, words.starts + length))
-        yield owner, (stems.hashes() + length).astype(np.uint32)
+        kinds.append((every, stems.hashes() + length))
     for length, step in _GRAMS:
         grams = gram_hashes(hashes, length, step) + step
-        inside = owner[: len(grams)] == owner[len(owner) - len(grams) :]
-        yield owner[: len(grams)][inside], grams[inside].astype(np.uint32)
+        inside = np.flatnonzero(owner[: len(grams)] == owner[len(owner) - len(grams) :])
+        kinds.append((inside, grams[inside]))
+    return words.bounds, [(first, hashes.astype(np.uint32)) for first, hashes in kinds]
 
 
-def _input_scale(owner: np.ndarray, words: np.ndarray, texts: int) -> np.ndarray:
-    """A feature's value in each text, which shrinks with its vocabulary."""
-    vocabulary = np.bincount(distinct(owner << 32 | words) >> 32, minlength=texts)
-    return _INPUT_NORM / np.sqrt(vocabulary + 1)
+def _input_scale(words: np.ndarray) -> np.ndarray:
+    """A feature's value among this many words."""
+    return _INPUT_NORM / np.sqrt(words + 1)
 
 
 @dataclass(frozen=True)
@@ -82,14 +87,22 @@ class ToxicityModel:
         likely[self.features >> 12] = True
 
         def score(texts: pa.Array) -> pa.Array:
-            kinds, hits = list(_features(texts)), []
-            for owner, hashes in kinds:
+            (bounds, kinds), found = _features(texts), []
+            for first, hashes in kinds:
                 rows = np.flatnonzero(likely.take(hashes >> 12))
                 index = known.get_indexer(hashes[rows])
-                hits.append((owner[rows] << 32 | index)[index >= 0])
-            present = distinct(np.concatenate(hits))
-            sums = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
-            margin = sums * _input_scale(*kinds[0], len(texts)) + self.intercept
+                found.append(np.array([first[rows], index])[:, index >= 0])
+            word, index = np.concatenate(found, axis=1)
+            # A text is cut into equal halves of windows, and any two neighbours are a window.
+            lengths, text = np.diff(bounds), owners(bounds)[word]
+            halves = np.maximum(-(-2 * lengths // _WINDOW_WORDS), 2)
+            windows = bounds_of(halves - 1)
+            half = (word - bounds[text]) * halves[text] // lengths[text]
+            both = windows[text] + np.clip([half - 1, half], 0, halves[text] - 2)
+            present = distinct((both << 32 | index).ravel())
+            sums = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], windows[-1])
+            worst = np.maximum.reduceat(sums, windows[:-1])
+            margin = worst * _input_scale(2 * lengths / halves) + self.intercept
             return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
         return score
@@ -114,39 +127,73 @@ class ToxicityModel:
         return cls(features[real].astype(np.uint32), weights[real], weights[~real].sum() + shift)
 
 
-def _sparse_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features of each text, their bounds, and each text's input scale."""
-    features, lengths, scales = [], [], []
-    for portion in text_portions(texts):
-        kinds, count = list(_features(texts[portion])), portion.stop - portion.start
-        present = distinct(np.concatenate([owner << 32 | hashes for owner, hashes in kinds]))
-        features.append(present.astype(np.uint32))
-        lengths.append(np.bincount(present >> 32, minlength=count))
-        scales.append(_input_scale(*kinds[0], count))
-    return np.concatenate(features), bounds_of(np.concatenate(lengths)), np.concatenate(scales)
-
-
-def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    shard = shard.sort_by("text").combine_chunks()
-    labels = shard["label"].to_numpy()
-    features, bounds, scales = _sparse_rows(shard["text"])
-    seen, texts = np.unique(features, return_counts=True)
-    admitted, texts = seen[texts >= _MIN_TEXTS], texts[texts >= _MIN_TEXTS]
-    columns = pd.Index(admitted).get_indexer(features).astype(np.int32)
-    columns, bounds = columns[columns >= 0], bounds_of(columns >= 0)[bounds]
-    # Features are scaled by how unevenly the classes use them (Wang and Manning 2012), so that
-    # a few telling words outweigh the thousands of others in a text.
-    toxic = np.bincount(columns, np.repeat(labels, np.diff(bounds)), len(admitted))
-    share = (toxic.sum() + 1) / (texts.sum() + 2)
-    ratio = (toxic / share + _SMOOTHING) / ((texts - toxic) / (1 - share) + _SMOOTHING)
-    emphasis = np.log(ratio, dtype=np.float32) ** 2
-    values = emphasis[columns] * np.repeat(scales.astype(np.float32), np.diff(bounds))
-    weights, intercept = learner.fit(columns, values, bounds, labels)
-    fitted = {
-        "feature": np.append(admitted[weights != 0].astype(np.int64), _INTERCEPT),
-        "weight": np.append((weights * emphasis)[weights != 0], intercept),
-    }
-    return pa.table(fitted)
+def _example_features(texts: pa.Array) -> pa.StructArray:
+    """The packed distinct ``features`` of each text, and its number of ``words``."""
+    bounds, kinds = _features(texts)
+    owner = owners(bounds)
+    present = distinct(np.concatenate([owner[first] << 32 | hashes for first, hashes in kinds]))
+    lengths = np.bincount(present >> 32, minlength=len(texts))
+    features = to_binary(present.astype("<u4"), bounds_of(lengths))
+    return pa.StructArray.from_arrays([features, np.diff(bounds)], ["features", "words"])
+
+
+def _uneven_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that the classes use unevenly in the whole sample, and their emphasis.
+
+    Inputs are scaled by it (Wang and Manning 2012), so that a few telling words outweigh the
+    thousands of others in a text. Each task counts a range of hashes.
+    """
+    spark, size = examples.sparkSession, F.length("features") / 4
+    toxic_uses, uses = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
+    share = ((toxic_uses or 0) + 1) / ((uses or 0) + 2)
+    tasks = max(shuffle_partitions(spark), int(uses or 0) // _USES_PER_TASK)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, bounds = from_binary(batch["features"], "<u4")
+            labels = batch["label"].to_numpy()
+            for label in np.unique(labels):
+                ordered = np.sort(features[np.repeat(labels == label, np.diff(bounds))])
+                cuts = np.searchsorted(ordered, (np.arange(tasks + 1) << 32) // tasks)
+                columns = np.arange(tasks), np.full(tasks, label), to_binary(ordered, cuts)
+                yield pa.record_batch(list(columns), ["task", "label", "features"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        features, bounds = from_binary(rows["features"], "<u4")
+        seen, which, texts = np.unique(features, return_inverse=True, return_counts=True)
+        toxic = np.bincount(which, np.repeat(rows["label"].to_numpy(), np.diff(bounds)), len(seen))
+        ratio = (toxic / share + _SMOOTHING) / ((texts - toxic) / (1 - share) + _SMOOTHING)
+        emphasis = np.log(ratio, dtype=np.float32) ** 2
+        uneven = (texts >= _MIN_TEXTS) & (emphasis >= _MIN_EMPHASIS)
+        return pa.table({"feature": seen[uneven].view("<i4"), "emphasis": emphasis[uneven]})
+
+    dealt = examples.mapInArrow(deal, "task long, label double, features binary")
+    counted = dealt.groupBy("task").applyInArrow(count, "feature int, emphasis float")
+    found = counted.toArrow().sort_by("feature")
+    return found["feature"].to_numpy().view("<u4"), found["emphasis"].to_numpy()
+
+
+def _fit(examples: DataFrame, learner: Ftrl, shift: float) -> ToxicityModel:
+    spark, (admitted, emphasis) = examples.sparkSession, _uneven_features(examples)
+    get_admitted = shared(spark, admitted)
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        index = pd.Index(get_admitted())
+
+        def as_columns(packed: pa.Array) -> pa.Array:
+            features, bounds = from_binary(packed, "<u4")
+            columns = index.get_indexer(features).astype("<i4")
+            return to_binary(columns[columns >= 0], bounds_of(columns >= 0)[bounds])
+
+        return as_columns
+
+    reduced = examples.withColumn("features", portion_udf(spark, prepare, "binary")("features"))
+    rows = reduced.toArrow().sort_by("digest")
+    columns, bounds = from_binary(rows["features"], "<i4")
+    values = emphasis[columns] * np.repeat(_input_scale(rows["words"].to_numpy()), np.diff(bounds))
+    weights, intercept = learner.fit(columns, values, bounds, rows["label"].to_numpy())
+    used = weights != 0
+    return ToxicityModel(admitted[used], (weights * emphasis)[used], intercept + shift)
 
 
 def train_toxicity(
@@ -156,23 +203,23 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     rows_per_class: int = 10_000,
-    max_weights: int = 1 << 20,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Fit a model to at most ``rows_per_class`` documents of label 0 and as many of label 1.
 
     The intercept is corrected for the rates at which the classes were sampled. The model holds
-    the ``max_weights`` largest weights, 12 bytes each.
+    every weight that the L1 penalty leaves, at 12 bytes each.
 
     Labels with a null id, without a document or with any other value are ignored. Equal texts are
-    one example with their mean label, so copies cannot dominate; of texts that share an id, the
-    smallest is used. Without examples, every score is 0.5.
+    one example with their mean label, so copies cannot dominate; of texts that share an id, the one
+    with the smallest hash is used. Texts of any length are read in full, and other columns are
+    ignored. Without examples, every score is 0.5.
     """
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     labelled = labelled.selectExpr("id", "try_cast(label AS double) AS label")
     text = F.coalesce(F.make_valid_utf8(text_column), F.lit(""))
     texts = docs.select(id_column, text).toDF("id", "text")
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(spark := docs.sparkSession):
         usable = labelled.where("label IN (0, 1)").join(texts.select("id").distinct(), "id")
         usable = stored(usable.distinct())
         totals = {0.0: 0, 1.0: 0} | dict(usable.groupBy("label").count().take(2))
@@ -182,23 +229,18 @@ def train_toxicity(
                 for label, total in totals.items()
             )
         )
-        by_id = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
-        by_text = by_id.agg(F.min("text").alias("text")).groupBy("text")
-        examples = stored(by_text.agg(F.avg("label").alias("label")))
-        size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        shards = math.ceil(size / _SHARD_BYTES)
-        dealt = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
-        fitted = (
-            dealt.repartitionById(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _fit_shard(shard, learner), "feature long, weight double")
+        matched = texts.join(F.broadcast(chosen), "id")
+        described = portion_udf(spark, lambda: _example_features, "features binary, words long")
+        columns = F.xxhash64("text").alias("digest"), F.monotonically_increasing_id().alias("row")
+        rows = stored(matched.select("id", "label", *columns, described("text").alias("example")))
+        # Only digests are grouped. One row per text then fetches its features.
+        by_id = rows.groupBy("id", "label").agg(
+            F.min("digest").alias("digest"), F.min_by("row", "digest").alias("row")
         )
-        # Decimals add up to the same sum in any order.
-        mean = F.sum(F.col("weight").cast("decimal(24, 12)")).cast("double") / shards
-        averaged = fitted.groupBy("feature").agg(mean.alias("weight"))
-        largest = averaged.orderBy(F.col("feature") != _INTERCEPT, -F.abs("weight"), "feature")
+        once = by_id.groupBy("digest").agg(F.avg("label").alias("label"), F.min("row").alias("row"))
+        examples = rows.select("row", "example.*").join(F.broadcast(stored(once)), "row")
         clean, toxic = (max(totals[label] / rows_per_class, 1) for label in (0.0, 1.0))
-        return ToxicityModel.from_table(largest.limit(max_weights + 1), math.log(toxic / clean))
+        return _fit(examples, learner, math.log(toxic / clean))
 
 
 def score_toxicity(
@@ -206,9 +248,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the ``threshold`` on.
 
-    Only the text counts, however long it is. Null and wordless texts get the intercept's score,
-    equal texts get equal scores, and no rows give no rows. Bytes that are not UTF-8 are read as
-    U+FFFD.
+    Only the text counts, by its worst window of about 256 words, however long it is. Null and
+    wordless texts get the intercept's score, equal texts get equal scores, and no rows give no
+    rows. Bytes that are not UTF-8 are read as U+FFFD. Columns of the two names are replaced.
     """
     scored = docs.withColumn("score", model.score(docs.sparkSession, text_column))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

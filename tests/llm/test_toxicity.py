@@ -6,6 +6,7 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagloom.llm import toxicity
@@ -44,7 +45,7 @@ def model(cramped):
     labels += [*labels[:5], (None, 1), (-1, 0), (-2, None), (-3, 7), (-4, 1)]
     tables = frame(cramped, docs, DOCS), frame(cramped, labels, LABELS)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(toxicity, "_SHARD_BYTES", 300_000)
+        patch.setattr(toxicity, "_USES_PER_TASK", 50_000)
         return train_toxicity(*map(with_clashing_columns, tables), rows_per_class=800)
 
 
@@ -68,6 +69,43 @@ def test_odd_rows_get_a_score_and_whole_texts_count(spark, model):
     assert drop_toxic(docs, model).count() == 5
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_and_varied_text(spark, model):
+    random, texts = Random(7), []
+    for number in range(200):
+        words = random_words(random, 5000, 20_000)
+        words.insert(random.randrange(5000), example(random, number % 2))
+        texts.append((number, " ".join(words)))
+    scored = score_toxicity(frame(spark, texts, DOCS), model)
+    predicted = [row["predicted"] for row in records(scored)]
+    assert sum(predicted[1::2]) >= 90 and sum(predicted[::2]) <= 1
+
+
+def test_the_model_does_not_depend_on_how_the_sample_is_spread(spark, cramped):
+    random = Random(8)
+    docs = [(number, example(random, number % 2)) for number in range(200)]
+    labels = [(number, number % 2) for number in range(200)]
+    one, other = (
+        train_toxicity(frame(session, docs, DOCS).repartition(n), frame(session, labels, LABELS))
+        for session, n in ((spark, 1), (cramped, 7))
+    )
+    assert np.array_equal(one.features, other.features) and len(one.features) > 0
+    assert np.array_equal(one.weights, other.weights) and one.intercept == other.intercept
+
+
+def test_features_are_words_stems_bigrams_and_skip_grams():
+    random = Random(9)
+    texts = [[word * 2 for word in random_words(random, size, 150)] for size in (0, 1, 2, 40, 90)]
+    plain = [
+        {(size, word[:size]) for word in words for size in (4, 6, None)}
+        | {(step, *pair) for step in (1, 2) for pair in zip(words, words[step:])}
+        for words in texts
+    ]
+    found = toxicity._example_features(pa.array(" ".join(words).upper() for words in texts))
+    hashed = [set(np.frombuffer(row["features"], "<u4")) for row in found.to_pylist()]
+    overlaps = ([len(one & other) for one in sets for other in sets] for sets in (plain, hashed))
+    assert next(overlaps) == next(overlaps)
+
+
 def test_neither_punctuation_nor_broken_bytes_hide_a_word(spark, model):
     # The broken byte is made up for the test.
     marked = ['w1 "grumblewort"', "w1 “grumblewort”", "w1—grumblewort…", "¡w1\xa0«grumblewort»。"]
@@ -90,3 +128,26 @@ def test_one_step_follows_the_published_update():
     weights, intercept = learner.fit(np.array([0, 1]), np.array([6, 1.0]), np.array([0, 2]), [1])
     assert weights.tolist() == pytest.approx([(3 - 1) / ((1 + 3) / 0.5 + 0.1), 0])
     assert intercept == pytest.approx(0.5 / ((1 + 0.5) / 0.5 + 0.1))
+
+
+def test_a_whole_fit_equals_the_scalar_algorithm():
+    random, learner = Random(10), Ftrl()
+    rows = [{it: random.uniform(1, 3) for it in random.sample(range(20), 4)} for _ in range(80)]
+    labels, z, n = [int(min(row) < 3) for row in rows], [0.0] * 21, [0.0] * 21
+
+    def weight(i):
+        l1 = learner.l1 if i < 20 else 0
+        rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
+        return 0 if abs(z[i]) <= l1 else (math.copysign(l1, z[i]) - z[i]) / rate
+
+    shuffler = np.random.default_rng(0)
+    for row in np.concatenate([shuffler.permutation(80) for _ in range(learner.epochs)]):
+        inputs = rows[row] | {20: 1}
+        error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in inputs.items()))) - labels[row]
+        for i, x in inputs.items():
+            sigma = (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / learner.alpha
+            z[i] += error * x - sigma * weight(i)
+            n[i] += (error * x) ** 2
+    columns, values = map(np.array, zip(*(entry for row in rows for entry in row.items())))
+    weights, intercept = learner.fit(columns, values, np.arange(81) * 4, labels)
+    assert [*weights, intercept] == pytest.approx([weight(i) for i in range(21)])
