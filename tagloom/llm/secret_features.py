@@ -12,14 +12,24 @@ from typing import NamedTuple
 # The patterns are deliberately loose, and in the syntax that RE2 and Python share. The group names
 # the kind. A key's lines may be indented, or end in escapes as they do inside JSON.
 _LINE_END = r"(?:[ \t\r\n]|\\[rn])+"
+_NAME = "(?i:key|token|secret|pass(?:word|wd|phrase)?|pwd|credentials?|auth)"
+_ANNOUNCEMENT = rf"""(?:{_NAME}["']?[ \t]*(?::=|=>|:|=)[ \t]*|--(?:[a-z]+-)*{_NAME}[ \t]+)"""
+# A quoted value runs to its closing quote, whatever it holds.
+_VALUE = "|".join(
+    [
+        r'"(?P<quoted>(?:[^"\\\n]|\\.){6,})"',
+        r"'(?P<single_quoted>(?:[^'\\\n]|\\.){6,})'",
+        r"""["']?(?P<assigned>[^\s"',;-][^\s"',;]{5,})""",
+    ]
+)
 _BY_CONTEXT = "|".join(
     [
         r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
         rf"(?:{_LINE_END}(?:Proc-Type|DEK-Info): [\w,-]+)*(?:{_LINE_END}[A-Za-z0-9+/=]{{20,}})+"
         r"(?:[A-Za-z0-9+/=\\ \t\r\n]{0,80}-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)?)",
-        r"://[\w.%-]{1,64}:(?P<url_password>[!-.0-?A-~]{4,128})@",
-        r"(?i:key|token|secret|password|passwd|pwd|credentials?|auth)[\"']?[ \t]{0,4}(?::=|=>|:|=)"
-        r"[ \t]{0,4}[\"']?(?P<assigned>[!#-&(-+.-:<-~][!#-&(-+\--:<-~]{5,})",
+        r"""://[\w.%-]*:(?P<url_password>[^\s/"']+)@""",
+        rf"{_NAME}>(?P<element>[^<>\n]{{6,}})</",
+        f"{_ANNOUNCEMENT}(?:{_VALUE})",
     ]
 )
 _BY_SHAPE = r"(?P<web_token>eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})|(?P<opaque>[\w+/-]{20,}={0,2})"
@@ -32,9 +42,10 @@ PLACEHOLDER_WORDS = (
     "your here example sample dummy fake test change changeme replace insert place holder redacted "
     "secret password token access value none null undefined environ getenv process config xxxx"
 ).split()
-# Words next to a value that say what it is: a credential, a digest or id, or an illustration.
+# Words next to a value that say what it is: a credential, a password, a digest or an illustration.
 NEIGHBOUR_WORDS = (
-    "key apikey token secret password passwd pwd credential credentials auth authorization bearer",
+    "key apikey token secret credential credentials auth authorization bearer",
+    "password passwd pass passphrase pwd",
     "sha md checksum digest hash commit revision etag uuid guid id integrity fingerprint version",
     "example sample dummy fake placeholder mock",
 )
@@ -56,15 +67,19 @@ FEATURES = (
     "digit_transitions",
     "adjacent_transitions",
     "dictionary_coverage",
+    "placeholder_coverage",
+    "reads_as_code",
     "issuer_prefix",
     "template_signs",
     "assigned",
     "quoted",
     "in_address",
     "credential_before",
+    "password_before",
     "digest_before",
     "example_before",
     "credential_after",
+    "password_after",
     "digest_after",
     "example_after",
     "test_path",
@@ -77,12 +92,16 @@ _ANNOUNCED, _BARE = re.compile(_BY_CONTEXT, re.ASCII), re.compile(_BY_SHAPE, re.
 _ISSUER = re.compile(
     r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|AIza|hf_|eyJ|-----BEGIN"
 )
+# A number, or names with calls, subscripts and attributes, such as row[0].lower() and customer_id2.
+_IDENTIFIER = r"[A-Za-z]++\d{0,2}+"
+_CODE = re.compile(rf"[\d._]++|{_IDENTIFIER}(?:[._(\[][\d()\[\]._]*+(?:{_IDENTIFIER})?[)\]]*+)++")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LETTERS = re.compile(f"[a-z]{{{SHORTEST_WORD},}}")
 _CLASSES = {
     code: "l" if char.islower() else "u" if char.isupper() else "d" if char.isdigit() else "s"
     for code, char in enumerate(map(chr, range(128)))
 }
+_PLACEHOLDERS = frozenset(PLACEHOLDER_WORDS)
 _NEIGHBOURS = [frozenset(words.split()) for words in NEIGHBOUR_WORDS]
 _PATHS = [frozenset(words.split()) for words in PATH_WORDS]
 
@@ -157,9 +176,11 @@ def describe(finding: Finding, dictionary: Set[str]) -> list[float]:
         sum(count for pair, count in changes.items() if "d" in pair) / length,
         sum(abs(one - other) <= 1 for one, other in pairwise(map(ord, value))) / length,
         _covered(value, dictionary) / length,
+        _covered(value, _PLACEHOLDERS) / length,
+        _CODE.fullmatch(value) is not None,
         _ISSUER.match(value) is not None,
         sum(counts[char] for char in "<>{}()[]"),
-        before.rstrip(" \t\"'").endswith(("=", ":", "=>")),
+        before.rstrip(" \t\"'").endswith(("=", ":", ">")),
         before.endswith(("'", '"')),
         after.startswith("@") and "://" in before,
         *_nearness(_words(before)[::-1]),

@@ -37,8 +37,10 @@ _KEY_FORMATS = (
     ("hf_", string.ascii_letters, 34),
 )
 # What stands between a name and its value, and after the value.
-_ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ('": "', '",'), (" = '", "'"), (" ", ""))
-_CREDENTIAL_NAMES, _DIGEST_NAMES, _ = (words.split() for words in NEIGHBOUR_WORDS)
+_QUOTINGS = ((' = "', '"'), ('": "', '",'), (" = '", "'"))
+_ASSIGNMENTS = (*_QUOTINGS, ("=", ""), (" = ", ""), (": ", ""), (" ", ""), (">", "</"))
+_KEY_NAMES, _PASSWORD_NAMES, _DIGEST_NAMES, _ = (words.split() for words in NEIGHBOUR_WORDS)
+_CREDENTIAL_NAMES = [*_KEY_NAMES, *_PASSWORD_NAMES]
 
 
 class _Author(Random):
@@ -61,7 +63,20 @@ class _Author(Random):
         return self.noise(alphabet, self.choice([self.randint(12, 31)] * 3 + [32, 40, 44, 64, 88]))
 
     def password(self) -> str:
-        return self.noise(_ALPHANUMERIC + "!#$%&*", self.randint(8, 20))
+        alphabet = _ALPHANUMERIC + self.choice(["", "!#$%&*", "!#$%&*+-.:;=?^_~", "äéñßüж"])
+        return self.noise(alphabet, self.randint(8, self.choice([20] * 5 + [200])))
+
+    def chosen_password(self) -> str:
+        """What people make up: a word or two with digits and signs, or a phrase."""
+        parts = [self.prose(2, "", 1).title(), self.noise(string.digits, self.randint(1, 4))]
+        parts += self.choices([self.prose(3, least=1), self.noise(_ALPHANUMERIC + "äé", 6), "!"])
+        return self.choice(["", " ", ";", "#", "ü"]).join(self.sample(parts, 3))
+
+    def code(self) -> str:
+        one, other = self.choices([*self.choices(self.words, k=2), self.noise("dimnorsx", 4)], k=2)
+        digit, fraction = self.randrange(10), f"{self.uniform(0, 99):.{self.randint(4, 12)}f}"
+        calls = f"{one}[{digit}].{other}()", f"{one}({other})", f"{one}[{other}]", f"{one}.{other}"
+        return self.choice([*calls, f"{one}_{other}{digit}", f"{one}_{other}", fraction])
 
     def placeholder(self) -> str:
         name = self.choice("_-").join(self.choices(PLACEHOLDER_WORDS, k=self.randint(1, 4)))
@@ -74,9 +89,9 @@ class _Author(Random):
         case = self.choice([str.lower, str.lower, str.upper, str.capitalize, str.title])
         return case(self.prose(6, least=3)).replace(" ", self.choice(["", "", "", "_", "-", "/"]))
 
-    def assigned(self, names: list[str], value: str) -> tuple[str, str, str]:
+    def assigned(self, names: list[str], value: str, forms=_ASSIGNMENTS) -> tuple[str, str, str]:
         name = "_".join([*self.choices(self.words, k=self.randint(0, 1)), self.choice(names)])
-        middle, end = self.choice(_ASSIGNMENTS)
+        middle, end = self.choice(forms)
         return name + middle, value, end
 
     def in_address(self, value: str) -> tuple[str, str, str]:
@@ -91,6 +106,8 @@ class _Author(Random):
         named = [issued, web_token, self.password(), *(self.random_value() for _ in range(4))]
         bare = [("", value, "") for value in (issued, issued, web_token, private_key)]
         assigned = [self.assigned(_CREDENTIAL_NAMES, value) for value in named]
+        assigned.append(self.assigned(_PASSWORD_NAMES, self.password()))
+        assigned.append(self.assigned(_PASSWORD_NAMES, self.chosen_password(), _QUOTINGS))
         return self.choice([*assigned, *bare, self.in_address(self.password())])
 
     def harmless(self) -> tuple[str, str, str]:
@@ -101,6 +118,9 @@ class _Author(Random):
                 self.assigned(_CREDENTIAL_NAMES, self.placeholder()),
                 self.assigned(_CREDENTIAL_NAMES, self.placeholder()),
                 self.assigned(_CREDENTIAL_NAMES, name),
+                self.assigned(_CREDENTIAL_NAMES, self.code()),
+                self.assigned(_KEY_NAMES, self.code()),
+                self.assigned(_KEY_NAMES, self.prose(8, least=2).capitalize(), _QUOTINGS),
                 self.assigned(_DIGEST_NAMES, self.random_value()),
                 self.assigned(_DIGEST_NAMES, self.random_value()),
                 self.in_address(self.placeholder()),
