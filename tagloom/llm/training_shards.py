@@ -9,6 +9,7 @@ bytes depend only on the documents and the settings, not on the cluster or the i
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -18,7 +19,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ from tagloom.storage.files import Folder
 
 MANIFEST = "manifest.json"
 
+_SHARD = "shard-%06d.bin"
 _PIECES = "slot long, position long, tokens binary"
 _INDEX = "slot long, shard long, byte_offset long, sequence long, n_tokens long, crc32 long"
 
@@ -71,8 +73,25 @@ class ShardLayout:
         return self.sequence_length * np.dtype(self.packing).itemsize
 
 
+def _open(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location, which may be spelled as Hadoop does."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _writable_uri(folder: Folder) -> str:
+    """Make the folder, and make sure that Arrow sees it. Tasks have no access to Hadoop."""
+    folder.create()
+    try:
+        files, root = _open(folder.uri())
+        if files.get_file_info(root).type != FileType.Directory:
+            raise FileNotFoundError(root)
+    except (pa.ArrowException, OSError) as failure:
+        raise ValueError(f"Arrow cannot write shards to {folder.path}") from failure
+    return folder.uri()
+
+
 def _shard_file(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:06}.bin"
+    return f"{folder}/{_SHARD % shard}"
 
 
 def _stream(docs: DataFrame, key: str) -> DataFrame:
@@ -116,7 +135,7 @@ def _write_shard(
     if (head := next(groups, None)) is None:
         return
     shard = head["slot"][0].as_py() // layout.sequences_per_shard
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = _open(uri)
     attempt = f"{folder}/_attempt-{uuid4().hex}"
     decompress = zstandard.ZstdDecompressor().decompress
     with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as file:
@@ -180,14 +199,15 @@ def write_shards(
 
     The shards are written in up to ``passes`` ranges. Each reads the stream again but shuffles
     only its own share, which is all that the executors' disks hold and that a failure repeats.
+    The column ``path`` names each sequence's file. A folder that Arrow cannot reach, with its own
+    settings instead of Hadoop's, is refused before any document is read.
     """
     if min(sequence_length, sequences_per_shard, passes) < 1:
         raise ValueError("sequences and shards cannot be empty, and one pass is needed at least")
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    folder.create()
-    uri, ending = folder.uri(), np.array(end_token, packing).tobytes()
+    uri, ending = _writable_uri(folder), np.array(end_token, packing).tobytes()
     ended = F.concat(F.coalesce(tokens_column, F.lit(b"")), F.lit(ending))
     layout = None
 
@@ -206,17 +226,17 @@ def write_shards(
         return stack(*(_write_range(stream, starts, uri, layout, part) for part in parts))
 
     index = stored_result(spark, write)
-    files, root = FileSystem.from_uri(uri)
+    files, root = _open(uri)
     attempt = f"{root}/_attempt-{uuid4().hex}"
     with files.open_output_stream(attempt) as file:
         file.write(json.dumps(asdict(layout), indent=2).encode())
     files.move(attempt, f"{root}/{MANIFEST}")
-    return index
+    return index.withColumn("path", F.format_string(f"%s/{_SHARD}", F.lit(folder.path), "shard"))
 
 
 def read_layout(path: str) -> ShardLayout:
     """The manifest of a folder of shards. It is missing if the writing did not finish."""
-    files, folder = FileSystem.from_uri(path)
+    files, folder = _open(path)
     with files.open_input_stream(f"{folder}/{MANIFEST}") as file:
         return ShardLayout(**json.loads(file.read()))
 
@@ -224,7 +244,7 @@ def read_layout(path: str) -> ShardLayout:
 def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """For a trainer: the sequences in order, from any slot on."""
     layout = read_layout(path)
-    files, folder = FileSystem.from_uri(path)
+    files, folder = _open(path)
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.sequences_per_shard)
     for shard in range(first_shard, layout.shards):
         with files.open_input_file(_shard_file(folder, shard)) as file:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import Counter
 from functools import partial
@@ -13,6 +14,7 @@ import pytest
 from tagloom.llm.permutation import Permutation
 from tagloom.llm.training_shards import read_layout, read_sequences, write_shards
 from tagloom.session import together
+from tagloom.storage.files import Folder
 from tests.llm.support import records, with_clashing_columns
 from tests.support import frame
 
@@ -36,6 +38,34 @@ def test_slots_follow_the_key_and_not_the_numbers_even_among_trillions():
         Permutation(5, "").forward([5])
 
 
+def scalar_slot(number, size, key):
+    half, digest = max(-(-(size - 1).bit_length() // 2), 1), hashlib.sha512(key.encode()).digest()
+    left, right = divmod(number, 1 << half)
+    for at in range(0, 64, 8):
+        mixed = right ^ int.from_bytes(digest[at : at + 8], "little")
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (mixed ^ mixed >> 31) % (1 << half)
+    slot = right << half | left
+    return slot if slot < size else scalar_slot(slot, size, key)
+
+
+def test_the_files_equal_those_of_a_scalar_writer(spark, tmp_path):
+    sequences = np.uint16([*range(150), END, END]).reshape(-1, 4)
+    order = sorted(range(38), key=lambda number: scalar_slot(number, 38, "a"))
+    docs = frame(spark, [(1, np.uint16(range(150)).tobytes())], PACKED)
+    index = records(write_shards(docs, str(tmp_path), "<u2", END, "a", 4, 16, passes=1))
+    files = [np.fromfile(path, "<u2").tolist() for path in sorted({row["path"] for row in index})]
+    assert files == [sequences[order[at : at + 16]].ravel().tolist() for at in (0, 16, 32)]
+
+
+def test_a_folder_that_only_hadoop_can_reach_is_refused_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", lambda _folder: "webhdfs://host/shards")
+    docs = spark.range(1).selectExpr("id AS doc_id", "binary(raise_error('was read')) AS tokens")
+    with pytest.raises(ValueError, match="cannot write shards"):
+        write_shards(docs, str(tmp_path), "<u2", END)
+
+
 @pytest.fixture(scope="module")
 def documents():
     random = Random(8)
