@@ -4,13 +4,16 @@ A hash rotates a vector, with three fast Hadamard transforms under random signs,
 axis that it then lies closest to. A table's key joins several hashes. Besides its own bucket, a
 vector probes those that it only just missed. Every candidate is verified by its exact cosine, so
 a link is never false, but can be missed.
+
+Real embeddings tend to share a direction, which would put most of them into the same few buckets.
+If a sample shows that it pays, each label's mean is therefore subtracted before hashing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from tagloom.operators.joins import join_groups, lookup
 _BUCKETS_PER_VECTOR = 16
 _HASHED_AT_ONCE = 1 << 16
 _CLUSTER_SAMPLES = 4
+_MEAN_SAMPLES = 32
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -47,13 +51,17 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """``tables`` keys of ``hashes`` hashes each, for vectors of ``width`` numbers."""
+    """``tables`` keys of ``hashes`` hashes each, for vectors of ``width`` numbers.
+
+    ``means`` holds what is subtracted from the unit vectors of a scope, under None of any other.
+    """
 
     width: int
     hashes: int
     probes: int
     tables: int
     seed: int
+    means: Mapping[int | None, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def tuned(
@@ -73,6 +81,48 @@ class CrossPolytopes:
         missed = 1 - ((ours == theirs[0]) | (theirs == ours[0])).any(axis=0).mean()
         return replace(one, tables=math.ceil(math.log(1 - recall, np.clip(missed, 0.01, 0.999))))
 
+    def fitted(
+        self, sample: pa.Table, count: int, threshold: float, recall: float
+    ) -> CrossPolytopes:
+        """This family, or a centred one if that halves the postings and candidates at least.
+
+        Centring widens the angle between near vectors too, so it needs more tables. They are added
+        until the sampled vectors meet planted partners at the threshold with the given recall.
+        """
+        rows, scopes = _unit(as_matrix(sample["vector"], self.width)), sample["scope"].to_numpy()
+        if len(rows) < _MEAN_SAMPLES:
+            return self
+        names, sizes = np.unique(scopes, return_counts=True)
+        means = {name: rows[scopes == name].mean(axis=0) for name in names[sizes >= _MEAN_SAMPLES]}
+        centred = replace(self, means=means | {None: rows.mean(axis=0)})
+        saving = self._cost(rows, scopes, count) / centred._cost(rows, scopes, count)
+        first = centred.residuals(rows, scopes)
+        # A partner lies as far from the mean as its vector does.
+        radius = np.linalg.norm(first, axis=1, keepdims=True) + 1e-9
+        cosine = np.maximum(1 - (1 - threshold) / radius**2, -1)
+        other = np.random.default_rng(self.seed).normal(size=first.shape)
+        across = _unit(other - first * (first * other).sum(axis=1, keepdims=True) / radius**2)
+        second, met = cosine * first + radius * np.sqrt(1 - cosine**2) * across, False
+        for table in range(int(self.tables * saving / 2)):
+            ours, theirs = self.keys(first, table), self.keys(second, table)
+            met |= ((ours == theirs[0]) | (theirs == ours[0])).any(axis=0)
+            if met.mean() >= recall:
+                return replace(centred, tables=table + 1)
+        return self
+
+    def _cost(self, rows: np.ndarray, scopes: np.ndarray, count: int) -> float:
+        """The postings and candidates per vector and table among ``count``, going by a sample."""
+        keys = self.keys(self.residuals(rows, scopes), 0).view(np.int64) ^ scopes
+        own = np.sort(keys[0])
+        met = (np.searchsorted(own, keys, "right") - np.searchsorted(own, keys)).sum() - len(rows)
+        return self.probes + met * count / len(rows) ** 2
+
+    def residuals(self, rows: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+        """Unit vectors as they are hashed."""
+        if not self.means:
+            return rows
+        return rows - np.array([self.means.get(scope, self.means[None]) for scope in scopes])
+
     def keys(self, rows: np.ndarray, table: int) -> np.ndarray:
         """The buckets of each vector in one table, as columns: its own, then those to probe."""
         signs = np.random.default_rng([self.seed, table]).choice(
@@ -102,12 +152,13 @@ class CrossPolytopes:
         size = max(_HASHED_AT_ONCE // self.width, 64)
         parts = (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
         for part in parts:
-            rows = _unit(as_matrix(part["vector"], self.width))
+            scopes = part["scope"].to_numpy()
+            rows = self.residuals(_unit(as_matrix(part["vector"], self.width)), scopes)
             keys = np.array([self.keys(rows, table) for table in range(self.tables)])
             _, probe, row = np.indices(keys.shape).reshape(3, -1)
             yield pa.record_batch(
                 {
-                    "key": (keys.view(np.int64) ^ part["scope"].to_numpy()).ravel(),
+                    "key": (keys.view(np.int64) ^ scopes).ravel(),
                     "node": part["node"].take(row),
                     "load": np.full(len(row), 1 / BLOCK_NODES),
                     "rank": pa.array(part["rank"].to_numpy()[row], mask=probe > 0),
@@ -188,7 +239,8 @@ def near_duplicate_vectors(
 
     Rows link if their cosine reaches the ``threshold`` and they agree in the column ``within``. A
     pair at the very threshold is found with probability ``recall``, and closer pairs more surely.
-    At most ``sample_rows`` vectors are looked at to spot huge clusters, which only saves time.
+    At most ``sample_rows`` vectors are looked at to spot huge clusters and a shared direction.
+    If there is one, the recall holds on average over vectors like those of the sample.
 
     A row links with nothing if ``within`` is null, or its vector is null, empty or zero or holds a
     null or non-finite number. Shorter vectors are filled up with zeros. Equal vectors always link,
@@ -211,6 +263,7 @@ def near_duplicate_vectors(
         count, width = count_and_width(vectors)
         family = CrossPolytopes.tuned(count, width, threshold, recall, probes, seed)
         sample = bounded_sample(vectors, count, sample_rows, "rank").toArrow()
+        family = family.fitted(sample, count, threshold, recall)
         linked = stored(lookup(nodes, _linked(vectors, family, sample, threshold), "node"))
         names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
         named = lookup(linked, names, "root")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tagloom.llm import vector_dedup
+from tagloom.llm import queries, vector_dedup
 from tagloom.llm.vector_dedup import CrossPolytopes, hadamard, near_duplicate_vectors
 from tagloom.session import together
 from tests.llm.support import records, smallest_linked, with_clashing_columns
@@ -43,6 +45,36 @@ def test_the_recall_at_the_threshold_holds_at_any_size(count):
     assert family.tables < CrossPolytopes.tuned(count, 64, 0.93, 0.99, 1, 0).tables
 
 
+def leaning(random, count, partners):
+    """Vectors at a mean cosine of 0.7, followed by partners of the first ones at 0.931."""
+    own = unit(random.normal(size=(count, 63)))
+    own = np.vstack([own, at_cosine(random, own[:partners], 0.77)])
+    return np.hstack([np.full((len(own), 1), math.sqrt(0.7)), math.sqrt(0.3) * own])
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000, 1_000_000])
+def test_a_shared_direction_does_not_make_strangers_candidates(count):
+    rows, scopes = leaning(np.random.default_rng(12), 3000, 500), np.zeros(3500, np.int64)
+    sample = pa.table({"vector": rows[1000:3000].tolist(), "scope": scopes[:2000]})
+    family = CrossPolytopes.tuned(count, 64, 0.93, 0.99, 4, 0).fitted(sample, count, 0.93, 0.99)
+    met, strangers = False, 0
+    for table in range(family.tables):
+        keys = family.keys(family.residuals(rows, scopes), table)
+        ours, theirs = keys[:, :500], keys[:, 3000:]
+        met |= ((ours == theirs[0]) | (theirs == ours[0])).any(axis=0)
+        strangers += np.isin(keys[:, :1500], keys[0, 1500:3000]).sum()
+    assert met.mean() >= 0.97 and strangers / 1500**2 * count < 100
+
+
+def test_planted_links_are_found_among_vectors_that_share_a_direction(spark, tmp_path):
+    rows = leaning(np.random.default_rng(13), 5000, 200)
+    columns = {"vec_id": range(5200), "embedding": rows.tolist(), "label": [1] * 5200}
+    pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+    result = queries.similar_embeddings(spark, str(tmp_path)).toArrow().sort_by("vec_id")
+    found, wanted = result["n_links"].to_numpy(), (rows @ rows.T >= 0.93).sum(axis=1) - 1
+    assert (found <= wanted).all() and found.sum() >= 0.97 * wanted.sum() >= 0.97 * 400
+
+
 def clusters_and_odd_rows():
     random = np.random.default_rng(10)
     centres = unit(random.normal(size=(60, 40)))
