@@ -126,13 +126,13 @@ def plan_mixes(
 
     A share is a mix's size as a multiple of the corpus's. Sources divide it by ``weights`` (a
     mapping, or a table of ``source`` and ``weight``), but none gives more than ``max_epochs`` times
-    its size. Each comes within half a document of its target. The other options are
-    ``source_column``, ``size`` (words by default), ``identity`` (the columns that are hashed into
-    a row's draw) and ``seed``.
+    its size. The other options are ``source_column``, ``size`` (words by default), ``identity``
+    (the columns that are hashed into a row's draw) and ``seed``.
 
-    Null is a source of its own, and a source without a positive weight gives nothing. Null and
-    empty texts have size 0, and long ones count in full. Rows of equal identity are taken or left
-    together. No rows give no rows.
+    Rows of equal identity are taken or left together, and a source misses its target by half such
+    a group at most. Null is a source of its own, and a source without a positive weight gives
+    nothing. Null and empty texts have size 0, and long ones count in full. Columns of the four
+    names are replaced and others stay. No rows give no rows.
     """
     marked, match, columns = _planned(docs, weights, shares, **options)
     return marked.withColumns(columns).drop(match)

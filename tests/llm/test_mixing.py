@@ -73,3 +73,22 @@ def test_the_mix_repeats_rows_as_planned_whatever_their_layout(results):
 def test_the_copies_of_a_row_are_numbered(results):
     wanted = Counter((row["doc_id"], n) for row in results[0] for n in range(row["copies"][2]))
     assert Counter((row["doc_id"], row["copy"]) for row in results[1]) == wanted
+
+
+def test_the_selection_equals_sorting_by_draw_and_adding_up(spark):
+    random = Random(1)
+    docs = [(key, "w " * random.randint(1, 30), random.choice("aab")) for key in range(3000)]
+    docs += [(0, "many copies", "b")] * 500
+    rows = frame(spark, docs, "doc_id long, text string, source string")
+    planned = plan_mixes(rows, {"a": 1, "b": 1}, [0.9]).selectExpr(
+        "*", "shiftrightunsigned(xxhash64(0, doc_id, text), 4) AS draw"
+    )
+    planned = records(planned)
+    for source in "ab":
+        own, sizes, wanted = [row for row in planned if row["source"] == source], Counter(), {}
+        for row in own:
+            sizes[row["draw"]] += row["size"]
+        epochs, rest = divmod(int(own[0]["targets"][0] + 0.5), sizes.total())
+        for draw, size in sorted(sizes.items()):
+            wanted[draw], rest = [epochs + (2 * rest >= size)], rest - size
+        assert {row["draw"]: row["copies"] for row in own} == wanted
