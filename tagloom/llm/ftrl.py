@@ -12,7 +12,8 @@ import numpy as np
 class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + sqrt(its squared gradients))``.
 
-    Its weight is exactly zero until its accumulated gradient exceeds ``l1``.
+    Its weight is exactly zero until its accumulated gradient exceeds ``l1``. The ``seed`` sets the
+    order of the rows.
     """
 
     alpha: float = 0.5
@@ -20,6 +21,7 @@ class Ftrl:
     l1: float = 1.0
     l2: float = 0.1
     epochs: int = 4
+    seed: int = 0
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray, l1: np.ndarray) -> np.ndarray:
         stiffness = (self.beta + np.sqrt(squares)) / self.alpha + self.l2
@@ -32,7 +34,7 @@ class Ftrl:
         intercept = int(columns.max(initial=-1)) + 1
         pull, squares = np.zeros(intercept + 1), np.zeros(intercept + 1)
         l1 = np.append(np.full(intercept, self.l1), 0)
-        shuffler = np.random.default_rng(0)
+        shuffler = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for row in shuffler.permutation(len(labels)).tolist():
                 entries = slice(bounds[row], bounds[row + 1])

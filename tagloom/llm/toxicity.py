@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression over hashed word n-grams and skip-grams.
 
 Tasks count the features of a bounded labelled sample and reduce each text to those that the
-classes use unevenly. One FTRL-proximal fit on these short rows leaves few weights that are not
+classes use unevenly. FTRL-proximal over all these short rows leaves few weights that are not
 zero, so the model is broadcast and scoring is a single pass without a shuffle. A text is as toxic
 as the worst of its overlapping windows, so no amount of clean text hides a toxic passage.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ _MIN_EMPHASIS = 0.4
 _SMOOTHING = 10
 _INPUT_NORM = 18
 _WINDOW_WORDS = 256
+# An online learner's weights for rare features depend on the order of the rows.
+_ORDERS_AVERAGED = 4
 _USES_PER_TASK = 1 << 20
 _INTERCEPT = -1
 
@@ -191,7 +193,9 @@ def _fit(examples: DataFrame, learner: Ftrl, shift: float) -> ToxicityModel:
     rows = reduced.toArrow().sort_by("digest")
     columns, bounds = from_binary(rows["features"], "<i4")
     values = emphasis[columns] * np.repeat(_input_scale(rows["words"].to_numpy()), np.diff(bounds))
-    weights, intercept = learner.fit(columns, values, bounds, rows["label"].to_numpy())
+    learners = (replace(learner, seed=learner.seed + order) for order in range(_ORDERS_AVERAGED))
+    fits = [each.fit(columns, values, bounds, rows["label"].to_numpy()) for each in learners]
+    weights, intercept = (np.mean(part, axis=0) for part in zip(*fits, strict=True))
     used = weights != 0
     return ToxicityModel(admitted[used], (weights * emphasis)[used], intercept + shift)
 
