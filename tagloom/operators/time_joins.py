@@ -17,9 +17,13 @@ from tagloom.operators.running import (
     running_sum,
     with_running,
 )
-from tagloom.session import shuffle_partitions
+from tagloom.session import rows_per_task, shuffle_partitions
 from tagloom.storage.scratch import materialize
 
+MAX_BROADCAST_BYTES = 8 << 20
+# With a light side, at least this many left rows are needed to make the pairs that fill a task.
+_ROWS_TO_FILL_A_TASK = 1000
+
 
 @dataclass(frozen=True)
 class Match:
@@ -53,16 +57,19 @@ class Match:
         Buckets are as long as the range. A left row lies in one and a right row is copied to the
         one or two that it can reach. Rows without a key are left out.
         """
-        width = self.upper - self.lower + 1
-        own = f"floor({self.left_time} / {width})"
-        first = f"floor(({self.right_time} - ({self.upper})) / {width})"
-        last = f"floor(({self.right_time} - ({self.lower})) / {width})"
-        reachable = f"explode(sequence({first}, {last}))"
-        keyed = F.isnotnull(self.key)
-        return (
-            left.where(keyed).selectExpr("*", f"{own} AS _bucket"),
-            right.where(keyed).selectExpr("*", f"{reachable} AS _bucket"),
-        )
+        own = f"floor({self.left_time} / {self._width}) AS _bucket"
+        return left.where(F.isnotnull(self.key)).selectExpr("*", own), self.reaching(right)
+
+    def reaching(self, right: DataFrame) -> DataFrame:
+        """The right side alone, as ``bucketed`` gives it."""
+        first = f"floor(({self.right_time} - ({self.upper})) / {self._width})"
+        last = f"floor(({self.right_time} - ({self.lower})) / {self._width})"
+        reachable = f"explode(sequence({first}, {last})) AS _bucket"
+        return right.where(F.isnotnull(self.key)).selectExpr("*", reachable)
+
+    @property
+    def _width(self) -> int:
+        return self.upper - self.lower + 1
 
 
 def interval_join(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
@@ -115,6 +122,40 @@ def _crowded_cells(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> Da
     return sized.where("_tasks > 1")
 
 
+def light_sides(sides: Mapping[str, tuple[DataFrame, Match]]) -> set[str]:
+    """The names of the stored right sides that suit a ``broadcast_join``, measured in one job.
+
+    Such a side has at most ``MAX_BROADCAST_BYTES`` and gives no left row many partners. Neither
+    depends on the left side, so all joins of a chain can be planned before their input exists.
+    """
+    if not sides:
+        return set()
+    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    entries = stack(
+        *(
+            match.reaching(right)
+            .select(F.lit(name), F.xxhash64(match.key, "_bucket"), size)
+            .toDF("side", "cell", "bytes")
+            for name, (right, match) in sides.items()
+        )
+    )
+    cells = entries.groupBy("side", "cell").agg(
+        F.count("*").alias("partners"), F.sum("bytes").alias("bytes")
+    )
+    fans_out = F.max("partners") * _ROWS_TO_FILL_A_TASK > rows_per_task(entries.sparkSession)
+    heavy = (fans_out | (F.sum("bytes") > MAX_BROADCAST_BYTES)).alias("heavy")
+    verdicts = dict(cells.groupBy("side").agg(heavy).collect())
+    return {name for name in sides if not verdicts.get(name)}
+
+
+def broadcast_join(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
+    """An ``interval_join`` with one of the ``light_sides``.
+
+    The left rows stay in their tasks, so a hot key is never gathered and need not be counted.
+    """
+    return interval_join(left, F.broadcast(right), match)
+
+
 def within_reach(right: DataFrame, left: DataFrame, match: Match) -> DataFrame:
     """The right rows, less most of those that match no left row. No pairs are formed."""
     mirrored = Match(match.key, match.right_time, match.left_time, -match.upper, -match.lower)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE
 from tagloom.operators.dedupe import keep_newer, last_by
-from tagloom.operators.time_joins import Match, fan_out_join
+from tagloom.operators.time_joins import Match, fan_out_join, light_sides
+from tagloom.session import in_background
 from tagloom.sources.changes import Wanted, mixed_images, of_table
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.incremental import Increment, new_matches, newer_arrivals, remember
@@ -79,10 +80,17 @@ class Chain:
         return lines
 
     def new_lines(self, batch: Batch, images: Increment) -> DataFrame:
-        """The combinations that this batch completes. Unfinished ones wait in the job's state."""
+        """The combinations that this batch completes. Unfinished ones wait in the job's state.
+
+        While the first hop is stored, the changes for all others are measured. The catalogue
+        usually has few, and the lines are then neither counted nor shuffled to meet them.
+        """
+        later = {hop.table: (hop.side(images.new), hop.match) for hop in self.hops[1:]}
+        measured = in_background(batch.spark, light_sides, later)
 
         def take(lines: Increment, hop: Hop) -> DataFrame:
-            return _advance(new_matches(lines, images.map(hop.side), hop.match))
+            light = hop.table in later and hop.table in measured.result()
+            return _advance(new_matches(lines, images.map(hop.side), hop.match, light))
 
         lines = images.map(self.orders)
         for hop in self.hops[:-1]:

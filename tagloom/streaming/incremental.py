@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.dedupe import first_by, keep_newer
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys
-from tagloom.operators.time_joins import Match, fan_out_join
+from tagloom.operators.time_joins import Match, broadcast_join, fan_out_join
 from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch
@@ -104,19 +104,24 @@ def newer_arrivals(
     return batch.write(store, keep_newer(rows, keys, order, time))
 
 
-def new_matches(left: Increment, right: Increment, match: Match) -> DataFrame:
-    """The matching pairs of two stored tables that have a row of this batch on either side."""
-    partners = right.new
-    if not right.first:
+def new_matches(left: Increment, right: Increment, match: Match, light: bool = False) -> DataFrame:
+    """The matching pairs of two stored tables that have a row of this batch on either side.
+
+    ``light`` says that the new right rows have been measured as one of the ``light_sides``.
+    """
+    join_new = broadcast_join if light else fan_out_join
+    if right.first:
+        pairs = join_new(left.new, right.new, match)
+    else:
         reachable = around(
             right.earlier, match.right_time, left.new, match.left_time, match.lower, match.upper
         )
-        partners = partners.unionByName(materialize(having_keys(reachable, left.new, [match.key])))
-    pairs = fan_out_join(left.new, partners, match)
+        recalled = materialize(having_keys(reachable, left.new, [match.key]))
+        pairs = fan_out_join(left.new, right.new.unionByName(recalled), match)
     if left.first:
         return pairs
     waiting = around(
         left.earlier, match.left_time, right.new, match.right_time, -match.upper, -match.lower
     )
     waiting = materialize(having_keys(waiting, right.new, [match.key]))
-    return pairs.unionByName(fan_out_join(waiting, right.new, match))
+    return pairs.unionByName(join_new(waiting, right.new, match))

@@ -85,7 +85,9 @@ def test_picked_rows_keep_their_nulls(spark, order):
     assert_same_rows(dedupe.last_by(table, ["k"], order), [rows[1], rows[3]])
 
 
-@pytest.mark.parametrize("join", [time_joins.interval_join, time_joins.fan_out_join])
+@pytest.mark.parametrize(
+    "join", [time_joins.interval_join, time_joins.fan_out_join, time_joins.broadcast_join]
+)
 @pytest.mark.parametrize("bounds", [(-3, 3), (0, 0), (-2, 9), (4, 6)])
 def test_time_range_joins(cramped, join, bounds):
     left, right = keyed_times(2, 60), keyed_times(3, 60)
@@ -126,6 +128,34 @@ def test_the_pairs_of_one_key_and_moment_are_made_by_many_tasks(cramped):
     assert largest_share(pairs) < 0.5
 
 
+def test_only_a_small_side_with_few_partners_per_row_is_light(spark):
+    def side(rows, key="string(id)", u="0L", note="''"):
+        right = spark.range(rows).selectExpr(f"{key} AS key", f"{u} AS u", f"{note} AS note")
+        return right, Match.within("key", "t", "u", 5)
+
+    light = {
+        "empty": side(0),
+        "many keys": side(5000),
+        "a hundred partners": side(100, key="'hot'"),
+        "one key over a long time": side(5000, key="'hot'", u="id * 100"),
+        "null keys": side(5000, key="string(NULL)"),
+    }
+    heavy = {
+        "more partners": side(101, key="'hot'"),
+        "many rows": side(200_000),
+        "wide rows": side(10, note="repeat('x', 1000000)"),
+    }
+    assert time_joins.light_sides(light | heavy) == set(light)
+
+
+def test_a_light_side_leaves_the_rows_of_a_hot_key_where_they_are(cramped):
+    left = cramped.range(4000, numPartitions=4).selectExpr("string(id div 4000) AS key", "id AS t")
+    right = frame(cramped, [("0", 0), ("0", 1)], "key string, u bigint")
+    pairs = time_joins.broadcast_join(left, right, Match.within("key", "t", "u", 5000))
+    assert pairs.count() == 8000
+    assert largest_share(pairs) == 0.25
+
+
 def test_an_empty_time_range_is_refused():
     with pytest.raises(ValueError, match="empty time range"):
         Match("key", "t", "u", 1, 0)
