@@ -11,12 +11,16 @@ adds reach consumers, and nothing is respelled. Only ``common.is_new`` may chang
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import raw_json
 from tagloom.functions.values import epoch_ms
 from tagloom.plans.ingest.new_visitors import device_first_days, repair_new_flag
+from tagloom.session import in_background
 from tagloom.sources import log
 from tagloom.sources.tables import LOG, Tables
 from tagloom.sources.verdicts import accepted, rejected
@@ -72,20 +76,20 @@ def _no_longer_new(event: Column) -> Column:
     return raw_json.changing(event, "common", repaired)
 
 
-def route_events(events: DataFrame) -> DataFrame:
-    """The ``topic`` and ``value`` of all records, from ``seq``, ``value`` and ``wrongly_new``."""
+def event_records() -> Column:
+    """A row of ``topic`` and ``value`` per record, from ``seq``, ``value`` and ``wrongly_new``."""
 
     def repair(event: Column) -> Column:
         return F.when(F.col("wrongly_new"), _no_longer_new(event)).otherwise(event)
 
     # As the only element of an array, each step's result is computed once however often it is used.
     event = F.transform(F.array(raw_json.members(raw_json.on_one_line(F.col("value")))), repair)
-    return events.select(F.inline(F.flatten(F.transform(event, _records))))
+    return F.inline(F.flatten(F.transform(event, _records)))
 
 
-def _split(batch: Batch, checked: DataFrame, first_days: DataFrame) -> None:
+def _split(routes: Future[Column], batch: Batch, checked: DataFrame, first_days: DataFrame) -> None:
     flagged = repair_new_flag(accepted(checked).withColumn("claimed", F.col("is_new")), first_days)
-    records = route_events(flagged.withColumn("wrongly_new", F.expr("claimed != is_new")))
+    records = flagged.withColumn("wrongly_new", F.expr("claimed != is_new")).select(routes.result())
     dirty = rejected(checked).selectExpr(
         "'dirty' AS topic", "to_json(struct(seq, verdict, raw)) AS value"
     )
@@ -95,12 +99,12 @@ def _split(batch: Batch, checked: DataFrame, first_days: DataFrame) -> None:
 def start_log_split(tables: Tables, job: Job) -> None:
     """Validate the log, repair the new-visitor flag and write the six topics."""
     messages = tables.stream(LOG).dropna(subset=["value"])
+    checked = log.checked_events(messages, "is_new", "value")
     # Parsing four fields again costs less than a shuffle of the whole messages would.
-    job.for_each_update(
-        _split,
-        checked=log.checked_events(messages, "is_new", "value"),
-        first_days=device_first_days(log.events(messages, "is_new")),
-    )
+    first_days = device_first_days(log.events(messages, "is_new"))
+    # The expression is large, so it is built once for all batches, while the first is parsed.
+    routes = in_background(tables.spark, event_records)
+    job.for_each_update(partial(_split, routes), checked=checked, first_days=first_days)
 
 
 def read_log_split(spark: SparkSession, output: str) -> DataFrame:
