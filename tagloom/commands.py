@@ -30,6 +30,7 @@ from tagloom.plans.profiles import (
     backfill,
     bounded,
     discounts,
+    erasure,
     interests,
     loyalty,
     merge,
@@ -101,6 +102,7 @@ BATCH_JOBS = {
     "purge": bulk.write_purged_table,
     "user-history": history.write_user_history,
     "profile-history": backfill.write_profile_history,
+    "erased-copy": erasure.write_erased_copy,
     "age-bands": age_bands.write_age_bands,
     "visitor-summaries": visitors.write_visitor_summaries,
     "cart-audience": selection.write_cart_audience,
@@ -132,6 +134,7 @@ EXPORTS = {
     "sku-sales": sales.read_sku_sales,
     "province-sales": sales.read_province_sales,
     "discount-labels": discounts.read_discount_labels,
+    "erasure-audit": erasure.read_erasure_audit,
     "log-fields": log_fields.read_field_inventory,
 }
 

@@ -76,12 +76,8 @@ class Store:
         path = self._commit(rows, folder, f"{_BATCH}{batch_id}")
         if self.file_format == "parquet":
             self._compact(folder, batch_id, rows.schema)
-        if self.announced and (known := self.batches(spark, root)) <= batch_id:
-            markers = self._markers(spark, root)
-            if known:
-                (markers / str(known)).move_to(markers / str(batch_id + 1))
-            else:
-                (markers / str(batch_id + 1)).touch()
+        if self.announced:
+            self.announce(spark, root, batch_id + 1)
         return self._scan(spark, [path], rows.schema)
 
     def read(self, spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
@@ -103,6 +99,15 @@ class Store:
         """How many batches have been announced."""
         return max(map(int, self._markers(spark, root).names()), default=0)
 
+    def announce(self, spark: SparkSession, root: str, batches: int) -> None:
+        """Tell followers that this many batches are complete. The number never falls."""
+        if (known := self.batches(spark, root)) < batches:
+            markers = self._markers(spark, root)
+            if known:
+                (markers / str(known)).move_to(markers / str(batches))
+            else:
+                (markers / str(batches)).touch()
+
     def announcements(self, spark: SparkSession, root: str) -> DataFrame:
         """A stream without rows that triggers a batch whenever one is announced."""
         markers = self._markers(spark, root)
