@@ -65,6 +65,15 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return _write_table(compute(), folder)
 
 
+def stored_parts(spark: SparkSession, parts: int, compute: Callable[[int], DataFrame]) -> DataFrame:
+    """``stored_result`` for one or more parts of a table. Each is finished before the next."""
+    folder = scratch_folder(spark)
+    for part in range(parts):
+        with scratch_scope(spark):
+            schema = _write_table(compute(part), f"{folder}/{part}").schema
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def bounded_sample(rows: DataFrame, total: int, limit: int, *by: str) -> DataFrame:
     """At most ``limit`` of ``total`` rows, picked by a hash of some columns.
 

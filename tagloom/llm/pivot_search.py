@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import distinct, from_binary, run_bounds, to_binary
-from tagloom.llm.frames import bounded_sample, shared, stored
+from tagloom.llm.frames import bounded_sample, shared, stored, stored_parts
 from tagloom.llm.vectors import as_matrix, count_and_width, is_finite
 from tagloom.operators.joins import lookup, stack
 from tagloom.session import shuffle_partitions
@@ -80,6 +80,16 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where(np.abs(products) < 2.0**63, queries @ rows.T, limit)
 
 
+def _narrowed(rows: np.ndarray) -> np.ndarray:
+    """The rows in the smallest type of their kind that holds every value exactly."""
+    for size in (1, 2, 4) if rows.dtype.kind == "i" else (2, 4):
+        with np.errstate(over="ignore"):
+            narrow = rows.astype(f"<{rows.dtype.kind}{size}")
+        if np.array_equal(narrow, rows):
+            return narrow
+    return rows
+
+
 @dataclass(frozen=True)
 class _Geometry:
     """The part of an index that tasks need."""
@@ -90,8 +100,11 @@ class _Geometry:
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         return as_matrix(vectors, self.pivots.shape[1], self.dtype)
 
-    def unpack(self, packed: pa.Array) -> np.ndarray:
-        return from_binary(packed, self.dtype)[0].reshape(-1, self.pivots.shape[1])
+    def unpack(self, packed: pa.Array, count: int) -> np.ndarray:
+        """So many vectors, however far they were narrowed."""
+        content, shape = from_binary(packed)[0], (count, self.pivots.shape[1])
+        narrow = f"<{np.dtype(self.dtype).kind}{len(content) // prod(shape)}"
+        return content.view(narrow).astype(self.dtype, copy=False).reshape(shape)
 
     def keyed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +141,7 @@ class _Geometry:
             wanted = ~wanted & ~(best < floors[:, None])
         starts = run_bounds(shards)[:-1]
         numbers, ids = queries["query"].to_numpy(), queries["id"].to_numpy()
-        columns = {"queries": numbers, "floors": floors, "ids": ids, "rows": rows}
+        columns = {"queries": numbers, "floors": floors, "ids": ids, "rows": _narrowed(rows)}
         by_shard = np.logical_or.reduceat(wanted, starts, axis=1).T
         for shard, chosen in zip(shards[starts], by_shard, strict=True):
             if chosen.any():
@@ -140,8 +153,8 @@ class _Geometry:
     ) -> pa.RecordBatch:
         """The best ``k`` of one shard for a block of queries, visiting twice as many each step."""
         ids, bounds = from_binary(annuli["ids"], "<i8")
-        rows, queries = self.unpack(annuli["rows"]), self.unpack(block["rows"])
         own, floors = from_binary(block["ids"], "<i8")[0], from_binary(block["floors"], "<f8")[0]
+        rows, queries = self.unpack(annuli["rows"], len(ids)), self.unpack(block["rows"], len(own))
         none = -np.inf if rows.dtype.kind == "f" else _LONG.min
         scores, found = np.full((len(queries), k), none), np.zeros((len(queries), k), np.int64)
         best, _ = _reach(queries, self.pivots, annuli)
@@ -255,19 +268,31 @@ class PivotIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         skip_own: bool = True,
+        wave_queries: int = 1 << 18,
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best, or all.
 
         Ties go to the smaller id. With ``skip_own``, a query never finds its own id. Scores are
-        longs if the index holds integers. There may be any number of queries.
+        longs if the index holds integers. There may be any number of queries. They are answered in
+        waves of about ``wave_queries``, which bounds what a shard is sent at once even where
+        nothing can be pruned. A wave's shuffle is freed before the next begins.
         """
-        if k < 1:
-            raise ValueError("k must be positive")
+        if min(k, wave_queries) < 1:
+            raise ValueError("k and wave_queries must be positive")
         usable = _usable(queries, id_column, vector_column)
         if self.geometry.dtype == "<i8" and not _is_integral(usable):
             raise TypeError("an index of integers takes queries of integers")
         within = usable.withColumn("vector", F.slice("vector", 1, self.geometry.pivots.shape[1]))
         asked = stored(within.withColumn("query", F.monotonically_increasing_id()))
+        waves = max(ceil(asked.count() / wave_queries), 1)
+
+        def answer(wave: int) -> DataFrame:
+            in_wave = F.pmod(F.xxhash64("query"), F.lit(waves)) == wave
+            return self._best(asked.where(in_wave), k, skip_own)
+
+        return stored_parts(queries.sparkSession, waves, answer)
+
+    def _best(self, asked: DataFrame, k: int, skip_own: bool) -> DataFrame:
         at_home = stored(self._search(asked, k, skip_own))
         floor = F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor")
         floored = lookup(asked, at_home.groupBy("query").agg(floor), "query")

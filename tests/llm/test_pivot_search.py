@@ -74,6 +74,34 @@ def test_the_search_is_exact(results, name):
     assert_same_rows(results[name].result(), list(brute_force(rows, k)))
 
 
+def test_waves_answer_every_query_once(spark, monkeypatch):
+    rows, schema = integers(), "vec_id long, embedding array<bigint>"
+    index, queries = PivotIndex.build(frame(spark, rows, schema)), frame(spark, asked(rows), schema)
+    best, waves = PivotIndex._best, []
+
+    def counted(self, wave, *options):
+        waves.append(wave.count())
+        return best(self, wave, *options)
+
+    monkeypatch.setattr(PivotIndex, "_best", counted)
+    assert_same_rows(index.top_k(queries, 5, wave_queries=20), list(brute_force(rows, 5)))
+    assert len(waves) == 3 and max(waves) < 2 * 20
+    assert index.top_k(queries.limit(0), 5).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("value", "size"),
+    [(-128, 1), (128, 2), (2**15, 4), (2**31, 8), (0.25, 2), (1e5, 4), (0.1, 8), (1e300, 8)],
+)
+def test_queries_travel_in_the_smallest_exact_type(value, size):
+    rows = np.array([[value, 0], [1, -1]])
+    narrow = pivot_search._narrowed(rows)
+    geometry = pivot_search._Geometry(np.zeros((1, 2)), rows.dtype.str)
+    restored = geometry.unpack(pa.array([narrow.tobytes()]), len(rows))
+    assert narrow.itemsize == size
+    assert restored.dtype == rows.dtype and np.array_equal(restored, rows)
+
+
 def test_bounds_spare_most_shards_and_annuli_of_clustered_vectors(spark, monkeypatch):
     rows = clustered(4000, 3)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
