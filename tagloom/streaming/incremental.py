@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.dedupe import first_by, keep_newer
 from tagloom.operators.joins import having_keys, join_groups, lacking_keys
-from tagloom.operators.time_joins import Match, broadcast_join, fan_out_join
+from tagloom.operators.time_joins import Match, broadcast_join, fan_out_join, light_sides
 from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch
@@ -107,21 +107,26 @@ def newer_arrivals(
 def new_matches(left: Increment, right: Increment, match: Match, light: bool = False) -> DataFrame:
     """The matching pairs of two stored tables that have a row of this batch on either side.
 
-    ``light`` says that the new right rows have been measured as one of the ``light_sides``.
+    ``light`` says that the new right rows have been measured as one of the ``light_sides``. They
+    are then measured again with the earlier ones in reach. Without new right rows, the left history
+    is not scanned.
     """
-    join_new = broadcast_join if light else fan_out_join
-    if right.first:
-        pairs = join_new(left.new, right.new, match)
-    else:
+    partners, all_light = right.new, light
+    if not right.first:
         reachable = around(
             right.earlier, match.right_time, left.new, match.left_time, match.lower, match.upper
         )
-        recalled = materialize(having_keys(reachable, left.new, [match.key]))
-        pairs = fan_out_join(left.new, right.new.unionByName(recalled), match)
-    if left.first:
+        partners = partners.unionByName(materialize(having_keys(reachable, left.new, [match.key])))
+        all_light = light and bool(light_sides({"partners": (partners, match)}))
+    pairs = _join(left.new, partners, match, all_light)
+    if left.first or right.new.isEmpty():
         return pairs
     waiting = around(
         left.earlier, match.left_time, right.new, match.right_time, -match.upper, -match.lower
     )
     waiting = materialize(having_keys(waiting, right.new, [match.key]))
-    return pairs.unionByName(join_new(waiting, right.new, match))
+    return pairs.unionByName(_join(waiting, right.new, match, light))
+
+
+def _join(left: DataFrame, right: DataFrame, match: Match, light: bool) -> DataFrame:
+    return (broadcast_join if light else fan_out_join)(left, right, match)

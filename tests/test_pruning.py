@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tagloom.functions.clock import SECOND
+from tagloom.operators.time_joins import Match, fan_out_join
 from tagloom.storage import pruning
-from tagloom.streaming import store
-from tagloom.streaming.incremental import recall
+from tagloom.streaming import incremental, store
+from tagloom.streaming.incremental import Increment, new_matches, recall
 from tagloom.streaming.job import Batch, Job
 from tests.support import MIDNIGHT, assert_same_rows, frame
 
@@ -71,3 +72,31 @@ def test_many_times_and_far_outliers_open_little_more_than_their_own(spark):
     stored = spark.range(MIDNIGHT - 1_000_000, MIDNIGHT + 1_000_000)
     opened = pruning.around(stored, "id", new, "id", -1, 1)
     assert opened.count() == 40_001 + 3
+
+
+@pytest.mark.parametrize(("earlier_changes", "counts"), [(3, 0), (300, 1)])
+def test_rows_are_counted_only_if_they_have_many_partners(
+    spark, monkeypatch, earlier_changes, counts
+):
+    def rows(count, time):
+        return spark.range(count).selectExpr("string(id div 1000) AS key", f"id % 2 AS {time}")
+
+    def counting_join(*arguments):
+        counted.append(arguments)
+        return fan_out_join(*arguments)
+
+    counted = []
+    monkeypatch.setattr(incremental, "fan_out_join", counting_join)
+    lines = Increment(rows(5, "t"), rows(7, "t"))
+    changes = Increment(rows(2, "u"), rows(earlier_changes, "u"))
+    pairs = new_matches(lines, changes, Match.within("key", "t", "u", 5), light=True)
+    assert pairs.count() == 5 * (2 + earlier_changes) + 7 * 2
+    assert len(counted) == counts
+
+
+def test_waiting_rows_are_not_read_in_a_batch_without_changes(spark):
+    unreadable = spark.range(1).selectExpr("'k' AS key", "bigint(raise_error('was read')) AS t")
+    lines = Increment(frame(spark, [("k", 1)], "key string, t bigint"), unreadable)
+    earlier = frame(spark, [("k", 0)], "key string, u bigint")
+    changes = Increment(earlier.limit(0), earlier)
+    assert_same_rows(new_matches(lines, changes, Match.within("key", "t", "u", 5)), [("k", 1, 0)])
