@@ -24,7 +24,9 @@ from tagloom.streaming.store import State, Store
 from tagloom.streaming.watermarks import advance_clock
 
 RULES = "table_process"
+MAX_NAMED_TABLES = 100
 
+_NEVER_SERVED = -(2**63)
 _LISTED_COLUMNS = """
     array_remove(array_distinct(
         transform(split(coalesce(sink_columns, ''), ','), name -> trim(name))), '')
@@ -53,6 +55,21 @@ def rules_in_force(tables: Tables, kind: str) -> DataFrame:
     return _in_force(tables.read(RULES), kind)
 
 
+def unserved_changes(tables: Tables, routes: DataFrame, read_to: int) -> DataFrame:
+    """The part of the topic, up to ``read_to``, in which some stored routes have to catch up.
+
+    The routes' tables and their smallest ``served_to`` are filters of the scan. So a rule that
+    comes back after a pause opens only the files of that pause. Beyond ``MAX_NAMED_TABLES``, it is
+    left to the join with the routes to tell the tables apart.
+    """
+    marks = routes.groupBy("table_name").agg(F.min(F.coalesce("served_to", F.lit(_NEVER_SERVED))))
+    oldest = marks.toDF("name", "mark").orderBy("mark").take(MAX_NAMED_TABLES + 1)
+    history = tables.read(CHANGES).where(F.col("seq").between(oldest[0].mark + 1, read_to))
+    if len(oldest) > MAX_NAMED_TABLES:
+        return history
+    return history.where(F.col("source.table").isin([table.name for table in oldest]))
+
+
 @dataclass(frozen=True)
 class Router:
     """Pairs changes with the rules of one ``kind`` that name their table and meet ``takes``.
@@ -116,7 +133,7 @@ class Router:
                 marked = join_groups(rules, marks, self.identity, "left")
                 behind = materialize(marked.where(f"served_to IS NULL OR served_to < {read_to}"))
                 if not behind.isEmpty():
-                    history = tables.read(CHANGES).where(F.col("seq") <= read_to)
+                    history = unserved_changes(tables, behind, read_to)
                     missed = self._routed(history, behind, "served_to IS NULL OR seq > served_to")
                     routed = routed.unionByName(missed.drop("served_to"))
             publish(batch, routed)

@@ -10,6 +10,7 @@ from tagloom.functions.clock import DAY, MINUTE
 from tagloom.functions.demographics import DEFAULT_AS_OF
 from tagloom.operators.sketches import BloomFilter
 from tagloom.plans.dimensions.sync import DIMENSIONS, read_rows
+from tagloom.plans.ingest import rules
 from tagloom.plans.labels.demographics import demographic_labels
 from tagloom.plans.profiles.merge import sides_between
 from tagloom.plans.quality.lateness import late_change_audit
@@ -115,3 +116,18 @@ def test_a_backfill_of_one_day_pushes_its_range_to_the_scan(spark, explain):
     first, last = MIDNIGHT - DAY - 5 * MINUTE, MIDNIGHT + 2 * DAY + 5 * MINUTE
     pushed = f"GreaterThanOrEqual(ts_ms,{first}), LessThanOrEqual(ts_ms,{last})"
     assert explain(labels()).count(pushed) == 2
+
+
+def test_rules_catch_up_on_their_own_tables_and_pause_only(spark, shop, explain, monkeypatch):
+    names = ["sku_info", "spu_info", "order_info"] * 40
+    sent = {shop.change(name, MIDNIGHT, id=1): name for name in names}
+    paused = {seq: name for seq, name in sent.items() if 400 < seq <= 900}
+    tables = Tables(spark, shop.deliver())
+    marks = [("sku_info", 700), ("sku_info", 400), ("spu_info", 500)]
+    routes = frame(spark, marks, "table_name string, served_to bigint")
+    missed = rules.unserved_changes(tables, routes, 900).select("seq")
+    assert_same_rows(missed, [(seq,) for seq, name in paused.items() if name != "order_info"])
+    (pushed,) = re.findall("PushedFilters: .*", explain(missed))
+    assert "GreaterThanOrEqual(seq,401)" in pushed and "In(source.table" in pushed
+    monkeypatch.setattr(rules, "MAX_NAMED_TABLES", 1)
+    assert rules.unserved_changes(tables, routes, 900).count() == len(paused)
