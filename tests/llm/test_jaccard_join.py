@@ -124,3 +124,12 @@ def test_one_row_of_each_group_stays(results, wanted, documents):
     firsts = {row for row, (own, _, first, _) in zip(documents, wanted) if own == first}
     assert_same_rows([(row["doc_id"], row["text"]) for row in results[2]], firsts)
     assert_clashing_columns_kept(results[2])
+
+
+def test_each_task_passes_on_one_copy_of_a_repeated_row(spark, capsys):
+    docs = spark.range(4000, numPartitions=4).selectExpr("1L AS doc_id", "'a b c d e f' AS text")
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("WindowGroupLimit" in step and step.endswith("1, Partial") for step in steps)
+    assert kept.collect() == [(1, "a b c d e f")]
