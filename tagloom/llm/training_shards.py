@@ -35,7 +35,7 @@ from tagloom.llm.arrays import (
 )
 from tagloom.llm.frames import stored, stored_result
 from tagloom.llm.permutation import Permutation
-from tagloom.operators.joins import stack
+from tagloom.operators.joins import lookup, stack
 from tagloom.session import shuffle_partitions
 from tagloom.storage.files import Folder
 
@@ -94,10 +94,30 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/{_SHARD % shard}"
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart the rows that are equal in ``id`` and ``tokens``.
+
+    Such rows are counted in every task and then made again by many, so none gathers a large group.
+    Where no id is repeated, this costs one pass over the ids.
+    """
+    only = F.lit(0).cast("long").alias("copy")
+    repeated = stored(docs.groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return docs.select("*", only)
+    docs, tasks = stored(docs), shuffle_partitions(docs.sparkSession)
+    counted = lookup(docs, repeated, "id", "left_semi").groupBy("id", "tokens").count()
+    shares = counted.selectExpr("*", f"explode(sequence(0L, least(count, {tasks}) - 1)) AS share")
+    copies = shares.repartition(tasks, "id", "tokens", "share").selectExpr(
+        "id", "tokens", f"explode(sequence(share, count - 1, {tasks})) AS copy"
+    )
+    return lookup(docs, repeated, "id", "left_anti").select("*", only).unionByName(copies)
+
+
 def _stream(docs: DataFrame, key: str) -> DataFrame:
     """Put the documents in order: each ``lane`` is a range of draws, with its own byte offsets."""
     lanes = shuffle_partitions(docs.sparkSession)
-    drawn = docs.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(key), "id", "tokens"), 1))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(key), "id", "tokens", "copy"), 1)
+    drawn = _numbered(docs).withColumn("draw", draw)
     lane = F.shiftright(F.shiftright("draw", 32) * lanes, 31).cast("int")
     order = Window.partitionBy("lane").orderBy("draw", "tokens")
     end = F.sum(F.length("tokens")).over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -193,9 +213,9 @@ def write_shards(
     the stream), ``n_tokens`` and ``crc32``. Each document is followed by ``end_token``, which also
     pads the stream's last sequence. A long document runs on through as many sequences as it needs.
     A null or empty one is just its end token. A document's place follows from its tokens and its
-    ``identity`` columns, in which null is a value like any other. Rows equal in all of them lie
-    next to each other, so include the ``copy_column`` of a mix. Other columns are ignored, and no
-    rows give no shards.
+    ``identity`` columns, in which null is a value like any other. Rows equal in all of them are
+    numbered, and so spread over the stream like any others. Other columns are ignored, and no rows
+    give no shards.
 
     The shards are written in up to ``passes`` ranges. Each reads the stream again but shuffles
     only its own share, which is all that the executors' disks hold and that a failure repeats.
@@ -213,7 +233,8 @@ def write_shards(
 
     def write() -> DataFrame:
         nonlocal layout
-        stream = stored(_stream(docs.select(F.struct(*identity), ended).toDF("id", "tokens"), key))
+        plain = docs.select(F.xxhash64(F.struct(*identity)), ended).toDF("id", "tokens")
+        stream = stored_result(spark, lambda: _stream(plain, key))
         lanes = stream.groupBy("lane").agg(F.max("end").alias("end")).toArrow()
         sizes = np.zeros(shuffle_partitions(spark), np.int64)
         sizes[lanes["lane"].to_numpy()] = lanes["end"].to_numpy()

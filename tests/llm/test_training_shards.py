@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tagloom.llm import training_shards
 from tagloom.llm.permutation import Permutation
 from tagloom.llm.training_shards import read_layout, read_sequences, write_shards
 from tagloom.session import together
@@ -134,6 +135,13 @@ def test_numbered_copies_are_spread_over_the_stream(spark, tmp_path):
     assert len(ids) == 600 and np.sum(ids[1:] == ids[:-1]) < 10
 
 
+def test_a_row_that_fills_half_of_the_table_is_sorted_by_all_tasks(spark):
+    ids = spark.range(8000, numPartitions=4).selectExpr("id * (id % 2) AS id")
+    stream = training_shards._stream(ids.selectExpr("id", "binary(string(id)) AS tokens"), "a")
+    lanes = Counter(row["lane"] for row in records(stream) if row["tokens"] == b"0")
+    assert lanes.total() == 4000 and max(lanes.values()) < 4000 / 6
+
+
 def test_a_used_folder_is_refused(spark, written):
     with pytest.raises(FileExistsError):
         write_shards(frame(spark, [], PACKED), str(written[0] / "first"), "<u2", END)
