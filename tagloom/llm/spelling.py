@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.frames import stored, stored_result
-from tagloom.operators.joins import join_groups, lookup
+from tagloom.operators.joins import join_groups, lookup, stack
 
 LETTERS = "A-Za-zÀ-ÿ"
 
@@ -79,26 +79,27 @@ def _with_bucket(entries: DataFrame) -> DataFrame:
 
 
 def signature_buckets(words: DataFrame, parts: int, bucket_size: int) -> DataFrame:
-    """Stored rows of ``word`` and ``vector``, once for every ``bucket`` that they fall into.
+    """Repeat stored rows of ``word`` and ``vector`` for every ``bucket`` that they fall into.
 
     A bucket exceeds ``bucket_size`` only if its words differ in one place alone. They are then
-    all near each other, and no more than the alphabet has letters.
+    all near each other, and no more than the alphabet has letters. Each pass of splitting reads
+    only the entries that the one before it found crowded.
     """
     signed = words.select("*", F.inline(_signature_scheme(parts)))
     size = F.length("word") + F.col("longer")
     entries = _with_bucket(signed.withColumns({"size": size, "low": F.lit(0), "high": size}))
     middle = "shiftright(low + high, 1)"
-    unsettled = entries
+    halves = f"stack(2, low, {middle}, {middle}, high) AS (low, high)"
+    settled = []
     while True:
-        sizes = unsettled.where("high - low > 1").groupBy("bucket").count()
+        sizes = entries.where("high - low > 1").groupBy("bucket").count()
         crowded = stored(sizes.where(F.col("count") > bucket_size).select("bucket"))
         if crowded.isEmpty():
-            return entries.select(*words.columns, "longer", "bucket")
-        marked = join_groups(entries, crowded.withColumn("split", F.lit(True)), ["bucket"], "left")
-        halves = marked.withColumn("half", F.expr("explode(IF(split, array(1, 2), array(0)))"))
-        bounds = {"low": f"IF(half = 2, {middle}, low)", "high": f"IF(half = 1, {middle}, high)"}
-        halves = _with_bucket(halves.withColumns({end: F.expr(sql) for end, sql in bounds.items()}))
-        entries, unsettled = halves.drop("split", "half"), halves.where("split")
+            return stack(*settled, entries).select(*words.columns, "longer", "bucket")
+        settled.append(join_groups(entries, crowded, ["bucket"], "left_anti"))
+        split = join_groups(entries, crowded, ["bucket"], "left_semi")
+        kept = (*words.columns, "mask", "longer", "size")
+        entries = _with_bucket(stored(split.drop("bucket")).selectExpr(*kept, halves))
 
 
 def with_letter_vector(words: DataFrame) -> DataFrame:

@@ -77,6 +77,14 @@ def test_anagrams_with_a_common_start_never_share_a_large_bucket(spark):
     assert buckets.groupBy("bucket").count().where("count > 30").isEmpty()
 
 
+def test_long_anagrams_are_split_many_times_and_lose_no_link(spark):
+    stem = "x" * 500
+    words = [stem + "".join(rest) for size in (3, 4) for rest in permutations("abcde", size)]
+    words += [stem + "abcd"] * 30 + ["ordinary", "ordinery"]
+    found = group_spelling_variants(as_rows(spark, words), min_count=1, bucket_size=8)
+    assert_same_rows(found, brute_force(words, min_count=1))
+
+
 def test_no_rows_give_no_words(spark):
     assert group_spelling_variants(as_rows(spark, [])).isEmpty()
 
