@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.frames import portion_udf, stored, with_fields, with_match
-from tagloom.llm.transducer import MEASURES, Transducer
+from tagloom.llm.transducer import BLOCK_BYTES, MEASURES, Transducer
 
 SYMBOLS = "#$%&*|"
 # Six filters already have 720 orders.
 MAX_FILTERS = 6
-
-_PORTION_BYTES = 1 << 18
+ORDER_SEPARATOR = ">"
 
 
 def measure_texts(docs: DataFrame, text_column: str = "text", symbols: str = SYMBOLS) -> DataFrame:
@@ -33,7 +32,7 @@ def measure_texts(docs: DataFrame, text_column: str = "text", symbols: str = SYM
     Each row is measured on its own. Input columns of these names are replaced, and others stay.
     """
     machine, schema = Transducer(symbols), ", ".join(f"{name} long" for name in MEASURES)
-    measure = portion_udf(docs.sparkSession, lambda: machine, schema, _PORTION_BYTES)
+    measure = portion_udf(docs.sparkSession, lambda: machine, schema, BLOCK_BYTES)
     return with_fields(docs, measure(F.make_valid_utf8(text_column)))
 
 
@@ -72,11 +71,12 @@ def judge_documents(
 
 def _steps(names: Sequence[str]) -> Column:
     """Every step of every order, with the bit of its ``own`` filter and the ``earlier`` ones."""
-    steps = []
+    steps, separator = [], "" if all(len(name) == 1 for name in names) else ORDER_SEPARATOR
     for order in permutations(names):
+        spelled = separator.join(order)
         bits = [1 << names.index(name) for name in order]
         steps += [
-            {"filter_order": "".join(order), "step": at + 1, "own": own, "earlier": sum(bits[:at])}
+            {"filter_order": spelled, "step": at + 1, "own": own, "earlier": sum(bits[:at])}
             for at, own in enumerate(bits)
         ]
     schema = "array<struct<filter_order string, step int, own int, earlier int>>"
@@ -91,17 +91,21 @@ def audit_filter_orders(
 ) -> DataFrame:
     """One row per ``part``, ``filter_order`` and ``step``, zeros included.
 
-    ``filters`` maps a name to the condition under which a row fails, and an order is spelled by
-    its names. The counts are ``kept`` after the step, ``removed`` by it, ``redundant`` (failing it
-    but removed earlier) and ``unique_fails`` (failing it alone). Each of the ``losses`` counts the
-    removed rows that meet its condition. ``shapley`` is what the step's filter removes in all
-    orders together: its Shapley value times their number.
+    ``filters`` maps a name to the condition under which a row fails. An order is spelled by its
+    names: ``BA`` if all are single letters, and otherwise as in ``short>copy``.
+
+    The counts are ``kept`` after the step, ``removed`` by it, ``redundant`` (failing it but removed
+    earlier) and ``unique_fails`` (failing it alone). Each of the ``losses`` counts the removed rows
+    that meet its condition. ``shapley`` is what the step's filter removes in all orders together:
+    its Shapley value times their number.
 
     A null condition is false and a null part is a part like any other. Repeated rows count each
     time, other columns are ignored whatever they are called, and no rows give no rows.
     """
     if not 0 < len(filters) <= MAX_FILTERS:
         raise ValueError(f"an audit takes 1 to {MAX_FILTERS} filters")
+    if any(ORDER_SEPARATOR in name for name in filters):
+        raise ValueError(f"a filter's name cannot hold {ORDER_SEPARATOR}")
     losses = losses or {}
     bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(filters.values()))
     patterns = rows.groupBy(part, sum(bits, F.lit(0))).agg(

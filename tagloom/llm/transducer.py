@@ -4,10 +4,14 @@ The machine is either between words or inside one. For every state and byte, one
 next state and another the signals to emit: a word starts or ends, a capital, a symbol, or a byte
 that only continues a code point. The word spans go into a hash table that compares their bytes,
 so the count of distinct words is exact.
+
+A long text is fed in blocks that end between words. Only its distinct words are carried from block
+to block, so working memory goes with its vocabulary and not with its length.
 """
 
 from __future__ import annotations
 
+import re
 import string
 
 import numpy as np
@@ -17,19 +21,23 @@ from tagloom.llm.arrays import from_binary, owners, ranges, scramble
 from tagloom.llm.words import Words
 
 MEASURES = ("n_words", "n_distinct_words", "n_capitals", "n_code_points", "n_symbols")
+BLOCK_BYTES = 1 << 18
 
 _SPACES = b" \t\n\x0b\x0c\r"
+_WORD_BORDER = re.compile(rb"[%b]|\Z" % _SPACES)
 _BETWEEN, _INSIDE = 0, 1
 _WORD_START, _WORD_END, _CAPITAL, _SYMBOL, _CONTINUATION = 1, 2, 4, 8, 16
 _FREE = -1
+_DISTINCT = MEASURES.index("n_distinct_words")
 
 
 class Transducer:
     """Counts the ``MEASURES`` of valid UTF-8 texts. ``symbols`` are ASCII characters."""
 
-    def __init__(self, symbols: str):
-        if not symbols.isascii():
-            raise ValueError("symbols must be ASCII")
+    def __init__(self, symbols: str, block_bytes: int = BLOCK_BYTES):
+        if not symbols.isascii() or block_bytes < 1:
+            raise ValueError("symbols must be ASCII, and blocks cannot be empty")
+        self._block_bytes = block_bytes
         # Both states have the same successors, so all steps of a text can be taken at once.
         self._next = np.full(256, _INSIDE, np.uint16)
         self._next[list(_SPACES)] = _BETWEEN
@@ -41,8 +49,30 @@ class Transducer:
         self._signals[:, 0x80:0xC0] |= _CONTINUATION
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        """The measures of each text. A null text is empty."""
+        """The measures of each text. A null text is empty, and a long one should come alone."""
         content, bounds = from_binary(texts)
+        counts = self._in_blocks(content) if len(texts) == 1 else self._run(content, bounds)[0]
+        return pa.StructArray.from_arrays(list(counts), MEASURES)
+
+    def _in_blocks(self, text: np.ndarray) -> np.ndarray:
+        def read(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            counts, words, distinct = self._run(block, np.array([0, len(block)]))
+            starts, ends = words.starts[distinct], words.ends[distinct]
+            return counts, words.content[ranges(starts, ends + 1 - starts)]
+
+        totals, vocabularies, start = np.zeros((len(MEASURES), 1), np.int64), [text[:0]], 0
+        while start < len(text):
+            end = _WORD_BORDER.search(text, start + self._block_bytes).start()
+            counts, vocabulary = read(text[start:end])
+            totals, vocabularies, start = totals + counts, [*vocabularies, vocabulary], end
+            # Merging only when the carried words have doubled keeps the work linear.
+            if end == len(text) or sum(map(len, vocabularies)) > 2 * len(vocabularies[0]):
+                counts, merged = read(np.concatenate(vocabularies))
+                totals[_DISTINCT], vocabularies = counts[_DISTINCT], [merged]
+        return totals
+
+    def _run(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:
+        """A row of counts per measure, the words, and which of them are the distinct ones."""
         # A space after each text ends its last word and resets the machine.
         tape, limits = np.insert(content, bounds[1:], ord(" ")), bounds + np.arange(len(bounds))
         states = np.roll(self._next.take(tape), 1)
@@ -56,18 +86,19 @@ class Transducer:
 
         starts = places(_WORD_START)
         words = Words(tape, starts, places(_WORD_END), np.searchsorted(starts, limits))
+        distinct = distinct_words(words, words.hashes())
         counts = (
             np.diff(words.bounds),
-            count_distinct_words(words, words.hashes()),
+            per_text(starts[distinct]),
             per_text(places(_CAPITAL)),
             np.diff(bounds) - per_text(places(_CONTINUATION)),
             per_text(places(_SYMBOL)),
         )
-        return pa.StructArray.from_arrays(counts, MEASURES)
+        return np.array(counts), words, distinct
 
 
-def count_distinct_words(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """How many different words each text has, however much the ``hashes`` collide.
+def distinct_words(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A mask with one span for each different word of each text, however the ``hashes`` collide.
 
     All spans are inserted at once into a table with open addressing. A span is done when its slot
     holds the same bytes from the same text, and otherwise moves on by a growing step.
@@ -99,4 +130,6 @@ def count_distinct_words(words: Words, hashes: np.ndarray) -> np.ndarray:
         table[slots[free]] = waiting[free]
         displaced = np.flatnonzero(~same(waiting, table[slots].astype(np.int64)))
         waiting, slots, step = waiting[displaced], slots[displaced], step + 1
-    return np.bincount(owner[table[table != _FREE]], minlength=len(words.bounds) - 1)
+    entered = np.zeros(len(owner), bool)
+    entered[table[table != _FREE]] = True
+    return entered

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 from random import Random
@@ -10,12 +11,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagloom.llm.filter_audit import SYMBOLS, audit_filter_orders, judge_documents, measure_texts
-from tagloom.llm.transducer import MEASURES, Transducer, count_distinct_words
+from tagloom.llm.transducer import MEASURES, Transducer, distinct_words
 from tagloom.llm.words import WORD_PATTERN, find_words
 from tests.llm.support import assert_clashing_columns_kept, records, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -39,7 +40,26 @@ def test_the_transducer_counts_as_patterns_do(texts):
 def test_words_are_told_apart_when_all_hashes_collide():
     long = "x" * 30
     words = find_words(pa.array([f"a a\0 b a {long}y {long}z {long}y y{long} {long}", "a b a", ""]))
-    assert list(count_distinct_words(words, np.zeros(len(words.starts), np.uint64))) == [7, 2, 0]
+    distinct = distinct_words(words, np.zeros(len(words.starts), np.uint64))
+    assert [own.sum() for own in np.split(distinct, words.bounds[1:-1])] == [7, 2, 0]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=80).map("".join), st.integers(1, 20))
+def test_the_size_of_blocks_changes_no_count(text, block_bytes):
+    (found,) = Transducer(SYMBOLS, block_bytes)(pa.array([text])).to_pylist()
+    assert tuple(found.values()) == measures(text)
+
+
+def test_a_huge_text_needs_less_working_memory_than_its_own_size():
+    verse, repeats = " ".join(f"Wé{number}#" for number in range(5000)) + "\n", 600
+    texts = pa.array([verse * repeats])
+    tracemalloc.start()
+    (found,) = Transducer(SYMBOLS)(texts).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    wanted = dict(zip(MEASURES, (count * repeats for count in measures(verse)), strict=True))
+    assert found == wanted | {"n_distinct_words": 5000} and peak < texts.nbytes
 
 
 def test_broken_bytes_are_measured_and_other_columns_stay(spark):
@@ -88,6 +108,15 @@ def test_the_audit_equals_running_every_order(spark):
     assert_same_rows(audit, [(*row, credit[row[0], row[1][row[2] - 1]]) for row in wanted])
 
 
+def test_orders_stay_apart_when_their_names_would_run_together(spark):
+    filters = {"a": F.col("id") < 2, "aa": F.col("id") < 3}
+    audit = audit_filter_orders(spark.range(5), filters, F.lit(""))
+    wanted = [("a>aa", 1, 2), ("a>aa", 2, 1), ("aa>a", 1, 3), ("aa>a", 2, 0)]
+    assert_same_rows(audit.select("filter_order", "step", "removed"), wanted)
+    with pytest.raises(ValueError, match="cannot hold"):
+        audit_filter_orders(spark.range(5), {"a>b": F.lit(True)}, F.lit(""))
+
+
 def test_no_rows_give_no_audit_and_too_many_filters_are_refused(spark):
     judged = judge_documents(frame(spark, [], DOCS))
     assert audit_filter_orders(judged, {"A": F.col("too_short")}).isEmpty()
