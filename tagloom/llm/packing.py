@@ -3,6 +3,7 @@
 The first pass stores each document with its offset inside its partition. A prefix sum over the
 partitions' totals makes those offsets global, and the second pass cuts the documents at every
 multiple of the sequence length. No token is shuffled, and only the last sequence can be short.
+For a trainer that takes any power of two as a length, that one can be cut into such lengths.
 """
 
 from __future__ import annotations
@@ -46,14 +47,35 @@ def _partition_starts(placed: DataFrame) -> np.ndarray:
     return bounds_of(sizes)
 
 
-def _cut(docs: pa.RecordBatch, starts: np.ndarray, packing: str, window: int) -> pa.RecordBatch:
+class _Windows:
+    """Where the sequences lie in a stream of ``total`` tokens: the full ones, then its tail."""
+
+    def __init__(self, total: int, length: int, split_tail: bool):
+        self._length, (self._full, rest) = length, divmod(total, length)
+        powers = [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
+        self._tail = total - rest + bounds_of(powers if split_tail else [rest])
+
+    def holding(self, positions: np.ndarray) -> np.ndarray:
+        """The sequence of the token at each position."""
+        return positions // self._length + np.searchsorted(self._tail[1:], positions, "right")
+
+    def start(self, sequences: np.ndarray) -> np.ndarray:
+        """The position of each sequence's first token. After the last comes the stream's end."""
+        in_tail = self._tail[np.maximum(sequences - self._full, 0)]
+        return np.minimum(sequences * self._length, in_tail)
+
+
+def _cut(
+    docs: pa.RecordBatch, starts: np.ndarray, packing: str, windows: _Windows
+) -> pa.RecordBatch:
     tokens, bounds = from_binary(docs["tokens"], packing)
     ends = starts[docs["partition"].to_numpy()] + docs["local_end"].to_numpy()
     begins = ends - np.diff(bounds)
-    spanned = (ends - 1) // window - begins // window + 1
-    doc, sequence = owners(bounds_of(spanned)), ranges(begins // window, spanned)
-    begin = np.maximum(begins[doc], sequence * window)
-    length = np.minimum(ends[doc], (sequence + 1) * window) - begin
+    first = windows.holding(begins)
+    spanned = windows.holding(ends - 1) - first + 1
+    doc, sequence = owners(bounds_of(spanned)), ranges(first, spanned)
+    begin = np.maximum(begins[doc], windows.start(sequence))
+    length = np.minimum(ends[doc], windows.start(sequence + 1)) - begin
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc),
@@ -61,7 +83,7 @@ def _cut(docs: pa.RecordBatch, starts: np.ndarray, packing: str, window: int) ->
             "length": length,
             "doc_tokens": np.diff(bounds)[doc],
             "sequence_id": sequence,
-            "offset": begin % window,
+            "offset": begin - windows.start(sequence),
             "tokens": to_binary(tokens, bounds_of(length)),
         }
     )
@@ -74,12 +96,15 @@ def pack_documents(
     sequence_length: int = 4096,
     id_column: str = "doc_id",
     tokens_column: str = "tokens",
+    split_tail: bool = False,
 ) -> DataFrame:
     """Cut documents, whose ids are packed as ``packing``, into pieces that fill sequences exactly.
 
     Each piece is a boundary record: ``doc_id``, its ``start`` in the document and its ``length``,
     the document's ``doc_tokens``, the ``sequence_id``, its ``offset`` there, and its ``tokens``.
     Documents keep the order of their partitions and rows, and each is followed by ``end_token``.
+    With ``split_tail``, what is left after the last full sequence goes into sequences of falling
+    powers of two, so that ``assemble_sequences`` pads nothing.
 
     A null or empty document is just that token, and a long one runs through as many sequences as
     it needs. Every row is a document of its own, also with a null or repeated id. Other columns
@@ -96,7 +121,8 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = get_starts()
-        return (_cut(batch, starts, packing, sequence_length) for batch in batches)
+        windows = _Windows(int(starts[-1]), sequence_length, split_tail)
+        return (_cut(batch, starts, packing, windows) for batch in batches)
 
     return placed.mapInArrow(cut, StructType([placed.schema[0], *StructType.fromDDL(_PIECE)]))
 

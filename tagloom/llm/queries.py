@@ -150,7 +150,7 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
+    """Where each piece of each document lies in unpadded sequences of up to 4096 tokens."""
     vocabulary = bpe.Vocabulary(TOKENIZER)
     packing = vocabulary.packing
 
@@ -162,7 +162,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(docs, vocabulary, packing=packing)
     checksum = portion_udf(spark, lambda: checksums, "long")("tokens").alias("ids_crc32")
-    return pack_documents(encoded, packing, PACKING_END_TOKEN).select(
+    return pack_documents(encoded, packing, PACKING_END_TOKEN, split_tail=True).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 

@@ -61,5 +61,22 @@ def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, last, ta
     assert short["boundaries"][0] == {"offset": 0, "length": 1, "doc_id": 2, "start": 5}
 
 
+@pytest.mark.parametrize(
+    ("sizes", "lengths"),
+    [([20, 0, 22], [16, 16, 8, 4, 1]), ([2, 3], [4, 2, 1]), ([30, 0], [16, 16]), ([], [])],
+)
+def test_a_split_tail_needs_no_padding(spark, sizes, lengths):
+    docs = [(key, list(range(10, 10 + size))) for key, size in enumerate(sizes)]
+    pieces = pack_documents(as_docs(spark, docs), "<u2", END, 16, split_tail=True)
+    sequences = records(assemble_sequences(pieces, "<u2", PAD, 16).orderBy("sequence_id"))
+    assert [(row["sequence_id"], row["n_tokens"]) for row in sequences] == list(enumerate(lengths))
+    ended = {key: packed([*ids, END]) for key, ids in docs}
+    assert b"".join(row["tokens"] for row in sequences) == b"".join(ended.values())
+    for row in sequences:
+        for offset, length, key, start in map(dict.values, row["boundaries"]):
+            piece = row["tokens"][2 * offset : 2 * (offset + length)]
+            assert piece == ended[key][2 * start : 2 * (start + length)]
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_documents(as_docs(spark, []), "<u2", END).isEmpty()

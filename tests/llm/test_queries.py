@@ -105,12 +105,14 @@ def check_packed_pieces(rows):
     docs = table("documents")
     _, ids = library_ids(docs["text"].to_pylist())
     ended = {key: [*each, 2] for key, each in zip(docs["doc_id"].to_pylist(), ids, strict=True)}
+    full, rest = divmod(sum(map(len, ended.values())), 4096)
+    sizes = [4096] * full + [2**bit for bit in range(11, -1, -1) if rest & 2**bit]
     taken = Counter()
     for row in rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
         own, start = ended[row["doc_id"]], taken[row["doc_id"]]
-        assert (row["sequence_id"], row["offset"]) == divmod(taken.total(), 4096)
+        assert 0 <= row["offset"] == taken.total() - sum(sizes[: row["sequence_id"]])
         assert (row["start"], row["doc_tokens"]) == (start, len(own))
-        assert 0 < row["length"] <= 4096 - row["offset"]
+        assert 0 < row["length"] <= sizes[row["sequence_id"]] - row["offset"]
         assert row["ids_crc32"] == zlib.crc32(np.array(own[start:][: row["length"]], "<u4"))
         taken[row["doc_id"]] += row["length"]
     assert taken == {key: len(own) for key, own in ended.items()}
