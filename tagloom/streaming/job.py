@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import fnmatch
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from itertools import count
 from threading import Event, Lock
 from typing import Any
 
@@ -15,18 +17,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagloom.operators.joins import stack
+from tagloom.session import in_background
 from tagloom.sources.tables import Tables
 from tagloom.storage.files import Folder
 from tagloom.storage.scratch import materialize, scratch_folder, scratch_scope
 from tagloom.streaming.store import Appended, State, Store, append_to_topics
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_UNLOAD = "spark.sql.streaming.stateStore.unloadOnCommit"
+# One batch with all new input, and one without that clears what has expired.
+_BATCHES_OF_A_SHORT_RUN = 2
 _starting = Lock()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, endless: bool) -> Iterator[None]:
-    """Settings for the queries that are started inside. A session's own take precedence."""
+def _state_settings(spark: SparkSession, endless: bool) -> Iterator[list[str]]:
+    """Settings for the queries that are started inside. Yields those that the session left open."""
     streaming = {
         "stateStore.providerClass": _ROCKSDB,
         "stateStore.rocksdb.changelogCheckpointing.enabled": endless,
@@ -46,7 +52,7 @@ def _state_settings(spark: SparkSession, endless: bool) -> Iterator[None]:
         for key in unset:
             spark.conf.set(key, defaults[key])
         try:
-            yield
+            yield unset
         finally:
             for key in unset:
                 spark.conf.unset(key)
@@ -130,8 +136,9 @@ class Job:
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             try:
-                with scratch_scope(rows.sparkSession):
-                    step(Batch(rows.sparkSession, self, batch_id), rows)
+                spark = rows.sparkSession
+                with scratch_scope(spark), Batch(spark, self, batch_id) as batch:
+                    step(batch, rows)
             except Exception:
                 if self.stopping.is_set():
                     # Spark overflows its stack when it inspects a long error during a stop.
@@ -147,13 +154,19 @@ class Job:
 
         Such a batch has to be computed exactly once and in full for its state to advance, and
         Spark turns adaptive execution off for it. So ``step`` gets it as a stored table.
+
+        A run that ends closes its stores after its first batches, which removes their old versions.
+        If more batches follow, the stores stay open, so that these do not each fetch all state.
         """
-        spark = stream.sparkSession
+        spark, batches = stream.sparkSession, count(1)
 
         def stored(batch: Batch, rows: DataFrame) -> None:
-            step(Batch(spark, batch.job, batch.id), materialize(rows, read_with=spark))
+            step(replace(batch, spark=spark), materialize(rows, read_with=spark))
+            if next(batches) == _BATCHES_OF_A_SHORT_RUN and _UNLOAD in left_open:
+                # This session is the query's own, and plans its next batch.
+                rows.sparkSession.conf.set(_UNLOAD, False)
 
-        with _state_settings(spark, self.every is not None):
+        with _state_settings(spark, self.every is not None) as left_open:
             self.for_each_batch(stream, stored, mode)
 
     def for_each_update(self, step: Callable[..., Any], **streams: DataFrame) -> None:
@@ -200,11 +213,21 @@ class Job:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, and its view of the job's stores."""
+    """One micro-batch, and its view of the job's stores. As a context, it awaits its writes."""
 
     spark: SparkSession
     job: Job
     id: int
+    writing: list[Future] = field(default_factory=list, compare=False, repr=False)
+
+    def __enter__(self) -> Batch:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_details: object) -> None:
+        wait(self.writing)
+        if failure is None:
+            for write in self.writing:
+                write.result()
 
     def _root(self, store: Store) -> str:
         return f"{self.job.checkpoint}/state" if isinstance(store, State) else self.job.output
@@ -215,6 +238,10 @@ class Batch:
             self.job.claim(self.spark, store.name)
         return store.append(self._root(store), self.id, rows)
 
+    def write_meanwhile(self, store: Store, rows: DataFrame) -> None:
+        """Start a ``write`` that only later batches read. If it fails, this batch does too."""
+        self.writing.append(in_background(self.spark, self.write, store, rows))
+
     def earlier(self, store: Store, only: Column | None = None) -> DataFrame | None:
         """The unmerged rows that earlier batches wrote; None in the job's first batch.
 

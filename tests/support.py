@@ -110,6 +110,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """All bytes that Hadoop has read from local files in this JVM."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
 def forget_last_commits(job: Job) -> None:
     """Leave a job as a crash would after writing its last batch but before recording that."""
     for commits in Path(job.checkpoint).rglob("commits"):

@@ -26,6 +26,7 @@ from tests.support import (
     MIDNIGHT,
     Shop,
     assert_same_rows,
+    bytes_read,
     columns_of,
     data_dir,
     forget_last_commits,
@@ -111,6 +112,37 @@ def test_ten_times_the_keys_cost_a_batch_nothing_more(accesses, name):
     assert few == many and gets >= 20 and scanned == 0
 
 
+@pytest.mark.parametrize(("unload", "fetching"), [(None, [1, 2]), ("true", [1, 2, 3, 4, 5])])
+def test_a_long_catch_up_stops_fetching_its_state_unless_told(spark, shop, job, unload, fetching):
+    session, random = spark.newSession(), Random(0)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    if unload:
+        session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", unload)
+    for keys in ([random.randbytes(1000).hex() for _ in range(2000)], *"abacb"):
+        for key in keys:
+            shop.envelope("any", op=key)
+        shop.deliver()
+
+    def step(_batch, new):
+        firsts.append(new.count())
+        read.append(bytes_read(session))
+
+    def run():
+        keys = Tables(session, shop.folder, files_per_batch=1).stream(CHANGES).select("op", "seq")
+        job.for_each_update(step, new=keyed.first_sightings(keys, ["op"]))
+        job.wait()
+
+    firsts, read = [], []
+    run()
+    assert [batch for batch in range(1, 6) if read[batch] - read[batch - 1] > 10**6] == fetching
+    for key in "cde":
+        shop.envelope("any", op=key)
+    shop.deliver()
+    forget_last_commits(job)
+    run()
+    assert firsts == [2000, 1, 1, 0, 1, 0, 0, 2]
+
+
 def test_only_new_values_reach_an_accounts_history(narrow, shop, job):
     for terms, time in (("aab", 2), ("abc", 3), ("b", 1)):
         for term in terms:

@@ -14,7 +14,7 @@ from tagloom.plans.ingest.event_dedup import FIRST_EVENTS, start_exact_dedup
 from tagloom.sources.tables import Tables
 from tagloom.storage import scratch, sinks
 from tagloom.streaming import store
-from tagloom.streaming.job import Job
+from tagloom.streaming.job import Batch, Job
 from tests.support import MIDNIGHT, assert_same_rows, frame
 
 SCHEMA = "key string, n bigint"
@@ -45,6 +45,15 @@ def test_a_batch_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert_same_rows(table.read(spark, root), [("k", 11)])
 
 
+def test_a_batch_awaits_its_side_writes_and_fails_with_them(spark, job):
+    lost, kept = store.State("lost"), store.State("kept")
+    with pytest.raises(Exception, match="lost"), Batch(spark, job, 0) as batch:
+        batch.write_meanwhile(lost, failing(spark))
+        batch.write_meanwhile(kept, frame(spark, [("k", 1)], SCHEMA))
+    assert visible(f"{job.checkpoint}/state/lost") == []
+    assert_same_rows(Batch(spark, job, 1).earlier(kept), [("k", 1)])
+
+
 @pytest.mark.parametrize("split_by", [None, "key"])
 def test_compaction_changes_no_read_and_keeps_them_short(spark, tmp_path, monkeypatch, split_by):
     monkeypatch.setattr(store, "COMPACT_EVERY", 2)
