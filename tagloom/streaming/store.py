@@ -27,6 +27,7 @@ from tagloom.storage.pruning import FINE_GRAINED, PLACE, place_of
 
 COMPACT_EVERY = 16
 FILE_BYTES = 64 << 20
+SMALL_FILE_BYTES = 4 << 20
 
 _BATCH = "batch="
 _COMPACTED = "_compacted"
@@ -189,10 +190,11 @@ class Store:
         return target.path
 
     def _compact(self, folder: Folder, batch_id: int, schema: StructType) -> None:
-        """Merge the batches that are due. A large batch is sorted across its files at once.
+        """Merge the batches that are due. A batch of many small files is sorted across them now.
 
-        A lookup costs a page in every file whose range holds the key. So batches keep overlapping
-        files only if all that can await one merge would fit into a single file together.
+        A lookup costs a page in every file whose range holds the key. So batches keep small files
+        that overlap only if all that can await one merge would fit into a single file together.
+        Of a large file a page is little, so a batch of those is written once, whatever its size.
         """
         batches, length = batch_id + 1, 1
         while batches > 0 and batches % (length * COMPACT_EVERY) == 0:
@@ -207,7 +209,7 @@ class Store:
         rows = self._select(folder.spark, paths, schema.toNullable().toDDL())
         if length > 1:
             rows = self.merged(rows).to(rows.schema)
-        elif len(rows.inputFiles()) == 1:
+        elif len(rows.inputFiles()) <= max(1, size // SMALL_FILE_BYTES):
             return
         self._commit(rows, folder, f"{_COMPACTED}/{first}-{batch_id}", size // FILE_BYTES + 1)
 

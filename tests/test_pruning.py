@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tagloom.functions.clock import SECOND
@@ -10,7 +12,7 @@ from tagloom.storage import pruning
 from tagloom.streaming import incremental, store
 from tagloom.streaming.incremental import Increment, new_matches, recall
 from tagloom.streaming.job import Batch, Job
-from tests.support import MIDNIGHT, assert_same_rows, frame
+from tests.support import MIDNIGHT, assert_same_rows, bytes_read, frame
 
 LAYOUTS = {
     "serial ids": store.State("rows", key="serial"),
@@ -28,18 +30,18 @@ def history(ages):
     )
 
 
-def bytes_read(spark):
-    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
-    return statistics.get("file").getLong("bytesRead")
+def metered(spark):
+    """Count what Parquet asks for: vectored reads bypass the counter, and buffers read ahead."""
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", "512")
+    return session
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_ten_times_the_history_costs_about_the_same(spark, tmp_path, name):
-    session, state, costs = spark.newSession(), LAYOUTS[name], []
-    # Count what Parquet asks for: vectored reads bypass the counter, and buffers read ahead.
-    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
-    session.conf.set("fs.file.impl.disable.cache", "true")
-    session.conf.set("io.file.buffer.size", "512")
+    session, state, costs = metered(spark), LAYOUTS[name], []
     for length in (30_000, 300_000):
         job = Job(f"{tmp_path}/output", f"{tmp_path}/{length}")
         # The longer history comes from more tasks, each with rows from all over its range.
@@ -100,3 +102,14 @@ def test_waiting_rows_are_not_read_in_a_batch_without_changes(spark):
     earlier = frame(spark, [("k", 0)], "key string, u bigint")
     changes = Increment(earlier.limit(0), earlier)
     assert_same_rows(new_matches(lines, changes, Match.within("key", "t", "u", 5)), [("k", 1, 0)])
+
+
+def test_a_batch_of_large_files_is_written_once_and_still_read_in_part(spark, job):
+    session, state = metered(spark), LAYOUTS["times"]
+    Batch(spark, job, 0).write(state, history(spark.range(300_000).repartition(2)))
+    files = list(Path(job.checkpoint).rglob("*.parquet"))
+    assert [file.parent.name for file in files] == ["batch=0"] * 2
+    touched, before = history(session.range(150_000, 150_008)), bytes_read(session)
+    found = recall(Batch(session, job, 1), state, touched, touched.columns).toArrow()
+    assert bytes_read(session) - before < sum(file.stat().st_size for file in files) / 20
+    assert_same_rows(found, touched.toArrow())
