@@ -8,17 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.clock import MINUTE
 from tagloom.operators.dedupe import keep_newer, last_by
-from tagloom.operators.time_joins import Match, fan_out_join, light_sides
-from tagloom.session import in_background
+from tagloom.operators.joins import stack
+from tagloom.operators.time_joins import Match, broadcast_join, fan_out_join, light_sides
+from tagloom.session import in_background, together
 from tagloom.sources.changes import Wanted, mixed_images, of_table
+from tagloom.storage.pruning import near
 from tagloom.storage.scratch import materialize
-from tagloom.streaming.incremental import Increment, new_matches, newer_arrivals, remember
+from tagloom.streaming.incremental import (
+    Increment,
+    Transform,
+    awaited_matches,
+    new_matches,
+    newer_arrivals,
+)
 from tagloom.streaming.job import Batch
 from tagloom.streaming.store import State
 
@@ -41,6 +51,11 @@ class Hop:
         """The join condition between lines and this hop's side."""
         return Match(self.key, "matched_ms", "change_ms", -self.before, self.after)
 
+    @property
+    def state(self) -> State:
+        """Where the lines that have taken this hop wait for the next."""
+        return State(f"lines_with_{self.table}", layout=("matched_ms",))
+
     def side(self, images: DataFrame) -> DataFrame:
         """The table's images, ready to be matched."""
         renamed = (f"{field} AS {column}" for column, field in self.columns.items())
@@ -82,21 +97,59 @@ class Chain:
     def new_lines(self, batch: Batch, images: Increment) -> DataFrame:
         """The combinations that this batch completes. Unfinished ones wait in the job's state.
 
-        While the first hop is stored, the changes for all others are measured. The catalogue
-        usually has few, and the lines are then neither counted nor shuffled to meet them.
+        While the first hop is taken, all others are prepared. The catalogue usually has few
+        changes, and the lines are then neither counted nor shuffled to meet them. They take two
+        such hops at a time, and the state in between is written on the side.
+        """
+        light = in_background(batch.spark, self._light_hops, batch, images)
+        first = self.hops[0]
+        lines = _advance(new_matches(images.map(self.orders), images.map(first.side), first.match))
+        may_pass = False
+        for taken, hop in pairwise(self.hops):
+            passes = may_pass and hop.table in light.result()
+            if passes:
+                batch.write_meanwhile(taken.state, lines)
+            else:
+                lines = batch.write(taken.state, lines)
+            if take := light.result().get(hop.table):
+                pairs = take(lines)
+            else:
+                so_far, changes = Increment(lines, batch.earlier(taken.state)), images.map(hop.side)
+                few_are_new = bool(light_sides({hop.table: (changes.new, hop.match)}))
+                pairs = new_matches(so_far, changes, hop.match, few_are_new)
+            lines, may_pass = _advance(pairs), take is not None and not passes
+        return lines
+
+    def _changes_in_reach(self, images: Increment) -> DataFrame:
+        """The images that this batch's lines can meet after their first hop, as a stored table.
+
+        Each such line holds a new image, and its latest time leads that image's by a bounded
+        amount. So one scan of the history serves all hops, before any line exists.
         """
-        later = {hop.table: (hop.side(images.new), hop.match) for hop in self.hops[1:]}
-        measured = in_background(batch.spark, light_sides, later)
-
-        def take(lines: Increment, hop: Hop) -> DataFrame:
-            light = hop.table in later and hop.table in measured.result()
-            return _advance(new_matches(lines, images.map(hop.side), hop.match, light))
-
-        lines = images.map(self.orders)
-        for hop in self.hops[:-1]:
-            waiting = State(f"lines_with_{hop.table}", layout=("matched_ms",))
-            lines = remember(batch, waiting, take(lines, hop))
-        return take(lines, self.hops[-1])
+        if images.first:
+            return images.new
+        near_new, in_reach, lead = near(images.new.select("ts_ms")), F.lit(False), 0
+        for taken, hop in pairwise(self.hops):
+            lead = max(lead + taken.after, taken.before)
+            in_time = near_new("ts_ms", -hop.before, lead + hop.after)
+            in_reach |= (F.col("table_name") == hop.table) & in_time
+        new = images.new.where(F.col("table_name").isin([hop.table for hop in self.hops[1:]]))
+        return materialize(new.unionByName(images.earlier.where(in_reach)))
+
+    def _light_hops(self, batch: Batch, images: Increment) -> dict[str, Transform]:
+        """For each later hop with few changes in reach, what turns new lines into all new pairs."""
+        if len(self.hops) == 1:
+            return {}
+        changes = self._changes_in_reach(images)
+        light = light_sides({hop.table: (hop.side(changes), hop.match) for hop in self.hops[1:]})
+
+        def prepare(taken: Hop, hop: Hop) -> tuple[str, Transform]:
+            waiting, side = batch.earlier(taken.state), hop.side(changes)
+            awaited = awaited_matches(waiting, hop.side(images.new), hop.match, light=True)
+            return hop.table, lambda lines: stack(broadcast_join(lines, side, hop.match), *awaited)
+
+        steps = [(taken, hop) for taken, hop in pairwise(self.hops) if hop.table in light]
+        return dict(together(batch.spark, *(partial(prepare, *step) for step in steps)))
 
 
 def _advance(pairs: DataFrame) -> DataFrame:

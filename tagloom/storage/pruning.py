@@ -7,7 +7,8 @@ The ranges may cover too much but never too little, so an exact join still follo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +58,7 @@ def _any_of(conditions: Sequence[str]) -> str:
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
 
 
-def _covering(points: DataFrame, column: str, lower: int = 0, upper: int = 0) -> Column:
-    """Whether ``column`` is near some point."""
-    cells = _cells(points.toDF("at").dropna())
+def _covering(cells: pa.Table, column: str, lower: int = 0, upper: int = 0) -> Column:
     if not len(cells):
         return F.lit(False)
     low, high = cells["low"].to_numpy() + lower, cells["high"].to_numpy() + upper
@@ -71,6 +70,14 @@ def _covering(points: DataFrame, column: str, lower: int = 0, upper: int = 0) ->
     return F.expr(_any_of(list(conditions)))
 
 
+def near(points: DataFrame) -> Callable[..., Column]:
+    """Filters on whether a ``column`` is from ``lower`` to ``upper`` after one of the points.
+
+    The points, a single column, are read now and serve any number of filters.
+    """
+    return partial(_covering, _cells(points.toDF("at").dropna()))
+
+
 def around(
     history: DataFrame, time: str, new: DataFrame, new_time: str, lower: int = 0, upper: int = 0
 ) -> DataFrame:
@@ -78,10 +85,10 @@ def around(
 
     Rows without a time cannot be ruled out, and stay.
     """
-    near = _covering(new.select(new_time), time, lower, upper)
-    return history.where(near | F.isnull(time))
+    near_new = near(new.select(new_time))
+    return history.where(near_new(time, lower, upper) | F.isnull(time))
 
 
 def near_keys(rows: DataFrame, key: str) -> Column:
     """A filter on ``PLACE`` for the keys of these rows."""
-    return _covering(rows.select(place_of(key)), PLACE)
+    return near(rows.select(place_of(key)))(PLACE)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.dedupe import first_by, keep_newer
-from tagloom.operators.joins import having_keys, join_groups, lacking_keys
+from tagloom.operators.joins import having_keys, join_groups, lacking_keys, stack
 from tagloom.operators.time_joins import Match, broadcast_join, fan_out_join, light_sides
 from tagloom.storage.pruning import around, near_keys
 from tagloom.storage.scratch import materialize
@@ -108,8 +108,7 @@ def new_matches(left: Increment, right: Increment, match: Match, light: bool = F
     """The matching pairs of two stored tables that have a row of this batch on either side.
 
     ``light`` says that the new right rows have been measured as one of the ``light_sides``. They
-    are then measured again with the earlier ones in reach. Without new right rows, the left history
-    is not scanned.
+    are then measured again with the earlier ones in reach.
     """
     partners, all_light = right.new, light
     if not right.first:
@@ -119,13 +118,20 @@ def new_matches(left: Increment, right: Increment, match: Match, light: bool = F
         partners = partners.unionByName(materialize(having_keys(reachable, left.new, [match.key])))
         all_light = light and bool(light_sides({"partners": (partners, match)}))
     pairs = _join(left.new, partners, match, all_light)
-    if left.first or right.new.isEmpty():
-        return pairs
-    waiting = around(
-        left.earlier, match.left_time, right.new, match.right_time, -match.upper, -match.lower
-    )
-    waiting = materialize(having_keys(waiting, right.new, [match.key]))
-    return pairs.unionByName(_join(waiting, right.new, match, light))
+    return stack(pairs, *awaited_matches(left.earlier, right.new, match, light))
+
+
+def awaited_matches(
+    waiting: DataFrame | None, arrived: DataFrame, match: Match, light: bool = False
+) -> list[DataFrame]:
+    """The pairs of earlier left rows and new right rows, as one table.
+
+    If either side is absent there is no table, and the left history is not scanned.
+    """
+    if waiting is None or arrived.isEmpty():
+        return []
+    nearby = around(waiting, match.left_time, arrived, match.right_time, -match.upper, -match.lower)
+    return [_join(materialize(having_keys(nearby, arrived, [match.key])), arrived, match, light)]
 
 
 def _join(left: DataFrame, right: DataFrame, match: Match, light: bool) -> DataFrame:
