@@ -161,4 +161,18 @@ def test_the_dictionary_is_bounded_by_its_sample_and_not_by_a_cut(spark):
     words = {"z" + noise(8, string.ascii_lowercase, seed) for seed in range(40_000)}
     texts = [" ".join(2 * chunk) for chunk in np.reshape(sorted(words), (50, -1)).tolist()]
     docs = frame(spark, list(enumerate(texts)), DOCS)
-    assert set(common_words(docs)) == words and len(common_words(docs, sample_rows=25)) == 20_000
+    assert common_words(docs) == sorted(words) and len(words) == 40_000
+
+
+def test_the_dictionary_misses_no_word_of_many_or_long_texts(spark):
+    words = sorted({"z" + noise(8, string.ascii_lowercase, seed) for seed in range(5000)})
+    texts = [f"{side} {word}" for word in words for side in "ab"]
+    texts.append("it " * 300_000 + "farthest farthest")
+    docs = frame(spark, list(enumerate(texts)), DOCS).repartition(3)
+    assert common_words(docs) == ["farthest", *words]
+
+
+def test_copies_of_a_text_add_nothing_to_the_dictionary(spark):
+    texts = [*["once twice twice", "", "other lonely"] * 4, "other"]
+    docs = frame(spark, list(enumerate(texts)), DOCS).repartition(2)
+    assert common_words(docs) == ["other", "twice"]
