@@ -19,9 +19,7 @@ _TOKEN = rf'(?:[^"\[\]{{}},]++|{STRING}|{bracketed(3)})++|[\[\]{{}},]'
 
 def on_one_line(text: Column) -> Column:
     """The same JSON with only plain spaces between its tokens."""
-    for character in "\n\r\t":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.trim(text)
+    return F.trim(F.regexp_replace(text, r"[\n\r\t]", " "))
 
 
 def _items(text: Column) -> Column:
@@ -92,12 +90,18 @@ def value_of(found: Column, name: str) -> Column:
 
 def changing(found: Column, name: str, change: Callable[[Column], Column]) -> Column:
     """The members, with the value that counts for a name replaced."""
-    last = F.size(found) - F.array_position(F.reverse(found["name"]), name)
 
-    def replaced(each: Column, place: Column) -> Column:
-        return F.when(place == last, each.withField("value", change(each["value"]))).otherwise(each)
+    def changed(members: Column) -> Column:
+        last = F.size(members) - F.array_position(F.reverse(members["name"]), name)
 
-    return F.transform(found, replaced)
+        def replaced(each: Column, place: Column) -> Column:
+            counts = (each["name"] == name) & (place == last)
+            return F.when(counts, each.withField("value", change(each["value"]))).otherwise(each)
+
+        return F.transform(members, replaced)
+
+    # Named inside the loop, ``found`` would be computed again for each of its members.
+    return F.transform(F.array(found), changed)[0]
 
 
 def without(found: Column, *names: str) -> Column:

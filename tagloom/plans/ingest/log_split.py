@@ -46,13 +46,17 @@ def _records(event: Column) -> Column:
         return F.array(_record(topic, raw_json.without(event, "seq", "pos", *removed)))
 
     def per_element(topic: str, source: str, *carried: str) -> Column:
-        beside = (raw_json.member(name, raw_json.value_of(event, name)) for name in carried)
-        return F.transform(
-            raw_json.elements(raw_json.value_of(event, source)),
-            lambda element, pos: _record(
-                topic, raw_json.member("pos", pos), raw_json.member(topic, element), *beside
-            ),
-        )
+        def records(beside: Column) -> Column:
+            return F.transform(
+                raw_json.elements(raw_json.value_of(event, source)),
+                lambda element, pos: _record(
+                    topic, raw_json.member("pos", pos), raw_json.member(topic, element), beside
+                ),
+            )
+
+        shared = (raw_json.member(name, raw_json.value_of(event, name)) for name in carried)
+        listed = F.transform(F.array(F.concat_ws(",", *shared)), records)[0]
+        return F.when(F.array_contains(event["name"], source), listed).otherwise(F.array())
 
     def has_section(name: str) -> Column:
         return raw_json.value_of(event, name).startswith("{")

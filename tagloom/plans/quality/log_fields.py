@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import raw_json
-from tagloom.functions.strict_json import with_json_object
+from tagloom.functions.strict_json import STRING, with_json_object
 from tagloom.operators.joins import stack
 from tagloom.plans.ingest.log_split import start_log_split
 from tagloom.storage.scratch import materialize
@@ -22,6 +22,31 @@ _TYPE = """
                         WHEN '{' THEN NULL WHEN '[' THEN NULL ELSE 'number' END
 """
 
+# The name of the app version, spelled plainly or with escapes.
+_VERSION_NAME = r'"(?:v|\\u0076)(?:c|\\u0063)" *+: *+'
+_SCALAR = r'(?:(")(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+)'
+# The next string or number, after all that is kept. A version that is nested keeps the rest too.
+_NEXT_SCALAR = (
+    rf'\G((?:[^"\d-]++|{_VERSION_NAME}(?:{STRING}|[-+.\w]++|(?s:.*+))|{STRING} *+:)*+){_SCALAR}'
+)
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Count each route's records, with all strings emptied and numbers 0 but for the app version.
+
+    A log split writes ``seq`` as the first member of a record.
+    """
+    seq = F.substring_index(F.substring_index("value", ",", 1), ":", -1).cast("bigint")
+    # One replacement serves both kinds. It leaves a 0 after a string, which valid JSON never has.
+    blanked = F.regexp_replace("value", _NEXT_SCALAR, r"$1$2$2\0")
+    shaped = lines.select("topic", blanked, seq).toDF("route", "value", "seq")
+    counted = shaped.groupBy("route", "value").agg(
+        F.count("*").alias("value_count"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
+    return counted.withColumn("value", F.replace("value", F.lit('""0'), F.lit('""')))
+
 
 def _children() -> Column:
     """The ``path`` and ``value`` of what an object or array holds. A leaf stays itself."""
@@ -49,13 +74,13 @@ def _tally(nodes: DataFrame, *also_by: str) -> DataFrame:
 
 
 def read_field_inventory(spark: SparkSession, output: str) -> DataFrame:
-    """Count the leaves of a log split's records by route, app version, path and JSON type."""
+    """Count the leaves of a log split's records by route, app version, path and JSON type.
+
+    Records that differ only in their values have the same fields, and are taken apart together.
+    """
     lines = read_topics(spark, output, "value string", "text").where("topic != 'dirty'")
-    headed = with_json_object(lines, "head", F.col("value"), "seq string, common struct<vc string>")
-    seen = (f"bigint(head.seq) AS {name}" for name in ("first_seq", "last_seq"))
-    nodes = headed.selectExpr(
-        "topic AS route", "head.common.vc", "1L AS value_count", *seen, "string(NULL) path", "value"
-    )
+    headed = with_json_object(_shapes(lines), "head", F.col("value"), "common struct<vc string>")
+    nodes = headed.selectExpr("*", "head.common.vc", "string(NULL) path").drop("head")
     carried, children, leaves = nodes.drop("path", "value").columns, _children(), []
     while not leaves or not nodes.isEmpty():
         for _ in range(_LEVELS_PER_PASS):

@@ -10,6 +10,7 @@ from pathlib import Path
 from tagloom.plans.catalog.drift import catalog_drift_report
 from tagloom.plans.ingest.log_split import start_log_split
 from tagloom.plans.profiles.discounts import buyer_discount_labels
+from tagloom.plans.quality import log_fields
 from tagloom.plans.quality.gaps import change_gap_audit
 from tagloom.plans.quality.log_fields import log_field_inventory, read_field_inventory
 from tagloom.streaming.job import run_once
@@ -71,6 +72,39 @@ def test_unknown_log_fields_are_found_at_any_depth(spark, shop):
     assert_same_rows(inventory, [("page", "2.10", *row) for row in wanted])
 
 
+def test_records_that_differ_only_in_values_are_taken_apart_once(spark, tmp_path, monkeypatch):
+    # The records and their odd spellings are made up for the test.
+    versions = {
+        '"vc":"v1"': "v1",
+        '"vc":""': "",
+        '"vc" : -2.10e+1': "-2.10e+1",
+        r'"v\u0063":"0"': "0",
+        '"vc":null': None,
+        '"vc":true': "true",
+        '"vc":"old","vc":{"a": [1.50,"b"]}': '{"a": [1.50,"b"]}',
+    }
+    lines, wanted = [], {}
+    for seq, (member, vc) in enumerate(list(versions.items()) * 30):
+        text = json.dumps(f'""0 "vc":{seq}, é [{{\\', ensure_ascii=False)
+        rest = rf'"k-1\"" : [{text}, -{seq}E-2, {{"":{text}}}, false],"n2":{seq}.5'
+        lines.append(f'{{"seq":{seq},{rest},"common":{{{member}}}}}\n')
+        for leaf in leaves(json.loads(lines[-1]) | {"seq": None}, ""):
+            wanted.setdefault(("page", vc, *leaf), []).append(seq)
+    folder = tmp_path / "topic=page" / "batch=0"
+    folder.mkdir(parents=True)
+    (folder / "part-0.txt").write_text("".join(lines))
+    parse, parsed = log_fields.with_json_object, []
+
+    def counted(rows, *arguments):
+        parsed.append(rows.count())
+        return parse(rows, *arguments)
+
+    monkeypatch.setattr(log_fields, "with_json_object", counted)
+    rows = [(*field, len(seen), min(seen), max(seen)) for field, seen in wanted.items()]
+    assert_same_rows(read_field_inventory(spark, str(tmp_path)), rows)
+    assert parsed == [len(versions)]
+
+
 def leaves(value, path):
     if isinstance(value, dict):
         for name, inner in value.items():

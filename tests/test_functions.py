@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.functions import clock, demographics, purchases, scores, values
+from tagloom.functions import clock, demographics, purchases, raw_json, scores, values
 from tagloom.functions.strict_json import with_json_object, with_json_texts
 from tagloom.operators.scorecard import Scorecard
 from tagloom.sources.tables import Tables
@@ -227,3 +227,16 @@ def test_nested_values_of_an_event_are_read_as_written(spark):
     parsed = with_json_object(frame(spark, texts, "text string"), "event", F.col("text"), schema)
     wanted = [(value, value) for value in [*NESTED, "[text]", None]]
     assert_same_rows(parsed.selectExpr("event.common.vc", "event.list[0].item"), wanted)
+
+
+def rationed(text, readings):
+    """A text that fails the query if any one use of it is evaluated more often than this."""
+    spent = F.monotonically_increasing_id() >= readings
+    return F.when(spent, F.raise_error("the text was read too often")).otherwise(F.lit(text))
+
+
+def test_an_object_is_taken_apart_once_to_change_a_member(spark):
+    text = '{"a":1,' + "".join(f'"k{number}":0,' for number in range(40)) + '"a":%d}'
+    changed = raw_json.changing(raw_json.members(rationed(text % 2, 5)), "a", lambda _: F.lit("3"))
+    rows = spark.range(1, numPartitions=1).select(raw_json.object_of(raw_json.without(changed)))
+    assert_same_rows(rows, [(text % 3,)])
