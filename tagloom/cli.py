@@ -119,6 +119,9 @@ def _streaming_options() -> argparse.ArgumentParser:
     parser.add_argument(
         "--every", metavar="INTERVAL", help="such as '30 seconds'; without it, catch up and end"
     )
+    parser.add_argument(
+        "--compression", choices=["gzip", "snappy"], help="codec for the stores of JSON lines"
+    )
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="limit each batch")
     return parser
 
@@ -162,7 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession()
     spark = spark or session_builder(f"tagloom {arguments.command}").getOrCreate()
     if arguments.command in STREAMING_JOBS:
-        job = Job(arguments.output, arguments.checkpoint, arguments.every)
+        places = arguments.output, arguments.checkpoint
+        job = Job(*places, arguments.every, compression=arguments.compression)
         start = STREAMING_JOBS[arguments.command]
         job.run(start, _tables(spark, arguments), **_options(start, arguments))
     elif arguments.command in BATCH_JOBS:

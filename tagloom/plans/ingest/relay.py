@@ -12,7 +12,8 @@ from tagloom.sources.kafka import kafka_writer
 from tagloom.sources.tables import Tables
 from tagloom.streaming.job import Job
 
-_JSON_LINES = "*.{json,txt}"
+# The name of a compressed file goes on with its codec.
+_JSON_LINES = "*.{json,txt,json.*,txt.*}"
 
 
 def published_messages(spark: SparkSession, location: str, outputs: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ the copy, and expires those files. Until then, the account is not erased.
 Nothing is computed again. A kept record is the same line of text in the same batch folder, so
 older revisions are cleaned too and a job can resume into the copy. Only the ``LABEL_SETS`` are
 covered: restart locations, rejected input and other side outputs still hold the account, and later
-activity under its id is labelled as usual.
+activity under its id is labelled as usual. The copy of a compressed output is compressed alike.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tagloom.sources.tables import CHANGES, Tables
 from tagloom.storage.files import Folder, staging_folder
 from tagloom.storage.scratch import materialize, scratch_folder, scratch_scope
 from tagloom.streaming.job import run_once
+from tagloom.streaming.store import line_options
 
 # The folder that a run adds to its output location, and the two tables next to the copies in it.
 COPY = "erased"
@@ -45,6 +46,8 @@ LABEL_SETS = {
     "withdrawal": (WITHDRAWN_PROFILES, "uid"),
 }
 
+_CODECS = {"snappy": "snappy", "lz4": "lz4", "gz": "gzip", "deflate": "deflate", "bz2": "bzip2"}
+
 
 def deleted_accounts(envelopes: DataFrame) -> DataFrame:
     """The ``uid`` of each account whose last version is a delete. One created again is not."""
@@ -73,6 +76,12 @@ def _records(root: Folder, label_set: str, folders: list[str]) -> DataFrame:
     )
 
 
+def _compression(records: DataFrame) -> str | None:
+    """The codec of the records' files; None if all are plain."""
+    endings = {file.rpartition(".")[2] for file in records.inputFiles()}
+    return next((codec for ending, codec in _CODECS.items() if ending in endings), None)
+
+
 def _copy(source: Folder, target: Folder, label_set: str, accounts: DataFrame) -> DataFrame:
     """Copy one output without the accounts' records. Returns their count per account and file."""
     store, _ = LABEL_SETS[label_set]
@@ -82,9 +91,8 @@ def _copy(source: Folder, target: Folder, label_set: str, accounts: DataFrame) -
     if folders:
         batch = F.regexp_extract("file", r"/batch=(\d+)/[^/]+$", 1).alias("batch")
         kept = lookup(records.select("uid", "value", batch), accounts, "uid", "left_anti")
-        # Rebalancing gives a small batch one file and splits a large one over many tasks.
-        writer = kept.drop("uid").hint("rebalance", "batch").write.partitionBy("batch")
-        writer.text(f"{target.path}/{store.name}")
+        writer = kept.drop("uid").write.options(**line_options(_compression(records)))
+        writer.partitionBy("batch").text(f"{target.path}/{store.name}")
     # Followers open batches by their numbers, so one that has no record left must exist too.
     for folder in set(folders).difference(_batch_folders(target, label_set)):
         (target / folder).create()
@@ -141,5 +149,6 @@ def read_erasure_audit(spark: SparkSession, output: str) -> DataFrame:
 def erased_label_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of an erased copy of all labels and profiles."""
     output = scratch_folder(spark)
-    write_erased_copy(Tables(spark, data_dir), output, run_once(start_profiles, spark, data_dir))
+    labels = run_once(start_profiles, spark, data_dir, compression="snappy")
+    write_erased_copy(Tables(spark, data_dir), output, labels)
     return read_erasure_audit(spark, output)

@@ -75,11 +75,14 @@ class Job:
 
     With ``every`` (such as ``"30 seconds"``) it runs until stopped. Without, it works through
     the input that is there and ends. Either way it resumes from ``checkpoint``.
+
+    ``compression`` (such as ``"snappy"`` or ``"gzip"``) is a codec for its stores of JSON lines.
     """
 
     output: str
     checkpoint: str
     every: str | None = None
+    compression: str | None = field(default=None, kw_only=True)
     queries: list[StreamingQuery] = field(default_factory=list, compare=False, repr=False)
     stopping: Event = field(default_factory=Event, compare=False, repr=False)
 
@@ -236,6 +239,8 @@ class Batch:
         """Add this batch's rows to a store and return them as stored."""
         if self.id == 0 and not isinstance(store, State):
             self.job.claim(self.spark, store.name)
+        if self.job.compression:
+            store = replace(store, compression=self.job.compression)
         return store.append(self._root(store), self.id, rows)
 
     def write_meanwhile(self, store: Store, rows: DataFrame) -> None:
@@ -261,9 +266,15 @@ class Batch:
         append_to_topics(self.job.output, self.id, messages)
 
 
-def run_once(start: Callable[..., None], spark: SparkSession, data_dir: str, **options: Any) -> str:
+def run_once(
+    start: Callable[..., None],
+    spark: SparkSession,
+    data_dir: str,
+    compression: str | None = None,
+    **options: Any,
+) -> str:
     """Run a job over a folder of tables into scratch space and return its output location."""
     folder = scratch_folder(spark)
-    job = Job(f"{folder}/output", f"{folder}/checkpoint")
+    job = Job(f"{folder}/output", f"{folder}/checkpoint", compression=compression)
     job.run(start, Tables(spark, data_dir), **options)
     return job.output

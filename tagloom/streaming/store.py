@@ -28,6 +28,7 @@ from tagloom.storage.pruning import FINE_GRAINED, PLACE, place_of
 COMPACT_EVERY = 16
 FILE_BYTES = 64 << 20
 SMALL_FILE_BYTES = 4 << 20
+LINES_PER_COMPRESSED_FILE = 100_000
 
 _BATCH = "batch="
 _COMPACTED = "_compacted"
@@ -35,6 +36,13 @@ _ANNOUNCED = "_announced"
 _TOPIC = "topic="
 
 
+def line_options(compression: str | None) -> dict[str, str | int]:
+    """Options for writing lines. No reader can split a compressed file, so those are kept short."""
+    if compression is None:
+        return {}
+    return {"compression": compression, "maxRecordsPerFile": LINES_PER_COMPRESSED_FILE}
+
+
 class _Span(NamedTuple):
     """A folder, and the batches from ``first`` to ``last`` that it holds."""
 
@@ -55,6 +63,8 @@ class Store:
 
     An ``announced`` store keeps a marker with its number of batches, for other jobs to watch.
     Given a text column as ``partition_key`` too, they can look rows up with ``read_keys``.
+
+    ``compression`` is a codec for new JSON files. Readers tell it by the names of the files.
     """
 
     name: str
@@ -67,6 +77,7 @@ class Store:
     alive: str | None = None
     announced: bool = False
     partition_key: str | None = None
+    compression: str | None = None
 
     def append(self, root: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
@@ -184,6 +195,8 @@ class Store:
             ranged = rows.repartitionByRange(files, *parts, *order) if files else rows
             rows = ranged.sortWithinPartitions(*parts, *order)
         writer = rows.write.options(**(FINE_GRAINED if order else {}))
+        if self.file_format == "json":
+            writer = writer.options(**line_options(self.compression))
         with staging_folder(folder) as staged:
             writer.save(staged.path, self.file_format, partitionBy=parts or None)
             staged.move_to(target, disposable=isinstance(self, State))

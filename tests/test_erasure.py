@@ -10,6 +10,7 @@ import pytest
 
 from tagloom import cli
 from tagloom.functions.clock import DAY, HOUR
+from tagloom.plans.ingest.relay import published_messages
 from tagloom.plans.labels.demographics import DEMOGRAPHIC_LABELS, start_demographic_labels
 from tagloom.plans.profiles import erasure
 from tagloom.sources.tables import CHANGES, Tables
@@ -122,3 +123,23 @@ def test_a_job_resumes_into_the_copy(spark, shop, job, tmp_path):
     label(2, Job(copy, job.checkpoint))
     assert DEMOGRAPHIC_LABELS.batches(spark, copy) == 2
     assert_same_rows(DEMOGRAPHIC_LABELS.read_batches(spark, copy, range(2)).select("uid"), [("2",)])
+
+
+@pytest.mark.parametrize(("codec", "ending"), [("snappy", ".snappy"), ("gzip", ".gz")])
+def test_compressed_labels_give_a_compressed_copy(spark, shop, job, tmp_path, codec, ending):
+    for uid in range(400):
+        shop.change("user_info", MIDNIGHT, id=uid)
+        shop.change("user_info_sup_msg", MIDNIGHT, uid=uid)
+    compressing = Job(job.output, job.checkpoint, compression=codec)
+    compressing.run(start_demographic_labels, Tables(spark, shop.deliver()))
+    copy = erase(spark, job.output, tmp_path / "out")
+    wanted = DEMOGRAPHIC_LABELS.read(spark, job.output).where("uid != '7'").toArrow()
+    assert len(wanted) == 399
+    assert_same_rows(DEMOGRAPHIC_LABELS.read(spark, str(copy)), wanted)
+    for root in (job.output, copy):
+        files = Path(root, DEMOGRAPHIC_LABELS.name).glob("batch=*/part-*")
+        assert {file.suffix for file in files} == {ending}
+    relayed, lines = [], published_messages(spark, job.output, [DEMOGRAPHIC_LABELS.name])
+    job.stage("relay").for_each_batch(lines, lambda _batch, rows: relayed.append(rows.count()))
+    job.wait()
+    assert relayed == [400]
