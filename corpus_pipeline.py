@@ -45,7 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Blank out credentials and correct ``n_chars``. Every row stays, also a repeated one.
 
     Null and empty texts are unchanged, long ones are scanned in full, and all other columns are
-    left as they are, whatever their names.
+    left as they are, whatever their names. The filter knows the words of all these documents.
     """
     redacted = redact_secrets(docs, queries.secret_filter(docs), path_column="source")
     length = F.when(F.col("text").contains(REDACTED), F.length("text"))

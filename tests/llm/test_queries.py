@@ -214,3 +214,21 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert Counter(row["doc_id"] for row in encoded) == Counter(row["doc_id"] for row in mixed)
     _, ids = library_ids(texts[row["doc_id"]] for row in encoded)
     assert [row["tokens"] for row in encoded] == ids
+
+
+def test_the_pipelines_secret_filter_knows_the_words_of_long_texts(spark, monkeypatch):
+    redact, models = corpus_pipeline.redact_secrets, []
+
+    def redact_and_keep(docs, model, **options):
+        models.append(model)
+        return redact(docs, model, **options)
+
+    monkeypatch.setattr(corpus_pipeline, "redact_secrets", redact_and_keep)
+    # The token is made up for the test.
+    text, token = "window " * 5000 + 'farthest farthest token = "{}"', hashlib.sha1().hexdigest()
+    docs = frame(spark, [(text.format(token), "web", 0)], "text string, source string, n_chars int")
+    wanted = text.format("[REDACTED]")
+    redacted = corpus_pipeline.without_secrets(spark, docs, GIVEN)
+    assert_same_rows(redacted, [(wanted, "web", len(wanted))])
+    asked = ("window", "farthest", "wind", "lonely", "zzzz")
+    assert [word for word in asked if word in models[0].dictionary] == ["window", "farthest"]
