@@ -109,7 +109,9 @@ def with_json_texts(
             | text.contains(F.concat(lead, F.lit('"')))
             | text.endswith(F.concat(lead, value, F.lit("}")))
         )
-        return value.startswith("{") | value.startswith("[") | (value.contains(".") & ~as_written)
+        nested = value.startswith("{") | value.startswith("[")
+        # AND goes on after a null, and would search the text for every field that the row lacks.
+        return F.when(value.isNotNull(), nested | (value.contains(".") & ~as_written))
 
     def exact(row: Column) -> Column:
         if fields is None:

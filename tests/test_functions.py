@@ -240,3 +240,10 @@ def test_an_object_is_taken_apart_once_to_change_a_member(spark):
     changed = raw_json.changing(raw_json.members(rationed(text % 2, 5)), "a", lambda _: F.lit("3"))
     rows = spark.range(1, numPartitions=1).select(raw_json.object_of(raw_json.without(changed)))
     assert_same_rows(rows, [(text % 3,)])
+
+
+def test_a_row_is_not_searched_for_the_fields_that_it_lacks(spark):
+    fields = ["price", *(f"absent{number}" for number in range(40))]
+    text = rationed('{"price":45.90}', 10)
+    parsed = with_json_texts(spark.range(1, numPartitions=1), "row", text, fields)
+    assert_same_rows(parsed.select("row.*"), [("45.90", *[None] * 40)])
