@@ -65,7 +65,8 @@ def _nested_quoted(text: Column, label: str = STRING) -> Column:
         return F.when(valid, as_string).otherwise(piece)
 
     rejoined = F.array_join(F.transform(pieces, quoted), "")
-    return F.when(text.contains(BREAK), text).otherwise(rejoined)
+    nests = text.contains("[") | (F.locate("{", text, 2) > 0)
+    return F.when(nests & ~text.contains(BREAK), rejoined).otherwise(text)
 
 
 def _leaves(kind: DataType, name: str = "") -> Iterator[str]:

@@ -13,11 +13,14 @@ from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tagloom.operators.joins import join_groups, large_keys
 from tagloom.session import shuffle_partitions
 from tagloom.storage.scratch import materialize
 
+_SAMPLED_PER_CHUNK = 200
+
 
 class Frame(Enum):
     """Which rows of its key a row's total covers."""
@@ -100,9 +103,7 @@ def scan_in_chunks(
 ) -> DataFrame:
     """``with_running`` for stored rows whose keys are all known to be large."""
     chunks = shuffle_partitions(rows.sparkSession)
-    ranges = rows.repartitionByRange(chunks, *keys, *order)
-    # The range bounds come from a sample, so chunk numbers are stored before they are read twice.
-    chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
+    chunked = _with_chunk(rows, [*keys, *order], chunks)
     piece = [*keys, "_chunk"]
     one_task_each = chunked.repartitionById(chunks, "_chunk")
     scanned = _scan(one_task_each, piece, order, totals).withColumn("_piece", F.struct(*piece))
@@ -116,6 +117,28 @@ def scan_in_chunks(
     return joined.withColumns(combined).drop("_piece", "_chunk", "_carried")
 
 
+def _with_chunk(rows: DataFrame, order: Sequence[str], chunks: int) -> DataFrame:
+    """Number ranges of about equal size in ``order`` as ``_chunk``, without moving a row.
+
+    A sample only sets the borders, which become constants in the plan. So a row has the same
+    chunk on every reading, and no later row has a smaller one.
+    """
+    place = F.struct(*(F.col(name).alias(f"_{at}") for at, name in enumerate(order)))
+    places = rows.select(place.alias("place"))
+    share = min(1.0, _SAMPLED_PER_CHUNK * chunks / max(rows.count(), 1))
+    sample = places.sample(share, seed=0).agg(F.sort_array(F.collect_list("place")).alias("sample"))
+    start = f"get(sample, int(chunk * size(sample) DIV {chunks}))"
+    starts = f"transform(sequence(0L, {chunks - 1}), chunk -> {start})"
+    written = sample.selectExpr(f"to_json({starts})").first()[0]
+    borders = F.from_json(F.lit(written), ArrayType(places.schema["place"].dataType))
+    chunked = rows.withColumns({"_place": place, "_chunk": F.lit(0)})
+    for bit in reversed(range((chunks - 1).bit_length())):
+        further = F.col("_chunk") + (1 << bit)
+        reached = F.col("_place") >= F.get(borders, further)
+        chunked = chunked.withColumn("_chunk", F.when(reached, further).otherwise(F.col("_chunk")))
+    return chunked.drop("_place")
+
+
 def _carried_totals(
     chunked: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:
@@ -128,7 +151,8 @@ def _carried_totals(
         side = Frame.AFTER if total.frame is Frame.AFTER else Frame.BEFORE
         carried.append(total.aggregate(name).over(side.window(keys, ["_chunk"])).alias(name))
     return (
-        pieces.select(
+        materialize(pieces)
+        .select(
             F.struct(*keys, "_chunk").alias("_piece"),
             F.struct(*carried).alias("_carried"),
             F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),

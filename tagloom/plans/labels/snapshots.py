@@ -54,9 +54,10 @@ def window_updates(records: DataFrame, disorder_ms: int | None = None) -> DataFr
         timed = watermarked(views, "window_start", disorder_ms + SNAPSHOT_WINDOW)
         return stamped(first_sightings(timed, timed.columns))
 
-    reach = F.col("window_start") + disorder_ms + SNAPSHOT_WINDOW
-    ahead = F.explode(F.sequence("window_start", reach, F.lit(SNAPSHOT_WINDOW)))
-    later = views.select("uid", ahead.alias("window_start"))
+    # A later window can hold an earlier arrival only if it starts within the disorder.
+    following, reach = F.col("window_start") + SNAPSHOT_WINDOW, F.col("ts") + disorder_ms
+    ahead = F.explode(F.sequence(following, reach, F.lit(SNAPSHOT_WINDOW)))
+    later = views.where(following <= reach).select("uid", ahead.alias("window_start"))
     touched = stack(new(), later.withColumn("window_start_at", F.timestamp_millis("window_start")))
     windows = touched.groupBy("uid", "window_start", "window_start_at").agg(*totals)
     return stack(windows.drop("window_start_at"), new().groupBy("uid").agg(*totals))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.clock import HOUR, MINUTE, SECOND
 from tagloom.functions.demographics import DEFAULT_AS_OF
+from tagloom.operators.joins import stack
 from tagloom.plans.labels import activity, behaviour, demographics, line_matching, purchases
 from tagloom.plans.labels.snapshots import changed_snapshots, history_updates, window_updates
 from tagloom.plans.profiles import merge
@@ -133,8 +134,8 @@ def _start_merge(spark: SparkSession, job: Job, reach: int, allowance: int, diso
     """Merge label sets that are each out of order by ``disorder`` at most."""
     horizon = reach + disorder
 
-    def memory(batch: Batch, arrivals: DataFrame) -> Store:
-        now = advance_clock(batch, _LABEL_CLOCK, arrivals, "snapshot_ts_ms", "line_ts_ms", "ts_ms")
+    def memory(batch: Batch) -> Store:
+        now = clock_before(batch, _LABEL_CLOCK)
         # A line reaches back to a snapshot, and that as far again to a demographic label.
         needed_from = f"label_ms + IF(side = 'label', {reach}, 0)"
         return forgetting(merge.LABELS_READ, needed_from, now, horizon)
@@ -142,7 +143,9 @@ def _start_merge(spark: SparkSession, job: Job, reach: int, allowance: int, diso
     def new_profiles(
         batch: Batch, snapshots: Increment, lines: Increment, labels: Increment, reach: int
     ) -> DataFrame:
-        kept = forgetting(_SCORES, "snapshot_ts_ms", clock_before(batch, _LABEL_CLOCK), horizon)
+        arrivals = stack(snapshots.new, lines.new, labels.new)
+        now = advance_clock(batch, _LABEL_CLOCK, arrivals, "snapshot_ts_ms", "line_ts_ms", "ts_ms")
+        kept = forgetting(_SCORES, "snapshot_ts_ms", now, horizon)
         pairs = new_matches(snapshots, lines, merge.line_match(reach))
         new, standing = batch.write(kept, _punctual_scores(batch, pairs, allowance)), None
         if not snapshots.first:

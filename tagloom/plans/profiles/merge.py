@@ -193,7 +193,7 @@ def merge_label_streams(
     labels: str,
     reach: int,
     new_profiles: Callable[[Batch, Increment, Increment, Increment, int], DataFrame],
-    memory: Callable[[Batch, DataFrame], Store],
+    memory: Callable[[Batch], Store],
 ) -> None:
     """Write the profiles that each batch's snapshots, lines and labels add to the earlier ones.
 
@@ -213,7 +213,7 @@ def merge_label_streams(
         arrivals = stack(*(rows.withColumn("side", F.lit(name)) for name, rows in sides.items()))
         time = F.coalesce("window_start", "line_ts_ms", "ts_ms")
         arrivals = arrivals.withColumns({"label_ms": time, "label_day": floor_to(time, DAY)})
-        held = _with_nearby_history(batch, memory(batch, arrivals), arrivals, reach)
+        held = _with_nearby_history(batch, memory(batch), arrivals, reach)
         snapshots, lines, demographics = (held.map(partial(side, name)) for name in sides)
         revised = _apply_revisions(batch, snapshots)
         profiles = new_profiles(batch, revised, lines, demographics, reach)
@@ -229,7 +229,7 @@ def start_profile_merge(
 
     Late labels count for ever.
     """
-    merge_label_streams(tables.spark, job, labels, reach_ms, _new_profiles, lambda *_: LABELS_READ)
+    merge_label_streams(tables.spark, job, labels, reach_ms, _new_profiles, lambda _: LABELS_READ)
 
 
 def start_profiles(

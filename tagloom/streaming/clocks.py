@@ -13,16 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.joins import stack
 from tagloom.operators.running import Frame, running_max, running_min, with_running
 from tagloom.sources.kafka import partition_of
 from tagloom.storage.scratch import materialize
 from tagloom.streaming.job import Batch, Job
-from tagloom.streaming.keyed import forked, greatest_before
+from tagloom.streaming.store import State
 
 _NO_ROW_YET = -1
 
 
+def _newest(times: DataFrame) -> DataFrame:
+    return times.groupBy("partition").agg(F.max("time").alias("time"))
+
+
+_CLOCKS = State("partition_clocks", "partition bigint, time bigint", merge=_newest)
+
+
 @dataclass(frozen=True)
 class TopicClock:
     """The newest time that all ``partitions`` have reached, or else ``max_lag_ms`` ago.
@@ -47,31 +53,31 @@ class TopicClock:
         It does not depend on where batches are cut. A row without a ``time`` moves no clock.
         """
 
-        def stamp(batch: Batch, rows: DataFrame, newest: DataFrame) -> None:
-            step(batch, self._stamped(rows, time, self._by_partition(newest)).drop("partition"))
+        def stamp(batch: Batch, arrived: DataFrame) -> None:
+            rows = materialize(arrived)
+            before = self._by_partition(batch.earlier(_CLOCKS))
+            times = rows.select("partition", F.col(time).alias("time"))
+            newest = batch.write(_CLOCKS, _newest(times))
+            step(batch, self._stamped(rows, time, before, newest).drop("partition"))
 
         partition = partition_of(F.col("seq")) if self.partitions > 1 else F.lit(0)
-        rows = forked(stream.withColumn("partition", partition))
-        times = rows.select("partition", time)
-        if self.partitions > 1:
-            # The clocks of the partitions that are silent in a batch are needed too.
-            known = times.agg(F.collect_set("partition").alias("known"))
-            times = stack(times, known.select(F.explode("known").alias("partition")))
-        job.for_each_update(stamp, rows=rows, newest=greatest_before(times, ["partition"], time))
-
-    def _by_partition(self, times: DataFrame) -> list[int]:
-        found = dict(times.dropna().take(self.partitions + 1))
+        job.for_each_batch(stream.withColumn("partition", partition), stamp)
+
+    def _by_partition(self, times: DataFrame | None) -> list[int]:
+        found = {} if times is None else dict(_newest(times).dropna().take(self.partitions + 1))
         if max(found, default=0) >= self.partitions:
             raise ValueError(f"the topic has more than {self.partitions} partitions")
         return [found.get(partition, _NO_ROW_YET) for partition in range(self.partitions)]
 
-    def _stamped(self, rows: DataFrame, time: str, before: Sequence[int]) -> DataFrame:
+    def _stamped(
+        self, rows: DataFrame, time: str, before: Sequence[int], newest: DataFrame
+    ) -> DataFrame:
         fastest = F.greatest("clock_ms", F.lit(max(before)))
         if self.partitions == 1:
             scanned = with_running(rows, [], ["seq"], clock_ms=running_max(time))
             return scanned.withColumn("clock_ms", fastest)
         # A partition's clock stands where its next row will find it, or else where the batch ends.
-        ends = self._by_partition(rows.groupBy("partition").agg(F.max(time)))
+        ends = self._by_partition(newest)
         own = with_running(rows, ["partition"], ["seq"], found=running_max(time, Frame.BEFORE))
         own = own.withColumn("found", F.greatest("found", F.lit(list(before))[F.col("partition")]))
         totals = {"clock_ms": running_max(time), "ahead": running_min("found", Frame.AFTER)}

@@ -31,13 +31,15 @@ _starting = Lock()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, endless: bool) -> Iterator[list[str]]:
+def _state_settings(spark: SparkSession, job: Job) -> Iterator[list[str]]:
     """Settings for the queries that are started inside. Yields those that the session left open."""
+    endless = job.every is not None
     streaming = {
         "stateStore.providerClass": _ROCKSDB,
         "stateStore.rocksdb.changelogCheckpointing.enabled": endless,
         # A run that ends cannot leave the removal of old versions to a background thread.
         "stateStore.unloadOnCommit": not endless,
+        "stateStore.rocksdb.trackTotalNumberOfRows": job.counts_state,
         "minBatchesToRetain": 5,
         # RocksDB's files carry checksums of their own.
         "checkpoint.fileChecksum.enabled": endless,
@@ -77,12 +79,14 @@ class Job:
     the input that is there and ends. Either way it resumes from ``checkpoint``.
 
     ``compression`` (such as ``"snappy"`` or ``"gzip"``) is a codec for its stores of JSON lines.
+    ``counts_state`` reports the number of state entries, which costs a lookup for every write.
     """
 
     output: str
     checkpoint: str
     every: str | None = None
     compression: str | None = field(default=None, kw_only=True)
+    counts_state: bool = field(default=True, kw_only=True)
     queries: list[StreamingQuery] = field(default_factory=list, compare=False, repr=False)
     stopping: Event = field(default_factory=Event, compare=False, repr=False)
 
@@ -119,17 +123,19 @@ class Job:
         self.claim(stream.sparkSession, output.name)
         writer = stream.to(StructType.fromDDL(output.schema)).writeStream
         writer = writer.format(output.file_format).option("path", f"{self.output}/{output.name}")
-        with _state_settings(stream.sparkSession, self.every is not None):
+        with _state_settings(stream.sparkSession, self):
             self.start(writer)
 
     def hand_on(self, name: str, stream: DataFrame) -> DataFrame:
         """Write a stream in a stage of its own, and return that output for the next stage.
 
-        Unlike the rest of the same query, the next stage may have a watermark of its own.
+        Unlike the rest of the same query, the next stage may have a watermark of its own. In a
+        run that ends, it waits for this stage alone, while the job's other stages go on.
         """
         output = Appended(name, stream.schema.toNullable().toDDL())
         self.stage(name).append(stream, output)
-        self.catch_up()
+        if self.every is None:
+            self._await(self.queries[-1:])
         return output.stream(stream.sparkSession, self.output)
 
     def for_each_batch(
@@ -169,7 +175,7 @@ class Job:
                 # This session is the query's own, and plans its next batch.
                 rows.sparkSession.conf.set(_UNLOAD, False)
 
-        with _state_settings(spark, self.every is not None) as left_open:
+        with _state_settings(spark, self) as left_open:
             self.for_each_batch(stream, stored, mode)
 
     def for_each_update(self, step: Callable[..., Any], **streams: DataFrame) -> None:
@@ -199,12 +205,16 @@ class Job:
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise."""
-        running = list(self.queries)
+        self._await(list(self.queries))
+        self.stop()
+
+    def _await(self, running: list[StreamingQuery]) -> None:
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-        finally:
+        except BaseException:
             self.stop()
+            raise
 
     def stop(self) -> None:
         """Stop all queries. A batch that is under way is repeated on the next start."""
@@ -275,6 +285,7 @@ def run_once(
 ) -> str:
     """Run a job over a folder of tables into scratch space and return its output location."""
     folder = scratch_folder(spark)
-    job = Job(f"{folder}/output", f"{folder}/checkpoint", compression=compression)
+    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    job = Job(output, checkpoint, compression=compression, counts_state=False)
     job.run(start, Tables(spark, data_dir), **options)
     return job.output

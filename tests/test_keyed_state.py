@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,33 @@ def test_punctual_views_leave_only_the_total_behind(narrow, shop, job):
     assert max(entries) <= 2
 
 
+def test_a_view_calls_up_only_the_later_windows_within_the_disorder(narrow, shop, job):
+    border = MIDNIGHT + activity.SNAPSHOT_WINDOW
+    for time in (border, border - 3 * SECOND, border + MINUTE):
+        shop.event(time, uid=1)
+        shop.deliver()
+    log = Tables(narrow, shop.folder, files_per_batch=1).stream(LOG)
+    records = activity.activity_records(page_views(log, *activity.VIEW_FIELDS))
+    windows = snapshots.window_updates(records, 3 * SECOND).select("window_start", "views")
+    seen = updates_by_batch(job, windows=windows)["windows"]
+    assert [dict(batch) for batch in seen if batch] == [
+        {None: 1, border: 1},
+        {None: 2, MIDNIGHT: 1, border: 1},
+        {None: 3, border: 2},
+    ]
+
+
+def test_handing_rows_on_does_not_wait_for_other_stages(narrow, shop, job):
+    shop.envelope("any", op="c")
+    envelopes, handed_on, in_time = Tables(narrow, shop.deliver()).stream(CHANGES), Event(), []
+    job.stage("slow").for_each_batch(envelopes, lambda *_: in_time.append(handed_on.wait(60)))
+    job.hand_on("ops", envelopes.select("op"))
+    handed_on.set()
+    assert_same_rows(narrow.read.parquet(f"{job.output}/ops"), [("c",)])
+    job.wait()
+    assert in_time == [True]
+
+
 def test_expired_state_frees_its_space_across_restarts(narrow, shop, job):
     session, random, sizes, entries = narrow.newSession(), Random(0), [], []
     session.conf.set("spark.sql.shuffle.partitions", "1")

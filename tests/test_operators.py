@@ -280,3 +280,16 @@ def test_merged_frequent_item_summaries_keep_their_error_bound(spark):
     assert all(0 <= true - counts.get(item, 0) <= 240 for item, true in Counter(items).items())
     found = {row.item for row in counter.frequent(summary, 0.06).collect()}
     assert found >= {item for item, true in Counter(items).items() if true >= 360}
+
+
+def test_a_running_total_is_spread_over_tasks_without_a_copy_of_its_rows(cramped, tmp_path):
+    rows = [(None if at < 100 else at // 1500, at, at * 7 % 3001) for at in range(3000)]
+    frame(cramped, rows[::-1], "day int, seq int, time int").write.parquet(f"{tmp_path}/rows")
+    stored = cramped.read.parquet(f"{tmp_path}/rows")
+    scanned = running.with_running(stored, [], ["day", "seq"], clock=running.running_max("time"))
+    totals_of_chunks = set(scanned.inputFiles()).difference(stored.inputFiles())
+    assert cramped.read.parquet(*totals_of_chunks).count() == 5
+    clocks = itertools.accumulate((time for *_, time in rows), max)
+    assert_same_rows(scanned, [(*row, clock) for row, clock in zip(rows, clocks, strict=True)])
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("clock").alias("rows")).collect()
+    assert len(tasks) == 5 and max(task.rows for task in tasks) < 800
